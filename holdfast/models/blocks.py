@@ -1,0 +1,128 @@
+"""Training rows as cached NumPy blocks, and the one distributed step that all fits are made of.
+
+Every fit here repeats the same pass: each task turns its rows into sums (gradients, curvature, histograms),
+and a shuffle adds the sums up. Rows are converted to arrays once, so a pass moves a few binary cells and no
+single values. Each block belongs to one ``model``, and any number of models share a pass.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
+
+from holdfast.functions.sql import derive, literal, quoted
+from holdfast.sources.workspace import materialize, ship_package
+
+Block = dict[str, np.ndarray]
+Cell = tuple[str, int, Any]
+
+_CELLS = StructType().add("model", StringType()).add("part", IntegerType()).add("content", BinaryType())
+
+
+def vector(columns: Sequence[str]) -> str:
+    """SQL for the columns as one array of doubles, which arrives in a block as a matrix."""
+    return f"cast(array({', '.join(map(quoted, columns))}) AS array<double>)"
+
+
+def by_model(rows: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several models in one DataFrame, with the model's name in ``model``."""
+    return reduce(DataFrame.unionByName, (derive(part, model=literal(name)) for name, part in rows.items()))
+
+
+def _encode(cells: Iterable[Cell]) -> pa.RecordBatch:
+    models, parts, contents = zip(*cells, strict=True)
+    pickled = [pickle.dumps(content, pickle.HIGHEST_PROTOCOL) for content in contents]
+    return pa.record_batch([pa.array(models), pa.array(parts, pa.int32()), pa.array(pickled)], _CELLS.names)
+
+
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Cell]:
+    for batch in batches:
+        for model, part, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
+            yield model, part, pickle.loads(content.as_buffer())
+
+
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _add_up(cells: Iterable[Cell]) -> list[Cell]:
+    totals: dict[tuple[str, int], np.ndarray] = {}
+    for model, part, sums in cells:
+        totals[model, part] = totals[model, part] + sums if (model, part) in totals else sums
+    return [(model, part, sums) for (model, part), sums in totals.items()]
+
+
+class Blocks:
+    """Blocks of rows, cached on the executors and backed by the shared folder. Use it in a ``with`` statement."""
+
+    def __init__(self, rows: DataFrame, prepare: Callable[[str, Block], Block] = lambda _, block: block):
+        """Pack the numeric and array columns of ``rows``, by ``model``, and pass each block through ``prepare``."""
+        ship_package(rows.sparkSession)
+        names = [name for name in rows.columns if name != "model"]
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for model in pc.unique(batch["model"]).to_pylist():
+                    own = batch.filter(pc.equal(batch["model"], model))
+                    yield _encode([(model, 0, prepare(model, {name: _to_numpy(own[name]) for name in names}))])
+
+        self._cells = materialize(rows.mapInArrow(pack, _CELLS)).persist()
+
+    def __enter__(self) -> Blocks:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._cells.unpersist()
+
+    def update(self, change: Callable[[str, Block], Block]) -> None:
+        """Replace every block by ``change(model, block)``."""
+
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for model, part, block in _decode(batches):
+                yield _encode([(model, part, change(model, block))])
+
+        changed = materialize(self._cells.mapInArrow(apply, _CELLS))
+        self._cells.unpersist()
+        self._cells = changed.persist()
+
+    def total(
+        self,
+        sums_of: Callable[[str, Block], Iterable[np.ndarray]],
+        finish: Callable[[str, int, np.ndarray], Any] = lambda _, __, sums: sums,
+        reducers: int = 1,
+    ) -> dict[str, list]:
+        """Add up, over all blocks of a model, each of the arrays that ``sums_of`` gives for a block.
+
+        The arrays are spread over ``reducers`` tasks, which also apply ``finish(model, position, total)``. Only
+        its results, whose size doesn't depend on the number of rows, are collected, in order, per model.
+        """
+
+        def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = _add_up(
+                (model, part, sums)
+                for model, _, block in _decode(batches)
+                for part, sums in enumerate(sums_of(model, block))
+            )
+            if cells:
+                yield _encode(cells)
+
+        def add_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = _add_up(_decode(batches))
+            if cells:
+                yield _encode((model, part, finish(model, part, sums)) for model, part, sums in cells)
+
+        partial = self._cells.mapInArrow(add_blocks, _CELLS).repartition(reducers, "model", "part")
+        results: dict[str, list] = {}
+        for model, _, content in sorted(partial.mapInArrow(add_tasks, _CELLS).collect()):
+            results.setdefault(model, []).append(pickle.loads(content))
+        return results
