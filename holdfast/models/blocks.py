@@ -8,7 +8,7 @@ single values. Each block belongs to one ``model``, and any number of models sha
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 from typing import Any
 
@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
-from holdfast.functions.sql import derive, literal, quoted
+from holdfast.functions.sql import derive, literal
+from holdfast.functions.vectors import to_matrix
 from holdfast.sources.workspace import materialize, ship_package
 
 Block = dict[str, np.ndarray]
@@ -27,32 +28,35 @@ Cell = tuple[str, int, Any]
 _CELLS = StructType().add("model", StringType()).add("part", IntegerType()).add("content", BinaryType())
 
 
-def vector(columns: Sequence[str]) -> str:
-    """SQL for the columns as one array of doubles, which arrives in a block as a matrix."""
-    return f"cast(array({', '.join(map(quoted, columns))}) AS array<double>)"
-
-
 def by_model(rows: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several models in one DataFrame, with the model's name in ``model``."""
     return reduce(DataFrame.unionByName, (derive(part, model=literal(name)) for name, part in rows.items()))
 
 
+def _dump(content: Any) -> bytes:
+    """Features and histograms compress well, and moving bytes between the JVM and Python costs more than that."""
+    pickled = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return len(pickled).to_bytes(8) + pa.compress(pickled, "lz4", asbytes=True)
+
+
+def _load(dumped: bytes) -> Any:
+    return pickle.loads(pa.decompress(dumped[8:], int.from_bytes(dumped[:8]), "lz4"))
+
+
 def _encode(cells: Iterable[Cell]) -> pa.RecordBatch:
     models, parts, contents = zip(*cells, strict=True)
-    pickled = [pickle.dumps(content, pickle.HIGHEST_PROTOCOL) for content in contents]
-    return pa.record_batch([pa.array(models), pa.array(parts, pa.int32()), pa.array(pickled)], _CELLS.names)
+    columns = [pa.array(models), pa.array(parts, pa.int32()), pa.array(list(map(_dump, contents)))]
+    return pa.record_batch(columns, _CELLS.names)
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Cell]:
     for batch in batches:
         for model, part, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
-            yield model, part, pickle.loads(content.as_buffer())
+            yield model, part, _load(content.as_py())
 
 
 def _to_numpy(column: pa.Array) -> np.ndarray:
-    if pa.types.is_list(column.type):
-        return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-    return column.to_numpy(zero_copy_only=False)
+    return to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
 
 
 def _add_up(cells: Iterable[Cell]) -> list[Cell]:
@@ -63,7 +67,7 @@ def _add_up(cells: Iterable[Cell]) -> list[Cell]:
 
 
 class Blocks:
-    """Blocks of rows, cached on the executors and backed by the shared folder. Use it in a ``with`` statement."""
+    """Blocks of rows. Inside a ``with`` statement they are cached; a lost block is computed again from its source."""
 
     def __init__(self, rows: DataFrame, prepare: Callable[[str, Block], Block] = lambda _, block: block):
         """Pack the numeric and array columns of ``rows``, by ``model``, and pass each block through ``prepare``."""
@@ -76,16 +80,17 @@ class Blocks:
                     own = batch.filter(pc.equal(batch["model"], model))
                     yield _encode([(model, 0, prepare(model, {name: _to_numpy(own[name]) for name in names}))])
 
-        self._cells = materialize(rows.mapInArrow(pack, _CELLS)).persist()
+        self._cells = rows.mapInArrow(pack, _CELLS)
 
     def __enter__(self) -> Blocks:
+        self._cells.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._cells.unpersist()
 
     def update(self, change: Callable[[str, Block], Block]) -> None:
-        """Replace every block by ``change(model, block)``."""
+        """Replace every block by ``change(model, block)``. The result goes to the shared folder, which cuts the lineage."""
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for model, part, block in _decode(batches):
@@ -124,5 +129,5 @@ class Blocks:
         partial = self._cells.mapInArrow(add_blocks, _CELLS).repartition(reducers, "model", "part")
         results: dict[str, list] = {}
         for model, _, content in sorted(partial.mapInArrow(add_tasks, _CELLS).collect()):
-            results.setdefault(model, []).append(pickle.loads(content))
+            results.setdefault(model, []).append(_load(content))
         return results

@@ -8,7 +8,7 @@ bring that down to about a hundred passes in all:
 * Trees are started in *waves*. Each pass starts a wave, deepens all growing trees by one level and finishes
   the oldest wave. Leaf values come from the pass in which a tree finishes, so they correct every tree of the
   earlier waves. Trees of one wave don't see each other, which is why their learning rates together stay
-  within half a Newton step.
+  well below a whole Newton step.
 
 All rows take part in every pass. Gradients are rounded to a binary grid on which their sums are exact, so the
 model doesn't depend on partitioning, row order or retried tasks.
@@ -27,27 +27,32 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.blocks import Block, Blocks, by_model, vector
+from holdfast.models.blocks import Block, Blocks, by_model
+from holdfast.models.preprocessing import MedianImputer
 from holdfast.models.settings import BoosterSettings
-from holdfast.models.trees import LEAF, Forest, leaves_of, log_odds, make_tree, reached_leaf, to_probability
+from holdfast.models.trees import LEAF, Forest, leaves_of, make_tree, reached_leaf, summed_leaves
 from holdfast.sources.schemas import SNAPSHOT_KEY
 
-BINS = 48
-LARGEST_WAVE_STEP = 0.5
+BINS = 32
+# The learning rates of one wave add up to this share of a Newton step at most.
+LARGEST_WAVE_STEP = 0.4
 GRADIENT_GRID = 2.0**-20
 # Finished trees travel with each pass until they are folded into the cached margins.
 PASSES_PER_FOLD_IN = 8
 # Feature values that one task should hold at most, at a byte each.
 CELLS_PER_SHARD = 200_000_000
+# Histogram updates per NumPy call: enough to hide the call, few enough to stay in the CPU cache.
+_UPDATES_PER_CALL = 16_384
 
 
 @dataclass(frozen=True)
 class BoostingTask:
-    """One booster to fit: imputed ``rows`` with the key and ``y``, about how many, and the candidate cuts."""
+    """One booster to fit: ``rows`` with the key, ``y`` and ``x``, about how many, and each feature's candidate cuts."""
 
     rows: DataFrame
     row_count: int
-    cuts: dict[str, Sequence[float]]
+    imputer: MedianImputer
+    cuts: Sequence[Sequence[float]]
     positive_weight: float
     settings: BoosterSettings
 
@@ -64,22 +69,31 @@ class _Sapling:
     allowed: np.ndarray
     depth: int = 0
 
-    @property
-    def features(self) -> np.ndarray:
-        return np.flatnonzero(self.allowed.any(axis=0))
-
 
 @dataclass
 class _Booster:
-    """What a pass needs to know of a booster. ``recent`` trees are finished but not in the cached margins yet."""
+    """What a pass needs to know of a booster.
+
+    ``bins`` counts each feature's bins and ``usual_bin`` is that of its median. ``recent`` trees are finished
+    but not in the cached margins yet.
+    """
 
     settings: BoosterSettings
     bins: np.ndarray
+    usual_bin: np.ndarray
     positive_weight: float
     started: int = 0
     saplings: list[_Sapling] = field(default_factory=list)
     recent: list[np.ndarray] = field(default_factory=list)
 
+    @classmethod
+    def for_task(cls, task: BoostingTask) -> _Booster:
+        bins = np.array([len(edges) + 1 for edges in task.cuts])
+        if bins.max() > 256:
+            raise ValueError("a feature can have 255 candidate cuts at most")
+        medians = np.array([list(task.imputer.medians.values())])
+        return cls(task.settings, bins, _to_bins(task.cuts, medians)[:, 0], task.positive_weight)
+
     def _wave_size(self) -> int:
         settings = self.settings
         if not settings.waves:
@@ -108,45 +122,79 @@ class _Booster:
         self.recent += [done[tree_no] for tree_no in sorted(done)]
 
 
-def _bin_block(cuts: Mapping[str, Sequence[np.ndarray]], model: str, block: Block) -> Block:
-    bins = [np.searchsorted(edges, values) for edges, values in zip(cuts[model], block["x"].T, strict=True)]
-    draw = block["draw"].view(np.uint64)
-    return {"bins": np.array(bins, np.uint8), "y": block["y"] == 1, "draw": draw, "margin": np.zeros(len(draw))}
+def _to_bins(cuts: Sequence[Sequence[float]], x: np.ndarray) -> np.ndarray:
+    return np.array([np.searchsorted(edges, values) for edges, values in zip(cuts, x.T, strict=True)], np.uint8)
+
+
+def _bin_block(grids: Mapping[str, tuple[MedianImputer, Sequence]], model: str, block: Block) -> Block:
+    (imputer, cuts), draw = grids[model], block["draw"].view(np.uint64)
+    bins = _to_bins(cuts, imputer.fill(block["x"]))
+    return {"bins": bins, "y": block["y"] == 1, "draw": draw, "margin": np.zeros(len(draw))}
 
 
 def _fold_in(boosters: Mapping[str, _Booster], model: str, block: Block) -> Block:
-    return block | {"margin": log_odds(boosters[model].recent, block["bins"], block["margin"])}
+    return block | {"margin": summed_leaves(boosters[model].recent, block["bins"], block["margin"])}
+
+
+def _gradients(booster: _Booster, block: Block) -> np.ndarray:
+    """The weighted log loss's gradient as real and its curvature as imaginary part, so one addition sums both."""
+    p = np.exp(-np.logaddexp(0.0, -summed_leaves(booster.recent, block["bins"], block["margin"])))
+    exact = np.where(block["y"], booster.positive_weight, 1.0) * (p - block["y"] + 1j * p * (1 - p))
+    return np.round(exact / GRADIENT_GRID) * GRADIENT_GRID
+
+
+def _slots(booster: _Booster, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Number the leaves of all saplings in a row. Gives each row's slot per sapling, and where each sapling starts.
+
+    A row that a tree didn't draw goes to one spare slot at the end.
+    """
+    settings = booster.settings
+    starts = np.cumsum([0, *((len(sapling.tree) + 1) // 2 for sapling in booster.saplings)])
+    slots = np.empty((len(booster.saplings), len(block["y"])), np.intp)
+    for line, sapling, start in zip(slots, booster.saplings, starts, strict=False):
+        line[:] = start + reached_leaf(sapling.tree, block["bins"])
+        if settings.row_share < 1:
+            mixer = np.random.SeedSequence([settings.seed, *sapling.members]).generate_state(1, np.uint64) | 1
+            line[block["draw"] * mixer >= np.uint64(settings.row_share * 2**64)] = starts[-1]
+    return np.ascontiguousarray(slots.T), starts
 
 
 def _histograms(boosters: Mapping[str, _Booster], model: str, block: Block) -> Iterator[np.ndarray]:
-    """Per sapling, a line per leaf of sums by feature and bin: gradients as real, curvature as imaginary part."""
+    """Per sapling the summed gradients, with a column per leaf: a line of totals, then one per feature and bin.
+
+    Most values lie in their feature's usual bin. They are skipped here and found by subtraction later.
+    """
     booster, bins = boosters[model], block["bins"]
     if not booster.saplings:
         return
-    p = to_probability(log_odds(booster.recent, bins, block["margin"]))
-    exact = np.where(block["y"], booster.positive_weight, 1.0) * (p - block["y"] + 1j * p * (1 - p))
-    gradients = np.round(exact / GRADIENT_GRID) * GRADIENT_GRID
+    gradients, (slots, starts) = _gradients(booster, block), _slots(booster, block)
+    sums = np.zeros((1 + booster.bins.sum(), starts[-1] + 1), complex)
+    step = _UPDATES_PER_CALL // len(booster.saplings) + 1
+
+    def add(rows: np.ndarray, lines: np.ndarray) -> None:
+        for first in range(0, len(rows), step):
+            some = rows[first : first + step]
+            targets = slots.take(some, axis=0)
+            targets += lines[first : first + step, None] * sums.shape[1]
+            np.add.at(sums.reshape(-1), targets.reshape(-1), gradients.take(some).repeat(len(booster.saplings)))
+
+    add(np.arange(len(slots)), np.zeros(len(slots), np.intp))
+    for values, usual, first_line in zip(bins, booster.usual_bin, 1 + np.cumsum([0, *booster.bins]), strict=False):
+        unusual = np.flatnonzero(values != usual)
+        add(unusual, first_line + values.take(unusual).astype(np.intp))
 
-    for sapling in booster.saplings:
-        amounts, features = gradients, sapling.features
-        if booster.settings.row_share < 1:
-            mixer = np.random.SeedSequence([booster.settings.seed, *sapling.members]).generate_state(1, np.uint64) | 1
-            amounts = gradients * (block["draw"] * mixer < np.uint64(booster.settings.row_share * 2**64))
-        ends = np.cumsum(booster.bins[features])
-        line = reached_leaf(sapling.tree, bins) * ends[-1]
-        sums = np.zeros((len(sapling.tree) + 1) // 2 * ends[-1], complex)
-        for feature, start in zip(features.tolist(), [0, *ends.tolist()], strict=False):
-            np.add.at(sums[start:], line + bins[feature], amounts)
-        yield sums.reshape(-1, ends[-1])
+    for sapling, start, end in zip(booster.saplings, starts, starts[1:], strict=False):
+        yield sums[np.append(True, sapling.allowed.any(axis=0).repeat(booster.bins)), start:end]
 
 
 def _deepen(boosters: Mapping[str, _Booster], model: str, position: int, sums: np.ndarray) -> list[_Sapling]:
     """Split each member's leaves at its best allowed cuts. Members that choose alike stay together."""
     booster = boosters[model]
     sapling, settings = booster.saplings[position], booster.settings
-    widths = booster.bins[sapling.features]
-    ordinal = np.repeat(np.arange(len(widths)), widths)
-    feature_of, bin_of = sapling.features[ordinal], np.arange(len(ordinal)) - (np.cumsum(widths) - widths)[ordinal]
+    features = np.flatnonzero(sapling.allowed.any(axis=0))
+    widths = booster.bins[features]
+    ordinal, starts = np.repeat(np.arange(len(widths)), widths), np.cumsum(widths) - widths
+    feature_of, bin_of = features[ordinal], np.arange(len(ordinal)) - starts[ordinal]
 
     def newton_step(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best value of a leaf with these sums, and twice the loss that it saves."""
@@ -154,9 +202,9 @@ def _deepen(boosters: Mapping[str, _Booster], model: str, position: int, sums: n
         step = pull / (total.imag + (settings.l2 or GRADIENT_GRID))
         return step, step * pull
 
-    through = np.cumsum(sums, axis=1)
-    whole = through[:, widths[0] - 1, None]
-    left = through - whole * ordinal
+    whole, by_bin = sums[0][:, None], sums[1:].T.copy()
+    by_bin[:, starts + booster.usual_bin[features]] = whole - np.add.reduceat(by_bin, starts, axis=1)
+    left = np.cumsum(by_bin, axis=1) - whole * ordinal
     right = whole - left
     (left_step, left_saving), (right_step, right_saving) = newton_step(left), newton_step(right)
     whole_step, whole_saving = newton_step(whole)
@@ -199,7 +247,7 @@ def _sharded_rows(tasks: Mapping[str, BoostingTask], cores: int) -> DataFrame:
         shards = max(2, math.ceil(partitions * cells[model] / all_cells))
         draw = f"xxhash64({', '.join(SNAPSHOT_KEY)}, {task.settings.seed})"
         shard = f"int(({first} + pmod({draw}, {shards})) % {partitions}) AS shard"
-        parts[model] = task.rows.selectExpr("y", f"{draw} AS draw", f"{vector(list(task.cuts))} AS x", shard)
+        parts[model] = task.rows.selectExpr("y", f"{draw} AS draw", "x", shard)
         first += shards
     return by_model(parts).repartitionById(partitions, F.col("shard")).sortWithinPartitions("model").drop("shard")
 
@@ -209,23 +257,18 @@ def fit_boosters(tasks: Mapping[str, BoostingTask]) -> dict[str, Forest]:
     if not tasks:
         return {}
     cores = next(iter(tasks.values())).rows.sparkSession.sparkContext.defaultParallelism
-    cuts = {model: [np.array(edges, float) for edges in task.cuts.values()] for model, task in tasks.items()}
-    if any(len(edges) > np.iinfo(np.uint8).max for per_feature in cuts.values() for edges in per_feature):
-        raise ValueError("a feature can have 255 candidate cuts at most")
-    boosters = {
-        model: _Booster(task.settings, np.array([len(edges) + 1 for edges in cuts[model]]), task.positive_weight)
-        for model, task in tasks.items()
-    }
+    boosters = {model: _Booster.for_task(task) for model, task in tasks.items()}
+    grids = {model: (task.imputer, task.cuts) for model, task in tasks.items()}
     folded_in = defaultdict(list)
 
-    with Blocks(_sharded_rows(tasks, cores), partial(_bin_block, cuts)) as blocks:
+    with Blocks(_sharded_rows(tasks, cores), partial(_bin_block, grids)) as blocks:
         for passes in count():
             for booster in boosters.values():
                 booster.start_wave()
             growing = sum(len(booster.saplings) for booster in boosters.values())
             if not growing:
                 break
-            if passes and passes % PASSES_PER_FOLD_IN == 0:
+            if passes % PASSES_PER_FOLD_IN == 0:
                 blocks.update(partial(_fold_in, boosters))
                 for model, booster in boosters.items():
                     folded_in[model] += booster.recent
@@ -234,11 +277,12 @@ def fit_boosters(tasks: Mapping[str, BoostingTask]) -> dict[str, Forest]:
             for model, grown in blocks.total(partial(_histograms, boosters), deepen, min(growing, cores)).items():
                 boosters[model].accept(grown)
 
-    return {model: _to_forest(folded_in[model] + boosters[model].recent, task.cuts) for model, task in tasks.items()}
+    return {model: _to_forest(folded_in[model] + boosters[model].recent, task) for model, task in tasks.items()}
 
 
-def _to_forest(trees: Sequence[np.ndarray], cuts: Mapping[str, Sequence[float]]) -> Forest:
+def _to_forest(trees: Sequence[np.ndarray], task: BoostingTask) -> Forest:
     """Turn bin numbers back into feature values."""
+    cuts = dict(zip(task.imputer.medians, task.cuts, strict=True))
     return Forest.from_nodes(
         (tree_no, number, is_leaf, feature, 0.0 if is_leaf else cuts[feature][int(cut)], gain, value)
         for tree_no, number, is_leaf, feature, cut, gain, value in Forest(tuple(cuts), tuple(trees)).nodes()

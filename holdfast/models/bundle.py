@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.numeric import flag
 from holdfast.functions.sql import derive, literal
+from holdfast.functions.vectors import vectorize
 from holdfast.models.logistic import LogisticModel
 from holdfast.models.preprocessing import MedianImputer, Standardizer
+from holdfast.models.scoring import score_column, with_probabilities
 from holdfast.models.trees import Forest
 from holdfast.session import concurrently
 from holdfast.sources import files
@@ -24,11 +26,6 @@ LOGISTIC, CALIBRATED, STACKED = "logistic", "calibrated", "stacked"
 Components = Mapping[str, dict[str, float]]
 
 
-def score_column(model: str) -> str:
-    """The column in which :meth:`Bundle.score` puts a base model's probability."""
-    return f"p_{model.removeprefix('boost_')}"
-
-
 @dataclass(frozen=True, eq=False)
 class Bundle:
     """Fill values, base models, a head that combines or calibrates them, and a threshold per model.
@@ -50,7 +47,7 @@ class Bundle:
     def __post_init__(self) -> None:
         features, bases = set(self.features), set(self.base_models)
         filled = features and all(set(forest.features) <= features for forest in self.forests.values())
-        scaled = self.scaler and set(self.scaler.means) == set(self.scaler.scales) == features
+        scaled = self.scaler and list(self.scaler.means) == list(self.scaler.scales) == self.features
         needs = {
             "fill values for all features": filled,
             "a mean and a scale per feature": not self.logistic or scaled,
@@ -69,32 +66,36 @@ class Bundle:
         return list(self.imputer.medians)
 
     @property
-    def base_models(self) -> list[str]:
-        """Names of the models that see the features."""
-        return [LOGISTIC, *self.forests] if self.logistic else list(self.forests)
+    def base_models(self) -> dict[str, Forest | LogisticModel]:
+        """The models that see the features, by name."""
+        return ({LOGISTIC: self.logistic} if self.logistic else {}) | self.forests
 
     @property
     def final_model(self) -> str:
         """Name of the model whose probability decides."""
-        return STACKED if self.meta else CALIBRATED if self.calibrator else self.base_models[0]
+        return STACKED if self.meta else CALIBRATED if self.calibrator else next(iter(self.base_models))
 
     @property
     def threshold(self) -> float:
         """The final model's own threshold."""
         return self.thresholds[self.final_model]
 
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """Pick the bundle's features by name and put them into ``x``; fails if the rows lack one."""
+        require_columns(rows, self.features, "the table to score")
+        return vectorize(rows, self.features)
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Fill the features and add each base model's probability, the final ``p``, ``threshold`` and ``prediction``.
+        """:meth:`score_vectors` for rows with a column per feature."""
+        return self.score_vectors(self.vectorize(rows))
+
+    def score_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add each base model's probability, the final ``p``, the ``threshold`` and the 0 or 1 ``prediction``.
 
         A bundle with a calibrator also gives the uncalibrated probability as ``raw_p``. Nothing is shuffled.
         """
-        require_columns(rows, self.features, "the table to score")
-        rows = self.imputer.transform(rows)
-        for model, forest in self.forests.items():
-            rows = forest.score(rows, score_column(model))
-        if self.logistic:
-            rows = derive(rows, **{score_column(LOGISTIC): self.logistic.probability(self.scaler.expression)})
-        first = score_column(self.base_models[0])
+        rows = with_probabilities(rows, self.base_models, self.imputer, self.scaler)
+        first = score_column(next(iter(self.base_models)))
         if self.meta:
             rows = derive(rows, p=self.meta.probability(score_column))
         elif self.calibrator:

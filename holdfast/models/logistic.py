@@ -7,19 +7,24 @@ Newton's method needs about ten, and each is one distributed sum.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import sigmoid
 from holdfast.functions.sql import aggregate, derive, literal, literal_array, quoted
-from holdfast.models.blocks import Block, Blocks, by_model, vector
+from holdfast.functions.vectors import to_matrix
+from holdfast.models.blocks import Block, Blocks
 from holdfast.sources.readers import local_table
+from holdfast.sources.workspace import ship_package
 
 # Newton's method sums a square matrix of this side at most. Wider models go to MLlib's L-BFGS.
 MAX_NEWTON_INPUTS = 1024
@@ -42,19 +47,17 @@ class LogisticModel:
         terms = [literal(self.intercept), *(f"{literal(w)} * ({value_of(name)})" for name, w in self.weights.items())]
         if self.indicator_weights:
             terms.append(f"aggregate(ones, 0D, (total, one) -> total + {literal_array(self.indicator_weights)}[one])")
-        return sigmoid(_balanced_sum(terms))
+        return sigmoid(" + ".join(terms))
+
+    def log_odds(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The log-odds for a batch of rows without indicators, given as columns by name."""
+        return sum((weight * columns[name] for name, weight in self.weights.items()), self.intercept)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weights as rows of ``feature`` and ``coefficient``."""
         return local_table(spark, self.weights.items(), "feature string, coefficient double")
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum whose expression tree stays shallow for hundreds of terms."""
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})" if middle else terms[0]
-
-
 def _model_from(features: Sequence[str], point: np.ndarray) -> LogisticModel:
     *weights, intercept = point.tolist()
     return LogisticModel(dict(zip(features, weights, strict=False)), intercept, tuple(weights[len(features) :]))
@@ -104,17 +107,23 @@ class _NewtonSearch:
 
 
 def fit_logistic_models(
-    rows: DataFrame, features: Sequence[str], indicators: int = 0, c: float = 1.0, max_iterations: int = 1000
+    rows: DataFrame,
+    features: Sequence[str],
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    indicators: int = 0,
+    c: float = 1.0,
+    max_iterations: int = 1000,
 ) -> dict[str, LogisticModel]:
-    """Fit ``y`` on the finite ``features``, once per value of ``model``. Models that lack a class are left out.
+    """Fit ``y`` on the vector ``x``, once per value of ``model``. Models that lack a class are left out.
 
-    With ``indicators``, the array ``ones`` lists which of that many one-hot inputs are set.
+    ``prepare`` turns a matrix of vectors into finite inputs. With ``indicators``, the array ``ones`` lists
+    which of that many further, one-hot inputs are set.
     """
     size = len(features) + indicators + 1
     if size > MAX_NEWTON_INPUTS:
-        return _fit_wide(rows, features, indicators, c, max_iterations)
+        return _fit_wide(_prepared(rows, prepare), features, indicators, c, max_iterations)
 
-    columns = ["model", "y", f"{vector(features)} AS x"]
+    columns = ["model", "y", "x"]
     if indicators:
         # Short lists are filled up with the intercept's position, which is 1 anyway.
         longest = rows.selectExpr("greatest(max(size(ones)), 1)").first()[0]
@@ -124,7 +133,7 @@ def fit_logistic_models(
     def sums_at_zero(model: str, block: Block) -> list[np.ndarray]:
         return _loss_sums({model: np.zeros(size)}, pieces, model, block)
 
-    with Blocks(rows.selectExpr(*columns)) as blocks:
+    with Blocks(rows.selectExpr(*columns), lambda _, block: block | {"x": prepare(block["x"])}) as blocks:
         searches: dict[str, _NewtonSearch] = {}
         sums = blocks.total(sums_at_zero, reducers=pieces)
         for _ in range(max_iterations):
@@ -139,21 +148,19 @@ def fit_logistic_models(
     return {model: _model_from(features, search.best) for model, search in searches.items()}
 
 
-def fit_logistic(
-    rows: DataFrame, features: Sequence[str], indicators: int = 0, c: float = 1.0, max_iterations: int = 1000
-) -> LogisticModel:
-    """Fit one model on all rows, which must have both classes."""
-    models = fit_logistic_models(by_model({"only": rows}), features, indicators, c, max_iterations)
-    if not models:
-        raise ValueError("the training rows must have both classes")
-    return models["only"]
+def _prepared(rows: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def apply(x: pa.Array) -> pa.Array:
+        return pa.array(list(prepare(to_matrix(x))))
+
+    ship_package(rows.sparkSession)
+    return rows.withColumn("x", F.arrow_udf(apply, "array<double>")("x"))
 
 
 def _fit_wide(
     rows: DataFrame, features: Sequence[str], indicators: int, c: float, max_iterations: int
 ) -> dict[str, LogisticModel]:
     """The same loss on sparse vectors. MLlib averages the log loss, so the penalty is divided by the row count."""
-    inputs = list(features)
+    rows, inputs = rows.withColumn("x", array_to_vector("x")), ["x"]
     if indicators:
         vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, range(indicators))), "ones", "_indicators")
         rows = vectorizer.transform(derive(rows, ones="cast(ones AS array<string>)"))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.numeric import finite_or
-from holdfast.functions.sql import aggregate, derive, literal, quoted
+from holdfast.functions.sql import aggregate, derive, literal, literal_array, quoted
+from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.categories import encode, number_categories
 from holdfast.operators.cleaning import merge_city_spellings
-from holdfast.operators.quantiles import finite_cells, landmarks
+from holdfast.operators.quantiles import landmarks
 from holdfast.sources import files
 from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import write_table
@@ -26,13 +28,11 @@ class MedianImputer:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> MedianImputer:
         """Learn the medians of the finite train values."""
-        return cls({name: marks.median for name, marks in landmarks(train, features).items()})
+        return cls({name: marks.median for name, marks in landmarks(vectorize(train, features), features).items()})
 
-    @property
-    def missing_count(self) -> str:
-        """SQL for the number of a row's features that :meth:`transform` would fill."""
-        values = ", ".join(f"double({quoted(name)})" for name in self.medians)
-        return f"size(filter(array({values}), value -> isnull({finite_or('value')})))"
+    def fill(self, x: np.ndarray) -> np.ndarray:
+        """:meth:`transform` for a matrix of feature vectors."""
+        return np.where(np.isfinite(x), x, list(self.medians.values()))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows with every feature as a finite double."""
@@ -47,12 +47,12 @@ class Standardizer:
     scales: dict[str, float]
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str]) -> Standardizer:
-        """Learn the means and deviations of already imputed train rows."""
-        varies = "min(value) < max(value)"
+    def fit(cls, train: DataFrame, imputer: MedianImputer) -> Standardizer:
+        """Learn the means and deviations of the train rows' vectors ``x``, as ``imputer`` fills them."""
+        features, varies = list(imputer.medians), "min(value) < max(value)"
         moments = aggregate(
-            finite_cells(train, features),
-            ["column_no"],
+            derive(cells(train), value=finite_or("value", f"{literal_array(imputer.medians.values())}[position]")),
+            ["position"],
             mean=f"if({varies}, avg(value), min(value))",
             scale=f"if({varies}, stddev_pop(value), 1D)",
         )
@@ -61,13 +61,14 @@ class Standardizer:
             means[features[position]], scales[features[position]] = mean, scale or 1.0
         return cls(means, scales)
 
-    def expression(self, feature: str) -> str:
-        """SQL for one standardized feature."""
-        return f"({quoted(feature)} - {literal(self.means[feature])}) / {literal(self.scales[feature])}"
+    def standardize(self, x: np.ndarray) -> np.ndarray:
+        """:meth:`transform` for a matrix of imputed feature vectors."""
+        return (x - list(self.means.values())) / list(self.scales.values())
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows with every feature standardized."""
-        return derive(rows, **{name: self.expression(name) for name in self.means})
+        """The imputed rows with every feature standardized."""
+        centred = {name: f"({quoted(name)} - {literal(mean)})" for name, mean in self.means.items()}
+        return derive(rows, **{name: f"{centred[name]} / {literal(scale)}" for name, scale in self.scales.items()})
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ class Preprocessor:
         """Generic mode: as for trees, and take logs of ``logged``, then impute and standardize all numbers."""
         numbers = log_transform(train, logged)
         imputer = MedianImputer.fit(numbers, numeric)
-        scaler = Standardizer.fit(imputer.transform(numbers), numeric)
+        scaler = Standardizer.fit(vectorize(numbers, numeric), imputer)
         return cls(tuple(logged), imputer, scaler, cls.for_trees(train, categorical).encoder if categorical else None)
 
     def transform(self, rows: DataFrame) -> DataFrame:

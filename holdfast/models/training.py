@@ -2,41 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import aggregate, derive
+from holdfast.functions.vectors import vectorize
+from holdfast.models.blocks import by_model
 from holdfast.models.boosting import BINS, BoostingTask
+from holdfast.models.logistic import LogisticModel, fit_logistic_models
 from holdfast.models.preprocessing import MedianImputer, Standardizer
+from holdfast.models.scoring import with_probabilities
 from holdfast.models.settings import BoosterSettings
+from holdfast.models.trees import Forest
 from holdfast.operators.quantiles import Landmarks, landmarks
+from holdfast.sources.workspace import materialize
 
 TRAIN = "split = 'train'"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` have the key, ``split``, the label ``y`` and the features. They are read often, so store them first."""
+    """``rows`` have the key, ``split``, the label ``y`` and the vector ``x``; ``marks`` describe each train feature."""
 
     rows: DataFrame
     marks: dict[str, Landmarks]
 
     @classmethod
-    def prepare(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
-        """Learn each feature's median and candidate cuts from the train rows, in one go."""
+    def from_columns(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
+        """From rows with a column per feature. They are stored as vectors, since they will be read often."""
+        return cls.from_vectors(materialize(vectorize(rows, features)), features)
+
+    @classmethod
+    def from_vectors(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
+        """From rows that have ``x`` already. Learns the medians and the candidate cuts for trees in one go."""
         return cls(rows, landmarks(rows.where(TRAIN), features, bins=BINS))
 
     @property
     def features(self) -> list[str]:
-        """The feature names, in order."""
+        """The feature names, in the order of ``x``."""
         return list(self.marks)
 
     def with_features(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with fewer features."""
-        return replace(self, marks={name: self.marks[name] for name in features})
+        elements = ", ".join(f"x[{self.features.index(name)}]" for name in features)
+        return TrainingSet(derive(self.rows, x=f"array({elements})"), {name: self.marks[name] for name in features})
 
     def with_label(self, column: str) -> TrainingSet:
         """The same rows and features with another column as ``y``."""
@@ -56,21 +68,33 @@ class TrainingSet:
         """Fills gaps with the train medians."""
         return MedianImputer({name: marks.median for name, marks in self.marks.items()})
 
-    @cached_property
-    def filled(self) -> DataFrame:
-        """The rows of all splits, imputed."""
-        return self.imputer.transform(self.rows)
-
     @cached_property
     def scaler(self) -> Standardizer:
         """Standardizes by the imputed train rows."""
-        return Standardizer.fit(self.filled.where(TRAIN), self.features)
+        return Standardizer.fit(self.rows.where(TRAIN), self.imputer)
+
+    def fit_logistic_models(self, rows: DataFrame) -> dict[str, LogisticModel]:
+        """Unweighted L2 logistic regressions on imputed, standardized subsets of the rows, one per ``model``."""
+        imputer, scaler = self.imputer, self.scaler
+        return fit_logistic_models(rows, self.features, prepare=lambda x: scaler.standardize(imputer.fill(x)))
+
+    def fit_logistic(self) -> LogisticModel:
+        """The logistic baseline: :meth:`fit_logistic_models` on all train rows."""
+        models = self.fit_logistic_models(by_model({"baseline": self.rows.where(TRAIN)}))
+        if not models:
+            raise ValueError("the train rows must have both classes")
+        return models["baseline"]
 
     def boosting_task(self, settings: BoosterSettings, rows: DataFrame | None = None) -> BoostingTask:
-        """A booster on the train rows, or on some imputed ``rows`` of them, weighted so both classes count alike."""
+        """A booster on the train rows, or on some ``rows`` of them, weighted so that both classes count alike."""
         if not self.has_both_classes("train"):
             raise ValueError("the train rows must have both classes")
         negatives, positives = self.class_counts["train", 0], self.class_counts["train", 1]
-        cuts = {name: marks.values[:-1] for name, marks in self.marks.items()}
-        rows = self.filled.where(TRAIN) if rows is None else rows
-        return BoostingTask(rows, negatives + positives, cuts, negatives / positives, settings)
+        cuts = [marks.values[:-1] for marks in self.marks.values()]
+        rows = self.rows.where(TRAIN) if rows is None else rows
+        return BoostingTask(rows, negatives + positives, self.imputer, cuts, negatives / positives, settings)
+
+    def score(self, rows: DataFrame, models: Mapping[str, Forest | LogisticModel]) -> DataFrame:
+        """Add the probabilities of models that were fitted on this set to some of its rows."""
+        linear = any(isinstance(model, LogisticModel) for model in models.values())
+        return with_probabilities(rows, models, self.imputer, self.scaler if linear else None)

@@ -3,17 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-from holdfast.models.blocks import vector
-from holdfast.sources.workspace import ship_package
 
 # A tree is an array of these, sorted by number. The root is 1; node n sends values up to its cut to 2n and
 # larger ones to 2n + 1. ``feature`` is a position in the model's feature list, or LEAF.
@@ -50,7 +43,7 @@ def reached_leaf(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return np.broadcast_to(reached[1], columns.shape[1]).astype(np.intp)
 
 
-def log_odds(trees: Iterable[np.ndarray], columns: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+def summed_leaves(trees: Iterable[np.ndarray], columns: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
     """``start`` plus the values of the leaves that each row reaches, added in tree order."""
     total = start + np.zeros(columns.shape[1])
     for tree in trees:
@@ -58,11 +51,6 @@ def log_odds(trees: Iterable[np.ndarray], columns: np.ndarray, start: np.ndarray
     return total
 
 
-def to_probability(margin: np.ndarray) -> np.ndarray:
-    """The sigmoid, without overflow."""
-    return np.exp(-np.logaddexp(0.0, -margin))
-
-
 @dataclass(frozen=True, eq=False)
 class Forest:
     """Boosted trees: the probability of label 1 is the sigmoid of the summed leaf values."""
@@ -91,17 +79,6 @@ class Forest:
                 name = "" if feature == LEAF else self.features[feature]
                 yield tree_no, number, feature == LEAF, name, cut, gain, value
 
-    def score(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the probability as ``column``. The features must be imputed.
-
-        Thousands of splits are more than Spark can compile as one expression, so the trees run on Arrow
-        batches that hold only the features they use.
-        """
-        ship_package(rows.sparkSession)
-        trees, width = self.trees, len(self.features)
-
-        def probability(values: pa.Array) -> pa.Array:
-            matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), width)
-            return pa.array(to_probability(log_odds(trees, np.ascontiguousarray(matrix.T))))
-
-        return rows.withColumn(column, F.arrow_udf(probability, DoubleType())(F.expr(vector(self.features))))
+    def log_odds(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The summed leaf values for a batch of rows, given as imputed columns by name."""
+        return summed_leaves(self.trees, np.stack([columns[name] for name in self.features or columns]))

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import ratio
+from holdfast.functions.numeric import is_finite, ratio
 from holdfast.functions.sql import aggregate, derive, first_match, literal
+from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.metrics import evaluate
-from holdfast.operators.quantiles import finite_cells
 from holdfast.sources.readers import local_table
 
 # ROC-AUC that must be exceeded, the leakage status that follows, and the recommended action.
@@ -59,10 +59,10 @@ def monthly_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def single_column_auc(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How well each column alone ranks the label ``y``, in either direction, over the rows where it is finite."""
-    cells = finite_cells(rows, columns, keep=["y"]).withColumnRenamed("value", "p")
-    names = local_table(rows.sparkSession, enumerate(columns), "column_no int, feature string")
+    values = cells(vectorize(rows, columns), keep=["y"]).where(is_finite("value")).withColumnRenamed("value", "p")
+    names = local_table(rows.sparkSession, enumerate(columns), "position int, feature string")
     strength = "greatest(roc_auc, 1D - roc_auc)"
-    return names.join(evaluate(cells, ["column_no"]), "column_no", "left").selectExpr(
+    return names.join(evaluate(values, ["position"]), "position", "left").selectExpr(
         "feature",
         "coalesce(n_rows, 0) AS n_rows",
         "roc_auc",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.parsing import parse_as, parse_identifier, parse_json_object, parse_time
 from holdfast.functions.sql import derive, first_match, is_in, literal, named
-from holdfast.operators.cleaning import latest_versions, merge_city_spellings, to_silver, with_month
+from holdfast.operators.cleaning import clean, latest_versions, merge_city_spellings, with_bucket, with_month
 from holdfast.sources.schemas import CUSTOMERS, LANDING, SOURCES, Source
 from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import PartitionedTable
@@ -21,7 +21,7 @@ def parse_deliveries(landing: DataFrame, sources: Sequence[Source] = SOURCES) ->
     """Parse each payload once and judge it.
 
     Adds ``fields`` (the payload's values as text), ``record_key``, ``customer_id``, ``event_time`` and
-    ``reason``, the first defect of a bad record and null for a good one.
+    ``reason``, the first defect of a bad record and null for a good one. Only bad records keep their payload.
     """
 
     def own_field(column_of) -> str:
@@ -43,7 +43,8 @@ def parse_deliveries(landing: DataFrame, sources: Sequence[Source] = SOURCES) ->
         "bad_key": "coalesce(record_key, '') = '' OR customer_id IS NULL",
         "bad_time": "event_time IS NULL",
     }
-    return derive(derive(picked, event_time=parse_time("event_time")), reason=first_match(defects))
+    judged = derive(derive(picked, event_time=parse_time("event_time")), reason=first_match(defects))
+    return derive(judged, payload="if(reason IS NULL, NULL, payload)")
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def typed_rows(parsed: DataFrame, source: Source, keep: Sequence[str] = ()) -> D
     if "loaded_at" in columns:
         columns["loaded_at"] = "received_at"
     rows = parsed.where(f"source_table = {literal(source.name)}").selectExpr(*named(columns), *VERSION, *keep)
-    return with_month(merge_city_spellings(rows) if source == CUSTOMERS else rows, source)
+    return merge_city_spellings(rows) if source == CUSTOMERS else rows
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
@@ -68,34 +69,41 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*LANDING.columns, "reason")
 
 
-def versioned_table(rows: DataFrame, source: Source, path: str) -> PartitionedTable:
-    """The Silver table at ``path``, ready for :func:`merge_deliveries`; the first use fills it with ``rows``."""
-    stored = derive(
-        to_silver(rows, source),
-        received_at="cast(NULL AS timestamp_ntz)",
-        landing_id="cast(NULL AS bigint)",
-        change="'kept'",
-    )
-    return PartitionedTable.seeded(stored, path, "month")
-
+class VersionedTable:
+    """A stored source table that deliveries are merged into.
 
-def merge_deliveries(table: PartitionedTable, landing: DataFrame, source: Source) -> DataFrame:
-    """Apply one source's valid deliveries to its stored table and return the invalid ones.
-
-    Each stored row remembers the delivery it came from and yields only to a later one. Deliveries may
-    therefore be applied in any order and any number of times. ``change`` tells whether a row was kept,
-    replaced or inserted since the table was first filled.
+    Each row remembers the delivery it came from and yields only to a later one, so deliveries may be applied
+    in any order and any number of times. ``change`` tells whether a row was kept, replaced or inserted since
+    the table was first filled. Events are partitioned by month and customers by bucket.
     """
-    parsed = parse_deliveries(landing.where(f"source_table = {literal(source.name)}"), [source])
-    if source.columns[source.key] == "bigint":
-        unusable_key = f"fields IS NOT NULL AND {parse_identifier('record_key')} IS NULL"
-        parsed = derive(parsed, reason=f"if({unusable_key}, 'bad_key', reason)")
-    parsed = materialize(parsed)
-
-    version = f"struct({', '.join(VERSION)})"
-    incoming = latest_versions(typed_rows(parsed.where("reason IS NULL"), source), [source.key], VERSION)
-    stored = table.read().selectExpr(source.key, f"{version} AS stored_version", "change")
-    newer = incoming.join(stored, source.key, "left").where(f"stored_version IS NULL OR {version} > stored_version")
-    changes = derive(newer, change="if(change IN ('kept', 'replaced'), 'replaced', 'inserted')")
-    table.upsert(changes.drop("stored_version"), [source.key])
-    return quarantined(parsed)
+
+    def __init__(self, rows: DataFrame, source: Source, path: str):
+        """Open the table at ``path``; the first use fills it with ``rows``."""
+        self._source = source
+        self._keys = [source.key, "bucket"] if source == CUSTOMERS else [source.key]
+        unversioned = {name: f"cast(NULL AS {LANDING.columns[name]})" for name in VERSION}
+        stored = self._partitioned(derive(clean(rows, source), **unversioned, change="'kept'"))
+        self._table = PartitionedTable.seeded(stored, path, stored.columns[-1])
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return with_bucket(rows) if self._source == CUSTOMERS else with_month(rows, self._source)
+
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+        return self._table.read()
+
+    def merge(self, landing: DataFrame) -> DataFrame:
+        """Apply the valid deliveries that are meant for this table and return the invalid ones."""
+        source, version = self._source, f"struct({', '.join(VERSION)})"
+        parsed = parse_deliveries(landing.where(f"source_table = {literal(source.name)}"), [source])
+        if source.columns[source.key] == "bigint":
+            unusable_key = f"fields IS NOT NULL AND {parse_identifier('record_key')} IS NULL"
+            parsed = derive(parsed, reason=f"if({unusable_key}, 'bad_key', reason)")
+        parsed = materialize(parsed)
+
+        incoming = latest_versions(typed_rows(parsed.where("reason IS NULL"), source), [source.key], VERSION)
+        stored = self.read().selectExpr(source.key, f"{version} AS held", "change")
+        newer = incoming.join(stored, source.key, "left").where(f"held IS NULL OR {version} > held").drop("held")
+        changes = derive(newer, change="if(change IN ('kept', 'replaced'), 'replaced', 'inserted')")
+        self._table.upsert(self._partitioned(changes), self._keys)
+        return quarantined(parsed)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numeric import is_finite, ratio
-from holdfast.functions.sql import aggregate, derive, first_match, literal, literal_array, quoted
+from holdfast.functions.sql import aggregate, derive, first_match, literal, literal_array
+from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.metrics import VALID_SCORE
 from holdfast.operators.quantiles import landmarks
 from holdfast.timeline import Period
@@ -48,16 +50,14 @@ def _against_baseline(summaries: DataFrame, by: Sequence[str], carry: Sequence[s
 
 def feature_stability(rows: DataFrame, features: Sequence[str], baseline: Period) -> DataFrame:
     """Stability index per feature and later month, over the baseline's exact deciles and a bin for missing values."""
-    marks = landmarks(rows.where(baseline.holds()), features, quantiles=BINS)
-
-    def bin_of(feature: str) -> str:
-        value = f"double({quoted(feature)})"
-        edges_below = " + ".join(["0", *(f"int({value} > {literal(edge)})" for edge in marks[feature].quantiles(BINS))])
-        return f"if({is_finite(value)}, {edges_below}, {BINS})"
-
-    binned = _since(rows, baseline).selectExpr("snapshot_date", f"array({', '.join(map(bin_of, features))}) AS bins")
+    vectors = vectorize(rows, features)
+    marks = landmarks(vectors.where(baseline.holds()), features, quantiles=BINS)
+    per_feature = BINS - 1
+    edges = literal_array(edge for name in features for edge in marks[name].quantiles(BINS) or [math.inf] * per_feature)
+    edges_below = " + ".join(f"int(value > edges[position * {per_feature} + {edge}])" for edge in range(per_feature))
+    values = derive(cells(_since(vectors, baseline), keep=["snapshot_date"]), edges=edges)
     summaries = aggregate(
-        binned.selectExpr("snapshot_date", "posexplode_outer(bins) AS (position, bin)"),
+        derive(values, bin=f"if({is_finite('value')}, {edges_below}, {BINS})"),
         ["position", "snapshot_date"],
         n_rows="count(*)",
         histogram=_histogram("bin", BINS + 1),

@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.numeric import finite_or, is_finite
 from holdfast.functions.sql import aggregate, literal, melt, quoted
+from holdfast.functions.vectors import cells
 from holdfast.operators.running import running_totals
 
 
-def finite_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per finite cell: ``keep``, ``column_no`` (the position in ``columns``) and ``value``."""
-    values = ", ".join(f"double({quoted(name)})" for name in columns)
-    cells = rows.selectExpr(*keep, f"array({values}) AS _values")
-    return cells.selectExpr(*keep, "posexplode_outer(_values) AS (column_no, value)").where(is_finite("value"))
-
-
 @dataclass
 class Landmarks:
     """Selected distinct values of a column, ascending, each with the number of values at or below it."""
@@ -44,14 +38,14 @@ class Landmarks:
 
 
 def landmarks(rows: DataFrame, columns: Sequence[str], quantiles: int = 0, bins: int = 0) -> dict[str, Landmarks]:
-    """Landmarks of each column's finite values.
+    """Landmarks of the finite values of each of the ``columns``, which the rows hold in their vector ``x``.
 
     They always give the exact median, and the exact ``quantiles``-quantiles if asked. ``bins`` adds about that
     many values, spaced half by rows and half by distinct values, so that a long thin tail is resolved as
     well as the bulk and a column with few distinct values keeps them all.
     """
-    counts = aggregate(finite_cells(rows, columns), ["column_no", "value"], cells="count(*)", kinds="1L")
-    ranked = running_totals(counts, ["column_no"], ["value"], ["cells", "kinds"])
+    counts = aggregate(cells(rows).where(is_finite("value")), ["position", "value"], cells="count(*)", kinds="1L")
+    ranked = running_totals(counts, ["position"], ["value"], ["cells", "kinds"])
 
     below = "(cells_through - cells)"
     wanted = [f"2 * cells_through >= cells_total AND 2 * {below} <= cells_total"]
@@ -61,11 +55,11 @@ def landmarks(rows: DataFrame, columns: Sequence[str], quantiles: int = 0, bins:
         reached = "cells_through / cells_total + kinds_through / kinds_total"
         before = f"{below} / cells_total + (kinds_through - 1) / kinds_total"
         wanted.append(f"floor(({reached}) * {literal(bins / 2)}) > floor(({before}) * {literal(bins / 2)})")
-    picked = ranked.where(" OR ".join(wanted)).select("column_no", "value", "cells_through", "cells_total")
+    picked = ranked.where(" OR ".join(wanted)).select("position", "value", "cells_through", "cells_total")
 
     found = {name: Landmarks() for name in columns}
     for row in picked.toArrow().sort_by("value").to_pylist():
-        marks = found[columns[row["column_no"]]]
+        marks = found[columns[row["position"]]]
         marks.count = row["cells_total"]
         marks.values.append(row["value"])
         marks.ranks.append(row["cells_through"])

@@ -7,7 +7,8 @@ therefore cost one window pass, and a shorter list computes only what it needs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,66 +27,90 @@ ROLLING_MONTHS = (1, 3, 6)
 SMALLEST_BASE = 1e-6
 
 
-class Transform(NamedTuple):
-    """A formula over the last ``months`` values of a variable, which it gets newest first."""
+class Recent(NamedTuple):
+    """A variable's last few monthly values: the names of their columns, and SQL for statistics of them.
 
-    months: int
-    formula: Callable[[Sequence[str]], str]
-
-
-def _present(values: Sequence[str]) -> str:
-    return f"({' + '.join(f'double(isnotnull({value}))' for value in values)})"
-
-
-def _sum(values: Sequence[str]) -> str:
-    total = " + ".join(f"coalesce({value}, 0D)" for value in reversed(values))
-    return f"if(coalesce({', '.join(values)}) IS NULL, NULL, {total})"
-
-
-def _mean(values: Sequence[str]) -> str:
-    return f"try_divide({_sum(values)}, {_present(values)})"
-
-
-def _min(values: Sequence[str]) -> str:
-    return f"least({', '.join(values)})"
-
-
-def _max(values: Sequence[str]) -> str:
-    return f"greatest({', '.join(values)})"
-
-
-def _std(values: Sequence[str]) -> str:
-    """Sample deviation, 0 for one value. Measuring from the minimum avoids cancellation: equal values give 0."""
-    count, excess = _present(values), [f"({value} - {_min(values)})" for value in values]
-    spread = f"{count} * {_sum([f'{each} * {each}' for each in excess])} - {_sum(excess)} * {_sum(excess)}"
-    return f"sqrt(({spread}) / greatest({count} * ({count} - 1D), 1D))"
-
-
-def _rolling(statistic: str, months: int) -> Transform:
-    """A statistic of the non-null values in the window, null without any."""
-    if months == 1:
-        return Transform(1, lambda x: f"{x[0]} - {x[0]}" if statistic == "std" else x[0])
-    return Transform(months, _STATISTICS[statistic])
+    The rolling statistics cover the values that aren't null, and are null without any.
+    """
 
+    variable: str
+    months: int
 
-_STATISTICS = {"sum": _sum, "mean": _mean, "std": _std, "min": _min, "max": _max}
+    @property
+    def values(self) -> list[str]:
+        """The columns of the values, newest first."""
+        return [f"{self.variable}_back_{back}" for back in range(self.months)]
 
-# The 22 transforms of the full feature set, by the suffix that they add to a variable's name.
-TRANSFORMS = {
-    "": Transform(1, lambda x: x[0]),
-    **{f"_lag_{lag}": Transform(lag + 1, lambda x: x[-1]) for lag in LAGS},
-    **{f"_rolling_{name}_{months}m": _rolling(name, months) for months in ROLLING_MONTHS for name in _STATISTICS},
-    "_change_1m": Transform(2, lambda x: f"{x[0]} - {x[1]}"),
-    "_pct_change_1m": Transform(2, lambda x: f"({x[0]} - {x[1]}) / greatest(abs({x[1]}), {literal(SMALLEST_BASE)})"),
-    "_slope_3m": Transform(3, lambda x: f"({x[0]} - {x[2]}) / 2D"),
+    @property
+    def shared(self) -> dict[str, str]:
+        """Intermediate columns that several rolling statistics use."""
+        if self.months == 1 or self.months not in ROLLING_MONTHS:
+            return {}
+        return {
+            self._column("count"): " + ".join(f"double(isnotnull({value}))" for value in self.values),
+            self._column("total"): _add(reversed(self.values)),
+            self._column("low"): f"least({', '.join(self.values)})",
+        }
+
+    def _column(self, name: str) -> str:
+        return f"{self.variable}_{name}_of_{self.months}"
+
+    def rolling(self, statistic: str) -> str:
+        """Sum, mean, min, max or sample deviation. Measuring from the minimum gives equal values exactly 0."""
+        if self.months == 1:
+            return f"{self.values[0]} - {self.values[0]}" if statistic == "std" else self.values[0]
+        count, total, low = self.shared
+        excess = [f"{value} - {low}" for value in self.values]
+        spread = f"{count} * {_add(f'pow({each}, 2D)' for each in excess)} - pow({_add(excess)}, 2D)"
+        return {
+            "sum": f"if({count} > 0D, {total}, NULL)",
+            "mean": f"try_divide({total}, {count})",
+            "std": f"if({count} > 0D, sqrt(({spread}) / greatest({count} * ({count} - 1D), 1D)), NULL)",
+            "min": low,
+            "max": f"greatest({', '.join(self.values)})",
+        }[statistic]
+
+    def oldest(self) -> str:
+        """The value at the far end."""
+        return self.values[-1]
+
+    def change(self) -> str:
+        """The newest value minus the oldest."""
+        return f"({self.values[0]} - {self.oldest()})"
+
+    def relative_change(self) -> str:
+        """The change as a share of the oldest value's magnitude."""
+        return f"{self.change()} / greatest(abs({self.oldest()}), {literal(SMALLEST_BASE)})"
+
+    def slope(self) -> str:
+        """The change per month; over three months that is the least-squares slope."""
+        return f"{self.change()} / {self.months - 1}D"
+
+
+def _add(terms: Iterable[str]) -> str:
+    return f"({' + '.join(f'coalesce({term}, 0D)' for term in terms)})"
+
+
+# The 22 transforms of the full feature set: the suffix of their names, the months they need, and their formula.
+TRANSFORMS: dict[str, tuple[int, Callable[[Recent], str]]] = {
+    "": (1, Recent.oldest),
+    **{f"_lag_{lag}": (lag + 1, Recent.oldest) for lag in LAGS},
+    **{
+        f"_rolling_{statistic}_{months}m": (months, partial(Recent.rolling, statistic=statistic))
+        for months in ROLLING_MONTHS
+        for statistic in ("sum", "mean", "std", "min", "max")
+    },
+    "_change_1m": (2, Recent.change),
+    "_pct_change_1m": (2, Recent.relative_change),
+    "_slope_3m": (3, Recent.slope),
 }
 # Other names under which the reduced feature set knows some transforms.
 _SYNONYMS = {"_count_3m": "_rolling_sum_3m", "_count_6m": "_rolling_sum_6m", "_count_slope_3m": "_slope_3m"}
 
 _WINDOW_FEATURES = {
-    variable + suffix: (variable, TRANSFORMS[_SYNONYMS.get(suffix, suffix)])
+    variable + suffix: (Recent(variable, months), formula)
     for variable in VARIABLES
-    for suffix in (*TRANSFORMS, *_SYNONYMS)
+    for suffix, (months, formula) in (TRANSFORMS | {name: TRANSFORMS[usual] for name, usual in _SYNONYMS.items()}).items()
 }
 
 RECENCY_FEATURES = {
@@ -146,7 +171,7 @@ REDUCED_FEATURES = (
 
 def variable_of(feature: str) -> str:
     """The monthly variable that a feature is computed from, or ``recency``."""
-    return "recency" if feature in RECENCY_FEATURES else _WINDOW_FEATURES[feature][0]
+    return "recency" if feature in RECENCY_FEATURES else _WINDOW_FEATURES[feature][0].variable
 
 
 class TemporalFeatures:
@@ -157,35 +182,31 @@ class TemporalFeatures:
         if unknown:
             raise ValueError(f"unknown temporal features: {', '.join(unknown)}")
         self.names = tuple(names)
-        self._months: dict[str, int] = {}
-        for variable, transform in (_WINDOW_FEATURES[name] for name in names if name in _WINDOW_FEATURES):
-            self._months[variable] = max(self._months.get(variable, 1), transform.months)
+        self._windows = {name: _WINDOW_FEATURES[name] for name in names if name in _WINDOW_FEATURES}
+        self._longest = {recent.variable: recent for recent in sorted(recent for recent, _ in self._windows.values())}
 
     @property
     def measures(self) -> list[Measure]:
         """The panel measures behind the features."""
         recency = [RECENCY_FEATURES[name] for name in self.names if name in RECENCY_FEATURES]
-        return variable_measures(self._months) + recency
+        return variable_measures(self._longest) + recency
 
     @property
     def lookback(self) -> int:
         """How many earlier snapshots the features need."""
-        return max(self._months.values(), default=1) - 1
+        return max((recent.months for recent in self._longest.values()), default=1) - 1
 
     def select(self, panel: DataFrame, calendar: Period, keep: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
         """The columns ``keep`` and the features, for the panel's rows inside the calendar."""
-        history = {name: [f"{name}_back_{back}" for back in range(months)] for name, months in self._months.items()}
-        current = derive(panel, **{columns[0]: VARIABLES[name].expression for name, columns in history.items()})
-        lags = {c: earlier(columns[0], back) for columns in history.values() for back, c in enumerate(columns) if back}
-
-        def expression(name: str) -> str:
-            if name in RECENCY_FEATURES:
-                return days_since(RECENCY_FEATURES[name].name)
-            variable, transform = _WINDOW_FEATURES[name]
-            return transform.formula(history[variable][: transform.months])
-
-        rows = derive(current, **lags).where(calendar.holds())
-        return rows.selectExpr(*keep, *(f"{expression(name)} AS {name}" for name in self.names))
+        histories = {variable: recent.values for variable, recent in self._longest.items()}
+        current = derive(panel, **{columns[0]: VARIABLES[name].expression for name, columns in histories.items()})
+        lags = {name: earlier(now, back) for now, *past in histories.values() for back, name in enumerate(past, 1)}
+        shared = {name: sql for recent, _ in self._windows.values() for name, sql in recent.shared.items()}
+
+        formulas = {name: formula(recent) for name, (recent, formula) in self._windows.items()}
+        formulas |= {name: days_since(measure.name) for name, measure in RECENCY_FEATURES.items()}
+        rows = derive(derive(current, **lags).where(calendar.holds()), **shared)
+        return rows.selectExpr(*keep, *(f"{formulas[name]} AS {name}" for name in self.names))
 
 
 def temporal_features(silver: Silver, calendar: Period, names: Sequence[str] = FULL_FEATURES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import aggregate, derive, literal
 from holdfast.operators import landing
-from holdfast.operators.cleaning import to_silver, with_month
+from holdfast.operators.cleaning import clean, with_month
 from holdfast.operators.profiling import event_integrity
 from holdfast.session import concurrently
 from holdfast.sources.readers import read_silver, read_table, table_path
@@ -27,7 +27,7 @@ def silver_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     raw = concurrently(spark, *(partial(read_table, spark, data_dir, source, verify=True) for source in SOURCES))
 
     def store(source: Source, rows: DataFrame) -> DataFrame:
-        stored = write_partitioned(to_silver(rows, source), table_path(folder, source.name), "month")
+        stored = write_partitioned(with_month(clean(rows, source), source), table_path(folder, source.name), "month")
         name = f"{literal(source.name)} AS table_name"
         arrived = with_month(rows, source).selectExpr(name, "month", "bigint(NULL) AS customer_id", "false AS stored")
         return arrived.union(stored.selectExpr(name, "month", "customer_id", "true"))
@@ -50,13 +50,12 @@ def landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     go to ``quarantine`` with their payload and the reason.
     """
     folder = output_folder(spark, "landing_ingest", out_dir)
-    parsed = landing.parse_deliveries(read_table(spark, data_dir, LANDING))
-    parsed = materialize(derive(parsed, payload="if(reason IS NULL, NULL, payload)"))
+    parsed = materialize(landing.parse_deliveries(read_table(spark, data_dir, LANDING)))
     records = write_table(landing.with_outcome(parsed).sortWithinPartitions("source_table"), f"{folder}/records")
 
     def store(source: Source) -> None:
         rows = landing.typed_rows(records.where("outcome = 'accepted'"), source, keep=["record_key"])
-        write_partitioned(rows, table_path(f"{folder}/accepted", source.name), "month")
+        write_partitioned(with_month(rows, source), table_path(f"{folder}/accepted", source.name), "month")
 
     concurrently(
         spark,
@@ -73,8 +72,8 @@ def orders_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Only the months that gain or lose an order are rewritten. Invalid records go to ``quarantine``.
     """
     folder = output_folder(spark, "orders_upsert", out_dir)
-    table = landing.versioned_table(read_table(spark, data_dir, ORDERS), ORDERS, table_path(folder, ORDERS.name))
-    invalid = landing.merge_deliveries(table, read_table(spark, data_dir, LANDING), ORDERS)
+    table = landing.VersionedTable(read_table(spark, data_dir, ORDERS), ORDERS, table_path(folder, ORDERS.name))
+    invalid = table.merge(read_table(spark, data_dir, LANDING))
     write_table(invalid, f"{folder}/quarantine")
     return table.read().select("order_id", "customer_id", "order_date", "amount", "status", "change")
 

@@ -15,17 +15,14 @@ from pyspark.sql.types import StructType
 from holdfast.functions.sql import aggregate, derive, literal
 from holdfast.models.bundle import Bundle
 from holdfast.operators.activity import ACTIVITIES
-from holdfast.operators.cleaning import with_month
-from holdfast.operators.landing import merge_deliveries, versioned_table
+from holdfast.operators.cleaning import with_bucket, with_month
+from holdfast.operators.landing import VersionedTable
 from holdfast.operators.monitoring import PRODUCTION_THRESHOLD, score_health
 from holdfast.sources.schemas import CUSTOMERS, SCORE_LOG, SNAPSHOT_KEY, USAGE, Source
 from holdfast.sources.writers import PartitionedTable, write_partitioned
 
-# Tables with a row per customer are partitioned by a hash of the id.
-CUSTOMER_BUCKETS = 8
 IDLE_DAYS = 30
 
-_BUCKET = f"int(pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS}))"
 _LAST_DATES = {f"last_{activity.kind}_date": activity.kind for activity in ACTIVITIES}
 
 
@@ -117,10 +114,10 @@ class CustomerTable(Sink):
 
     def __init__(self, customers: DataFrame, folder: str):
         self._quarantine = f"{folder}/quarantine"
-        self._table = versioned_table(customers, CUSTOMERS, f"{folder}/customers")
+        self._table = VersionedTable(customers, CUSTOMERS, f"{folder}/customers")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        invalid = merge_deliveries(self._table, batch, CUSTOMERS)
+        invalid = self._table.merge(batch)
         write_partitioned(derive(invalid, batch_id=literal(batch_id)), self._quarantine, "batch_id")
 
     def read(self) -> DataFrame:
@@ -136,8 +133,8 @@ class _PerCustomer(Sink):
 
     def _merge(self, rows: DataFrame) -> None:
         stored = self._table.read().drop("bucket").join(rows, "customer_id", "left_semi")
-        merged = aggregate(stored.unionByName(rows), ["customer_id"], **self._combine, bucket=_BUCKET)
-        self._table.upsert(merged, ["customer_id", "bucket"])
+        merged = aggregate(stored.unionByName(rows), ["customer_id"], **self._combine)
+        self._table.upsert(with_bucket(merged), ["customer_id", "bucket"])
 
 
 class LastActivity(_PerCustomer):

@@ -1,14 +1,36 @@
-"""Helpers that the tests share: the sample folders, DuckDB, and comparing tables."""
+"""Helpers that the tests share: sample and hand-made tables, DuckDB, and comparing tables."""
 
 from __future__ import annotations
 
+import itertools
 import os
+from collections.abc import Sequence
+from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.sources import schemas
+from holdfast.sources.schemas import Source, Table
+
+day = date.fromisoformat
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(18,2)": pa.decimal128(18, 2),
+}
 
 
 def sample_folder(name: str) -> str:
@@ -16,6 +38,74 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def arrow_table(table: Table, rows: Sequence[dict]) -> pa.Table:
+    """Rows with a table's declared types. Dates and amounts may be given as text; absent fields are null."""
+    return pa.table(
+        {name: pa.array([row.get(name) for row in rows]).cast(ARROW_TYPES[kind]) for name, kind in table.columns.items()}
+    )
+
+
+class Business:
+    """Made-up customers, events, deliveries and scores, collected row by row and written as a data folder."""
+
+    def __init__(self) -> None:
+        self.rows = {table: [] for table in (*schemas.SOURCES, schemas.LANDING, schemas.SCORE_LOG)}
+        self._ids = itertools.count(1)
+
+    def customer(self, customer_id: int, signup_date: str = "2024-01-10", **fields) -> None:
+        self.rows[schemas.CUSTOMERS].append({"customer_id": customer_id, "signup_date": signup_date, **fields})
+
+    def event(self, source: Source, customer_id: int, when: str, copies: int = 1, **fields) -> None:
+        row = {source.key: str(next(self._ids)), "customer_id": customer_id, source.time: when, "loaded_at": when}
+        self.rows[source] += [row | fields] * copies
+
+    def plan(self, customer_id: int, when: str, tier: str | None, change: str = "New", **fields) -> None:
+        self.event(schemas.SUBSCRIPTIONS, customer_id, when, plan_tier=tier, change_type=change, **fields)
+
+    def deliver(self, source_table: str | None, payload: str | None, received_at: str = "2026-10-01") -> int:
+        row = {"source_table": source_table, "payload": payload, "received_at": received_at}
+        self.rows[schemas.LANDING].append(row | {"landing_id": next(self._ids)})
+        return self.rows[schemas.LANDING][-1]["landing_id"]
+
+    def score(self, model: str, snapshot_date: str, p: float | None, y: int | None) -> None:
+        row = {"customer_id": next(self._ids), "snapshot_date": snapshot_date, "model": model, "p": p, "y": y}
+        self.rows[schemas.SCORE_LOG].append(row)
+
+    def write(self, folder: Path, on_top_of: str | None = None) -> str:
+        """Write the tables, after the rows of another data folder if one is given."""
+        folder.mkdir(parents=True, exist_ok=True)
+        for table, rows in self.rows.items():
+            made = arrow_table(table, rows)
+            if on_top_of:
+                made = pa.concat_tables([pq.read_table(f"{on_top_of}/{table.name}.parquet").cast(made.schema), made])
+            pq.write_table(made, folder / f"{table.name}.parquet")
+        return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def read_report(folder: Path) -> pd.DataFrame:
+    """A CSV report, which must be a single file."""
+    (path,) = folder.glob("*.csv")
+    return pd.read_csv(path)
+
+
+def data_files(folder: Path) -> set[str]:
+    """The Parquet files in the partitions of a stored table."""
+    return {str(path.relative_to(folder)) for path in folder.glob("*=*/*.parquet")}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB with the tables of a data folder as views."""
     with duckdb.connect() as connection:
@@ -31,7 +121,7 @@ def _comparable(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
     return column.cast(pa.string()) if pa.types.is_large_string(column.type) else column
 
 
-def _sorted(rows: DataFrame | pa.Table, names: list[str]) -> pa.Table:
+def _sorted(rows: pa.Table, names: list[str]) -> pa.Table:
     table = pa.table({name: _comparable(rows[name]) for name in names})
     exact_first = sorted(names, key=lambda name: pa.types.is_floating(table[name].type))
     return table.sort_by([(name, "ascending") for name in exact_first])
