@@ -7,15 +7,18 @@ single values. Each block belongs to one ``model``, and any number of models sha
 
 from __future__ import annotations
 
+import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
 from holdfast.functions.sql import derive, literal
@@ -24,6 +27,10 @@ from holdfast.sources.workspace import materialize, ship_package
 
 Block = dict[str, np.ndarray]
 Cell = tuple[str, int, Any]
+Finish = Callable[[str, int, np.ndarray], Any]
+
+# On more cores than this, sums are added up in two levels so that no task receives those of all others.
+MAX_FAN_IN = 64
 
 _CELLS = StructType().add("model", StringType()).add("part", IntegerType()).add("content", BinaryType())
 
@@ -49,7 +56,14 @@ def _encode(cells: Iterable[Cell]) -> pa.RecordBatch:
     return pa.record_batch(columns, _CELLS.names)
 
 
+@cache
+def _settle_worker() -> None:
+    """A Python worker collects garbage after every task. Sparing it the imported modules saves 40 ms each time."""
+    gc.freeze()
+
+
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Cell]:
+    _settle_worker()
     for batch in batches:
         for model, part, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], strict=True):
             yield model, part, _load(content.as_py())
@@ -59,11 +73,16 @@ def _to_numpy(column: pa.Array) -> np.ndarray:
     return to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
 
 
-def _add_up(cells: Iterable[Cell]) -> list[Cell]:
+def _unchanged(model: str, part: int, sums: np.ndarray) -> np.ndarray:
+    return sums
+
+
+def _add_up(cells: Iterable[Cell], finish: Finish = _unchanged) -> Iterator[pa.RecordBatch]:
     totals: dict[tuple[str, int], np.ndarray] = {}
     for model, part, sums in cells:
         totals[model, part] = totals[model, part] + sums if (model, part) in totals else sums
-    return [(model, part, sums) for (model, part), sums in totals.items()]
+    if totals:
+        yield _encode((model, part, finish(model, part, sums)) for (model, part), sums in totals.items())
 
 
 class Blocks:
@@ -101,33 +120,32 @@ class Blocks:
         self._cells = changed.persist()
 
     def total(
-        self,
-        sums_of: Callable[[str, Block], Iterable[np.ndarray]],
-        finish: Callable[[str, int, np.ndarray], Any] = lambda _, __, sums: sums,
-        reducers: int = 1,
+        self, sums_of: Callable[[str, Block], Iterable[np.ndarray]], arrays: int, finish: Finish = _unchanged
     ) -> dict[str, list]:
         """Add up, over all blocks of a model, each of the arrays that ``sums_of`` gives for a block.
 
-        The arrays are spread over ``reducers`` tasks, which also apply ``finish(model, position, total)``. Only
-        its results, whose size doesn't depend on the number of rows, are collected, in order, per model.
+        There are about ``arrays`` of them in all. They are spread over tasks, which also apply
+        ``finish(model, position, total)``. Only its results, whose size doesn't depend on the number of rows,
+        are collected, in order, per model.
         """
 
         def add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = _add_up(
+            return _add_up(
                 (model, part, sums)
                 for model, _, block in _decode(batches)
                 for part, sums in enumerate(sums_of(model, block))
             )
-            if cells:
-                yield _encode(cells)
 
-        def add_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = _add_up(_decode(batches))
-            if cells:
-                yield _encode((model, part, finish(model, part, sums)) for model, part, sums in cells)
+        sums = self._cells.mapInArrow(add_blocks, _CELLS)
+        cores = sums.sparkSession.sparkContext.defaultParallelism
+        if cores > MAX_FAN_IN:
+            groups = math.isqrt(cores)
+            sums = sums.repartition(min(arrays * groups, cores), "model", "part", F.spark_partition_id() % groups)
+            sums = sums.mapInArrow(lambda batches: _add_up(_decode(batches)), _CELLS)
+        sums = sums.repartition(min(arrays, cores), "model", "part")
+        finished = sums.mapInArrow(lambda batches: _add_up(_decode(batches), finish), _CELLS)
 
-        partial = self._cells.mapInArrow(add_blocks, _CELLS).repartition(reducers, "model", "part")
         results: dict[str, list] = {}
-        for model, _, content in sorted(partial.mapInArrow(add_tasks, _CELLS).collect()):
+        for model, _, content in sorted(finished.collect()):
             results.setdefault(model, []).append(_load(content))
         return results

@@ -274,7 +274,7 @@ def fit_boosters(tasks: Mapping[str, BoostingTask]) -> dict[str, Forest]:
                     folded_in[model] += booster.recent
                     booster.recent = []
             deepen = partial(_deepen, {model: replace(booster, recent=[]) for model, booster in boosters.items()})
-            for model, grown in blocks.total(partial(_histograms, boosters), deepen, min(growing, cores)).items():
+            for model, grown in blocks.total(partial(_histograms, boosters), growing, deepen).items():
                 boosters[model].accept(grown)
 
     return {model: _to_forest(folded_in[model] + boosters[model].recent, task) for model, task in tasks.items()}

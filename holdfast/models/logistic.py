@@ -135,7 +135,7 @@ def fit_logistic_models(
 
     with Blocks(rows.selectExpr(*columns), lambda _, block: block | {"x": prepare(block["x"])}) as blocks:
         searches: dict[str, _NewtonSearch] = {}
-        sums = blocks.total(sums_at_zero, reducers=pieces)
+        sums = blocks.total(sums_at_zero, pieces)
         for _ in range(max_iterations):
             for model, parts in sums.items():
                 (count, positives, log_loss), derivatives = np.split(np.concatenate(parts), [3])
@@ -144,7 +144,7 @@ def fit_logistic_models(
             points = {model: search.point for model, search in searches.items() if not search.converged}
             if not points:
                 break
-            sums = blocks.total(partial(_loss_sums, points, pieces), reducers=pieces)
+            sums = blocks.total(partial(_loss_sums, points, pieces), pieces)
     return {model: _model_from(features, search.best) for model, search in searches.items()}
 
 

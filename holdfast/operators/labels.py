@@ -13,13 +13,16 @@ The horizon is a number of days, not a month: with 30 days, a 31st lies in no ho
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numeric import flag, ratio
 from holdfast.functions.sql import aggregate, derive, first_match, is_in, literal, named
 from holdfast.operators.activity import ACTIVITIES, DOWNGRADE, FREE_TIER, PAID_TIERS
 from holdfast.operators.asof import with_plan
-from holdfast.operators.panel import ONWARD, Measure, first_day, horizon, snapshot_panel
+from holdfast.operators.panel import ONWARD, Measure, first_day, horizon, last_day, snapshot_panel
 from holdfast.sources.readers import Silver
 from holdfast.sources.schemas import LABEL, SNAPSHOT_KEY, SUBSCRIPTIONS
 from holdfast.timeline import Timeline
@@ -31,17 +34,16 @@ LEGACY_LABEL = "churn_v1"
 RULES = ("rule1_closed", "rule2_downgrade_to_free_inactive", "rule3_free_at_snapshot_inactive")
 LABEL_COLUMNS = (LABEL, *RULES, "churn_reason", "tier_at_snapshot")
 
-_FIRST_ACTIVITY = f"least({', '.join(f'coming_{activity.kind}' for activity in ACTIVITIES)})"
+_ACTIVITY_DATE = f"least({', '.join(f'coming_{activity.kind}' for activity in ACTIVITIES)})"
 
 
-def horizon_measures(days: int, dated_by: str | None = None) -> list[Measure]:
-    """For each kind of event that the rules ask about, the first date it has in the horizon, or null."""
+def horizon_measures(days: int, dated: Callable[..., Measure] = last_day) -> list[Measure]:
+    """For each kind of event that the rules ask about, a date if the horizon holds one, and null otherwise."""
     span = horizon(days)
-    drop = f"{DOWNGRADE} AND plan_tier = {literal(FREE_TIER)}"
     return [
-        *(first_day(f"coming_{a.kind}", a.source, span, a.condition, dated_by) for a in ACTIVITIES),
-        first_day("coming_drop", SUBSCRIPTIONS, span, drop, dated_by),
-        first_day("coming_downgrade", SUBSCRIPTIONS, span, DOWNGRADE, dated_by),
+        *(dated(f"coming_{activity.kind}", activity.source, span, activity.condition) for activity in ACTIVITIES),
+        dated("coming_drop", SUBSCRIPTIONS, span, f"{DOWNGRADE} AND plan_tier = {literal(FREE_TIER)}"),
+        dated("coming_downgrade", SUBSCRIPTIONS, span, DOWNGRADE),
     ]
 
 
@@ -59,7 +61,7 @@ def _rules(days: int, tier: str, dropped: str, active: str) -> dict[str, str]:
 
 
 def _final_rules(days: int) -> dict[str, str]:
-    return _rules(days, "plan.plan_tier", "coming_drop IS NOT NULL", f"{_FIRST_ACTIVITY} IS NOT NULL")
+    return _rules(days, "plan.plan_tier", "coming_drop IS NOT NULL", f"{_ACTIVITY_DATE} IS NOT NULL")
 
 
 def with_labels(panel: DataFrame, silver: Silver, days: int) -> DataFrame:
@@ -76,7 +78,7 @@ def with_labels(panel: DataFrame, silver: Silver, days: int) -> DataFrame:
 
 def legacy_label_columns(days: int) -> dict[str, str]:
     """The older label and its two parts, as expressions over the :func:`horizon_measures`."""
-    closed, faded = _closes_within(days), f"coming_downgrade IS NOT NULL AND {_FIRST_ACTIVITY} IS NULL"
+    closed, faded = _closes_within(days), f"coming_downgrade IS NOT NULL AND {_ACTIVITY_DATE} IS NULL"
     return {"closed": flag(closed), "downgraded_inactive": flag(faded), LEGACY_LABEL: flag(f"{closed} OR {faded}")}
 
 
@@ -95,7 +97,8 @@ def label_snapshots_legacy(silver: Silver, timeline: Timeline) -> DataFrame:
 def revised_labels(silver: Silver, timeline: Timeline) -> DataFrame:
     """Snapshots whose label, computed from what was loaded when the horizon closed, differs from the final one."""
     days = timeline.horizon_days
-    panel = snapshot_panel(silver, horizon_measures(days, dated_by="loaded_at"), timeline.calendar)
+    first_loaded = horizon_measures(days, partial(first_day, of="loaded_at"))
+    panel = snapshot_panel(silver, first_loaded, timeline.calendar)
     panel = with_plan(with_plan(panel, silver), silver, "known_plan", loaded_within=days)
 
     def known(loaded: str) -> str:
@@ -103,7 +106,7 @@ def revised_labels(silver: Silver, timeline: Timeline) -> DataFrame:
 
     reasons = panel.selectExpr(
         *SNAPSHOT_KEY,
-        f"{first_match(_rules(days, 'known_plan.plan_tier', known('coming_drop'), known(_FIRST_ACTIVITY)))} AS first",
+        f"{first_match(_rules(days, 'known_plan.plan_tier', known('coming_drop'), known(_ACTIVITY_DATE)))} AS first",
         f"{first_match(_final_rules(days))} AS final",
     )
     return reasons.where("isnull(first) != isnull(final)").selectExpr(
@@ -119,7 +122,7 @@ def idle_snapshots(silver: Silver, timeline: Timeline) -> DataFrame:
     """Snapshots without activity in their horizon, with the date on which activity resumes, if it does."""
     measures = [first_day(f"coming_{a.kind}", a.source, ONWARD, a.condition) for a in ACTIVITIES]
     panel = snapshot_panel(silver, measures, timeline.calendar)
-    resumed = panel.selectExpr(*SNAPSHOT_KEY, f"{_FIRST_ACTIVITY} AS next_activity_date")
+    resumed = panel.selectExpr(*SNAPSHOT_KEY, f"{_ACTIVITY_DATE} AS next_activity_date")
     return resumed.where(f"(datediff(next_activity_date, snapshot_date) < {timeline.horizon_days}) IS NOT TRUE")
 
 

@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.dates import month_of
 from holdfast.functions.numeric import ratio
-from holdfast.functions.sql import derive, literal, named
+from holdfast.functions.sql import derive, is_in, literal, named
 from holdfast.operators.activity import COMPLETED, DOWNGRADE, FAILED, SPEND, SUCCESSFUL, UPGRADE
-from holdfast.operators.grid import customer_grid
-from holdfast.operators.panel import PREVIOUS_MONTH, Measure, event_count, day_count, snapshot_panel
+from holdfast.operators.panel import PREVIOUS_MONTH, Measure, day_count, event_count, join_snapshots, snapshot_panel
 from holdfast.sources.readers import Silver
 from holdfast.sources.schemas import (
-    CUSTOMERS,
     EVENT_SOURCES,
     MARKETING,
     ORDERS,
@@ -28,9 +26,8 @@ from holdfast.sources.schemas import (
     USAGE,
     Source,
 )
-from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import PartitionedTable, distinct_values
-from holdfast.timeline import Period
+from holdfast.timeline import Period, month_start
 
 
 class Variable(NamedTuple):
@@ -95,32 +92,25 @@ def store_base_panel(silver: Silver, calendar: Period, loaded_before: datetime,
     return PartitionedTable.seeded(derive(base_panel(loaded, calendar), change="'kept'"), path, "snapshot_date")
 
 
+def _snapshot_after(source: Source) -> str:
+    return f"add_months({month_of(source.time)}, 1)"
+
+
 def refresh_base_panel(
     table: PartitionedTable, silver: Silver, stored: Period, added: Period, loaded_since: datetime
 ) -> None:
     """Add the snapshots of ``added`` and correct those of ``stored`` that newly loaded events belong to.
 
-    Only the affected customer-months are recomputed, each from all its events, so repeats and already
-    active days count once and the refresh can be repeated. ``change`` marks rows as inserted or updated.
+    Only the affected months are recomputed, each from all its events, so repeats and already active days
+    count once and the refresh can be repeated. ``change`` marks rows as inserted or updated.
     """
-    keys = list(SNAPSHOT_KEY)
-
-    def with_snapshot(source: Source, events: DataFrame) -> DataFrame:
-        return derive(events, snapshot_date=f"add_months({month_of(source.time)}, 1)")
-
-    arrivals = [
-        with_snapshot(source, silver[source].where(f"loaded_at >= {literal(loaded_since)}")).select(*keys)
-        for source in EVENT_SOURCES
-    ]
-    corrected = reduce(DataFrame.union, arrivals).where(stored.holds()).distinct()
-    scope = materialize(corrected.union(customer_grid(silver[CUSTOMERS], added).select(*keys)))
-    months = distinct_values(scope, "snapshot_date")
-    if not months:
-        return
-
-    in_scope = silver.map_events(lambda source, events: with_snapshot(source, events).join(scope, keys, "left_semi"))
-    rebuilt = base_panel(in_scope, Period(months[0], months[-1])).join(scope, keys, "left_semi")
-    values = f"struct({', '.join(VARIABLES)})"
-    before = table.read(months).selectExpr(*keys, f"{values} AS before")
-    changed = rebuilt.join(before, keys, "left").where(f"NOT (before <=> {values})")
-    table.upsert(derive(changed, change="if(before IS NULL, 'inserted', 'updated')").drop("before"), keys)
+    recent = silver.map_events(lambda _, events: events.where(f"loaded_at >= {literal(loaded_since)}"))
+    touched = [recent[source].selectExpr(f"{_snapshot_after(source)} AS snapshot_date") for source in EVENT_SOURCES]
+    corrected = distinct_values(reduce(DataFrame.union, touched).where(stored.holds()), "snapshot_date")
+    months = [*corrected, *map(month_start, added.months)]
+
+    affected = silver.map_events(lambda source, events: events.where(is_in(_snapshot_after(source), months)))
+    rebuilt, values = base_panel(affected, Period(months[0], months[-1])), f"struct({', '.join(VARIABLES)})"
+    before = table.read(months).selectExpr(*SNAPSHOT_KEY, f"{values} AS before")
+    changed = join_snapshots(rebuilt, before, "left").where(f"NOT (before <=> {values})")
+    table.upsert(derive(changed, change="if(before IS NULL, 'inserted', 'updated')").drop("before"), SNAPSHOT_KEY)

@@ -13,12 +13,14 @@ relative to the snapshot. :func:`snapshot_panel` computes any set of measures to
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_number_of, month_start_of
 from holdfast.functions.numeric import flag
@@ -87,7 +89,8 @@ def horizon(days: int) -> Span:
 class Measure:
     """An aggregate of ``value``, an SQL expression per event, first within a day and then over a span.
 
-    Sums are 0 and the other aggregates null where the span holds no event.
+    Sums are 0 and the other aggregates null where the span holds no event. ``only_latest_event`` promises
+    that the result depends on nothing but the span's latest event with a value.
     """
 
     name: str
@@ -96,6 +99,7 @@ class Measure:
     value: str
     per_day: str = "sum"
     over_span: str = "sum"
+    only_latest_event: bool = False
 
 
 def event_count(name: str, source: Source, span: Span, where: str = "true") -> Measure:
@@ -110,7 +114,7 @@ def day_count(name: str, source: Source, span: Span) -> Measure:
 
 def last_day(name: str, source: Source, span: Span = TO_DATE, where: str = "true", of: str | None = None) -> Measure:
     """The latest date among the events that meet a condition: their event date, or the time ``of``."""
-    return Measure(name, source, span, f"if({where}, date({of or source.time}), NULL)", "max", "max")
+    return Measure(name, source, span, f"if({where}, date({of or source.time}), NULL)", "max", "max", of is None)
 
 
 def first_day(name: str, source: Source, span: Span, where: str = "true", of: str | None = None) -> Measure:
@@ -145,10 +149,7 @@ def snapshot_panel(silver: Silver, measures: Iterable[Measure], calendar: Period
     column_of = {measure: f"fact_{facts.index(_fact(measure))}" for measure in measures}
 
     lives = life_spans(silver[CUSTOMERS].select("customer_id", "signup_date", "closed_date"), period)
-    days = [
-        _customer_days(silver[source], source, {m: c for m, c in column_of.items() if m.source == source}, period)
-        for source in dict.fromkeys(measure.source for measure in measures)
-    ]
+    days = [_customer_days(silver, {m: column_of[m] for m in scan}, period) for scan in _scans(measures, calendar)]
     # A customer's bare row has no day and reaches all their snapshots, which makes the panel dense.
     rows = reduce(lambda left, right: left.unionByName(right, True), days, lives.select("customer_id"))
     rows = rows.repartition("customer_id").join(lives, "customer_id").where("day IS NULL OR day >= signup_date")
@@ -161,14 +162,38 @@ def snapshot_panel(silver: Silver, measures: Iterable[Measure], calendar: Period
     return _carry_open_spans(panel, measures)
 
 
+def join_snapshots(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join two tables with a row per customer and snapshot, reusing their partitioning by customer.
+
+    Spark would shuffle both again for a join on two keys, so the dates are matched as a further condition.
+    """
+    other = right.withColumnsRenamed({name: f"_other_{name}" for name in SNAPSHOT_KEY})
+    same_row = F.expr("customer_id = _other_customer_id AND datediff(snapshot_date, _other_snapshot_date) = 0")
+    keys = {name: f"coalesce({name}, _other_{name})" for name in SNAPSHOT_KEY} if how == "full" else {}
+    return derive(left.join(other, same_row, how), **keys).drop(*(f"_other_{name}" for name in SNAPSHOT_KEY))
+
+
 def _fact(measure: Measure) -> tuple:
     """Measures that differ only in their span share one column of the customer-days."""
     return measure.source, measure.value, measure.per_day
 
 
-def _customer_days(events: DataFrame, source: Source, column_of: dict[Measure, str], period: Period) -> DataFrame:
+def _scans(measures: Sequence[Measure], calendar: Period) -> list[list[Measure]]:
+    """Group the measures by the scan that serves them: normally one per table.
+
+    For a single snapshot the latest dates get a scan of their own. They need the whole history, which the
+    sums over the last few months should not have to shuffle.
+    """
+    scans = defaultdict(list)
+    for measure in measures:
+        scans[measure.source, measure.only_latest_event and len(calendar.months) == 1].append(measure)
+    return list(scans.values())
+
+
+def _customer_days(silver: Silver, column_of: dict[Measure, str], period: Period) -> DataFrame:
+    source = next(iter(column_of)).source
     spans = list(dict.fromkeys(measure.span for measure in column_of))
-    values = events.where(_seen_by_any(source, spans, period)).selectExpr(
+    values = silver[source].where(_seen_by_any(source, spans, period)).selectExpr(
         source.key,
         "customer_id",
         f"date({source.time}) AS day",
@@ -177,9 +202,14 @@ def _customer_days(events: DataFrame, source: Source, column_of: dict[Measure, s
     # Repeats change no minimum or maximum, so only sums pay for the shuffle that removes them.
     if any(measure.per_day == "sum" for measure in column_of):
         values = values.distinct()
-    days = aggregate(
-        values, ["customer_id", "day"], **{column: f"{m.per_day}({column})" for m, column in column_of.items()}
-    )
+    facts = {column: f"{measure.per_day}({column})" for measure, column in column_of.items()}
+    if all(measure.only_latest_event for measure in column_of):
+        # Of the days that the same snapshots see and that have the same kinds of event, the last stands for all.
+        reach = dict.fromkeys(f"greatest({end}, {period.months.start - 1})" for span in spans for end in span.snapshots)
+        alike = {f"alike_{i}": key for i, key in enumerate([*reach, *(f"isnull({column})" for column in facts)])}
+        days = aggregate(derive(values, **alike), ["customer_id", *alike], day="max(day)", **facts).drop(*alike)
+    else:
+        days = aggregate(values, ["customer_id", "day"], **facts)
     firsts, lasts = (", ".join(dict.fromkeys(ends)) for ends in zip(*(span.snapshots for span in spans), strict=True))
     return derive(days, first_seen=f"least({firsts}, NULL)", last_seen=f"greatest({lasts}, NULL)")
 

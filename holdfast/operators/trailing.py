@@ -19,6 +19,7 @@ from holdfast.operators.panel import (
     days_since,
     earlier,
     event_count,
+    join_snapshots,
     last_day,
     over_last,
     snapshot_panel,
@@ -173,8 +174,8 @@ def with_event_variety(rows: DataFrame, silver: Silver, days: int = 30) -> DataF
     usage = silver[USAGE].where("event_type IS NOT NULL").selectExpr("customer_id", "event_type", "event_date AS day")
     seen = usage.where(f"{first} <= {last}").selectExpr("*", f"explode(sequence({first}, {last})) AS month")
     types = aggregate(seen, ["customer_id", "month", "event_type"], day="max(day)")
-    by_day = aggregate(types, ["customer_id", "month", "day"], types="count(*)")
+    by_day = aggregate(types, ["customer_id", "month", "day"], types="count(*)").repartition("customer_id")
     since_signup = by_day.join(silver[CUSTOMERS], "customer_id").where("day >= signup_date")
     variety = aggregate(derive(since_signup, snapshot_date=month_start_of("month")), SNAPSHOT_KEY, types="sum(types)")
-    joined = rows.join(variety, list(SNAPSHOT_KEY), "left")
+    joined = join_snapshots(rows, variety, "left")
     return derive(joined, **{f"event_type_diversity_{days}d": "int(coalesce(types, 0))"}).drop("types")

@@ -90,7 +90,9 @@ class PartitionedTable:
         are searched, and repeating the call after a stop appends just what is still missing.
         """
         touched = distinct_values(rows, self.partition)
-        fresh = rows.distinct().join(self.read(touched).select(*keys), list(keys), "left_anti")
+        # Looked up in this direction, a small batch only scans the stored keys and doesn't shuffle them.
+        known = self.read(touched).select(*keys).join(rows, list(keys), "left_semi")
+        fresh = rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
         self._writer(fresh).parquet(self.path, mode="append")
         return touched
 

@@ -42,14 +42,6 @@ def start(
 
     Progress is kept in ``folder``. After a stop the last batch may come again, so ``apply`` must be idempotent.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_cached).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/progress").start()

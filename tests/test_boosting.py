@@ -4,7 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
+from holdfast.models import blocks
 from holdfast.models.boosting import fit_boosters
 from holdfast.models.settings import BoosterSettings
 from holdfast.models.training import TrainingSet
@@ -24,9 +27,12 @@ def _planted(rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return x, (x[:, 0] * x[:, 1] + draw.normal(scale=0.3, size=rows) > 1).astype(int)
 
 
+def _rows(spark, x: np.ndarray, y: np.ndarray):
+    return local_table(spark, [(i, day("2025-01-01"), "train", int(y[i]), x[i].tolist()) for i in range(len(y))], DDL)
+
+
 def _training_set(spark, x: np.ndarray, y: np.ndarray) -> TrainingSet:
-    rows = [(row, day("2025-01-01"), "train", int(y[row]), x[row].tolist()) for row in range(len(y))]
-    return TrainingSet.from_vectors(local_table(spark, rows, DDL), NAMES)
+    return TrainingSet.from_vectors(_rows(spark, x, y), NAMES)
 
 
 def _log_odds(forest: Forest, x: np.ndarray) -> np.ndarray:
@@ -94,6 +100,14 @@ def test_waves_learn_an_interaction_as_well_as_classic_boosting(planted, forests
     assert brute_force.roc_auc(new_y, _log_odds(forests["usual"], new_x)) > 0.97
 
 
+def test_held_out_quality_matches_that_of_mllib(spark, planted, forests):
+    x, y = _planted(1000, 9)
+    train, new = (rows.withColumn("features", array_to_vector("x")) for rows in (planted.rows, _rows(spark, x, y)))
+    mllib = GBTClassifier(labelCol="y", maxIter=30, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=1).fit(train)
+    scores = mllib.transform(new).select("y", vector_to_array("probability")[1].alias("p")).toPandas()
+    assert brute_force.roc_auc(y, _log_odds(forests["usual"], x)) > brute_force.roc_auc(scores.y, scores.p) - 0.005
+
+
 def test_settings_shape_the_trees(forests):
     assert all(len(forest.trees) == 30 for forest in forests.values())
     assert max(len(leaves_of(tree)) for tree in forests["usual"].trees) == 9
@@ -104,7 +118,8 @@ def test_settings_shape_the_trees(forests):
     assert len(set(_log_odds(forests["never splits"], _planted(10, 9)[0]))) == 1
 
 
-def test_a_booster_depends_neither_on_row_order_nor_on_its_companions(planted, forests):
+def test_a_booster_depends_neither_on_row_order_nor_on_its_companions(planted, forests, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_IN", 1)
     reordered = planted.rows.repartition(5).sortWithinPartitions("x")
     alone = fit_boosters({"alone": planted.boosting_task(SETTINGS, reordered)})["alone"]
     assert list(alone.nodes()) == list(forests["usual"].nodes())
