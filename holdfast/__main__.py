@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save = arguments.pop("job"), arguments.pop("save")
     if "boosters" in arguments:
         arguments["boosters"] = {name: BOOSTERS[name] for name in arguments["boosters"]}
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if save:
         result.write.parquet(save)

@@ -17,8 +17,12 @@ from holdfast.functions.sql import quoted
 
 def vectorize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the feature columns by ``x``, which holds them in this order."""
+    wanted = set(features)
+    texts = [name for name, sql_type in rows.dtypes if name in wanted and sql_type == "string"]
+    if texts or not wanted:
+        raise ValueError(f"features must be numbers; encode {', '.join(texts)} first" if texts else "no features")
     values = ", ".join(f"double({quoted(name)})" for name in features)
-    others = [quoted(name) for name in rows.columns if name not in {*features, "x"}]
+    others = [quoted(name) for name in rows.columns if name not in wanted and name != "x"]
     return rows.selectExpr(*others, f"array({values}) AS x")
 
 

@@ -109,7 +109,7 @@ class Blocks:
         self._cells.unpersist()
 
     def update(self, change: Callable[[str, Block], Block]) -> None:
-        """Replace every block by ``change(model, block)``. The result goes to the shared folder, which cuts the lineage."""
+        """Replace every block by ``change(model, block)``, and cut the lineage in the shared folder."""
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for model, part, block in _decode(batches):

@@ -22,6 +22,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from holdfast.models.blocks import Block, Blocks, by_model
 from holdfast.models.preprocessing import MedianImputer
 from holdfast.models.settings import BoosterSettings
-from holdfast.models.trees import LEAF, Forest, leaves_of, make_tree, reached_leaf, summed_leaves
+from holdfast.models.trees import LEAF, Forest, leaf_node, leaves_of, make_tree, reached_leaf, summed_leaves
 from holdfast.sources.schemas import SNAPSHOT_KEY
 
 BINS = 32
@@ -39,8 +40,9 @@ LARGEST_WAVE_STEP = 0.4
 GRADIENT_GRID = 2.0**-20
 # Finished trees travel with each pass until they are folded into the cached margins.
 PASSES_PER_FOLD_IN = 8
-# Feature values that one task should hold at most, at a byte each.
-CELLS_PER_SHARD = 200_000_000
+# A task should hold at most this many feature values, at a byte each, and enough rows to outweigh its histograms.
+MAX_SHARD_VALUES = 200_000_000
+MIN_SHARD_ROWS = 1_000
 # Histogram updates per NumPy call: enough to hide the call, few enough to stay in the CPU cache.
 _UPDATES_PER_CALL = 16_384
 
@@ -69,6 +71,22 @@ class _Sapling:
     allowed: np.ndarray
     depth: int = 0
 
+    @property
+    def features(self) -> np.ndarray:
+        """Marks the features that any member may split on."""
+        return self.allowed.any(axis=0)
+
+
+class _Cuts(NamedTuple):
+    """What each leaf (a line) would get from each candidate cut (a column), and its best value if left whole."""
+
+    feature: np.ndarray
+    bin: np.ndarray
+    gain: np.ndarray
+    left_value: np.ndarray
+    right_value: np.ndarray
+    whole_value: np.ndarray
+
 
 @dataclass
 class _Booster:
@@ -101,6 +119,7 @@ class _Booster:
         return max(1, min(math.ceil(settings.trees / settings.waves), int(LARGEST_WAVE_STEP / settings.learning_rate)))
 
     def start_wave(self) -> None:
+        """Plant the next trees. Without row sampling they start as a single sapling."""
         settings = self.settings
         members = np.arange(self.started, min(self.started + self._wave_size(), settings.trees))
         self.started += len(members)
@@ -110,12 +129,13 @@ class _Booster:
         for line, tree_no in zip(allowed, members, strict=True):
             drawn = np.random.default_rng([settings.seed, tree_no]).permutation(usable)
             line[drawn[: max(1, round(settings.feature_share * len(usable)))]] = True
-        root = make_tree([(1, LEAF, 0.0, 0.0, 0.0)])
+        root = make_tree([leaf_node(1, 0.0)])
         together = max(1, len(members) if settings.row_share == 1 else 1)
         for first in range(0, len(members), together):
             self.saplings.append(_Sapling(root, members[first : first + together], allowed[first : first + together]))
 
     def accept(self, grown: Sequence[Sequence[_Sapling]]) -> None:
+        """Take over the saplings that a pass has deepened, and set aside the trees that are finished."""
         saplings = [sapling for branches in grown for sapling in branches]
         self.saplings = [sapling for sapling in saplings if sapling.depth < self.settings.max_depth]
         done = {no: s.tree for s in saplings if s.depth == self.settings.max_depth for no in s.members.tolist()}
@@ -184,84 +204,101 @@ def _histograms(boosters: Mapping[str, _Booster], model: str, block: Block) -> I
         add(unusual, first_line + values.take(unusual).astype(np.intp))
 
     for sapling, start, end in zip(booster.saplings, starts, starts[1:], strict=False):
-        yield sums[np.append(True, sapling.allowed.any(axis=0).repeat(booster.bins)), start:end]
+        yield sums[np.append(True, sapling.features.repeat(booster.bins)), start:end]
 
 
-def _deepen(boosters: Mapping[str, _Booster], model: str, position: int, sums: np.ndarray) -> list[_Sapling]:
-    """Split each member's leaves at its best allowed cuts. Members that choose alike stay together."""
-    booster = boosters[model]
-    sapling, settings = booster.saplings[position], booster.settings
-    features = np.flatnonzero(sapling.allowed.any(axis=0))
+def _best_leaf(sums: np.ndarray, settings: BoosterSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The penalized Newton step for a leaf with these sums, and twice the loss that it saves."""
+    pull = np.clip(sums.real, -settings.l1, settings.l1) - sums.real
+    step = pull / (sums.imag + (settings.l2 or GRADIENT_GRID))
+    return step, step * pull
+
+
+def _rate_cuts(booster: _Booster, sapling: _Sapling, histogram: np.ndarray) -> _Cuts:
+    settings, features = booster.settings, np.flatnonzero(sapling.features)
     widths = booster.bins[features]
     ordinal, starts = np.repeat(np.arange(len(widths)), widths), np.cumsum(widths) - widths
-    feature_of, bin_of = features[ordinal], np.arange(len(ordinal)) - starts[ordinal]
 
-    def newton_step(total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best value of a leaf with these sums, and twice the loss that it saves."""
-        pull = np.clip(total.real, -settings.l1, settings.l1) - total.real
-        step = pull / (total.imag + (settings.l2 or GRADIENT_GRID))
-        return step, step * pull
-
-    whole, by_bin = sums[0][:, None], sums[1:].T.copy()
+    whole, by_bin = histogram[0][:, None], histogram[1:].T.copy()
     by_bin[:, starts + booster.usual_bin[features]] = whole - np.add.reduceat(by_bin, starts, axis=1)
+    # Every feature's bins add up to the whole leaf, which is taken off again where the next feature begins.
     left = np.cumsum(by_bin, axis=1) - whole * ordinal
     right = whole - left
-    (left_step, left_saving), (right_step, right_saving) = newton_step(left), newton_step(right)
-    whole_step, whole_saving = newton_step(whole)
-    heavy_enough = np.minimum(left.imag, right.imag) >= max(settings.min_leaf_weight, GRADIENT_GRID)
-    gains = (left_saving + right_saving - whole_saving) * heavy_enough
 
-    leaves = leaves_of(sapling.tree)["number"].tolist()
-    room = settings.max_leaves - len(leaves) if settings.max_leaves else len(leaves)
+    left_value, left_saving = _best_leaf(left, settings)
+    right_value, right_saving = _best_leaf(right, settings)
+    whole_value, whole_saving = _best_leaf(whole, settings)
+    heavy_enough = np.minimum(left.imag, right.imag) >= max(settings.min_leaf_weight, GRADIENT_GRID)
+    gain = (left_saving + right_saving - whole_saving) * heavy_enough
+    bins = np.arange(len(ordinal)) - starts[ordinal]
+    return _Cuts(features[ordinal], bins, gain, left_value, right_value, whole_value[:, 0])
+
+
+def _best_splits(cuts: _Cuts, allowed: np.ndarray, max_leaves: int | None) -> frozenset[tuple[int, int]]:
+    """Pairs of leaf and cut: each leaf's best allowed cut if it gains anything, as many as there is room for."""
+    offered = cuts.gain * allowed[cuts.feature]
+    best, gain = offered.argmax(axis=1).tolist(), offered.max(axis=1)
+    room = max_leaves - len(gain) if max_leaves else len(gain)
+    return frozenset((leaf, best[leaf]) for leaf in np.argsort(-gain, kind="stable")[:room].tolist() if gain[leaf] > 0)
+
+
+def _split_leaves(tree: np.ndarray, cuts: _Cuts, cut_of: Mapping[int, int], rate: float) -> np.ndarray:
+    nodes = tree[tree["feature"] != LEAF].tolist()
+    for leaf, number in enumerate(leaves_of(tree)["number"].tolist()):
+        if leaf in cut_of:
+            cut = cut_of[leaf]
+            nodes.append((number, cuts.feature[cut], cuts.bin[cut], cuts.gain[leaf, cut], 0.0))
+            nodes.append(leaf_node(2 * number, rate * cuts.left_value[leaf, cut]))
+            nodes.append(leaf_node(2 * number + 1, rate * cuts.right_value[leaf, cut]))
+        else:
+            nodes.append(leaf_node(number, rate * cuts.whole_value[leaf]))
+    return make_tree(nodes)
+
+
+def _deepen(boosters: Mapping[str, _Booster], model: str, position: int, histogram: np.ndarray) -> list[_Sapling]:
+    """Grow a sapling's members by one level. Those that choose the same splits stay together."""
+    booster = boosters[model]
+    sapling, settings = booster.saplings[position], booster.settings
+    cuts = _rate_cuts(booster, sapling, histogram)
     choices = defaultdict(list)
     for member, allowed in enumerate(sapling.allowed):
-        offered = gains * allowed[feature_of]
-        best, best_gain = offered.argmax(axis=1).tolist(), offered.max(axis=1)
-        chosen = [leaf for leaf in np.argsort(-best_gain, kind="stable")[:room].tolist() if best_gain[leaf] > 0]
-        choices[frozenset((leaf, best[leaf]) for leaf in chosen)].append(member)
-
-    def nodes(cell_of: Mapping[int, int]) -> Iterator[tuple]:
-        yield from (node for node in sapling.tree.tolist() if node[1] != LEAF)
-        for leaf, number in enumerate(leaves):
-            if leaf in cell_of:
-                cell = cell_of[leaf]
-                yield number, feature_of[cell], bin_of[cell], gains[leaf, cell], 0.0
-                yield 2 * number, LEAF, 0.0, 0.0, settings.learning_rate * left_step[leaf, cell]
-                yield 2 * number + 1, LEAF, 0.0, 0.0, settings.learning_rate * right_step[leaf, cell]
-            else:
-                yield number, LEAF, 0.0, 0.0, settings.learning_rate * whole_step[leaf, 0]
-
+        choices[_best_splits(cuts, allowed, settings.max_leaves)].append(member)
     return [
-        _Sapling(make_tree(nodes(dict(choice))), sapling.members[members], sapling.allowed[members], sapling.depth + 1)
-        for choice, members in choices.items()
+        _Sapling(
+            _split_leaves(sapling.tree, cuts, dict(splits), settings.learning_rate),
+            sapling.members[members],
+            sapling.allowed[members],
+            sapling.depth + 1,
+        )
+        for splits, members in choices.items()
     ]
 
 
-def _sharded_rows(tasks: Mapping[str, BoostingTask], cores: int) -> DataFrame:
+def _sharded_rows(tasks: Mapping[str, BoostingTask]) -> DataFrame:
     """All boosters' rows, each booster's dealt evenly by key over enough shards to keep every core busy."""
-    cells = {model: task.row_count * len(task.cuts) for model, task in tasks.items()}
-    all_cells = max(sum(cells.values()), 1)
-    partitions = cores * math.ceil(all_cells / CELLS_PER_SHARD / cores)
-    parts, first = {}, 0
+    cores = next(iter(tasks.values())).rows.sparkSession.sparkContext.defaultParallelism
+    values = {model: task.row_count * len(task.cuts) for model, task in tasks.items()}
+    wanted = cores * math.ceil(sum(values.values()) / MAX_SHARD_VALUES / cores)
+    parts, dealt = {}, 0
     for model, task in tasks.items():
-        shards = max(2, math.ceil(partitions * cells[model] / all_cells))
+        fair_share = math.ceil(wanted * values[model] / sum(values.values()))
+        shards = max(2, min(fair_share, task.row_count // MIN_SHARD_ROWS))
         draw = f"xxhash64({', '.join(SNAPSHOT_KEY)}, {task.settings.seed})"
-        shard = f"int(({first} + pmod({draw}, {shards})) % {partitions}) AS shard"
-        parts[model] = task.rows.selectExpr("y", f"{draw} AS draw", "x", shard)
-        first += shards
-    return by_model(parts).repartitionById(partitions, F.col("shard")).sortWithinPartitions("model").drop("shard")
+        parts[model] = task.rows.selectExpr("y", "x", f"{draw} AS draw", f"{dealt} + pmod({draw}, {shards}) AS shard")
+        dealt += shards
+    rows = by_model(parts).repartitionById(min(wanted, dealt), F.expr(f"int(shard % {wanted})"))
+    return rows.sortWithinPartitions("model").drop("shard")
 
 
 def fit_boosters(tasks: Mapping[str, BoostingTask]) -> dict[str, Forest]:
     """Fit all boosters side by side and return each one's forest under its name."""
     if not tasks:
         return {}
-    cores = next(iter(tasks.values())).rows.sparkSession.sparkContext.defaultParallelism
     boosters = {model: _Booster.for_task(task) for model, task in tasks.items()}
     grids = {model: (task.imputer, task.cuts) for model, task in tasks.items()}
     folded_in = defaultdict(list)
 
-    with Blocks(_sharded_rows(tasks, cores), partial(_bin_block, grids)) as blocks:
+    with Blocks(_sharded_rows(tasks), partial(_bin_block, grids)) as blocks:
         for passes in count():
             for booster in boosters.values():
                 booster.start_wave()

@@ -18,7 +18,7 @@ VERSION = ("received_at", "landing_id")
 
 
 def parse_deliveries(landing: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """Parse each payload once and judge it.
+    """Parse each payload once and check it.
 
     Adds ``fields`` (the payload's values as text), ``record_key``, ``customer_id``, ``event_time`` and
     ``reason``, the first defect of a bad record and null for a good one. Only bad records keep their payload.
@@ -43,8 +43,8 @@ def parse_deliveries(landing: DataFrame, sources: Sequence[Source] = SOURCES) ->
         "bad_key": "coalesce(record_key, '') = '' OR customer_id IS NULL",
         "bad_time": "event_time IS NULL",
     }
-    judged = derive(derive(picked, event_time=parse_time("event_time")), reason=first_match(defects))
-    return derive(judged, payload="if(reason IS NULL, NULL, payload)")
+    checked = derive(derive(picked, event_time=parse_time("event_time")), reason=first_match(defects))
+    return derive(checked, payload="if(reason IS NULL, NULL, payload)")
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:

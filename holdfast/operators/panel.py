@@ -17,7 +17,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,9 +148,11 @@ def snapshot_panel(silver: Silver, measures: Iterable[Measure], calendar: Period
     column_of = {measure: f"fact_{facts.index(_fact(measure))}" for measure in measures}
 
     lives = life_spans(silver[CUSTOMERS].select("customer_id", "signup_date", "closed_date"), period)
-    days = [_customer_days(silver, {m: column_of[m] for m in scan}, period) for scan in _scans(measures, calendar)]
     # A customer's bare row has no day and reaches all their snapshots, which makes the panel dense.
-    rows = reduce(lambda left, right: left.unionByName(right, True), days, lives.select("customer_id"))
+    rows = lives.select("customer_id")
+    for scan in _scans(measures, calendar):
+        days = _customer_days(silver, {measure: column_of[measure] for measure in scan}, period)
+        rows = rows.unionByName(days, allowMissingColumns=True)
     rows = rows.repartition("customer_id").join(lives, "customer_id").where("day IS NULL OR day >= signup_date")
 
     panel = aggregate(
@@ -191,9 +192,11 @@ def _scans(measures: Sequence[Measure], calendar: Period) -> list[list[Measure]]
 
 
 def _customer_days(silver: Silver, column_of: dict[Measure, str], period: Period) -> DataFrame:
+    """One table's facts per customer and ``day``, with the first and last month whose snapshot sees that day."""
     source = next(iter(column_of)).source
     spans = list(dict.fromkeys(measure.span for measure in column_of))
-    values = silver[source].where(_seen_by_any(source, spans, period)).selectExpr(
+    events = silver[source].where(_seen_by_any(source, spans, period))
+    values = events.selectExpr(
         source.key,
         "customer_id",
         f"date({source.time}) AS day",
@@ -204,14 +207,20 @@ def _customer_days(silver: Silver, column_of: dict[Measure, str], period: Period
         values = values.distinct()
     facts = {column: f"{measure.per_day}({column})" for measure, column in column_of.items()}
     if all(measure.only_latest_event for measure in column_of):
-        # Of the days that the same snapshots see and that have the same kinds of event, the last stands for all.
-        reach = dict.fromkeys(f"greatest({end}, {period.months.start - 1})" for span in spans for end in span.snapshots)
-        alike = {f"alike_{i}": key for i, key in enumerate([*reach, *(f"isnull({column})" for column in facts)])}
-        days = aggregate(derive(values, **alike), ["customer_id", *alike], day="max(day)", **facts).drop(*alike)
+        days = _last_of_alike_days(values, facts, spans, period)
     else:
         days = aggregate(values, ["customer_id", "day"], **facts)
-    firsts, lasts = (", ".join(dict.fromkeys(ends)) for ends in zip(*(span.snapshots for span in spans), strict=True))
-    return derive(days, first_seen=f"least({firsts}, NULL)", last_seen=f"greatest({lasts}, NULL)")
+    firsts, lasts = zip(*(span.snapshots for span in spans), strict=True)
+    return derive(days, first_seen=f"least({', '.join(firsts)}, NULL)", last_seen=f"greatest({', '.join(lasts)}, NULL)")
+
+
+def _last_of_alike_days(values: DataFrame, facts: dict[str, str], spans: Sequence[Span], period: Period) -> DataFrame:
+    """Of a customer's days that the same snapshots see and that have the same kinds of event, keep the last."""
+    before_period = period.months.start - 1
+    reach = dict.fromkeys(f"greatest({end}, {before_period})" for span in spans for end in span.snapshots)
+    kinds = [f"isnull({column})" for column in facts]
+    alike = {f"alike_{position}": key for position, key in enumerate([*reach, *kinds])}
+    return aggregate(derive(values, **alike), ["customer_id", *alike], day="max(day)", **facts).drop(*alike)
 
 
 def _seen_by_any(source: Source, spans: Sequence[Span], period: Period) -> str:

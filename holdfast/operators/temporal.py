@@ -105,12 +105,16 @@ TRANSFORMS: dict[str, tuple[int, Callable[[Recent], str]]] = {
     "_slope_3m": (3, Recent.slope),
 }
 # Other names under which the reduced feature set knows some transforms.
-_SYNONYMS = {"_count_3m": "_rolling_sum_3m", "_count_6m": "_rolling_sum_6m", "_count_slope_3m": "_slope_3m"}
+_SYNONYMS = {
+    "_count_3m": TRANSFORMS["_rolling_sum_3m"],
+    "_count_6m": TRANSFORMS["_rolling_sum_6m"],
+    "_count_slope_3m": TRANSFORMS["_slope_3m"],
+}
 
 _WINDOW_FEATURES = {
     variable + suffix: (Recent(variable, months), formula)
     for variable in VARIABLES
-    for suffix, (months, formula) in (TRANSFORMS | {name: TRANSFORMS[usual] for name, usual in _SYNONYMS.items()}).items()
+    for suffix, (months, formula) in (TRANSFORMS | _SYNONYMS).items()
 }
 
 RECENCY_FEATURES = {

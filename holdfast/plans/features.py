@@ -141,7 +141,6 @@ def lookahead_audit(spark: SparkSession, data_dir: str, timeline: Timeline = TIM
     truncated = silver.map_events(
         lambda source, events: events.where(f"{source.time} < cast({cutoff} AS {source.columns[source.time]})")
     )
-    original, rebuilt = (
-        temporal_features(tables, timeline.calendar).where(f"snapshot_date <= {cutoff}") for tables in (silver, truncated)
-    )
+    original = temporal_features(silver, timeline.calendar).where(f"snapshot_date <= {cutoff}")
+    rebuilt = temporal_features(truncated, timeline.calendar).where(f"snapshot_date <= {cutoff}")
     return compare_cells(original, rebuilt, temporal.FULL_FEATURES, AUDIT_TOLERANCE)

@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import aggregate, derive, literal
+from holdfast.functions.sql import aggregate, literal
 from holdfast.operators import landing
 from holdfast.operators.cleaning import clean, with_month
 from holdfast.operators.profiling import event_integrity

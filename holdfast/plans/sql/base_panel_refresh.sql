@@ -5,7 +5,8 @@ WITH first_run AS (
          churn_support_tickets AS (FROM main.churn_support_tickets WHERE loaded_at < '2026-07-02'),
          churn_marketing_interactions AS (FROM main.churn_marketing_interactions WHERE loaded_at < '2026-07-02'),
          churn_subscriptions AS (FROM main.churn_subscriptions WHERE loaded_at < '2026-07-02')
-    SELECT customer_id, snapshot_date, panel AS stored FROM $monthly_base_panel panel WHERE snapshot_date <= '2026-07-01'
+    SELECT customer_id, snapshot_date, panel AS stored
+    FROM $monthly_base_panel panel WHERE snapshot_date <= '2026-07-01'
 )
 SELECT panel.*, CASE WHEN stored IS NULL THEN 'inserted' WHEN stored IS DISTINCT FROM panel THEN 'updated'
                      ELSE 'kept' END AS change

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT customer_id, 'city' AS level, CASE WHEN city = 'HaNoi' THEN 'Ha Noi' ELSE coalesce(city, 'unknown') END AS city
+    SELECT customer_id, 'city' AS level,
+           CASE WHEN city = 'HaNoi' THEN 'Ha Noi' ELSE coalesce(city, 'unknown') END AS city
     FROM churn_customers
     UNION ALL SELECT customer_id, 'total', 'all' FROM churn_customers
 ), slots AS (

@@ -1,7 +1,7 @@
 WITH offered AS (
     SELECT * FROM (SELECT DISTINCT bundle FROM bundle_parameters),
                   (SELECT feature, count(*) - count(x) AS gaps FROM $feature_cells GROUP BY feature)
-), judged AS (
+), compared AS (
     SELECT bundle, feature, gaps,
            CASE WHEN component IS NULL THEN 'unused' WHEN gaps IS NOT NULL THEN 'ok'
                 WHEN feature IN (SELECT column_name FROM (DESCRIBE feature_snapshots)) THEN 'forbidden'
@@ -11,4 +11,4 @@ WITH offered AS (
 )
 SELECT bundle, feature, status, if(status = 'ok', gaps, NULL) AS values_to_fill,
        bool_and(status NOT IN ('forbidden', 'missing')) OVER (PARTITION BY bundle) AS compatible
-FROM judged
+FROM compared

@@ -1,6 +1,7 @@
 WITH cells AS (SELECT * FROM $feature_cells WHERE snapshot_date >= DATE '2024-09-01'),
 ranked AS (
-    SELECT feature, x, count(*) OVER (PARTITION BY feature ORDER BY x) AS through, count(*) OVER (PARTITION BY feature) AS n
+    SELECT feature, x, count(*) OVER (PARTITION BY feature ORDER BY x) AS through,
+           count(*) OVER (PARTITION BY feature) AS n
     FROM cells WHERE split = 'train' AND x IS NOT NULL
 ), edges AS (
     SELECT feature, tenth, min(x) AS edge FROM ranked, range(1, 10) AS tenths(tenth)

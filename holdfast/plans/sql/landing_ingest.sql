@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN key_field IS NULL THEN 'unknown_source'
                    WHEN body IS NULL THEN 'bad_json'
                    WHEN coalesce(record_key, '') = '' OR customer_id IS NULL THEN 'bad_key'
@@ -9,6 +9,6 @@ SELECT landing_id, source_table,
        if(row_number() OVER (PARTITION BY source_table, record_key ORDER BY received_at DESC, landing_id DESC) = 1,
           'accepted', 'superseded') AS outcome,
        record_key, customer_id, event_time
-FROM judged WHERE defect IS NULL
+FROM checked WHERE defect IS NULL
 UNION ALL
-SELECT landing_id, source_table, defect, NULL, NULL, NULL FROM judged WHERE defect IS NOT NULL
+SELECT landing_id, source_table, defect, NULL, NULL, NULL FROM checked WHERE defect IS NOT NULL

@@ -1,6 +1,7 @@
 -- Every row walks down every tree of the registry. A tree is a set of lists, indexed alike, that starts at its root.
-WITH inputs AS (SELECT bundle, customer_id, snapshot_date, list(x ORDER BY feature) AS xs FROM $filled_cells GROUP BY ALL),
-places AS (
+WITH inputs AS (
+    SELECT bundle, customer_id, snapshot_date, list(x ORDER BY feature) AS xs FROM $filled_cells GROUP BY ALL
+), places AS (
     SELECT bundle, term AS feature, row_number() OVER (PARTITION BY bundle ORDER BY term) AS place
     FROM bundle_parameters WHERE component = 'median'
 ), trees AS MATERIALIZED (

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is there, or only an empty folder."""
+    system, location = _locate(spark, path)
+    return not system.exists(location) or not len(system.listStatus(location))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import files
 
+log = logging.getLogger(__name__)
+
 SETTING = "spark.checkpoint.dir"
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -36,8 +39,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where a job writes: ``out_dir`` if given, else a new folder for this run inside the shared folder."""
-    return str(out_dir) if out_dir else f"{shared_folder(spark)}/holdfast/{job}/{uuid.uuid4().hex}"
+    """Where a job writes: ``out_dir`` if given, else a new folder for this run inside the shared folder.
+
+    A rerun replaces what it writes again. ``out_dir`` must therefore be empty or hold this very job's earlier
+    output, so that a mistyped path can't cost anyone their data.
+    """
+    folder = str(out_dir) if out_dir else _fresh_path(spark, job)
+    marker = f"{folder}/_holdfast_{job}"
+    if not files.exists(spark, marker):
+        if not files.is_vacant(spark, folder):
+            raise FileExistsError(f"{folder} holds files that are no output of {job}")
+        files.make_folder(spark, marker)
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
+def _fresh_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/holdfast/{purpose}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,7 +74,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        path = f"{output_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+        path = f"{_fresh_path(spark, 'code')}.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _applications_with_package.add(context.applicationId)

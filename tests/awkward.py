@@ -54,11 +54,13 @@ def _add_deliveries(business: Business) -> None:
         business.deliver("churn_orders", json.dumps(order | {"order_id": str(number), "amount": amount}))
     for key in ("7", "007", " 7", "7\n", "٧", "9" * 18, "9" * 19, "-7"):
         business.deliver("churn_orders", json.dumps(order | {"order_id": key, "status": key}))
-        business.deliver("churn_customers", json.dumps({"customer_id": key, "signup_date": "01/02/2026", "city": "HaNoi"}))
+        customer = {"customer_id": key, "signup_date": "01/02/2026", "city": "HaNoi"}
+        business.deliver("churn_customers", json.dumps(customer))
     whole = json.dumps(order)
-    for payload in (f" {whole}\n", f"{whole} x", whole * 2, f"{whole},{whole}", f"[{whole}]", f"{whole}]", "null", "{}"):
+    for payload in (f" {whole}\n", f"{whole} x", whole * 2, f"{whole},{whole}", f"[{whole}]", f"{whole}]"):
+        business.deliver("churn_orders", payload)
+    for payload in (whole.replace('"', "'"), "null", "{}"):
         business.deliver("churn_orders", payload)
-    business.deliver("churn_orders", whole.replace('"', "'"))
 
 
 def _add_scores(business: Business) -> None:

@@ -40,9 +40,8 @@ def sample_folder(name: str) -> str:
 
 def arrow_table(table: Table, rows: Sequence[dict]) -> pa.Table:
     """Rows with a table's declared types. Dates and amounts may be given as text; absent fields are null."""
-    return pa.table(
-        {name: pa.array([row.get(name) for row in rows]).cast(ARROW_TYPES[kind]) for name, kind in table.columns.items()}
-    )
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.table({name: [row.get(name) for row in rows] for name in table.columns}).cast(schema)
 
 
 class Business:

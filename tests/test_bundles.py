@@ -65,6 +65,7 @@ def test_scoring_a_month_again_replaces_only_that_month(spark, tiny, tmp_path):
     july, august, out = day("2026-07-01"), day("2026-08-01"), str(tmp_path)
     together = scoring.monthly_scoring(spark, tiny, out, months=[july, august]).toArrow()
     before = data_files(tmp_path / "predictions")
-    assert {row.snapshot_date for row in scoring.monthly_scoring(spark, tiny, out, months=[august]).collect()} == {august}
+    again = scoring.monthly_scoring(spark, tiny, out, months=[august])
+    assert {row.snapshot_date for row in again.collect()} == {august}
     assert {name for name in before if str(july) in name} == before & data_files(tmp_path / "predictions")
     assert_same_rows(spark.read.parquet(f"{out}/predictions"), together, tolerance=0)

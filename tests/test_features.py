@@ -43,10 +43,22 @@ def test_transforms_of_a_known_series(spark, business, tmp_path):
     rows = {str(row.snapshot_date): row for row in built.collect()}
 
     expected = {
-        **{"usage": 2, "usage_lag_1": 6, "usage_lag_2": 0, "usage_lag_3": 4, "usage_rolling_sum_3m": 8},
-        **{"usage_rolling_mean_3m": 8 / 3, "usage_rolling_std_3m": 3.055050, "usage_rolling_mean_6m": 12 / 5},
-        **{"usage_rolling_min_3m": 0, "usage_rolling_max_3m": 6, "usage_rolling_std_1m": 0, "usage_change_1m": -4},
-        **{"usage_pct_change_1m": -2 / 3, "usage_slope_3m": 1, "days_since_last_usage": 29, "days_since_last_order": 999},
+        "usage": 2,
+        "usage_lag_1": 6,
+        "usage_lag_2": 0,
+        "usage_lag_3": 4,
+        "usage_rolling_sum_3m": 8,
+        "usage_rolling_mean_3m": 8 / 3,
+        "usage_rolling_std_3m": 3.055050,
+        "usage_rolling_min_3m": 0,
+        "usage_rolling_max_3m": 6,
+        "usage_rolling_std_1m": 0,
+        "usage_rolling_mean_6m": 12 / 5,
+        "usage_change_1m": -4,
+        "usage_pct_change_1m": -2 / 3,
+        "usage_slope_3m": 1,
+        "days_since_last_usage": 29,
+        "days_since_last_order": 999,
     }
     assert {name: rows["2025-05-01"][name] for name in expected} == pytest.approx(expected)
     assert rows["2025-04-01"].usage_pct_change_1m == pytest.approx(6_000_000)

@@ -81,7 +81,8 @@ def test_older_label_counts_any_idle_downgrade_but_no_dormancy(spark, cases):
 
 
 def test_a_longer_horizon_sees_further(spark, cases):
-    rows = labelling.churn_labels(spark, cases, replace(TIMELINE, horizon_days=61)).where("snapshot_date = '2025-01-01'")
+    two_months = replace(TIMELINE, horizon_days=61)
+    rows = labelling.churn_labels(spark, cases, two_months).where("snapshot_date = '2025-01-01'")
     churn = {row.customer_id: row.churn_next_30d for row in rows.collect()}
     assert (churn[CLOSES_ON_31ST], churn[CLOSES_ON_2_MARCH], churn[FREE_AND_ONLY_NOISY]) == (1, 1, 0)
 

@@ -28,7 +28,8 @@ def test_narrow_and_wide_solver_find_the_minimum(spark, monkeypatch, limit, tole
     monkeypatch.setattr(logistic, "MAX_NEWTON_INPUTS", limit)
     draw = np.random.default_rng(6)
     x, category = draw.normal(size=(200, 2)), draw.integers(0, 4, 200)
-    labels = {"noisy": x[:, 0] + category + draw.logistic(size=200) > 2, "separable": x[:, 1] > 0, "one_class": x[:, 0] > 9}
+    noisy = x[:, 0] + category + draw.logistic(size=200) > 2
+    labels = {"noisy": noisy, "separable": x[:, 1] > 0, "one_class": x[:, 0] > 9}
     rows = [
         (model, int(y[row]), x[row].tolist(), [int(category[row])] if category[row] < 3 else [])
         for model, y in labels.items()
@@ -81,7 +82,8 @@ def test_audit_metrics_verdicts_and_evidence(spark, small, labelled, features, t
     assert {row.split for row in report} == set(splits)
     for row in report:
         y, p = splits[row.split].y, splits[row.split].p
-        assert (row.n_rows, row.positives, row.tp, row.tuned_threshold) == (len(y), y.sum(), y[p >= 0.5].sum(), threshold)
+        assert (row.n_rows, row.positives, row.tp) == (len(y), y.sum(), y[p >= 0.5].sum())
+        assert row.tuned_threshold == threshold
         expected = (brute_force.roc_auc(y, p), brute_force.average_precision(y, p), brute_force.f1(y, p, threshold))
         assert (row.roc_auc, row.pr_auc, row.tuned_f1) == pytest.approx(expected)
         assert (row.leakage_status, row.gap_verdict) == ("normal", "stable")
@@ -126,7 +128,8 @@ def test_static_against_temporal_features(spark, tiny):
     is_train, is_test, width = rows.split == "train", rows.split == "test", rows.width[0]
     indicators = [np.isin(range(width), row) for row in rows.ones]
     x = np.column_stack([brute_force.standardized(rows[["age", "customer_tenure"]], is_train), indicators])
-    scores = {"temporal": _fit(rows, list(dataset.columns[8:]))[1], "static": x @ brute_force.logistic(x[is_train], rows.y[is_train])[0]}
+    static_weights, _ = brute_force.logistic(x[is_train], rows.y[is_train])
+    scores = {"temporal": _fit(rows, list(dataset.columns[8:]))[1], "static": x @ static_weights}
 
     found = {row.feature_set: row for row in baseline.static_baseline_comparison(spark, tiny).collect()}
     assert (found["temporal"].n_inputs, found["static"].n_inputs) == (379, width + 2)

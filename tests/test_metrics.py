@@ -74,7 +74,8 @@ def test_verdict_bounds_are_strict(spark):
 
 
 def test_coefficients_are_ranked_and_flagged_by_magnitude(spark):
-    weights = local_table(spark, [("d", 2.0), ("c", -3.0), ("b", 3.0), ("a", -3.5)], "feature string, coefficient double")
+    terms = [("d", 2.0), ("c", -3.0), ("b", 3.0), ("a", -3.5)]
+    weights = local_table(spark, terms, "feature string, coefficient double")
     ranked = [(row.coef_rank, row.feature, row.flag) for row in diagnostics.rank_coefficients(weights).collect()]
     assert sorted(ranked) == [(1, "a", "possible_leak"), (2, "b", "large"), (3, "c", "large"), (4, "d", "none")]
 

@@ -22,7 +22,8 @@ def test_fitted_statistics_and_their_use_on_new_rows(spark, tmp_path):
     assert steps.scaler.scales == pytest.approx({"amount": 2.785678, "constant": 1.0, "empty": 1.0})
     assert steps.encoder.width == 4
 
-    new = local_table(spark, [(float("inf"), 0.1, float(i), city) for i, city in enumerate(["HaNoi", None, "New"])], DDL)
+    cities = enumerate(["HaNoi", None, "New"])
+    new = local_table(spark, [(float("inf"), 0.1, float(position), city) for position, city in cities], DDL)
     prepared = steps.transform(new).orderBy("empty").collect()
     assert [row.ones for row in prepared] == [[1], [3], []]
     assert (prepared[0].amount, prepared[0].constant) == (pytest.approx(-0.8 / 2.785678), 0.0)

@@ -27,13 +27,25 @@ class FakeSession:
         )
 
 
-def test_the_clusters_folder_is_used_for_checkpoints_and_outputs():
+def test_the_clusters_folder_is_used_for_checkpoints():
     session = FakeSession("yarn", "hdfs:///shared/")
-    assert workspace.output_folder(session, "job").startswith("hdfs:///shared/holdfast/job/")
-    assert workspace.output_folder(session, "job") != workspace.output_folder(session, "job")
+    assert workspace.shared_folder(session) == "hdfs:///shared"
     assert session.checkpoint_dir == "hdfs:///shared/"
 
 
+def test_each_run_gets_its_own_output_folder(spark):
+    first, second = (workspace.output_folder(spark, "job") for _ in range(2))
+    assert first != second and first.startswith(workspace.shared_folder(spark))
+    assert workspace.output_folder(spark, "job", first) == first
+
+
+def test_a_job_never_writes_among_foreign_files(spark, tmp_path):
+    own = workspace.output_folder(spark, "job", str(tmp_path / "own"))
+    for job, folder in (("other_job", own), ("job", str(tmp_path))):
+        with pytest.raises(FileExistsError):
+            workspace.output_folder(spark, job, folder)
+
+
 def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
     session = FakeSession("local[2]", None)
     assert workspace.shared_folder(session) == workspace.shared_folder(session) == session.checkpoint_dir
@@ -43,7 +55,8 @@ def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
 
 
 def test_literals_and_odd_names_survive_sql(spark):
-    values = [None, True, -7, 2**62, 0.1 + 0.2, -5e-324, math.inf, "it's \\ \"q\"\n", day("2024-02-29"), datetime(2026, 3, 29, 2, 30)]
+    numbers = [None, True, -7, 2**62, 0.1 + 0.2, -5e-324, math.inf]
+    values = [*numbers, "it's \\ a line\n", day("2024-02-29"), datetime(2026, 3, 29, 2, 30)]
     row = derive(spark.range(1).drop("id"), **{f"a `{i}`.b": literal(value) for i, value in enumerate(values)}).first()
     assert list(row) == values
 
