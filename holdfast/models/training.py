@@ -55,13 +55,16 @@ class TrainingSet:
         return replace(self, rows=derive(self.rows, y=column))
 
     @cached_property
-    def class_counts(self) -> dict[tuple[str | None, int], int]:
-        """The number of rows by split and label."""
+    def _counts(self) -> dict[tuple[str | None, int], int]:
         return {(split, y): n for split, y, n in aggregate(self.rows, ["split", "y"], n="count(*)").collect()}
 
+    def count(self, split: str | None = None, y: int | None = None) -> int:
+        """The number of rows, optionally only of one split or one label."""
+        return sum(n for (name, label), n in self._counts.items() if split in (None, name) and y in (None, label))
+
     def has_both_classes(self, *splits: str) -> bool:
         """Whether each of the splits has rows of both labels."""
-        return all((split, y) in self.class_counts for split in splits for y in (0, 1))
+        return all(self.count(split, y) for split in splits for y in (0, 1))
 
     @cached_property
     def imputer(self) -> MedianImputer:
@@ -89,7 +92,7 @@ class TrainingSet:
         """A booster on the train rows, or on some ``rows`` of them, weighted so that both classes count alike."""
         if not self.has_both_classes("train"):
             raise ValueError("the train rows must have both classes")
-        negatives, positives = self.class_counts["train", 0], self.class_counts["train", 1]
+        negatives, positives = self.count("train", 0), self.count("train", 1)
         cuts = [marks.values[:-1] for marks in self.marks.values()]
         rows = self.rows.where(TRAIN) if rows is None else rows
         return BoostingTask(rows, negatives + positives, self.imputer, cuts, negatives / positives, settings)

@@ -91,7 +91,7 @@ class PartitionedTable:
         """
         touched = distinct_values(rows, self.partition)
         # Looked up in this direction, a small batch only scans the stored keys and doesn't shuffle them.
-        known = self.read(touched).select(*keys).join(rows, list(keys), "left_semi")
+        known = self.read(touched).select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
         fresh = rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
         self._writer(fresh).parquet(self.path, mode="append")
         return touched

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources import files
@@ -31,7 +32,7 @@ def backfill(table: DataFrame, path: str, inbox: str, arrival: str, batches: int
     if file_count < max(batches, 2):
         path, file_count = inbox, max(batches, spark.sparkContext.defaultParallelism)
         if not files.is_complete(spark, inbox):
-            write_table(table.repartitionByRange(file_count, arrival, table.columns[0]), inbox)
+            write_table(table.repartitionByRange(file_count, arrival, F.monotonically_increasing_id()), inbox)
     return read_stream(spark, path, table, math.ceil(file_count / batches))
 
 

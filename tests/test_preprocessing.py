@@ -34,16 +34,18 @@ def test_fitted_statistics_and_their_use_on_new_rows(spark, tmp_path):
         Preprocessor.load(spark, str(tmp_path / "absent"))
 
 
-def test_generic_mode_on_the_reduced_features(spark, tiny):
+@pytest.mark.parametrize("job", [preparation.tree_preprocessing, preparation.generic_preprocessing])
+def test_both_modes_on_the_reduced_features(spark, tiny, job):
     key = ["customer_id", "snapshot_date"]
     raw = brute_force.with_split(run_sql(tiny, plain_sql("reduced_dataset_build")).to_pandas())
     raw = raw.dropna(subset="split").sort_values(key)
     numbers = raw.drop(columns=[*key, "split", "churn_next_30d", "gender", "city", "region"])
-    levels = numbers.filter(regex="^(spend|usage)_(lag|rolling)").columns
-    numbers[levels] = np.sign(numbers[levels]) * np.log1p(numbers[levels].abs())
+    if job is preparation.generic_preprocessing:
+        levels = numbers.filter(regex="^(spend|usage)_(lag|rolling)").columns
+        numbers[levels] = np.sign(numbers[levels]) * np.log1p(numbers[levels].abs())
+        numbers = brute_force.standardized(numbers, raw.split == "train")
 
-    found = preparation.generic_preprocessing(spark, tiny).toPandas().sort_values(key)
-    expected = brute_force.standardized(numbers, raw.split == "train")
-    np.testing.assert_allclose(found[numbers.columns], expected, atol=1e-9)
+    found = job(spark, tiny).toPandas().sort_values(key)
+    np.testing.assert_allclose(found[numbers.columns], numbers, atol=1e-9)
     ones = run_sql(tiny, plain_sql("demographic_one_hot")).to_pandas().sort_values(key).ones
     assert list(map(list, found.ones)) == list(map(list, ones))
