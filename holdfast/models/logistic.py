@@ -1,15 +1,14 @@
 """L2-regularized logistic regression, for many models at once.
 
 The loss is the summed log loss plus ``1 / (2 C)`` times the squared coefficients; the intercept is free.
-Lagged and rolling features are nearly collinear, so gradient methods need hundreds of passes over the rows.
-Newton's method needs about ten, and each is one distributed sum.
+Lagged and rolling features are nearly collinear, which slows gradient methods down. Newton's method doesn't
+mind: it needs ten to twenty passes over the rows, and each is one distributed sum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ from holdfast.sources.workspace import ship_package
 MAX_NEWTON_INPUTS = 1024
 # A fit has converged when the next step promises to lower the loss by less than this share.
 TOLERANCE = 1e-10
+# Every pass also measures the loss at these shares of the step, in case outliers make the whole step overshoot.
+STEP_SHARES = 0.5 ** np.arange(12)
 # Numbers per piece when the curvature matrix is cut up for the shuffle.
 _PIECE = 32_768
 
@@ -63,47 +64,46 @@ def _model_from(features: Sequence[str], point: np.ndarray) -> LogisticModel:
     return LogisticModel(dict(zip(features, weights, strict=False)), intercept, tuple(weights[len(features) :]))
 
 
-def _loss_sums(points: dict[str, np.ndarray], pieces: int, model: str, block: Block) -> list[np.ndarray]:
-    """Rows, positives, log loss, gradient and curvature of one block, laid end to end and cut into pieces."""
-    if model not in points:
-        return []
-    point, y, (rows, numeric) = points[model], block["y"], block["x"].shape
-    design = np.zeros((rows, len(point)))
+def _loss_sums(start: np.ndarray, step: np.ndarray, block: Block) -> np.ndarray:
+    """End to end: a block's rows, positives, log loss at each share of the step, and derivatives after all of it."""
+    y, (rows, numeric) = block["y"], block["x"].shape
+    design = np.zeros((rows, len(start)))
     design[:, :numeric] = block["x"]
     if "ones" in block:
         np.put_along_axis(design, numeric + block["ones"], 1.0, axis=1)
     design[:, -1] = 1.0
-    log_odds = design @ point
-    soft_plus = np.logaddexp(0.0, log_odds)
-    p = np.exp(log_odds - soft_plus)
+    log_odds = design @ start + np.outer(STEP_SHARES, design @ step)
+    soft_plus = np.maximum(log_odds, 0.0) + np.log1p(np.exp(-np.abs(log_odds)))
+    p = np.exp(log_odds[0] - soft_plus[0])
     gradient = (p - y) @ design
-    design *= np.sqrt(p * np.exp(-soft_plus))[:, None]
-    summary = [rows, y.sum(), (soft_plus - y * log_odds).sum()]
-    return np.array_split(np.concatenate([summary, gradient, (design.T @ design).ravel()]), pieces)
+    design *= np.sqrt(p * np.exp(-soft_plus[0]))[:, None]
+    losses = (soft_plus - y * log_odds).sum(axis=1)
+    return np.concatenate([[rows, y.sum()], losses, gradient, (design.T @ design).ravel()])
 
 
 class _NewtonSearch:
-    """The search for one model's minimum. A step that raises the loss is halved."""
+    """The search for one model's minimum: the ``best`` coefficients so far and the ``step`` to try from there."""
 
     def __init__(self, size: int, c: float):
         self.penalty = np.append(np.full(size - 1, 1.0 / c), 0.0)
-        self.point = self.best = np.zeros(size)
+        self.best, self.step = np.zeros(size), np.zeros(size)
         self.best_loss = np.inf
         self.converged = False
 
-    def advance(self, log_loss: float, derivatives: np.ndarray) -> None:
-        size = len(self.point)
-        loss = log_loss + self.penalty @ self.point**2 / 2
-        if not np.isfinite(derivatives).all():
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the step and plan the next, or shorten the step if it raises the loss."""
+        if not np.isfinite(sums).all():
             raise ValueError("logistic regression needs finite inputs; impute them first")
-        if loss > self.best_loss * (1 + TOLERANCE):
-            self.point = (self.best + self.point) / 2
+        log_losses, gradient, curvature = np.split(sums, [len(STEP_SHARES), len(STEP_SHARES) + len(self.best)])
+        losses = log_losses + (self.best + np.outer(STEP_SHARES, self.step)) ** 2 @ self.penalty / 2
+        if losses[0] > self.best_loss * (1 + TOLERANCE):
+            self.step = self.step * STEP_SHARES[1 + np.argmin(losses[1:])]
             return
-        gradient = derivatives[:size] + self.penalty * self.point
-        step = np.linalg.solve(derivatives[size:].reshape(size, size) + np.diag(self.penalty), gradient)
-        self.best, self.best_loss, self.point = self.point, loss, self.point - step
-        if gradient @ step <= TOLERANCE * loss:
-            self.best, self.converged = self.point, True
+        self.best, self.best_loss = self.best + self.step, losses[0]
+        gradient = gradient + self.penalty * self.best
+        self.step = -np.linalg.solve(curvature.reshape(len(gradient), -1) + np.diag(self.penalty), gradient)
+        if -gradient @ self.step <= TOLERANCE * self.best_loss:
+            self.best, self.converged = self.best + self.step, True
 
 
 def fit_logistic_models(
@@ -129,22 +129,20 @@ def fit_logistic_models(
         longest = rows.selectExpr("greatest(max(size(ones)), 1)").first()[0]
         columns.append(f"concat(ones, array_repeat({indicators}, {longest} - size(ones))) AS ones")
     pieces = size * size // _PIECE + 1
+    searches: dict[str, _NewtonSearch] = {}
 
-    def sums_at_zero(model: str, block: Block) -> list[np.ndarray]:
-        return _loss_sums({model: np.zeros(size)}, pieces, model, block)
+    def sums_of(model: str, block: Block) -> list[np.ndarray]:
+        search = searches.get(model) or _NewtonSearch(size, c)
+        return [] if search.converged else np.array_split(_loss_sums(search.best, search.step, block), pieces)
 
     with Blocks(rows.selectExpr(*columns), lambda _, block: block | {"x": prepare(block["x"])}) as blocks:
-        searches: dict[str, _NewtonSearch] = {}
-        sums = blocks.total(sums_at_zero, pieces)
         for _ in range(max_iterations):
-            for model, parts in sums.items():
-                (count, positives, log_loss), derivatives = np.split(np.concatenate(parts), [3])
+            for model, parts in blocks.total(sums_of, pieces).items():
+                (count, positives), sums = np.split(np.concatenate(parts), [2])
                 if 0 < positives < count:
-                    searches.setdefault(model, _NewtonSearch(size, c)).advance(log_loss, derivatives)
-            points = {model: search.point for model, search in searches.items() if not search.converged}
-            if not points:
+                    searches.setdefault(model, _NewtonSearch(size, c)).advance(sums)
+            if all(search.converged for search in searches.values()):
                 break
-            sums = blocks.total(partial(_loss_sums, points, pieces), pieces)
     return {model: _model_from(features, search.best) for model, search in searches.items()}
 
 

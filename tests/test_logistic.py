@@ -43,6 +43,21 @@ def test_narrow_and_wide_solver_find_the_minimum(spark, monkeypatch, limit, tole
         assert found == pytest.approx([*weights, intercept], abs=tolerance)
 
 
+def test_steps_that_overshoot_are_shortened():
+    draw = np.random.default_rng(10)
+    x = draw.normal(size=(200, 2))
+    y = (x.sum(axis=1) + draw.logistic(size=200) > 1).astype(int)
+    search, losses = logistic._NewtonSearch(3, c=1.0), []
+    # This far out the loss is nearly straight, so a whole Newton step lands far beyond the minimum.
+    search.best = np.array([0.0, 0.0, 12.0])
+    while not search.converged and len(losses) < 20:
+        search.advance(logistic._loss_sums(search.best, search.step, {"x": x, "y": y})[2:])
+        losses.append(search.best_loss)
+    weights, intercept = brute_force.logistic(x, y)
+    assert 0 in np.diff(losses)
+    assert search.best == pytest.approx([*weights, intercept], abs=1e-8)
+
+
 def test_baseline_scores(spark, small, labelled, features):
     found = baseline.logistic_scores(spark, small).toPandas()
     both = labelled.assign(expected=_fit(labelled, features)[1]).merge(found, on=[*KEY, "y"])
