@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -93,7 +94,9 @@ class PartitionedTable:
         # Looked up in this direction, a small batch only scans the stored keys and doesn't shuffle them.
         known = self.read(touched).select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
         fresh = rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
-        self._writer(fresh).parquet(self.path, mode="append")
+        # Under an attempt number of its own, the append can't commit files that a killed one left behind.
+        writer = self._writer(fresh).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode="append")
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:

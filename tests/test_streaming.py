@@ -68,6 +68,12 @@ def test_a_stop_between_storing_and_committing_a_batch(spark, shuffled, tmp_path
     assert seen == [0, 0, 1]
 
 
-def test_a_single_file_is_still_read_in_several_batches(spark, tiny, tmp_path):
-    streams.stream_last_activity(spark, tiny, str(tmp_path))
-    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) > 1
+def test_a_single_file_is_read_in_several_batches_whose_skew_spark_may_split(spark, tiny, monkeypatch):
+    adaptive = []
+
+    def note(_, batch, __):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    monkeypatch.setattr(sinks.SilverEvents, "apply", note)
+    streams.stream_usage_to_silver(spark, tiny)
+    assert len(adaptive) > 1 and set(adaptive) == {"true"}
