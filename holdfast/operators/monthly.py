@@ -110,7 +110,8 @@ def refresh_base_panel(
     months = [*corrected, *map(month_start, added.months)]
 
     affected = silver.map_events(lambda source, events: events.where(is_in(_snapshot_after(source), months)))
-    rebuilt, values = base_panel(affected, Period(months[0], months[-1])), f"struct({', '.join(VARIABLES)})"
+    rebuilt = base_panel(affected, Period(months[0], months[-1])).where(is_in("snapshot_date", months))
+    values = f"struct({', '.join(VARIABLES)})"
     before = table.read(months).selectExpr(*SNAPSHOT_KEY, f"{values} AS before")
     changed = join_snapshots(rebuilt, before, "left").where(f"NOT (before <=> {values})")
     table.upsert(derive(changed, change="if(before IS NULL, 'inserted', 'updated')").drop("before"), SNAPSHOT_KEY)

@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import finite_or, is_finite
-from holdfast.functions.sql import aggregate, literal, melt, quoted
-from holdfast.functions.vectors import cells
+from holdfast.functions.numeric import is_finite
+from holdfast.functions.sql import aggregate, literal
+from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.running import running_totals
+from holdfast.sources.readers import local_table
 
 
 @dataclass
@@ -68,11 +69,11 @@ def landmarks(rows: DataFrame, columns: Sequence[str], quantiles: int = 0, bins:
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """``feature``, ``n_values`` and a ``median`` within the rank error, from one pass that shuffles sketches only."""
-    accuracy = round(2 / rank_error)
-    values = {name: finite_or(quoted(name)) for name in columns}
-    summaries = {
-        name: f"struct(count({value}) AS n, approx_percentile({value}, 0.5D, {accuracy}) AS median)"
-        for name, value in values.items()
-    }
-    fields = {n: {"n_values": f"{quoted(n)}.n", "median": f"coalesce({quoted(n)}.median, 0D)"} for n in columns}
-    return melt(aggregate(rows, [], **summaries), [], "feature", fields)
+    sketched = aggregate(
+        cells(vectorize(rows, columns)).where(is_finite("value")),
+        ["position"],
+        n_values="count(*)",
+        median=f"approx_percentile(value, 0.5D, {round(2 / rank_error)})",
+    )
+    names = local_table(rows.sparkSession, enumerate(columns), "position int, feature string")
+    return names.join(sketched, "position", "left").drop("position").fillna(0)

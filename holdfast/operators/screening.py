@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from holdfast.operators.labels import LABEL_COLUMNS
-from holdfast.sources.schemas import SNAPSHOT_KEY
-
 # Columns that identify a row, or that state or explain its label.
-META_COLUMNS = frozenset((*SNAPSHOT_KEY, *LABEL_COLUMNS, "closed_date", "label_complete"))
+META_COLUMNS = (
+    "customer_id",
+    "snapshot_date",
+    "churn_next_30d",
+    "rule1_closed",
+    "rule2_downgrade_to_free_inactive",
+    "rule3_free_at_snapshot_inactive",
+    "churn_reason",
+    "tier_at_snapshot",
+    "closed_date",
+    "label_complete",
+)
 # Words that suggest a column was derived from the label.
 SUSPECT_WORDS = ("rule", "future", "closed", "churn")
 

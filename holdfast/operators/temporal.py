@@ -127,40 +127,84 @@ RECENCY_FEATURES = {
 
 FULL_FEATURES = (*(variable + suffix for variable in VARIABLES for suffix in TRANSFORMS), *RECENCY_FEATURES)
 
-
-def _features(**suffixes: str) -> tuple[str, ...]:
-    return tuple(f"{variable}_{suffix}" for variable, listed in suffixes.items() for suffix in listed.split())
-
-
 # The 66 window features of the reduced feature set, by business area.
-ENGAGEMENT_FEATURES = _features(
-    usage="lag_1 lag_2 lag_3 rolling_mean_3m rolling_mean_6m rolling_std_3m pct_change_1m",
-    active_days="lag_1 lag_2 lag_3 rolling_mean_3m rolling_mean_6m rolling_min_3m slope_3m",
+ENGAGEMENT_FEATURES = (
+    "usage_lag_1",
+    "usage_lag_2",
+    "usage_lag_3",
+    "usage_rolling_mean_3m",
+    "usage_rolling_mean_6m",
+    "usage_rolling_std_3m",
+    "usage_pct_change_1m",
+    "active_days_lag_1",
+    "active_days_lag_2",
+    "active_days_lag_3",
+    "active_days_rolling_mean_3m",
+    "active_days_rolling_mean_6m",
+    "active_days_rolling_min_3m",
+    "active_days_slope_3m",
 )
-SPEND_ORDER_FEATURES = _features(
-    spend="lag_1 lag_2 lag_3 rolling_mean_3m rolling_mean_6m rolling_std_3m rolling_min_3m "
-    "change_1m pct_change_1m slope_3m",
-    orders="lag_1 lag_2 lag_3 rolling_mean_3m rolling_mean_6m pct_change_1m",
-    completed_orders="lag_1 lag_2 lag_3 rolling_mean_3m rolling_std_6m",
+SPEND_ORDER_FEATURES = (
+    "spend_lag_1",
+    "spend_lag_2",
+    "spend_lag_3",
+    "spend_rolling_mean_3m",
+    "spend_rolling_mean_6m",
+    "spend_rolling_std_3m",
+    "spend_rolling_min_3m",
+    "spend_change_1m",
+    "spend_pct_change_1m",
+    "spend_slope_3m",
+    "orders_lag_1",
+    "orders_lag_2",
+    "orders_lag_3",
+    "orders_rolling_mean_3m",
+    "orders_rolling_mean_6m",
+    "orders_pct_change_1m",
+    "completed_orders_lag_1",
+    "completed_orders_lag_2",
+    "completed_orders_lag_3",
+    "completed_orders_rolling_mean_3m",
+    "completed_orders_rolling_std_6m",
 )
-PAYMENT_FEATURES = _features(
-    payment_count="lag_1 rolling_mean_6m rolling_min_6m",
-    payment_success="rolling_mean_6m rolling_sum_3m rolling_sum_6m count_slope_3m",
-    payment_failure="rolling_max_6m",
-    payment_success_rate="rolling_mean_3m rolling_min_3m rolling_std_6m lag_3 slope_3m",
+PAYMENT_FEATURES = (
+    "payment_count_lag_1",
+    "payment_count_rolling_mean_6m",
+    "payment_count_rolling_min_6m",
+    "payment_success_rolling_mean_6m",
+    "payment_success_rolling_sum_3m",
+    "payment_success_rolling_sum_6m",
+    "payment_success_count_slope_3m",
+    "payment_failure_rolling_max_6m",
+    "payment_success_rate_rolling_mean_3m",
+    "payment_success_rate_rolling_min_3m",
+    "payment_success_rate_rolling_std_6m",
+    "payment_success_rate_lag_3",
+    "payment_success_rate_slope_3m",
 )
-SUPPORT_FEATURES = _features(
-    support_ticket="lag_1 rolling_sum_3m rolling_std_6m",
-    csat="rolling_mean_3m rolling_min_6m",
+SUPPORT_FEATURES = (
+    "support_ticket_lag_1",
+    "support_ticket_rolling_sum_3m",
+    "support_ticket_rolling_std_6m",
+    "csat_rolling_mean_3m",
+    "csat_rolling_min_6m",
 )
-PLAN_CHANGE_FEATURES = _features(
-    downgrade="lag_1 count_3m count_6m",
-    upgrade="count_6m",
-    subscription_change="count_3m rolling_std_6m",
+PLAN_CHANGE_FEATURES = (
+    "downgrade_lag_1",
+    "downgrade_count_3m",
+    "downgrade_count_6m",
+    "upgrade_count_6m",
+    "subscription_change_count_3m",
+    "subscription_change_rolling_std_6m",
 )
-MARKETING_FEATURES = _features(
-    marketing_interaction="lag_1 rolling_mean_6m rolling_std_3m slope_3m",
-    marketing_click_rate="rolling_mean_3m rolling_mean_6m rolling_min_6m",
+MARKETING_FEATURES = (
+    "marketing_interaction_lag_1",
+    "marketing_interaction_rolling_mean_6m",
+    "marketing_interaction_rolling_std_3m",
+    "marketing_interaction_slope_3m",
+    "marketing_click_rate_rolling_mean_3m",
+    "marketing_click_rate_rolling_mean_6m",
+    "marketing_click_rate_rolling_min_6m",
 )
 REDUCED_FEATURES = (
     *ENGAGEMENT_FEATURES,

@@ -118,7 +118,14 @@ def test_settings_shape_the_trees(forests):
     assert len(set(_log_odds(forests["never splits"], _planted(10, 9)[0]))) == 1
 
 
-def test_a_booster_depends_neither_on_row_order_nor_on_its_companions(planted, forests, monkeypatch):
+def test_row_order_companions_and_lost_caches_change_nothing(spark, planted, forests, monkeypatch):
+    total = blocks.Blocks.total
+
+    def total_after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_losing_the_cache)
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 1)
     reordered = planted.rows.repartition(5).sortWithinPartitions("x")
     alone = fit_boosters({"alone": planted.boosting_task(SETTINGS, reordered)})["alone"]

@@ -4,6 +4,7 @@ import pytest
 
 from holdfast.operators import datasets, temporal, trailing
 from holdfast.operators.grid import STATIC_FEATURES, usable_calendar
+from holdfast.operators.labels import LABEL_COLUMNS
 from holdfast.operators.profiling import compare_cells
 from holdfast.operators.screening import column_role, feature_columns
 from holdfast.plans import snapshots
@@ -31,6 +32,7 @@ def test_features_belong_to_the_variable_they_are_computed_from():
 def test_roles_follow_from_names():
     names = ("usage_lag_1", "future_spend", "spend_future", "Future_spend", "Tickets_Closed", "closed_date")
     assert list(map(column_role, names)) == ["feature", "future", "future", "suspect", "suspect", "meta"]
+    assert set(map(column_role, LABEL_COLUMNS)) == {"meta"}
 
 
 def test_transforms_of_a_known_series(spark, business, tmp_path):
