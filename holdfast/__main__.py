@@ -12,10 +12,12 @@ from holdfast.models.settings import BOOSTERS
 from holdfast.plans.catalog import jobs
 from holdfast.plans.stepwise import STEPS
 from holdfast.session import build_session
+from holdfast.timeline import Timeline
 
 # Job parameters that can be set on the command line. A job offers those that it has.
 OPTIONS = {
     "out_dir": {"help": "folder for what the job stores; that of an earlier run repeats or resumes it"},
+    "timeline": {"type": Timeline.from_file, "help": "TOML file with the calendar, the splits and the horizon"},
     "bundle_dir": {"help": "folder of a saved bundle to score with"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "snapshot dates to score"},
     "snapshot": {"type": date.fromisoformat, "help": "snapshot date to score"},
@@ -23,6 +25,7 @@ OPTIONS = {
     "boosters": {"choices": list(BOOSTERS), "nargs": "+", "help": "boosters to train"},
     "batches": {"type": int, "help": "number of batches to read the available input in"},
     "folds": {"type": int, "help": "number of folds"},
+    "by_customer": {"action": "store_true", "help": "keep all months of a customer in one fold"},
     "seed": {"type": int, "help": "seed of the shuffle"},
     "lags": {"type": int, "help": "number of lagged differences"},
     "budget": {"type": int, "help": "number of features to keep at most"},

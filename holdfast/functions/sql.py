@@ -60,6 +60,8 @@ def named(expressions: Mapping[str, str]) -> list[str]:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one projection; replaced columns keep their position."""
+    if expressions.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *named(expressions))
     return rows.selectExpr(*named({name: quoted(name) for name in rows.columns} | expressions))
 
 

@@ -21,13 +21,6 @@ from holdfast.streaming import sinks
 from holdfast.streaming.runner import BACKFILL_BATCHES, backfill, start
 
 
-def _stream(
-    spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int, arrival: str = "loaded_at"
-) -> DataFrame:
-    path, inbox = table_path(data_dir, table.name), f"{folder}/inbox/{table.name}"
-    return backfill(read_table(spark, data_dir, table), path, inbox, arrival, batches)
-
-
 def _drain(stream: DataFrame, sink: sinks.Sink, folder: str) -> DataFrame:
     start(stream, sink.apply, folder).awaitTermination()
     return sink.read()
@@ -39,7 +32,7 @@ def stream_usage_to_silver(
     """Load arriving usage events into the month-partitioned Silver table, each exactly once, however late."""
     folder = output_folder(spark, "stream_usage_to_silver", out_dir)
     sink = sinks.SilverEvents(spark, USAGE, table_path(folder, USAGE.name))
-    return _drain(_stream(spark, data_dir, USAGE, folder, batches), sink, folder)
+    return _drain(backfill(spark, data_dir, USAGE, folder, batches), sink, folder)
 
 
 def stream_customer_upserts(
@@ -48,7 +41,7 @@ def stream_customer_upserts(
     """Keep the customer table current from a stream of raw signups, moves and closures."""
     folder = output_folder(spark, "stream_customer_upserts", out_dir)
     sink = sinks.CustomerTable(read_table(spark, data_dir, CUSTOMERS), folder)
-    return _drain(_stream(spark, data_dir, LANDING, folder, batches, "received_at"), sink, folder)
+    return _drain(backfill(spark, data_dir, LANDING, folder, batches, "received_at"), sink, folder)
 
 
 def stream_monthly_usage(
@@ -56,7 +49,7 @@ def stream_monthly_usage(
 ) -> DataFrame:
     """Maintain every customer's monthly usage count and active days as events arrive."""
     folder = output_folder(spark, "stream_monthly_usage", out_dir)
-    return _drain(_stream(spark, data_dir, USAGE, folder, batches), sinks.MonthlyUsage(spark, folder), folder)
+    return _drain(backfill(spark, data_dir, USAGE, folder, batches), sinks.MonthlyUsage(spark, folder), folder)
 
 
 def stream_last_activity(
@@ -65,7 +58,7 @@ def stream_last_activity(
     """Track each customer's last activity across three event streams and flag those idle for 30 days."""
     folder = output_folder(spark, "stream_last_activity", out_dir)
     sources = [activity.source for activity in ACTIVITIES]
-    streams = concurrently(spark, *(partial(_stream, spark, data_dir, source, folder, batches) for source in sources))
+    streams = concurrently(spark, *(partial(backfill, spark, data_dir, source, folder, batches) for source in sources))
     events = activity_events(Silver(lambda source: streams[sources.index(source)]))
     return _drain(events, sinks.LastActivity(spark, folder), folder)
 
@@ -83,7 +76,7 @@ def stream_current_risk(
     require_columns(stored, bundle.features, FEATURE_TABLE)
     types = dict(stored.dtypes)
     table = Table(FEATURE_TABLE, {name: types[name] for name in (*SNAPSHOT_KEY, *bundle.features)})
-    stream = _stream(spark, data_dir, table, folder, batches, "snapshot_date")
+    stream = backfill(spark, data_dir, table, folder, batches, "snapshot_date")
     return _drain(stream, sinks.CurrentRisk(spark, folder, bundle), folder)
 
 
@@ -92,5 +85,5 @@ def stream_score_monitor(
 ) -> DataFrame:
     """Watch the arriving score log: volume, invalid scores, histogram and running quality per model and month."""
     folder = output_folder(spark, "stream_score_monitor", out_dir)
-    stream = _stream(spark, data_dir, SCORE_LOG, folder, batches, "snapshot_date")
+    stream = backfill(spark, data_dir, SCORE_LOG, folder, batches, "snapshot_date")
     return _drain(stream, sinks.ScoreMonitor(spark, folder), folder)

@@ -10,30 +10,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources import files
+from holdfast.sources.readers import read_table, table_path
+from holdfast.sources.schemas import Table
 from holdfast.sources.writers import write_table
 
 BACKFILL_BATCHES = 3
+FILES_PER_BATCH = 10_000
 
 
-def read_stream(spark: SparkSession, folder: str, like: DataFrame, files_per_batch: int) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there later, with the schema of ``like``."""
-    stream = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return stream.select(*like.columns)
+def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that are in a folder or arrive there later, with a table's declared schema."""
+    stream = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return stream.select(*table.columns)
 
 
-def backfill(table: DataFrame, path: str, inbox: str, arrival: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """The ``table`` stored at ``path`` as a stream of about ``batches`` batches.
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    folder: str,
+    batches: int = BACKFILL_BATCHES,
+    arrival: str = "loaded_at",
+) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or of more if those would be too large.
 
-    A batch is made of whole files. A table with enough of them is streamed where it lies; one with too few
-    is first laid out in ``inbox``, cut by the time column ``arrival``. A resumed run finds that layout again.
+    A batch is made of whole files. A table of several is streamed where it lies, and a later run picks up the
+    files added since. A single file is first laid out inside ``folder``, cut by the time column ``arrival``.
     """
-    spark = table.sparkSession
-    file_count = len(table.inputFiles())
-    if file_count < max(batches, 2):
+    path, stored = table_path(data_dir, table.name), read_table(spark, data_dir, table)
+    inbox, file_count = f"{folder}/inbox/{table.name}", len(stored.inputFiles())
+    if file_count < 2 or files.exists(spark, inbox):
         path, file_count = inbox, max(batches, spark.sparkContext.defaultParallelism)
         if not files.is_complete(spark, inbox):
-            write_table(table.repartitionByRange(file_count, arrival, F.monotonically_increasing_id()), inbox)
-    return read_stream(spark, path, table, math.ceil(file_count / batches))
+            write_table(stored.repartitionByRange(file_count, arrival, F.monotonically_increasing_id()), inbox)
+    return read_stream(spark, path, table, min(math.ceil(file_count / batches), FILES_PER_BATCH))
 
 
 def start(

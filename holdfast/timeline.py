@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
 from holdfast.functions.sql import literal
 
@@ -61,6 +63,14 @@ class Timeline:
             raise ValueError("train, validation and test must follow each other without overlap")
         if self.horizon_days < 1:
             raise ValueError("the label horizon must be at least one day")
+        if any(period.first.day != 1 or period.last.day != 1 for period in (self.calendar, *self.splits.values())):
+            raise ValueError("the calendar and the splits must start and end on the first day of a month")
+
+    @classmethod
+    def from_file(cls, path: str) -> Timeline:
+        """Read a TOML file that sets any of the fields; a period is a pair of dates."""
+        fields = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return cls(**{name: Period(*value) if isinstance(value, list) else value for name, value in fields.items()})
 
     @property
     def splits(self) -> dict[str, Period]:

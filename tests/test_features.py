@@ -92,6 +92,8 @@ def test_the_calendar_leaves_room_for_history_and_labels(spark, business, tmp_pa
     assert snapshots.snapshot_calendar(spark, business.write(tmp_path / "one_day")).isEmpty()
 
 
-def test_splits_must_not_overlap():
+def test_splits_must_be_whole_months_that_do_not_overlap():
+    with pytest.raises(ValueError, match="first day"):
+        Timeline(test=Period(day("2026-03-01"), day("2026-06-30")))
     with pytest.raises(ValueError, match="overlap"):
         Timeline(validation=TIMELINE.train)

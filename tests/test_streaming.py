@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.plans import streams
 from holdfast.plans.sql import plain_sql
-from holdfast.streaming import sinks
-from tests.support import assert_same_rows, day, run_sql
+from holdfast.sources.schemas import ORDERS
+from holdfast.streaming import runner, sinks
+from tests.support import arrow_table, assert_same_rows, day, run_sql
 
 # Streamed tables and the date by which the test keeps them to a few months.
 STREAMED = {
@@ -77,3 +78,18 @@ def test_a_single_file_is_read_in_several_batches_whose_skew_spark_may_split(spa
     monkeypatch.setattr(sinks.SilverEvents, "apply", note)
     streams.stream_usage_to_silver(spark, tiny)
     assert len(adaptive) > 1 and set(adaptive) == {"true"}
+
+
+def test_a_running_stream_picks_up_files_that_arrive_later(spark, business, tmp_path):
+    inbox, sink = tmp_path / "inbox", sinks.SilverEvents(spark, ORDERS, str(tmp_path / "orders"))
+    inbox.mkdir()
+    query = runner.start(runner.read_stream(spark, str(inbox), ORDERS), sink.apply, str(tmp_path), interval="1 second")
+    try:
+        for delivery, when in enumerate(["2026-01-05", "2020-06-30"], 1):
+            business.event(ORDERS, 1, when)
+            pq.write_table(arrow_table(ORDERS, business.rows[ORDERS]), inbox / "_arriving")
+            (inbox / "_arriving").rename(inbox / f"{delivery}.parquet")
+            query.processAllAvailable()
+            assert sink.read().count() == delivery
+    finally:
+        query.stop()

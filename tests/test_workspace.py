@@ -75,7 +75,11 @@ def test_every_job_says_what_it_does(capsys):
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, tiny, tmp_path):
-    main(["stratified_folds", tiny, "--folds", "3", "--save", str(tmp_path / "folds")])
-    assert {row.fold for row in spark.read.parquet(str(tmp_path / "folds")).collect()} == {1, 2, 3}
+    timeline, saved = tmp_path / "timeline.toml", str(tmp_path / "folds")
+    timeline.write_text("train = [2025-01-01, 2025-02-01]\nhorizon_days = 60\n")
+    main(["stratified_folds", tiny, "--folds", "3", "--timeline", str(timeline), "--save", saved])
+    rows = spark.read.parquet(saved).collect()
+    assert {row.fold for row in rows} == {1, 2, 3}
+    assert {row.snapshot_date for row in rows} == {day("2025-01-01"), day("2025-02-01")}
     with pytest.raises(SystemExit):
         main(["daily_activity", tiny, "--folds", "3"])
