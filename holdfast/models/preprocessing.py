@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.numeric import finite_or
-from holdfast.functions.sql import aggregate, derive, literal, literal_array, quoted
-from holdfast.functions.vectors import cells, vectorize
+from holdfast.functions.sql import derive, literal, quoted
+from holdfast.functions.vectors import vectorize
 from holdfast.operators.categories import encode, number_categories
 from holdfast.operators.cleaning import merge_city_spellings
-from holdfast.operators.quantiles import landmarks
+from holdfast.operators.quantiles import Landmarks, landmarks
 from holdfast.sources import files
 from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import write_table
@@ -28,7 +28,12 @@ class MedianImputer:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> MedianImputer:
         """Learn the medians of the finite train values."""
-        return cls({name: marks.median for name, marks in landmarks(vectorize(train, features), features).items()})
+        return cls.from_landmarks(landmarks(vectorize(train, features), features))
+
+    @classmethod
+    def from_landmarks(cls, train: Mapping[str, Landmarks]) -> MedianImputer:
+        """Take the medians from what is already known of the train values."""
+        return cls({name: marks.median for name, marks in train.items()})
 
     def fill(self, x: np.ndarray) -> np.ndarray:
         """:meth:`transform` for a matrix of feature vectors."""
@@ -47,19 +52,11 @@ class Standardizer:
     scales: dict[str, float]
 
     @classmethod
-    def fit(cls, train: DataFrame, imputer: MedianImputer) -> Standardizer:
-        """Learn the means and deviations of the train rows' vectors ``x``, as ``imputer`` fills them."""
-        features, varies = list(imputer.medians), "min(value) < max(value)"
-        moments = aggregate(
-            derive(cells(train), value=finite_or("value", f"{literal_array(imputer.medians.values())}[position]")),
-            ["position"],
-            mean=f"if({varies}, avg(value), min(value))",
-            scale=f"if({varies}, stddev_pop(value), 1D)",
-        )
-        means, scales = dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)
-        for position, mean, scale in moments.collect():
-            means[features[position]], scales[features[position]] = mean, scale or 1.0
-        return cls(means, scales)
+    def from_landmarks(cls, train: Mapping[str, Landmarks]) -> Standardizer:
+        """The means and deviations of the median-imputed train values; they need no further pass over the rows."""
+        moments = {name: marks.filled_moments() for name, marks in train.items()}
+        means = {name: mean for name, (mean, _) in moments.items()}
+        return cls(means, {name: deviation or 1.0 for name, (_, deviation) in moments.items()})
 
     def standardize(self, x: np.ndarray) -> np.ndarray:
         """:meth:`transform` for a matrix of imputed feature vectors."""
@@ -116,9 +113,8 @@ class Preprocessor:
         cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (), logged: Sequence[str] = ()
     ) -> Preprocessor:
         """Generic mode: as for trees, and take logs of ``logged``, then impute and standardize all numbers."""
-        numbers = log_transform(train, logged)
-        imputer = MedianImputer.fit(numbers, numeric)
-        scaler = Standardizer.fit(vectorize(numbers, numeric), imputer)
+        marks = landmarks(vectorize(log_transform(train, logged), numeric), numeric)
+        imputer, scaler = MedianImputer.from_landmarks(marks), Standardizer.from_landmarks(marks)
         return cls(tuple(logged), imputer, scaler, cls.for_trees(train, categorical).encoder if categorical else None)
 
     def transform(self, rows: DataFrame) -> DataFrame:

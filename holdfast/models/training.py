@@ -37,7 +37,7 @@ class TrainingSet:
 
     @classmethod
     def from_vectors(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
-        """From rows that have ``x`` already. Learns the medians and the candidate cuts for trees in one go."""
+        """From rows that have ``x`` already. Learns medians, moments and the candidate cuts for trees in one go."""
         return cls(rows, landmarks(rows.where(TRAIN), features, bins=BINS))
 
     @property
@@ -69,12 +69,12 @@ class TrainingSet:
     @cached_property
     def imputer(self) -> MedianImputer:
         """Fills gaps with the train medians."""
-        return MedianImputer({name: marks.median for name, marks in self.marks.items()})
+        return MedianImputer.from_landmarks(self.marks)
 
     @cached_property
     def scaler(self) -> Standardizer:
         """Standardizes by the imputed train rows."""
-        return Standardizer.fit(self.rows.where(TRAIN), self.imputer)
+        return Standardizer.from_landmarks(self.marks)
 
     def fit_logistic_models(self, rows: DataFrame) -> dict[str, LogisticModel]:
         """Unweighted L2 logistic regressions on imputed, standardized subsets of the rows, one per ``model``."""
@@ -99,5 +99,4 @@ class TrainingSet:
 
     def score(self, rows: DataFrame, models: Mapping[str, Forest | LogisticModel]) -> DataFrame:
         """Add the probabilities of models that were fitted on this set to some of its rows."""
-        linear = any(isinstance(model, LogisticModel) for model in models.values())
-        return with_probabilities(rows, models, self.imputer, self.scaler if linear else None)
+        return with_probabilities(rows, models, self.imputer, self.scaler)

@@ -13,6 +13,8 @@ from holdfast.sources.schemas import CUSTOMERS, Source
 # Variant spellings of a city and the spelling that replaces them.
 CITY_SPELLINGS = {"HaNoi": "Ha Noi"}
 CUSTOMER_BUCKETS = 8
+# From this many columns on, carrying them along as one value is faster than hashing and comparing each.
+_MANY_COLUMNS = 16
 
 
 def distinct_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -20,7 +22,10 @@ def distinct_rows(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] =
 
     Only those columns are read and shuffled, and copies collapse before the shuffle.
     """
-    return rows.selectExpr(*map(quoted, dict.fromkeys([*keys, *columns]))).distinct()
+    if len(columns) < _MANY_COLUMNS:
+        return rows.selectExpr(*keys, *map(quoted, columns)).distinct()
+    packed = rows.selectExpr(*keys, f"struct({', '.join(map(quoted, columns))}) AS _row")
+    return packed.dropDuplicates(list(keys)).selectExpr(*keys, "_row.*")
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,27 +1,35 @@
-"""Exact quantiles of many columns at once, without gathering any column in one task."""
+"""Exact quantiles and moments of many columns at once, without gathering any column in one task."""
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import is_finite
-from holdfast.functions.sql import aggregate, literal
+from holdfast.functions.numeric import finite_or, is_finite
+from holdfast.functions.sql import aggregate, derive, literal
 from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.running import running_totals
 from holdfast.sources.readers import local_table
 
 
-@dataclass
+@dataclass(frozen=True)
 class Landmarks:
-    """Selected distinct values of a column, ascending, each with the number of values at or below it."""
+    """What is known of a column with ``count`` finite values and ``missing`` others.
+
+    ``values`` are some of its distinct values, ascending, and ``ranks`` the number of values at or below each.
+    ``squares`` sums the squared distances from the ``mean`` and is exactly 0 for a constant column.
+    """
 
     count: int = 0
-    values: list[float] = field(default_factory=list)
-    ranks: list[int] = field(default_factory=list)
+    missing: int = 0
+    mean: float = 0.0
+    squares: float = 0.0
+    values: Sequence[float] = ()
+    ranks: Sequence[int] = ()
 
     def _at_rank(self, rank: int) -> float:
         return self.values[bisect_left(self.ranks, rank)]
@@ -33,6 +41,14 @@ class Landmarks:
             return 0.0
         return self._at_rank((self.count + 1) // 2) / 2 + self._at_rank(self.count // 2 + 1) / 2
 
+    def filled_moments(self) -> tuple[float, float]:
+        """Mean and population standard deviation of the column once its gaps are filled with the median."""
+        if not self.squares:
+            return self.median, 0.0
+        rows, offset = self.count + self.missing, self.median - self.mean
+        squares = self.squares + offset * offset * self.count * self.missing / rows
+        return self.mean + offset * self.missing / rows, math.sqrt(squares / rows)
+
     def quantiles(self, parts: int) -> list[float]:
         """For each j below ``parts``, the smallest value with at least j parts of the values at or below it."""
         return [self._at_rank(-(-part * self.count // parts)) for part in range(1, parts)] if self.count else []
@@ -45,8 +61,15 @@ def landmarks(rows: DataFrame, columns: Sequence[str], quantiles: int = 0, bins:
     many values, spaced half by rows and half by distinct values, so that a long thin tail is resolved as
     well as the bulk and a column with few distinct values keeps them all.
     """
-    counts = aggregate(cells(rows).where(is_finite("value")), ["position", "value"], cells="count(*)", kinds="1L")
-    ranked = running_totals(counts, ["position"], ["value"], ["cells", "kinds"])
+    counts = aggregate(
+        derive(cells(rows), value=finite_or("value")),
+        ["position", "value"],
+        cells="count(value)",
+        missing="count(*) - count(value)",
+        kinds="bigint(isnotnull(value))",
+        amount="value * count(value)",
+    )
+    ranked = running_totals(counts, ["position"], ["value"], ["cells", "kinds", "amount"])
 
     below = "(cells_through - cells)"
     wanted = [f"2 * cells_through >= cells_total AND 2 * {below} <= cells_total"]
@@ -56,15 +79,20 @@ def landmarks(rows: DataFrame, columns: Sequence[str], quantiles: int = 0, bins:
         reached = "cells_through / cells_total + kinds_through / kinds_total"
         before = f"{below} / cells_total + (kinds_through - 1) / kinds_total"
         wanted.append(f"floor(({reached}) * {literal(bins / 2)}) > floor(({before}) * {literal(bins / 2)})")
-    picked = ranked.where(" OR ".join(wanted)).select("position", "value", "cells_through", "cells_total")
-
-    found = {name: Landmarks() for name in columns}
-    for row in picked.toArrow().sort_by("value").to_pylist():
-        marks = found[columns[row["position"]]]
-        marks.count = row["cells_total"]
-        marks.values.append(row["value"])
-        marks.ranks.append(row["cells_through"])
-    return found
+
+    marked = derive(ranked.where("cells_total > 0"), wanted=f"cells > 0 AND ({' OR '.join(wanted)})")
+    summaries = aggregate(
+        marked,
+        ["position"],
+        count="sum(cells)",
+        missing="sum(missing)",
+        mean="max(amount_total / cells_total)",
+        squares="if(sum(kinds) > 1, sum(cells * pow(value - amount_total / cells_total, 2)), 0D)",
+        values="array_sort(collect_list(value) FILTER (WHERE wanted))",
+        ranks="array_sort(collect_list(cells_through) FILTER (WHERE wanted))",
+    )
+    found = {columns[position]: Landmarks(*fields) for position, *fields in summaries.collect()}
+    return {name: found.get(name, Landmarks()) for name in columns}
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
