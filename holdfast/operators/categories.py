@@ -24,7 +24,7 @@ def number_categories(columns: Mapping[str, DataFrame], across_columns: bool = F
     ]
     categories = reduce(DataFrame.union, values).distinct()
     by = [] if across_columns else ["attribute"]
-    numbered = row_numbers(categories, by, ["position", F.asc_nulls_last("category")], "code")
+    numbered = row_numbers(categories, by, ["position", "isnull(category)", "category"], "code")
     return numbered.selectExpr("attribute", "category", "int(code) AS code")
 
 

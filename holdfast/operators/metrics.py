@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import ratio, ratio_or_zero
 from holdfast.functions.sql import aggregate, derive, literal
@@ -51,7 +50,7 @@ def score_table(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     ``pos_total`` and ``neg_total`` those of the whole group.
     """
     counts = aggregate(scores, [*by, "p"], **_CLASS_COUNTS)
-    table = running_totals(counts, by, [F.desc("p")], ["pos", "neg"])
+    table = running_totals(counts, by, ["-p"], ["pos", "neg"])
     return table.withColumnsRenamed({"pos_through": "tp", "neg_through": "fp"})
 
 

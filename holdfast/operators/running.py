@@ -1,41 +1,66 @@
 """Running totals and row numbers over groups of any size.
 
-A window partitioned by model, split or feature sorts that whole group in one task. Here the rows are range
-partitioned instead, each slice of a group is summed on its own, and only the slice totals meet.
+A window partitioned by model, split or feature sorts that whole group in one task. Here the sort order is cut into
+slices instead, each slice of a group is summed on its own, and only the slice totals meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import aggregate, derive, quoted
+from holdfast.functions.sql import aggregate, derive, literal, quoted
 from holdfast.sources.workspace import materialize
 
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 8
 
-def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
-) -> DataFrame:
+
+def slice_bounds(rows: DataFrame, key: Sequence[str]) -> list[tuple]:
+    """Ascending values of the ``key`` expressions that cut the rows into slices of similar size.
+
+    They are keys of real rows, picked by hash. Their number follows the shuffle partitions, not the rows.
+    """
+    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stride = max(1, rows.count() // (slices * SAMPLES_PER_SLICE))
+    sample = rows.selectExpr(f"struct({', '.join(key)}) AS key").where(f"pmod(xxhash64(key), {stride}) = 0")
+    (keys,) = sample.selectExpr("array_sort(collect_set(key))").first()
+    return [tuple(bound) for bound in keys[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+
+
+def slice_number(rows: DataFrame, key: Sequence[str], bounds: Sequence[tuple]) -> str:
+    """An expression that counts, by binary search, the ``bounds`` at or below a row's key."""
+    if not bounds:
+        return "0"
+    own = f"struct({', '.join(f'{part} AS part{number}' for number, part in enumerate(key))})"
+    kind = rows.selectExpr(own).dtypes[0][1]
+    listed = ", ".join(f"struct({', '.join(map(literal, bound))})" for bound in bounds)
+    steps = ", ".join(str(1 << power) for power in reversed(range(len(bounds).bit_length())))
+    reached = f"try_element_at(CAST(array({listed}) AS array<{kind}>), _below + _step) <= {own}"
+    return f"aggregate(array({steps}), 0, (_below, _step) -> if({reached}, _below + _step, _below))"
+
+
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add ``{amount}_through``, the group's sum up to and including the row, and ``{amount}_total``.
 
-    ``order`` must tell the rows of a group apart.
+    Rows follow the ``order`` expressions, ascending with nulls first; rows that tie follow in any order.
+    The rows are shuffled once.
     """
-    slice_key = f"struct({', '.join([*map(quoted, by), 'spark_partition_id() AS part'])}) AS _slice"
-    # Range boundaries come from a sample, so the slices are stored: both uses and any retry see the same ones.
-    sliced = materialize(rows.repartitionByRange(*by, *order).selectExpr("*", slice_key))
+    rows = materialize(rows)
+    key = [*map(quoted, by), *order]
+    part = slice_number(rows, key, slice_bounds(rows, key))
+    sliced = derive(rows, _slice=f"struct({', '.join([*map(quoted, by), f'{part} AS _part'])})")
 
-    group = f"PARTITION BY {', '.join(f'_slice.{quoted(name)}' for name in by) or 'isnull(_slice)'}"
-    slices = aggregate(sliced, ["_slice"], **{amount: f"sum({amount})" for amount in amounts})
-    offsets = slices.selectExpr(
+    group = f"PARTITION BY {', '.join(f'_slice.{quoted(name)}' for name in by) or '_slice._part < 0'}"
+    offsets = aggregate(sliced, ["_slice"], **{amount: f"sum({amount})" for amount in amounts}).selectExpr(
         "_slice",
-        *(f"sum({amount}) OVER ({group} ORDER BY _slice.part) - {amount} AS {amount}_before" for amount in amounts),
+        *(f"sum({amount}) OVER ({group} ORDER BY _slice._part) - {amount} AS {amount}_before" for amount in amounts),
         *(f"sum({amount}) OVER ({group}) AS {amount}_total" for amount in amounts),
     )
 
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumns({f"{amount}_through": F.sum(amount).over(so_far) for amount in amounts})
+    so_far = f"OVER (PARTITION BY _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    within = derive(sliced, **{f"{amount}_through": f"sum({amount}) {so_far}" for amount in amounts})
     totals = derive(
         within.join(offsets, "_slice"),
         **{f"{amount}_through": f"{amount}_before + {amount}_through" for amount in amounts},
@@ -43,7 +68,7 @@ def running_totals(
     return totals.drop("_slice", *(f"{amount}_before" for amount in amounts))
 
 
-def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+def row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows of each group from 0."""
     counted = running_totals(derive(rows, _row="1L"), by, order, ["_row"])
     return derive(counted, **{name: "_row_through - 1"}).drop("_row", "_row_through", "_row_total")
