@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from holdfast.functions.sql import literal, quoted
@@ -61,10 +62,12 @@ def parse_json_object(text: str, fields: Sequence[str]) -> str:
     """A struct of the object's ``fields`` as text, or null unless the text is exactly one JSON object.
 
     ``from_json`` stops reading after the first value. The text is therefore parsed as the head of an array
-    that ends in a marker, which the parser reaches only if nothing is cut off and nothing trails.
+    that ends in a marker, which the parser reaches only if nothing is cut off and nothing trails. The marker is
+    drawn anew each time, so no payload can bring it along.
     """
     schema = f"array<struct<{', '.join(f'{quoted(name)}: string' for name in (*fields, _END_MARK))}>>"
-    tail = literal(f',{{"{_END_MARK}":""}}]')
+    marker = secrets.token_hex(16)
+    tail = literal(f',{{"{_END_MARK}":"{marker}"}}]')
     parsed = f"from_json(concat('[', {text}, {tail}), {literal(schema)}, {_STRICT_JSON})"
-    complete = f"size(items) = 2 AND get(items, 1).{_END_MARK} IS NOT NULL"
+    complete = f"size(items) = 2 AND get(items, 1).{_END_MARK} = {literal(marker)}"
     return f"transform(array({parsed}), items -> if({complete}, items[0], NULL))[0]"
