@@ -19,6 +19,10 @@ OPTIONS = {
     "out_dir": {"help": "folder for what the job stores; that of an earlier run repeats or resumes it"},
     "timeline": {"type": Timeline.from_file, "help": "TOML file with the calendar, the splits and the horizon"},
     "bundle_dir": {"help": "folder of a saved bundle to score with"},
+    "inbox_dir": {"help": "data folder in which the streamed tables arrive"},
+    "calibrated_dir": {"help": "output folder of monthly_scoring"},
+    "stacked_dir": {"help": "output folder of ensemble_scoring"},
+    "k": {"type": int, "help": "number of features to name per alert"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "snapshot dates to score"},
     "snapshot": {"type": date.fromisoformat, "help": "snapshot date to score"},
     "steps": {"choices": STEPS, "nargs": "+", "help": "steps to run"},

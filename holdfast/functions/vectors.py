@@ -6,13 +6,17 @@ as for three, and the array reaches NumPy as a matrix.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import quoted
+from holdfast.sources.workspace import ship_package
+
+NULL_CELLS = "size(x) - size(array_compact(x))"
 
 
 def vectorize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -34,3 +38,13 @@ def cells(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def to_matrix(arrays: pa.Array) -> np.ndarray:
     """An Arrow batch of equally long arrays as a matrix with a line per row; null elements become NaN."""
     return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
+def map_vectors(rows: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Pass ``x`` through a function of matrices, a batch of rows at a time."""
+
+    def changed(x: pa.Array) -> pa.Array:
+        return pa.array(list(change(to_matrix(x))))
+
+    ship_package(rows.sparkSession)
+    return rows.withColumn("x", F.arrow_udf(changed, "array<double>")("x"))

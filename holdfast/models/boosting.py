@@ -1,326 +1,87 @@
-"""Gradient-boosted trees, trained as a short series of Spark aggregations.
-
-A tree needs one aggregation per level: the gradients of all rows, summed by leaf, feature and bin. Grown one
-after another, 450 trees of depth 5 take 2,250 Spark jobs, and the ensemble has 15 such boosters. Two things
-bring that down to about a hundred passes in all:
-
-* Boosters that are trained together (search settings, folds, windows) share every pass.
-* Trees are started in *waves*. Each pass starts a wave, deepens all growing trees by one level and finishes
-  the oldest wave. Leaf values come from the pass in which a tree finishes, so they correct every tree of the
-  earlier waves. Trees of one wave don't see each other, which is why their learning rates together stay
-  well below a whole Newton step.
-
-All rows take part in every pass. Gradients are rounded to a binary grid on which their sums are exact, so the
-model doesn't depend on partitioning, row order or retried tasks.
-"""
+"""Gradient-boosted trees, learned by MLlib one tree after another and exported as a :class:`Forest`."""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from functools import partial
-from itertools import count
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.blocks import Block, Blocks, by_model
-from holdfast.models.preprocessing import MedianImputer
+from holdfast.functions.sql import derive, literal
 from holdfast.models.settings import BoosterSettings
-from holdfast.models.trees import LEAF, Forest, leaf_node, leaves_of, make_tree, reached_leaf, summed_leaves
+from holdfast.models.trees import Forest
+from holdfast.session import concurrently
 from holdfast.sources.schemas import SNAPSHOT_KEY
+from holdfast.sources.workspace import materialize, output_folder
 
-BINS = 32
-# The learning rates of one wave add up to this share of a Newton step at most.
-LARGEST_WAVE_STEP = 0.4
-GRADIENT_GRID = 2.0**-20
-# Finished trees travel with each pass until they are folded into the cached margins.
-PASSES_PER_FOLD_IN = 8
-# A task should hold at most this many feature values, at a byte each, and enough rows to outweigh its histograms.
-MAX_SHARD_VALUES = 200_000_000
-MIN_SHARD_ROWS = 1_000
-# Histogram updates per NumPy call: enough to hide the call, few enough to stay in the CPU cache.
-_UPDATES_PER_CALL = 16_384
+# Every level of every tree is a Spark job in which each task sends a full set of histograms. A task gets about
+# this many feature values, so that scanning them outweighs that.
+VALUES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class BoostingTask:
-    """One booster to fit: ``rows`` with the key, ``y`` and ``x``, about how many, and each feature's candidate cuts."""
+    """One booster to fit: ``rows`` with the key, ``y`` and finite ``features`` in ``x``, and about how many."""
 
     rows: DataFrame
     row_count: int
-    imputer: MedianImputer
-    cuts: Sequence[Sequence[float]]
+    features: Sequence[str]
     positive_weight: float
     settings: BoosterSettings
 
 
-@dataclass(frozen=True)
-class _Sapling:
-    """Growing trees that have made the same splits so far and therefore share their histograms.
-
-    ``allowed`` has a line per member that marks the features it drew. Cuts are bin numbers.
-    """
-
-    tree: np.ndarray
-    members: np.ndarray
-    allowed: np.ndarray
-    depth: int = 0
-
-    @property
-    def features(self) -> np.ndarray:
-        """Marks the features that any member may split on."""
-        return self.allowed.any(axis=0)
-
-
-class _Cuts(NamedTuple):
-    """What each leaf (a line) would get from each candidate cut (a column), and its best value if left whole."""
-
-    feature: np.ndarray
-    bin: np.ndarray
-    gain: np.ndarray
-    left_value: np.ndarray
-    right_value: np.ndarray
-    whole_value: np.ndarray
-
-
-@dataclass
-class _Booster:
-    """What a pass needs to know of a booster.
-
-    ``bins`` counts each feature's bins and ``usual_bin`` is that of its median. ``recent`` trees are finished
-    but not in the cached margins yet.
-    """
-
-    settings: BoosterSettings
-    bins: np.ndarray
-    usual_bin: np.ndarray
-    positive_weight: float
-    started: int = 0
-    saplings: list[_Sapling] = field(default_factory=list)
-    recent: list[np.ndarray] = field(default_factory=list)
-
-    @classmethod
-    def for_task(cls, task: BoostingTask) -> _Booster:
-        bins = np.array([len(edges) + 1 for edges in task.cuts])
-        if bins.max() > 256:
-            raise ValueError("a feature can have 255 candidate cuts at most")
-        medians = np.array([list(task.imputer.medians.values())])
-        return cls(task.settings, bins, _to_bins(task.cuts, medians)[:, 0], task.positive_weight)
-
-    def _wave_size(self) -> int:
-        settings = self.settings
-        if not settings.waves:
-            return 0 if self.saplings else 1
-        return max(1, min(math.ceil(settings.trees / settings.waves), int(LARGEST_WAVE_STEP / settings.learning_rate)))
-
-    def start_wave(self) -> None:
-        """Plant the next trees. Without row sampling they start as a single sapling."""
-        settings = self.settings
-        members = np.arange(self.started, min(self.started + self._wave_size(), settings.trees))
-        self.started += len(members)
-
-        usable = np.flatnonzero(self.bins > 1) if self.bins.max() > 1 else np.arange(1)
-        allowed = np.zeros((len(members), len(self.bins)), bool)
-        for line, tree_no in zip(allowed, members, strict=True):
-            drawn = np.random.default_rng([settings.seed, tree_no]).permutation(usable)
-            line[drawn[: max(1, round(settings.feature_share * len(usable)))]] = True
-        root = make_tree([leaf_node(1, 0.0)])
-        together = max(1, len(members) if settings.row_share == 1 else 1)
-        for first in range(0, len(members), together):
-            self.saplings.append(_Sapling(root, members[first : first + together], allowed[first : first + together]))
-
-    def accept(self, grown: Sequence[Sequence[_Sapling]]) -> None:
-        """Take over the saplings that a pass has deepened, and set aside the trees that are finished."""
-        saplings = [sapling for branches in grown for sapling in branches]
-        self.saplings = [sapling for sapling in saplings if sapling.depth < self.settings.max_depth]
-        done = {no: s.tree for s in saplings if s.depth == self.settings.max_depth for no in s.members.tolist()}
-        self.recent += [done[tree_no] for tree_no in sorted(done)]
-
-
-def _to_bins(cuts: Sequence[Sequence[float]], x: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(edges, values) for edges, values in zip(cuts, x.T, strict=True)], np.uint8)
-
-
-def _bin_block(grids: Mapping[str, tuple[MedianImputer, Sequence]], model: str, block: Block) -> Block:
-    (imputer, cuts), draw = grids[model], block["draw"].view(np.uint64)
-    bins = _to_bins(cuts, imputer.fill(block["x"]))
-    return {"bins": bins, "y": block["y"] == 1, "draw": draw, "margin": np.zeros(len(draw))}
-
-
-def _fold_in(boosters: Mapping[str, _Booster], model: str, block: Block) -> Block:
-    return block | {"margin": summed_leaves(boosters[model].recent, block["bins"], block["margin"])}
-
-
-def _gradients(booster: _Booster, block: Block) -> np.ndarray:
-    """The weighted log loss's gradient as real and its curvature as imaginary part, so one addition sums both."""
-    p = np.exp(-np.logaddexp(0.0, -summed_leaves(booster.recent, block["bins"], block["margin"])))
-    exact = np.where(block["y"], booster.positive_weight, 1.0) * (p - block["y"] + 1j * p * (1 - p))
-    return np.round(exact / GRADIENT_GRID) * GRADIENT_GRID
-
-
-def _slots(booster: _Booster, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Number the leaves of all saplings in a row. Gives each row's slot per sapling, and where each sapling starts.
-
-    A row that a tree didn't draw goes to one spare slot at the end.
-    """
-    settings = booster.settings
-    starts = np.cumsum([0, *((len(sapling.tree) + 1) // 2 for sapling in booster.saplings)])
-    slots = np.empty((len(booster.saplings), len(block["y"])), np.intp)
-    for line, sapling, start in zip(slots, booster.saplings, starts, strict=False):
-        line[:] = start + reached_leaf(sapling.tree, block["bins"])
-        if settings.row_share < 1:
-            mixer = np.random.SeedSequence([settings.seed, *sapling.members]).generate_state(1, np.uint64) | 1
-            line[block["draw"] * mixer >= np.uint64(settings.row_share * 2**64)] = starts[-1]
-    return np.ascontiguousarray(slots.T), starts
-
-
-def _histograms(boosters: Mapping[str, _Booster], model: str, block: Block) -> Iterator[np.ndarray]:
-    """Per sapling the summed gradients, with a column per leaf: a line of totals, then one per feature and bin.
-
-    Most values lie in their feature's usual bin. They are skipped here and found by subtraction later.
-    """
-    booster, bins = boosters[model], block["bins"]
-    if not booster.saplings:
-        return
-    gradients, (slots, starts) = _gradients(booster, block), _slots(booster, block)
-    sums = np.zeros((1 + booster.bins.sum(), starts[-1] + 1), complex)
-    step = _UPDATES_PER_CALL // len(booster.saplings) + 1
-
-    def add(rows: np.ndarray, lines: np.ndarray) -> None:
-        for first in range(0, len(rows), step):
-            some = rows[first : first + step]
-            targets = slots.take(some, axis=0)
-            targets += lines[first : first + step, None] * sums.shape[1]
-            np.add.at(sums.reshape(-1), targets.reshape(-1), gradients.take(some).repeat(len(booster.saplings)))
-
-    add(np.arange(len(slots)), np.zeros(len(slots), np.intp))
-    for values, usual, first_line in zip(bins, booster.usual_bin, 1 + np.cumsum([0, *booster.bins]), strict=False):
-        unusual = np.flatnonzero(values != usual)
-        add(unusual, first_line + values.take(unusual).astype(np.intp))
-
-    for sapling, start, end in zip(booster.saplings, starts, starts[1:], strict=False):
-        yield sums[np.append(True, sapling.features.repeat(booster.bins)), start:end]
-
-
-def _best_leaf(sums: np.ndarray, settings: BoosterSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The penalized Newton step for a leaf with these sums, and twice the loss that it saves."""
-    pull = np.clip(sums.real, -settings.l1, settings.l1) - sums.real
-    step = pull / (sums.imag + (settings.l2 or GRADIENT_GRID))
-    return step, step * pull
-
-
-def _rate_cuts(booster: _Booster, sapling: _Sapling, histogram: np.ndarray) -> _Cuts:
-    settings, features = booster.settings, np.flatnonzero(sapling.features)
-    widths = booster.bins[features]
-    ordinal, starts = np.repeat(np.arange(len(widths)), widths), np.cumsum(widths) - widths
-
-    whole, by_bin = histogram[0][:, None], histogram[1:].T.copy()
-    by_bin[:, starts + booster.usual_bin[features]] = whole - np.add.reduceat(by_bin, starts, axis=1)
-    # Every feature's bins add up to the whole leaf, which is taken off again where the next feature begins.
-    left = np.cumsum(by_bin, axis=1) - whole * ordinal
-    right = whole - left
-
-    left_value, left_saving = _best_leaf(left, settings)
-    right_value, right_saving = _best_leaf(right, settings)
-    whole_value, whole_saving = _best_leaf(whole, settings)
-    heavy_enough = np.minimum(left.imag, right.imag) >= max(settings.min_leaf_weight, GRADIENT_GRID)
-    gain = (left_saving + right_saving - whole_saving) * heavy_enough
-    bins = np.arange(len(ordinal)) - starts[ordinal]
-    return _Cuts(features[ordinal], bins, gain, left_value, right_value, whole_value[:, 0])
-
-
-def _best_splits(cuts: _Cuts, allowed: np.ndarray, max_leaves: int | None) -> frozenset[tuple[int, int]]:
-    """Pairs of leaf and cut: each leaf's best allowed cut if it gains anything, as many as there is room for."""
-    offered = cuts.gain * allowed[cuts.feature]
-    best, gain = offered.argmax(axis=1).tolist(), offered.max(axis=1)
-    room = max_leaves - len(gain) if max_leaves else len(gain)
-    return frozenset((leaf, best[leaf]) for leaf in np.argsort(-gain, kind="stable")[:room].tolist() if gain[leaf] > 0)
-
-
-def _split_leaves(tree: np.ndarray, cuts: _Cuts, cut_of: Mapping[int, int], rate: float) -> np.ndarray:
-    nodes = tree[tree["feature"] != LEAF].tolist()
-    for leaf, number in enumerate(leaves_of(tree)["number"].tolist()):
-        if leaf in cut_of:
-            cut = cut_of[leaf]
-            nodes.append((number, cuts.feature[cut], cuts.bin[cut], cuts.gain[leaf, cut], 0.0))
-            nodes.append(leaf_node(2 * number, rate * cuts.left_value[leaf, cut]))
-            nodes.append(leaf_node(2 * number + 1, rate * cuts.right_value[leaf, cut]))
-        else:
-            nodes.append(leaf_node(number, rate * cuts.whole_value[leaf]))
-    return make_tree(nodes)
+def fit_model(task: BoostingTask) -> GBTClassificationModel:
+    """Fit on all rows. They are laid out by key first, so that the learner's draws don't depend on their order."""
+    tasks, settings = math.ceil(task.row_count * len(task.features) / VALUES_PER_TASK), task.settings
+    rows = task.rows.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
+    rows = derive(rows, weight=f"if(y = 1, {literal(task.positive_weight)}, 1D)")
+    learner = GBTClassifier(
+        labelCol="y",
+        weightCol="weight",
+        maxIter=settings.trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        subsamplingRate=settings.row_share,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+        checkpointInterval=10,
+    )
+    return learner.fit(materialize(rows.select("y", "weight", array_to_vector("x").alias("features"))))
 
 
-def _deepen(boosters: Mapping[str, _Booster], model: str, position: int, histogram: np.ndarray) -> list[_Sapling]:
-    """Grow a sapling's members by one level. Those that choose the same splits stay together."""
-    booster = boosters[model]
-    sapling, settings = booster.saplings[position], booster.settings
-    cuts = _rate_cuts(booster, sapling, histogram)
-    choices = defaultdict(list)
-    for member, allowed in enumerate(sapling.allowed):
-        choices[_best_splits(cuts, allowed, settings.max_leaves)].append(member)
-    return [
-        _Sapling(
-            _split_leaves(sapling.tree, cuts, dict(splits), settings.learning_rate),
-            sapling.members[members],
-            sapling.allowed[members],
-            sapling.depth + 1,
-        )
-        for splits, members in choices.items()
-    ]
+def to_forest(spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]) -> Forest:
+    """The same trees with leaves in log-odds. MLlib's probability is the sigmoid of twice its weighted sum."""
+    path = f"{output_folder(spark, 'booster')}/model"
+    model.save(path)
+    stored = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*").toArrow().to_pylist()
+    nodes, weights = {(node["treeID"], node["id"]): node for node in stored}, model.treeWeights
 
+    def walk(tree: int, node_id: int = 0, number: int = 1) -> Iterator[tuple]:
+        node = nodes[tree, node_id]
+        if node["leftChild"] < 0:
+            yield tree, number, True, "", 0.0, 0.0, 2 * weights[tree] * node["prediction"]
+            return
+        split, gain = node["split"], node["gain"] * node["impurityStats"][0]
+        yield tree, number, False, features[split["featureIndex"]], split["leftCategoriesOrThreshold"][0], gain, 0.0
+        yield from walk(tree, node["leftChild"], 2 * number)
+        yield from walk(tree, node["rightChild"], 2 * number + 1)
 
-def _sharded_rows(tasks: Mapping[str, BoostingTask]) -> DataFrame:
-    """All boosters' rows, each booster's dealt evenly by key over enough shards to keep every core busy."""
-    cores = next(iter(tasks.values())).rows.sparkSession.sparkContext.defaultParallelism
-    values = {model: task.row_count * len(task.cuts) for model, task in tasks.items()}
-    wanted = cores * math.ceil(sum(values.values()) / MAX_SHARD_VALUES / cores)
-    parts, dealt = {}, 0
-    for model, task in tasks.items():
-        fair_share = math.ceil(wanted * values[model] / sum(values.values()))
-        shards = max(2, min(fair_share, task.row_count // MIN_SHARD_ROWS))
-        draw = f"xxhash64({', '.join(SNAPSHOT_KEY)}, {task.settings.seed})"
-        parts[model] = task.rows.selectExpr("y", "x", f"{draw} AS draw", f"{dealt} + pmod({draw}, {shards}) AS shard")
-        dealt += shards
-    rows = by_model(parts).repartitionById(min(wanted, dealt), F.expr(f"int(shard % {wanted})"))
-    return rows.sortWithinPartitions("model").drop("shard")
+    return Forest.from_nodes(node for tree in range(len(weights)) for node in walk(tree))
 
 
 def fit_boosters(tasks: Mapping[str, BoostingTask]) -> dict[str, Forest]:
-    """Fit all boosters side by side and return each one's forest under its name."""
+    """Fit independent boosters at the same time and return each one's forest under its name."""
     if not tasks:
         return {}
-    boosters = {model: _Booster.for_task(task) for model, task in tasks.items()}
-    grids = {model: (task.imputer, task.cuts) for model, task in tasks.items()}
-    folded_in = defaultdict(list)
+    spark = next(iter(tasks.values())).rows.sparkSession
 
-    with Blocks(_sharded_rows(tasks), partial(_bin_block, grids)) as blocks:
-        for passes in count():
-            for booster in boosters.values():
-                booster.start_wave()
-            growing = sum(len(booster.saplings) for booster in boosters.values())
-            if not growing:
-                break
-            if passes % PASSES_PER_FOLD_IN == 0:
-                blocks.update(partial(_fold_in, boosters))
-                for model, booster in boosters.items():
-                    folded_in[model] += booster.recent
-                    booster.recent = []
-            deepen = partial(_deepen, {model: replace(booster, recent=[]) for model, booster in boosters.items()})
-            for model, grown in blocks.total(partial(_histograms, boosters), growing, deepen).items():
-                boosters[model].accept(grown)
+    def fit(task: BoostingTask) -> Forest:
+        return to_forest(spark, fit_model(task), task.features)
 
-    return {model: _to_forest(folded_in[model] + boosters[model].recent, task) for model, task in tasks.items()}
-
-
-def _to_forest(trees: Sequence[np.ndarray], task: BoostingTask) -> Forest:
-    """Turn bin numbers back into feature values."""
-    cuts = dict(zip(task.imputer.medians, task.cuts, strict=True))
-    return Forest.from_nodes(
-        (tree_no, number, is_leaf, feature, 0.0 if is_leaf else cuts[feature][int(cut)], gain, value)
-        for tree_no, number, is_leaf, feature, cut, gain, value in Forest(tuple(cuts), tuple(trees)).nodes()
-    )
+    return dict(zip(tasks, concurrently(spark, *(partial(fit, task) for task in tasks.values())), strict=True))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from holdfast.functions.numeric import flag
 from holdfast.functions.sql import derive, literal
 from holdfast.functions.vectors import vectorize
 from holdfast.models.logistic import LogisticModel
-from holdfast.models.preprocessing import MedianImputer, Standardizer
+from holdfast.models.preprocessing import MedianImputer, Preprocessor, Standardizer
 from holdfast.models.scoring import score_column, with_probabilities
 from holdfast.models.trees import Forest
 from holdfast.session import concurrently
@@ -32,6 +32,7 @@ class Bundle:
 
     The head is ``meta`` (stacking weights by base model), ``calibrator`` (a ``slope`` for the probability of
     the only base model) or absent. ``details`` holds settings, metrics and other notes that scoring ignores.
+    With an ``encoding``, the last features are its indicators, and rows are scored from their text columns.
     A bundle that lacks a part it needs can't be created.
     """
 
@@ -43,6 +44,7 @@ class Bundle:
     calibrator: LogisticModel | None = None
     meta: LogisticModel | None = None
     details: dict = field(default_factory=dict)
+    encoding: Preprocessor | None = None
 
     def __post_init__(self) -> None:
         features, bases = set(self.features), set(self.base_models)
@@ -82,8 +84,13 @@ class Bundle:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Pick the bundle's features by name and put them into ``x``; fails if the rows lack one."""
-        require_columns(rows, self.features, "the table to score")
-        return vectorize(rows, self.features)
+        if not self.encoding:
+            require_columns(rows, self.features, "the table to score")
+            return vectorize(rows, self.features)
+        encoder = self.encoding.encoder
+        numbers = self.features[: len(self.features) - encoder.width]
+        require_columns(rows, [*numbers, *encoder.columns], "the table to score")
+        return encoder.append_to_vectors(self.encoding.transform(vectorize(rows, numbers)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """:meth:`score_vectors` for rows with a column per feature."""
@@ -119,10 +126,13 @@ class Bundle:
             "created_at": datetime.now(UTC).isoformat(),
             "components": components,
             "details": self.details,
+            "encoded": bool(self.encoding),
         }
         trees = {model: list(forest.nodes()) for model, forest in self.forests.items()}
         files.write_json(spark, f"{folder}/manifest.json", None)
         files.write_json(spark, f"{folder}/trees.json", trees)
+        if self.encoding:
+            self.encoding.save(spark, folder)
         files.write_json(spark, f"{folder}/manifest.json", manifest)
 
     @staticmethod
@@ -137,7 +147,8 @@ class Bundle:
         if manifest is None:
             raise FileNotFoundError(f"no complete bundle in {folder}")
         trees = files.read_json(spark, f"{folder}/trees.json") or {}
-        return cls._assemble(manifest["components"], trees, manifest["details"])
+        bundle = cls._assemble(manifest["components"], trees, manifest["details"])
+        return replace(bundle, encoding=Preprocessor.load(spark, folder)) if manifest.get("encoded") else bundle
 
     @classmethod
     def from_registry(cls, spark: SparkSession, data_dir: str, name: str) -> Bundle:

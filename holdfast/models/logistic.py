@@ -1,38 +1,31 @@
-"""L2-regularized logistic regression, for many models at once.
+"""L2-regularized logistic regression, fitted by MLlib.
 
 The loss is the summed log loss plus ``1 / (2 C)`` times the squared coefficients; the intercept is free.
-Lagged and rolling features are nearly collinear, which slows gradient methods down. Newton's method doesn't
-mind: it needs ten to twenty passes over the rows, and each is one distributed sum.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import sigmoid
 from holdfast.functions.sql import aggregate, derive, literal, literal_array, quoted
-from holdfast.functions.vectors import to_matrix
-from holdfast.models.blocks import Block, Blocks
+from holdfast.session import concurrently
 from holdfast.sources.readers import local_table
-from holdfast.sources.workspace import ship_package
+from holdfast.sources.workspace import materialize
 
-# Newton's method sums a square matrix of this side at most. Wider models go to MLlib's L-BFGS.
-MAX_NEWTON_INPUTS = 1024
-# A fit has converged when the next step promises to lower the loss by less than this share.
-TOLERANCE = 1e-10
-# Every pass also measures the loss at these shares of the step, in case outliers make the whole step overshoot.
-STEP_SHARES = 0.5 ** np.arange(12)
-# Numbers per piece when the curvature matrix is cut up for the shuffle.
-_PIECE = 32_768
+# Lagged and rolling features are nearly collinear, so the loss is flat long before the coefficients have settled.
+TOLERANCE = 1e-12
+# Every iteration is a Spark job. A task gets at least this many values, so that they outweigh starting it.
+VALUES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,116 +52,31 @@ class LogisticModel:
         return local_table(spark, self.weights.items(), "feature string, coefficient double")
 
 
-def _model_from(features: Sequence[str], point: np.ndarray) -> LogisticModel:
-    *weights, intercept = point.tolist()
-    return LogisticModel(dict(zip(features, weights, strict=False)), intercept, tuple(weights[len(features) :]))
-
-
-def _loss_sums(start: np.ndarray, step: np.ndarray, block: Block) -> np.ndarray:
-    """End to end: a block's rows, positives, log loss at each share of the step, and derivatives after all of it."""
-    y, (rows, numeric) = block["y"], block["x"].shape
-    design = np.zeros((rows, len(start)))
-    design[:, :numeric] = block["x"]
-    if "ones" in block:
-        np.put_along_axis(design, numeric + block["ones"], 1.0, axis=1)
-    design[:, -1] = 1.0
-    log_odds = design @ start + np.outer(STEP_SHARES, design @ step)
-    soft_plus = np.maximum(log_odds, 0.0) + np.log1p(np.exp(-np.abs(log_odds)))
-    p = np.exp(log_odds[0] - soft_plus[0])
-    gradient = (p - y) @ design
-    design *= np.sqrt(p * np.exp(-soft_plus[0]))[:, None]
-    losses = (soft_plus - y * log_odds).sum(axis=1)
-    return np.concatenate([[rows, y.sum()], losses, gradient, (design.T @ design).ravel()])
-
-
-class _NewtonSearch:
-    """The search for one model's minimum: the ``best`` coefficients so far and the ``step`` to try from there."""
-
-    def __init__(self, size: int, c: float):
-        self.penalty = np.append(np.full(size - 1, 1.0 / c), 0.0)
-        self.best, self.step = np.zeros(size), np.zeros(size)
-        self.best_loss = np.inf
-        self.converged = False
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take the step and plan the next, or shorten the step if it raises the loss."""
-        if not np.isfinite(sums).all():
-            raise ValueError("logistic regression needs finite inputs; impute them first")
-        log_losses, gradient, curvature = np.split(sums, [len(STEP_SHARES), len(STEP_SHARES) + len(self.best)])
-        losses = log_losses + (self.best + np.outer(STEP_SHARES, self.step)) ** 2 @ self.penalty / 2
-        if losses[0] > self.best_loss * (1 + TOLERANCE):
-            self.step = self.step * STEP_SHARES[1 + np.argmin(losses[1:])]
-            return
-        self.best, self.best_loss = self.best + self.step, losses[0]
-        gradient = gradient + self.penalty * self.best
-        self.step = -np.linalg.solve(curvature.reshape(len(gradient), -1) + np.diag(self.penalty), gradient)
-        if -gradient @ self.step <= TOLERANCE * self.best_loss:
-            self.best, self.converged = self.best + self.step, True
-
-
 def fit_logistic_models(
-    rows: DataFrame,
-    features: Sequence[str],
-    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
-    indicators: int = 0,
-    c: float = 1.0,
-    max_iterations: int = 1000,
+    rows: DataFrame, features: Sequence[str], indicators: int = 0, c: float = 1.0, max_iterations: int = 1000
 ) -> dict[str, LogisticModel]:
-    """Fit ``y`` on the vector ``x``, once per value of ``model``. Models that lack a class are left out.
+    """Fit ``y`` on the finite vector ``x``, once per value of ``model``. Models that lack a class are left out.
 
-    ``prepare`` turns a matrix of vectors into finite inputs. With ``indicators``, the array ``ones`` lists
-    which of that many further, one-hot inputs are set.
+    With ``indicators``, the array ``ones`` lists which of that many further, one-hot inputs are set.
     """
-    size = len(features) + indicators + 1
-    if size > MAX_NEWTON_INPUTS:
-        return _fit_wide(_prepared(rows, prepare), features, indicators, c, max_iterations)
-
-    columns = ["model", "y", "x"]
+    rows = rows.withColumn("features", array_to_vector("x"))
     if indicators:
-        # Short lists are filled up with the intercept's position, which is 1 anyway.
-        longest = rows.selectExpr("greatest(max(size(ones)), 1)").first()[0]
-        columns.append(f"concat(ones, array_repeat({indicators}, {longest} - size(ones))) AS ones")
-    pieces = size * size // _PIECE + 1
-    searches: dict[str, _NewtonSearch] = {}
-
-    def sums_of(model: str, block: Block) -> list[np.ndarray]:
-        search = searches.get(model) or _NewtonSearch(size, c)
-        return [] if search.converged else np.array_split(_loss_sums(search.best, search.step, block), pieces)
-
-    with Blocks(rows.selectExpr(*columns), lambda _, block: block | {"x": prepare(block["x"])}) as blocks:
-        for _ in range(max_iterations):
-            for model, parts in blocks.total(sums_of, pieces).items():
-                (count, positives), sums = np.split(np.concatenate(parts), [2])
-                if 0 < positives < count:
-                    searches.setdefault(model, _NewtonSearch(size, c)).advance(sums)
-            if all(search.converged for search in searches.values()):
-                break
-    return {model: _model_from(features, search.best) for model, search in searches.items()}
-
+        one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(indicators))), "ones", "indicators")
+        rows = one_hot.transform(derive(rows, x="features", ones="cast(ones AS array<string>)").drop("features"))
+        rows = VectorAssembler(inputCols=["x", "indicators"], outputCol="features").transform(rows)
+    rows = materialize(rows.select("model", "y", "features"))
 
-def _prepared(rows: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def apply(x: pa.Array) -> pa.Array:
-        return pa.array(list(prepare(to_matrix(x))))
-
-    ship_package(rows.sparkSession)
-    return rows.withColumn("x", F.arrow_udf(apply, "array<double>")("x"))
-
-
-def _fit_wide(
-    rows: DataFrame, features: Sequence[str], indicators: int, c: float, max_iterations: int
-) -> dict[str, LogisticModel]:
-    """The same loss on sparse vectors. MLlib averages the log loss, so the penalty is divided by the row count."""
-    rows, inputs = rows.withColumn("x", array_to_vector("x")), ["x"]
-    if indicators:
-        vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, range(indicators))), "ones", "_indicators")
-        rows = vectorizer.transform(derive(rows, ones="cast(ones AS array<string>)"))
-        inputs.append("_indicators")
-    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    models = {}
-    for model, count, _ in aggregate(rows, ["model"], n="count(*)", mixed="min(y) < max(y)").where("mixed").collect():
+    def fit(model: str, count: int) -> LogisticModel:
+        # MLlib averages the log loss, so the penalty is divided by the row count.
         learner = LogisticRegression(
-            labelCol="y", regParam=1 / (c * count), standardization=False, maxIter=max_iterations, tol=1e-9
+            labelCol="y", regParam=1 / (c * count), standardization=False, maxIter=max_iterations, tol=TOLERANCE
         )
-        fitted = learner.fit(vectors.where(f"model = {literal(model)}"))
-        models[model] = _model_from(features, np.append(fitted.coefficients.toArray(), fitted.intercept))
-    return models
+        tasks = math.ceil(count * (len(features) + 1) / VALUES_PER_TASK)
+        fitted = learner.fit(rows.where(f"model = {literal(model)}").coalesce(tasks))
+        weights = fitted.coefficients.toArray().tolist()
+        named = dict(zip(features, weights, strict=False))
+        return LogisticModel(named, fitted.intercept, tuple(weights[len(features) :]))
+
+    sizes = aggregate(rows, ["model"], n="count(*)", mixed="min(y) < max(y)").where("mixed").collect()
+    fits = concurrently(rows.sparkSession, *(partial(fit, size.model, size.n) for size in sizes))
+    return {size.model: fitted for size, fitted in zip(sizes, fits, strict=True)}

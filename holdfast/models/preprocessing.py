@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from holdfast.functions.numeric import finite_or
 from holdfast.functions.sql import derive, literal, quoted
 from holdfast.functions.vectors import vectorize
 from holdfast.operators.categories import encode, number_categories
-from holdfast.operators.cleaning import merge_city_spellings
+from holdfast.operators.cleaning import CITY_SPELLINGS, canonicalize
 from holdfast.operators.quantiles import Landmarks, landmarks
 from holdfast.sources import files
 from holdfast.sources.workspace import materialize
@@ -82,6 +82,16 @@ class OneHotEncoder:
         categories = materialize(number_categories(dict.fromkeys(columns, train), across_columns=True))
         return cls(tuple(columns), categories, categories.count())
 
+    @property
+    def indicators(self) -> list[str]:
+        """A feature name for each indicator."""
+        return [f"indicator_{number}" for number in range(self.width)]
+
+    def append_to_vectors(self, rows: DataFrame) -> DataFrame:
+        """Extend ``x`` of transformed rows by all indicators, for learners that take dense vectors."""
+        dense = f"transform(array_repeat(0, {self.width}), (_, number) -> double(array_contains(ones, number)))"
+        return derive(rows, x=f"concat(x, {dense})")
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the text columns by ``ones``, the ascending numbers of the row's indicators that are 1."""
         for column in self.columns:
@@ -102,11 +112,12 @@ class Preprocessor:
     imputer: MedianImputer | None = None
     scaler: Standardizer | None = None
     encoder: OneHotEncoder | None = None
+    city_spellings: dict[str, str] = field(default_factory=CITY_SPELLINGS.copy)
 
     @classmethod
     def for_trees(cls, train: DataFrame, categorical: Sequence[str]) -> Preprocessor:
         """Tree mode: merge city spellings and one-hot encode. Numbers and their gaps stay as they are."""
-        return cls(encoder=OneHotEncoder.fit(_with_clean_text(train, categorical), categorical))
+        return cls(encoder=OneHotEncoder.fit(cls()._with_clean_text(train, categorical), categorical))
 
     @classmethod
     def generic(
@@ -122,7 +133,10 @@ class Preprocessor:
         rows = log_transform(rows, self.logged)
         for step in filter(None, (self.imputer, self.scaler)):
             rows = step.transform(rows)
-        return self.encoder.transform(_with_clean_text(rows, self.encoder.columns)) if self.encoder else rows
+        return self.encoder.transform(self._with_clean_text(rows, self.encoder.columns)) if self.encoder else rows
+
+    def _with_clean_text(self, rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
+        return canonicalize(rows, "city", self.city_spellings) if "city" in categorical else rows
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Keep what was learned, for use on new rows."""
@@ -133,6 +147,7 @@ class Preprocessor:
             "imputer": self.imputer and asdict(self.imputer),
             "scaler": self.scaler and asdict(self.scaler),
             "encoder": self.encoder and {"columns": self.encoder.columns, "width": self.encoder.width},
+            "city_spellings": self.city_spellings,
         }
         files.write_json(spark, f"{folder}/preprocessor.json", document)
 
@@ -146,10 +161,5 @@ class Preprocessor:
         if encoder:
             categories = spark.read.parquet(f"{folder}/categories")
             encoder = OneHotEncoder(tuple(encoder["columns"]), categories, encoder["width"])
-        return cls(
-            tuple(saved["logged"]), imputer and MedianImputer(**imputer), scaler and Standardizer(**scaler), encoder
-        )
-
-
-def _with_clean_text(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    return merge_city_spellings(rows) if "city" in categorical else rows
+        steps = imputer and MedianImputer(**imputer), scaler and Standardizer(**scaler), encoder
+        return cls(tuple(saved["logged"]), *steps, saved["city_spellings"])

@@ -11,9 +11,8 @@ from holdfast.operators.splits import SEED
 class BoosterSettings:
     """Size and regularization of a booster.
 
-    Each tree draws its own ``feature_share`` of the features and ``row_share`` of the rows. ``l1`` and ``l2``
-    penalize leaf values, and a leaf needs a summed curvature of ``min_leaf_weight``. ``waves`` is the least
-    number of groups in which the trees are started (see ``boosting``); None grows them one after another.
+    Each tree draws its own ``row_share`` of the rows, and each split its ``feature_share`` of the features. A split
+    is chosen among up to ``max_bins - 1`` quantiles of a feature and leaves ``min_leaf_rows`` on either side.
     """
 
     trees: int
@@ -21,15 +20,12 @@ class BoosterSettings:
     learning_rate: float
     feature_share: float = 1.0
     row_share: float = 1.0
-    max_leaves: int | None = None
-    l1: float = 0.0
-    l2: float = 1.0
-    min_leaf_weight: float = 1.0
+    max_bins: int = 255
+    min_leaf_rows: int = 20
     seed: int = SEED
-    waves: int | None = 20
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth) < 1 or (self.max_leaves is not None and self.max_leaves < 2):
+        if min(self.trees, self.max_depth, self.max_bins - 1, self.min_leaf_rows) < 1:
             raise ValueError("a booster needs at least one tree with room for one split")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.feature_share, self.row_share)):
             raise ValueError("learning rate, feature share and row share must lie above 0 and at most at 1")
@@ -37,15 +33,15 @@ class BoosterSettings:
 
 # The production booster and its partner in the ensemble: trees, depth, learning rate and the rest.
 BOOSTERS = {
-    "boost_primary": BoosterSettings(400, 4, 0.01, feature_share=0.7, max_leaves=15, l1=1.0, l2=1.0),
-    "boost_secondary": BoosterSettings(450, 5, 0.03, feature_share=0.8, row_share=0.8, l1=0.5, l2=1.0),
+    "boost_primary": BoosterSettings(400, 4, 0.01, feature_share=0.7),
+    "boost_secondary": BoosterSettings(450, 5, 0.03, feature_share=0.8, row_share=0.8),
 }
 PRODUCTION = BOOSTERS["boost_primary"]
 
 # The settings that the ensemble tries for its primary booster, by id.
 SEARCH_GRID = {
-    1: BoosterSettings(400, 5, 0.05, feature_share=0.8, max_leaves=31, l1=0.5, l2=1.0),
-    2: BoosterSettings(500, 6, 0.03, feature_share=0.8, max_leaves=63, l1=1.0, l2=2.0),
-    3: BoosterSettings(500, 4, 0.03, feature_share=0.7, max_leaves=31, l1=0.1, l2=1.0),
-    4: BoosterSettings(450, 5, 0.05, feature_share=0.85, max_leaves=45, l1=0.5, l2=1.5),
+    1: BoosterSettings(400, 5, 0.05, feature_share=0.8),
+    2: BoosterSettings(500, 6, 0.03, feature_share=0.8),
+    3: BoosterSettings(500, 4, 0.03, feature_share=0.7),
+    4: BoosterSettings(450, 5, 0.05, feature_share=0.85),
 }

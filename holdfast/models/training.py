@@ -8,10 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import aggregate, derive
-from holdfast.functions.vectors import vectorize
-from holdfast.models.blocks import by_model
-from holdfast.models.boosting import BINS, BoostingTask
+from holdfast.functions.sql import aggregate, by_model, derive
+from holdfast.functions.vectors import map_vectors, vectorize
+from holdfast.models.boosting import BoostingTask
 from holdfast.models.logistic import LogisticModel, fit_logistic_models
 from holdfast.models.preprocessing import MedianImputer, Standardizer
 from holdfast.models.scoring import with_probabilities
@@ -21,6 +20,7 @@ from holdfast.operators.quantiles import Landmarks, landmarks
 from holdfast.sources.workspace import materialize
 
 TRAIN = "split = 'train'"
+GAP = -1e300
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,13 @@ class TrainingSet:
 
     @classmethod
     def from_vectors(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
-        """From rows that have ``x`` already. Learns medians, moments and the candidate cuts for trees in one go."""
-        return cls(rows, landmarks(rows.where(TRAIN), features, bins=BINS))
+        """From rows that have ``x`` already. Learns the medians and moments of the train rows."""
+        return cls(rows, landmarks(rows.where(TRAIN), features))
+
+    @classmethod
+    def keeping_gaps(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
+        """From rows with ``x``, for trees only: instead of the median, a gap takes a value below all real ones."""
+        return cls(materialize(rows), dict.fromkeys(features, Landmarks(count=1, values=[GAP], ranks=[1])))
 
     @property
     def features(self) -> list[str]:
@@ -79,7 +84,7 @@ class TrainingSet:
     def fit_logistic_models(self, rows: DataFrame) -> dict[str, LogisticModel]:
         """Unweighted L2 logistic regressions on imputed, standardized subsets of the rows, one per ``model``."""
         imputer, scaler = self.imputer, self.scaler
-        return fit_logistic_models(rows, self.features, prepare=lambda x: scaler.standardize(imputer.fill(x)))
+        return fit_logistic_models(map_vectors(rows, lambda x: scaler.standardize(imputer.fill(x))), self.features)
 
     def fit_logistic(self) -> LogisticModel:
         """The logistic baseline: :meth:`fit_logistic_models` on all train rows."""
@@ -93,9 +98,8 @@ class TrainingSet:
         if not self.has_both_classes("train"):
             raise ValueError("the train rows must have both classes")
         negatives, positives = self.count("train", 0), self.count("train", 1)
-        cuts = [marks.values[:-1] for marks in self.marks.values()]
-        rows = self.rows.where(TRAIN) if rows is None else rows
-        return BoostingTask(rows, negatives + positives, self.imputer, cuts, negatives / positives, settings)
+        rows = map_vectors(self.rows.where(TRAIN) if rows is None else rows, self.imputer.fill)
+        return BoostingTask(rows, negatives + positives, self.features, negatives / positives, settings)
 
     def score(self, rows: DataFrame, models: Mapping[str, Forest | LogisticModel]) -> DataFrame:
         """Add the probabilities of models that were fitted on this set to some of its rows."""

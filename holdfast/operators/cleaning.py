@@ -12,7 +12,6 @@ from holdfast.sources.schemas import CUSTOMERS, Source
 
 # Variant spellings of a city and the spelling that replaces them.
 CITY_SPELLINGS = {"HaNoi": "Ha Noi"}
-CUSTOMER_BUCKETS = 8
 # From this many columns on, carrying them along as one value is faster than hashing and comparing each.
 _MANY_COLUMNS = 16
 
@@ -50,11 +49,6 @@ def with_month(rows: DataFrame, source: Source) -> DataFrame:
     return derive(rows, month=month_of(source.time))
 
 
-def with_bucket(rows: DataFrame) -> DataFrame:
-    """Add ``bucket``, a hash of the customer, by which tables with a changing row per customer are partitioned."""
-    return derive(rows, bucket=f"int(pmod(xxhash64(customer_id), {CUSTOMER_BUCKETS}))")
-
-
 def clean(rows: DataFrame, source: Source) -> DataFrame:
     """A source table as it is stored in Silver: without repeats and with merged spellings."""
     return (merge_city_spellings(rows) if source == CUSTOMERS else rows).distinct()

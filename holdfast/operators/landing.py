@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.parsing import parse_as, parse_identifier, parse_json_object, parse_time
 from holdfast.functions.sql import derive, first_match, is_in, literal, named
-from holdfast.operators.cleaning import clean, latest_versions, merge_city_spellings, with_bucket, with_month
+from holdfast.operators.cleaning import clean, latest_versions, merge_city_spellings, with_month
 from holdfast.sources.schemas import CUSTOMERS, LANDING, SOURCES, Source
 from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import PartitionedTable
@@ -69,24 +69,35 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*LANDING.columns, "reason")
 
 
+def sort_deliveries(landing: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
+    """Of the deliveries meant for one table, the last valid version of each row, and the invalid records."""
+    parsed = parse_deliveries(landing.where(f"source_table = {literal(source.name)}"), [source])
+    if source.columns[source.key] == "bigint":
+        unusable_key = f"fields IS NOT NULL AND {parse_identifier('record_key')} IS NULL"
+        parsed = derive(parsed, reason=f"if({unusable_key}, 'bad_key', reason)")
+    parsed = materialize(parsed)
+    valid = typed_rows(parsed.where("reason IS NULL"), source)
+    return latest_versions(valid, [source.key], VERSION), quarantined(parsed)
+
+
+def unversioned(rows: DataFrame, source: Source) -> DataFrame:
+    """A source table, cleaned, with the null version that any delivery supersedes."""
+    return derive(clean(rows, source), **{name: f"cast(NULL AS {LANDING.columns[name]})" for name in VERSION})
+
+
 class VersionedTable:
-    """A stored source table that deliveries are merged into.
+    """An event table, stored by month, that deliveries are merged into.
 
     Each row remembers the delivery it came from and yields only to a later one, so deliveries may be applied
     in any order and any number of times. ``change`` tells whether a row was kept, replaced or inserted since
-    the table was first filled. Events are partitioned by month and customers by bucket.
+    the table was first filled.
     """
 
     def __init__(self, rows: DataFrame, source: Source, path: str):
         """Open the table at ``path``; the first use fills it with ``rows``."""
         self._source = source
-        self._keys = [source.key, "bucket"] if source == CUSTOMERS else [source.key]
-        unversioned = {name: f"cast(NULL AS {LANDING.columns[name]})" for name in VERSION}
-        stored = self._partitioned(derive(clean(rows, source), **unversioned, change="'kept'"))
-        self._table = PartitionedTable.seeded(stored, path, stored.columns[-1])
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return with_bucket(rows) if self._source == CUSTOMERS else with_month(rows, self._source)
+        stored = with_month(derive(unversioned(rows, source), change="'kept'"), source)
+        self._table = PartitionedTable.seeded(stored, path, "month")
 
     def read(self) -> DataFrame:
         """The rows stored now."""
@@ -95,15 +106,9 @@ class VersionedTable:
     def merge(self, landing: DataFrame) -> DataFrame:
         """Apply the valid deliveries that are meant for this table and return the invalid ones."""
         source, version = self._source, f"struct({', '.join(VERSION)})"
-        parsed = parse_deliveries(landing.where(f"source_table = {literal(source.name)}"), [source])
-        if source.columns[source.key] == "bigint":
-            unusable_key = f"fields IS NOT NULL AND {parse_identifier('record_key')} IS NULL"
-            parsed = derive(parsed, reason=f"if({unusable_key}, 'bad_key', reason)")
-        parsed = materialize(parsed)
-
-        incoming = latest_versions(typed_rows(parsed.where("reason IS NULL"), source), [source.key], VERSION)
+        incoming, invalid = sort_deliveries(landing, source)
         stored = self.read().selectExpr(source.key, f"{version} AS held", "change")
         newer = incoming.join(stored, source.key, "left").where(f"held IS NULL OR {version} > held").drop("held")
         changes = derive(newer, change="if(change IN ('kept', 'replaced'), 'replaced', 'inserted')")
-        self._table.upsert(self._partitioned(changes), self._keys)
-        return quarantined(parsed)
+        self._table.upsert(with_month(changes, source), [source.key])
+        return invalid

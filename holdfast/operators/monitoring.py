@@ -12,6 +12,7 @@ from holdfast.functions.sql import aggregate, derive, first_match, literal, lite
 from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.metrics import VALID_SCORE
 from holdfast.operators.quantiles import landmarks
+from holdfast.sources.schemas import SNAPSHOT_KEY
 from holdfast.timeline import Period
 
 BINS = 10
@@ -66,10 +67,14 @@ def feature_stability(rows: DataFrame, features: Sequence[str], baseline: Period
     return drift.selectExpr(f"{literal_array(features)}[position] AS feature", "snapshot_date", "n_rows", "psi")
 
 
-def score_stability(scores: DataFrame, by: Sequence[str], baseline: Period) -> DataFrame:
-    """Stability index and mean score per group and later month, over ten equally wide probability bins."""
+def score_stability(scores: DataFrame, by: Sequence[str], baseline: Period, every_month: bool = False) -> DataFrame:
+    """Stability index and mean score per group and later month, or every month, over ten equally wide bins."""
+    scores = scores.where(VALID_SCORE)
+    if every_month:
+        both = f"explode(if({baseline.holds()}, array(snapshot_date, NULL), array(snapshot_date)))"
+        scores = derive(scores, snapshot_date=both)
     summaries = aggregate(
-        derive(_since(scores.where(VALID_SCORE), baseline), bin=_SCORE_BIN),
+        derive(scores if every_month else _since(scores, baseline), bin=_SCORE_BIN),
         [*by, "snapshot_date"],
         n_rows="count(*)",
         mean_p="avg(p)",
@@ -79,8 +84,8 @@ def score_stability(scores: DataFrame, by: Sequence[str], baseline: Period) -> D
     return drift.select(*by, "snapshot_date", "n_rows", "mean_p", "baseline_mean_p", "psi")
 
 
-def score_health(scores: DataFrame, by: Sequence[str], threshold: float = PRODUCTION_THRESHOLD) -> DataFrame:
-    """Valid and invalid scores, their histogram, and the quality on the rows that have a label so far."""
+def score_tallies(scores: DataFrame, by: Sequence[str], threshold: float = PRODUCTION_THRESHOLD) -> DataFrame:
+    """The counts and sums behind :func:`score_health`. Those of different rows simply add up."""
     cleaned = derive(scores, p=f"if({VALID_SCORE}, p, NULL)", bin=f"if({VALID_SCORE}, {_SCORE_BIN}, NULL)")
     flagged = f"(p >= {literal(float(threshold))})"
     return aggregate(
@@ -88,13 +93,24 @@ def score_health(scores: DataFrame, by: Sequence[str], threshold: float = PRODUC
         by,
         valid="count(p)",
         invalid="count(*) - count(p)",
-        mean_p="avg(p)",
-        histogram=_histogram("bin", BINS),
+        sum_p="sum(p)",
+        **{f"bin_{number}": f"count_if(bin = {number})" for number in range(BINS)},
         tp=f"count_if(y = 1 AND {flagged})",
         fp=f"count_if(y = 0 AND {flagged})",
         tn=f"count_if(y = 0 AND NOT {flagged})",
         fn=f"count_if(y = 1 AND NOT {flagged})",
-        brier="avg((p - y) * (p - y)) FILTER (WHERE y IN (0, 1))",
+        squared_error="sum((p - y) * (p - y)) FILTER (WHERE y IN (0, 1))",
+    )
+
+
+def score_health(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Valid and invalid scores, their histogram, and the quality on the rows that have a label so far."""
+    return tallies.selectExpr(
+        *(*by, "valid", "invalid"),
+        f"{ratio('sum_p', 'valid')} AS mean_p",
+        f"array({', '.join(f'bin_{number}' for number in range(BINS))}) AS histogram",
+        *("tp", "fp", "tn", "fn"),
+        f"{ratio('squared_error', 'tp + fp + tn + fn')} AS brier",
     )
 
 
@@ -122,3 +138,26 @@ def summarize_bands(banded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     share = ratio("customers", f"sum(customers) OVER (PARTITION BY {', '.join(by)})")
     return bands.selectExpr(*by, "segment", "customers", f"{share} AS share", "mean_p", "labelled", "churn_rate")
+
+
+def summarize_predictions(banded: DataFrame, labels: DataFrame, by: Sequence[str], baseline: Period) -> DataFrame:
+    """Per group and month of stored predictions with their band: volume, bands, drift and observed churn.
+
+    ``labels`` has a row, with ``y``, for each customer snapshot whose outcome is known.
+    """
+    month = [*by, "snapshot_date"]
+    summaries = aggregate(
+        banded.join(labels, list(SNAPSHOT_KEY), "left"),
+        month,
+        n_rows="count(*)",
+        flagged="count_if(prediction = 1)",
+        mean_p="avg(p)",
+        **{f"{band}_risk": f"count_if(segment = '{band}')" for band in ("high", "medium", "low")},
+        labelled="count(y)",
+        churn_rate="avg(y)",
+        brier="avg((p - y) * (p - y))",
+    )
+    drift = score_stability(banded, by, baseline, every_month=True).select(*month, "baseline_mean_p", "psi")
+    outcomes = ["labelled", "churn_rate", "brier"]
+    report = summaries.join(drift, month, "left")
+    return report.select(*report.drop(*outcomes).columns, *outcomes)

@@ -109,7 +109,8 @@ def refresh_base_panel(
     corrected = distinct_values(reduce(DataFrame.union, touched).where(stored.holds()), "snapshot_date")
     months = [*corrected, *map(month_start, added.months)]
 
-    affected = silver.map_events(lambda source, events: events.where(is_in(_snapshot_after(source), months)))
+    affected = silver.skipping_months(unless=is_in("add_months(month, 1)", months))
+    affected = affected.map_events(lambda source, events: events.where(is_in(_snapshot_after(source), months)))
     rebuilt = base_panel(affected, Period(months[0], months[-1])).where(is_in("snapshot_date", months))
     values = f"struct({', '.join(VARIABLES)})"
     before = table.read(months).selectExpr(*SNAPSHOT_KEY, f"{values} AS before")

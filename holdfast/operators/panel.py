@@ -195,8 +195,7 @@ def _customer_days(silver: Silver, column_of: dict[Measure, str], period: Period
     """One table's facts per customer and ``day``, with the first and last month whose snapshot sees that day."""
     source = next(iter(column_of)).source
     spans = list(dict.fromkeys(measure.span for measure in column_of))
-    events = silver[source].where(_seen_by_any(source, spans, period))
-    values = events.selectExpr(
+    values = _seen_by_any(silver, source, spans, period).selectExpr(
         source.key,
         "customer_id",
         f"date({source.time}) AS day",
@@ -223,18 +222,19 @@ def _last_of_alike_days(values: DataFrame, facts: dict[str, str], spans: Sequenc
     return aggregate(derive(values, **alike), ["customer_id", *alike], day="max(day)", **facts).drop(*alike)
 
 
-def _seen_by_any(source: Source, spans: Sequence[Span], period: Period) -> str:
-    """The time range that some snapshot of the period sees, as a predicate that reaches the scan."""
+def _seen_by_any(silver: Silver, source: Source, spans: Sequence[Span], period: Period) -> DataFrame:
+    """The events that some snapshot of the period sees. The range prunes partitions and reaches the scan."""
     firsts, lasts = [span.first for span in spans], [span.last for span in spans]
-    bounds = {}
+    time_type, months, times = source.columns[source.time], ["true"], ["true"]
     if None not in firsts:
-        bounds[">="] = period.first + timedelta(days=min(firsts))
+        start = period.first + timedelta(days=min(firsts))
+        months.append(f"month >= {literal(start.replace(day=1))}")
+        times.append(f"{source.time} >= cast({literal(start)} AS {time_type})")
     if None not in lasts:
-        bounds["<"] = period.last + timedelta(days=max(lasts) + 1)
-    time_type = source.columns[source.time]
-    return " AND ".join(
-        ["true", *(f"{source.time} {sign} cast({literal(day)} AS {time_type})" for sign, day in bounds.items())]
-    )
+        end = period.last + timedelta(days=max(lasts) + 1)
+        months.append(f"month < {literal(end)}")
+        times.append(f"{source.time} < cast({literal(end)} AS {time_type})")
+    return silver.skipping_months(unless=" AND ".join(months))[source].where(" AND ".join(times))
 
 
 def _hand_to_snapshots(rows: DataFrame) -> DataFrame:

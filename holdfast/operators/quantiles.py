@@ -6,11 +6,12 @@ import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.numeric import finite_or, is_finite
-from holdfast.functions.sql import aggregate, derive, literal
+from holdfast.functions.sql import aggregate, derive, literal_array
 from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.running import running_totals
 from holdfast.sources.readers import local_table
@@ -54,45 +55,53 @@ class Landmarks:
         return [self._at_rank(-(-part * self.count // parts)) for part in range(1, parts)] if self.count else []
 
 
-def landmarks(rows: DataFrame, columns: Sequence[str], quantiles: int = 0, bins: int = 0) -> dict[str, Landmarks]:
+def landmarks(
+    rows: DataFrame, columns: Sequence[str], quantiles: int = 0, rank_error: float = 0.0005
+) -> dict[str, Landmarks]:
     """Landmarks of the finite values of each of the ``columns``, which the rows hold in their vector ``x``.
 
-    They always give the exact median, and the exact ``quantiles``-quantiles if asked. ``bins`` adds about that
-    many values, spaced half by rows and half by distinct values, so that a long thin tail is resolved as
-    well as the bulk and a column with few distinct values keeps them all.
+    They give the exact median, and the exact ``quantiles``-quantiles if asked. A first pass takes the moments and
+    a sketch, which brackets each quantile. In the second, every value outside the brackets counts as the end of a
+    bracket beside it. That moves no quantile, and only the few distinct values inside are shuffled and ranked.
     """
-    counts = aggregate(
-        derive(cells(rows), value=finite_or("value")),
-        ["position", "value"],
-        cells="count(value)",
+    shares = sorted({0.5, *(part / quantiles for part in range(1, quantiles))})
+    ends = [min(max(share + side * 2 * rank_error, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    values = derive(cells(rows), value=finite_or("value"))
+    sketches = aggregate(
+        values,
+        ["position"],
+        n="count(value)",
         missing="count(*) - count(value)",
-        kinds="bigint(isnotnull(value))",
-        amount="value * count(value)",
+        mean="avg(value)",
+        squares="if(min(value) < max(value), var_pop(value) * count(value), 0D)",
+        ends=f"approx_percentile(value, {literal_array(ends)}, {round(1 / rank_error)})",
     )
-    ranked = running_totals(counts, ["position"], ["value"], ["cells", "kinds", "amount"])
+    summaries = {row.position: row for row in sketches.where("n > 0").collect()}
+    if not summaries:
+        return dict.fromkeys(columns, Landmarks())
+
+    def brackets(position: int) -> list[float]:
+        # The error of a sketch of few values is a whole rank, so they are all ranked.
+        usable = position in summaries and summaries[position].n * rank_error >= 2
+        return summaries[position].ends if usable else [-math.inf, math.inf] * len(shares)
+
+    listed = literal_array(end for position in range(len(columns)) for end in brackets(position))
+    own = [f"ends[position * {len(ends)} + {end}]" for end in range(len(ends))]
+    inside = " ".join(f"WHEN value <= {high} THEN greatest(value, {low})" for low, high in batched(own, 2))
+    moved = derive(derive(values.where("isnotnull(value)"), ends=listed), value=f"CASE {inside} ELSE {own[-1]} END")
+    counts = aggregate(moved, ["position", "value"], cells="count(*)")
 
     below = "(cells_through - cells)"
     wanted = [f"2 * cells_through >= cells_total AND 2 * {below} <= cells_total"]
     if quantiles:
         wanted.append(f"cells_through * {quantiles} div cells_total > {below} * {quantiles} div cells_total")
-    if bins:
-        reached = "cells_through / cells_total + kinds_through / kinds_total"
-        before = f"{below} / cells_total + (kinds_through - 1) / kinds_total"
-        wanted.append(f"floor(({reached}) * {literal(bins / 2)}) > floor(({before}) * {literal(bins / 2)})")
-
-    marked = derive(ranked.where("cells_total > 0"), wanted=f"cells > 0 AND ({' OR '.join(wanted)})")
-    summaries = aggregate(
-        marked,
-        ["position"],
-        count="sum(cells)",
-        missing="sum(missing)",
-        mean="max(amount_total / cells_total)",
-        squares="if(sum(kinds) > 1, sum(cells * pow(value - amount_total / cells_total, 2)), 0D)",
-        values="array_sort(collect_list(value) FILTER (WHERE wanted))",
-        ranks="array_sort(collect_list(cells_through) FILTER (WHERE wanted))",
-    )
-    found = {columns[position]: Landmarks(*fields) for position, *fields in summaries.collect()}
-    return {name: found.get(name, Landmarks()) for name in columns}
+    marked = running_totals(counts, ["position"], ["value"], ["cells"]).where(" OR ".join(wanted))
+    marked = sorted(marked.select("position", "value", "cells_through").collect())
+    found = dict.fromkeys(columns, Landmarks())
+    for position, marks in groupby(marked, lambda mark: mark.position):
+        _, marked_values, ranks = zip(*marks, strict=True)
+        found[columns[position]] = Landmarks(*summaries[position][1:-1], marked_values, ranks)
+    return found
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:

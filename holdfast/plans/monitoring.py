@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.sql import by_model, is_in
+from holdfast.models.bundle import CALIBRATED, STACKED
 from holdfast.operators import monitoring
 from holdfast.operators.cleaning import distinct_rows
 from holdfast.operators.screening import feature_columns
+from holdfast.operators.splits import labelled_rows
+from holdfast.plans import scoring
+from holdfast.session import concurrently
 from holdfast.sources.readers import read_feature_table, read_table
 from holdfast.sources.schemas import SCORE_LOG, SNAPSHOT_KEY
 from holdfast.sources.workspace import output_folder
-from holdfast.sources.writers import write_partitioned
+from holdfast.sources.writers import distinct_values, write_partitioned
 from holdfast.timeline import TIMELINE, Timeline
 
 
@@ -37,3 +45,38 @@ def risk_segments(
     banded = monitoring.with_risk_band(read_table(spark, data_dir, SCORE_LOG).distinct(), medium, high)
     path = f"{output_folder(spark, 'risk_segments', out_dir)}/customer_bands"
     return monitoring.summarize_bands(write_partitioned(banded, path, "snapshot_date"), ["model", "snapshot_date"])
+
+
+def production_score_monitoring(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    timeline: Timeline = TIMELINE,
+    medium: float = monitoring.PRODUCTION_THRESHOLD,
+    high: float = monitoring.HIGH_RISK,
+    calibrated_dir: str | None = None,
+    stacked_dir: str | None = None,
+) -> DataFrame:
+    """Monitor the stored predictions of both bundles by month: drift, risk bands and observed churn.
+
+    ``calibrated_dir`` and ``stacked_dir`` are the output folders of the two scoring jobs, by default inside
+    ``out_dir``. Only months that aren't stored there yet are scored. Each customer's band goes to ``out_dir``.
+    """
+    folder, table = output_folder(spark, "production_score_monitoring", out_dir), read_feature_table(spark, data_dir)
+    months = distinct_values(table, "snapshot_date")
+
+    def complete(score: Callable[..., DataFrame], scores_dir: str) -> DataFrame:
+        stored = distinct_values(scoring.stored_predictions(spark, scores_dir), "snapshot_date")
+        if missing := sorted(set(months) - set(stored)):
+            score(spark, data_dir, scores_dir, missing)
+        return scoring.stored_predictions(spark, scores_dir).where(is_in("snapshot_date", months))
+
+    calibrated, stacked = concurrently(
+        spark,
+        partial(complete, scoring.monthly_scoring, calibrated_dir or f"{folder}/{CALIBRATED}"),
+        partial(complete, scoring.ensemble_scoring, stacked_dir or f"{folder}/{STACKED}"),
+    )
+    predictions = by_model({CALIBRATED: calibrated, STACKED: stacked}).withColumnRenamed("model", "bundle")
+    banded = monitoring.with_risk_band(predictions, medium, high)
+    banded = write_partitioned(banded, f"{folder}/customer_bands", "snapshot_date")
+    return monitoring.summarize_predictions(banded, labelled_rows(table), ["bundle"], timeline.train)

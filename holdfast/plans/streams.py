@@ -1,19 +1,16 @@
 """Jobs that read tables as streams and keep a stored result current after every batch.
 
 Each processes all input that is available and returns the stored result. Run again with the same ``out_dir``,
-it goes on where it stopped.
+it goes on where it stopped. The streamed tables lie in the data folder, or in ``inbox_dir`` if that is given.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.bundle import CALIBRATED
-from holdfast.operators.activity import ACTIVITIES, activity_events
+from holdfast.operators.activity import activity_events
 from holdfast.plans.scoring import open_bundle
-from holdfast.session import concurrently
 from holdfast.sources.readers import Silver, read_feature_table, read_table, require_columns, table_path
 from holdfast.sources.schemas import CUSTOMERS, FEATURE_TABLE, LANDING, SCORE_LOG, SNAPSHOT_KEY, USAGE, Table
 from holdfast.sources.workspace import output_folder
@@ -27,39 +24,53 @@ def _drain(stream: DataFrame, sink: sinks.Sink, folder: str) -> DataFrame:
 
 
 def stream_usage_to_silver(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Load arriving usage events into the month-partitioned Silver table, each exactly once, however late."""
     folder = output_folder(spark, "stream_usage_to_silver", out_dir)
     sink = sinks.SilverEvents(spark, USAGE, table_path(folder, USAGE.name))
-    return _drain(backfill(spark, data_dir, USAGE, folder, batches), sink, folder)
+    return _drain(backfill(spark, inbox_dir or data_dir, USAGE, batches), sink, folder)
 
 
 def stream_customer_upserts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep the customer table current from a stream of raw signups, moves and closures."""
     folder = output_folder(spark, "stream_customer_upserts", out_dir)
     sink = sinks.CustomerTable(read_table(spark, data_dir, CUSTOMERS), folder)
-    return _drain(backfill(spark, data_dir, LANDING, folder, batches, "received_at"), sink, folder)
+    return _drain(backfill(spark, inbox_dir or data_dir, LANDING, batches), sink, folder)
 
 
 def stream_monthly_usage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Maintain every customer's monthly usage count and active days as events arrive."""
     folder = output_folder(spark, "stream_monthly_usage", out_dir)
-    return _drain(backfill(spark, data_dir, USAGE, folder, batches), sinks.MonthlyUsage(spark, folder), folder)
+    return _drain(backfill(spark, inbox_dir or data_dir, USAGE, batches), sinks.MonthlyUsage(spark, folder), folder)
 
 
 def stream_last_activity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Track each customer's last activity across three event streams and flag those idle for 30 days."""
     folder = output_folder(spark, "stream_last_activity", out_dir)
-    sources = [activity.source for activity in ACTIVITIES]
-    streams = concurrently(spark, *(partial(backfill, spark, data_dir, source, folder, batches) for source in sources))
-    events = activity_events(Silver(lambda source: streams[sources.index(source)]))
+    events = activity_events(Silver(lambda source: backfill(spark, inbox_dir or data_dir, source, batches)))
     return _drain(events, sinks.LastActivity(spark, folder), folder)
 
 
@@ -68,6 +79,7 @@ def stream_current_risk(
     data_dir: str,
     out_dir: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    inbox_dir: str | None = None,
     bundle_dir: str | None = None,
 ) -> DataFrame:
     """Score feature rows as they arrive with the calibrated bundle and keep each customer's current risk."""
@@ -76,14 +88,18 @@ def stream_current_risk(
     require_columns(stored, bundle.features, FEATURE_TABLE)
     types = dict(stored.dtypes)
     table = Table(FEATURE_TABLE, {name: types[name] for name in (*SNAPSHOT_KEY, *bundle.features)})
-    stream = backfill(spark, data_dir, table, folder, batches, "snapshot_date")
+    stream = backfill(spark, inbox_dir or data_dir, table, batches)
     return _drain(stream, sinks.CurrentRisk(spark, folder, bundle), folder)
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Watch the arriving score log: volume, invalid scores, histogram and running quality per model and month."""
     folder = output_folder(spark, "stream_score_monitor", out_dir)
-    stream = backfill(spark, data_dir, SCORE_LOG, folder, batches, "snapshot_date")
+    stream = backfill(spark, inbox_dir or data_dir, SCORE_LOG, batches)
     return _drain(stream, sinks.ScoreMonitor(spark, folder), folder)

@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

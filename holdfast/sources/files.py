@@ -42,12 +42,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def version_stamp(spark: SparkSession, path: str) -> str:
-    """Full name, size and modification time of a file or folder; it changes when the content is replaced."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder; none if it doesn't exist."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    size = system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file and not a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

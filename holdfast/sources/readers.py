@@ -73,18 +73,33 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 @dataclass(frozen=True)
 class Silver:
-    """The seven business tables, as ``silver[USAGE]``. A table is opened only when it is asked for."""
+    """The seven business tables, as ``silver[USAGE]``. A table is opened only when it is asked for.
+
+    ``load`` also gives the column ``month`` of a table that is partitioned by it.
+    """
 
     load: Callable[[Source], DataFrame]
 
     def __getitem__(self, source: Source) -> DataFrame:
-        return self.load(source)
+        return self.load(source).drop("month")
 
     def map_events(self, change: Callable[[Source, DataFrame], DataFrame]) -> Silver:
         """The same customers with every event table passed through ``change``."""
-        return Silver(lambda source: self[source] if source == CUSTOMERS else change(source, self[source]))
+        return Silver(lambda source: self.load(source) if source == CUSTOMERS else change(source, self.load(source)))
+
+    def skipping_months(self, unless: str) -> Silver:
+        """The same tables, without opening event partitions whose ``month`` fails a condition.
 
+        A table that is stored plainly stays whole, so callers still filter on the event time.
+        """
+        return self.map_events(lambda _, events: events.where(unless) if "month" in events.columns else events)
 
-def read_silver(spark: SparkSession, data_dir: str, verify: bool = False) -> Silver:
+
+def read_silver(spark: SparkSession, data_dir: str) -> Silver:
     """The business tables of a data folder, stored plainly or partitioned by month."""
-    return Silver(cache(lambda source: read_table(spark, data_dir, source, verify)))
+
+    def load(source: Source) -> DataFrame:
+        rows = spark.read.schema(source.ddl).parquet(require_path(spark, table_path(data_dir, source.name)))
+        return rows.selectExpr(*source.columns, *(["month"] if ("month", "date") in rows.dtypes else []))
+
+    return Silver(cache(load))

@@ -37,10 +37,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace the partitions that ``rows`` fall in, leave the others, and return the whole stored table."""
+def write_partitioned(rows: DataFrame, path: str, partition: str, keep_others: bool = False) -> DataFrame:
+    """Write a partitioned table anew and return it. ``keep_others`` replaces only the partitions of ``rows``."""
     table = PartitionedTable(rows.sparkSession, path, rows.schema, partition)
-    table.replace_partitions(rows)
+    if keep_others:
+        table.replace_partitions(rows)
+    else:
+        table.replace_all(rows)
     return table.read()
 
 
@@ -80,24 +83,31 @@ class PartitionedTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
         return rows if partitions is None else rows.where(is_in(self.partition, partitions))
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table, also partitions that ``rows`` no longer fall in."""
+        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` fall in."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list:
-        """Append the rows whose key isn't stored yet, each once, and return the partitions that ``rows`` touch.
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key isn't stored yet, each once. Appending them again after a stop adds what is missing.
 
         Rows with the same key must be copies. They then share a partition, so only the touched partitions
-        are searched, and repeating the call after a stop appends just what is still missing.
+        are searched. ``rows`` are computed once.
         """
-        touched = distinct_values(rows, self.partition)
+        rows = materialize(rows)
+        stored = self.read(distinct_values(rows, self.partition)).select(*keys)
         # Looked up in this direction, a small batch only scans the stored keys and doesn't shuffle them.
-        known = self.read(touched).select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        fresh = rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
+        known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching a stored file."""
         # Under an attempt number of its own, the append can't commit files that a killed one left behind.
-        writer = self._writer(fresh).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, mode="append")
-        return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace or add one row per key, rewriting only the partitions that gain or lose a row.

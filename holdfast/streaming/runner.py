@@ -6,13 +6,11 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.sources import files
 from holdfast.sources.readers import read_table, table_path
 from holdfast.sources.schemas import Table
-from holdfast.sources.writers import write_table
 
 BACKFILL_BATCHES = 3
 FILES_PER_BATCH = 10_000
@@ -24,26 +22,17 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
     return stream.select(*table.columns)
 
 
-def backfill(
-    spark: SparkSession,
-    data_dir: str,
-    table: Table,
-    folder: str,
-    batches: int = BACKFILL_BATCHES,
-    arrival: str = "loaded_at",
-) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, table: Table, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, or of more if those would be too large.
 
-    A batch is made of whole files. A table of several is streamed where it lies, and a later run picks up the
-    files added since. A single file is first laid out inside ``folder``, cut by the time column ``arrival``.
+    The table is streamed where it lies, so a later run picks up the files added since. A batch is made of whole
+    files, and a table that is one bare file is therefore one batch.
     """
-    path, stored = table_path(data_dir, table.name), read_table(spark, data_dir, table)
-    inbox, file_count = f"{folder}/inbox/{table.name}", len(stored.inputFiles())
-    if file_count < 2 or files.exists(spark, inbox):
-        path, file_count = inbox, max(batches, spark.sparkContext.defaultParallelism)
-        if not files.is_complete(spark, inbox):
-            write_table(stored.repartitionByRange(file_count, arrival, F.monotonically_increasing_id()), inbox)
-    return read_stream(spark, path, table, min(math.ceil(file_count / batches), FILES_PER_BATCH))
+    path, file_count = table_path(data_dir, table.name), len(read_table(spark, data_dir, table).inputFiles())
+    if files.is_file(spark, path):
+        # Spark streams folders and patterns only; this pattern matches just the file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return read_stream(spark, path, table, min(math.ceil(max(file_count, 1) / batches), FILES_PER_BATCH))
 
 
 def start(

@@ -2,12 +2,13 @@
 
 Repeats and late rows may come after any delay, so no watermark could ever expire their ids from a state
 store. The stored tables are the state instead. Every merge is idempotent and independent of order, which
-makes the result the same for any arrival order, batch size or restart.
+makes the result the same for any arrival order, batch size or restart. A batch only adds files of its own size.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,11 +16,13 @@ from pyspark.sql.types import StructType
 from holdfast.functions.sql import aggregate, derive, literal
 from holdfast.models.bundle import Bundle
 from holdfast.operators.activity import ACTIVITIES
-from holdfast.operators.cleaning import with_bucket, with_month
-from holdfast.operators.landing import VersionedTable
-from holdfast.operators.monitoring import PRODUCTION_THRESHOLD, score_health
+from holdfast.operators.cleaning import latest_versions, with_month
+from holdfast.operators.landing import VERSION, sort_deliveries, unversioned
+from holdfast.operators.monitoring import PRODUCTION_THRESHOLD, score_health, score_tallies
 from holdfast.sources.schemas import CUSTOMERS, SCORE_LOG, SNAPSHOT_KEY, USAGE, Source
+from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import PartitionedTable, write_partitioned
+from holdfast.streaming.layers import BEFORE_ALL_BATCHES, LayeredTable
 
 IDLE_DAYS = 30
 
@@ -50,35 +53,37 @@ class SilverEvents(Sink):
         self._table = _open(spark, path, f"{source.ddl}, month date", "month")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append_new(with_month(batch, self._source), [self._source.key])
+        self._table.append(self._table.unseen(with_month(batch, self._source), [self._source.key]))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
 class _MonthlySummary(Sink):
-    """Keeps the distinct rows by month, and summarizes again the months that a batch touches."""
+    """Keeps the keys seen so far by month, and adds the tallies of a batch's new rows to those stored."""
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str, keys: list[str], month: str):
         self._keys = keys
         self._seen = _open(spark, f"{folder}/seen", ddl, month)
-        schema = self._summarize(self._seen.read()).schema
-        self._summary = PartitionedTable.open(spark, f"{folder}/summary", schema, month)
+        self._tallies = LayeredTable(spark, f"{folder}/tallies", self._tally(self._seen.read([])).schema, self._add_up)
 
     @abstractmethod
-    def _summarize(self, rows: DataFrame) -> DataFrame:
-        """The summary of whole months of distinct rows."""
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        """The tallies of some distinct rows."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self._seen.append_new(batch.select(*self._seen.schema.names), self._keys)
-        self._summary.replace_partitions(self._summarize(self._seen.read(months)))
+    @abstractmethod
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        """The tallies of all rows, from those of their batches."""
 
-    def read(self) -> DataFrame:
-        return self._summary.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Tallies come first: once some keys of the batch are stored, its rows no longer all look new.
+        new = materialize(self._seen.unseen(batch.select(*self._seen.schema.names), self._keys))
+        self._tallies.add(self._tally(new), batch_id)
+        self._seen.append(new)
 
 
 class MonthlyUsage(_MonthlySummary):
-    """Events, active days and last event date per customer and month."""
+    """Events, active days and last event date per customer and month. Days are tallied as one bit each."""
 
     def __init__(self, spark: SparkSession, folder: str):
         ddl = "usage_id string, customer_id bigint, event_date date, month date"
@@ -87,83 +92,88 @@ class MonthlyUsage(_MonthlySummary):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(with_month(batch, USAGE), batch_id)
 
-    def _summarize(self, rows: DataFrame) -> DataFrame:
-        # One bit per day of the month counts the distinct days without another shuffle.
-        return aggregate(
-            rows,
-            ["customer_id", "month"],
-            usage="count(*)",
-            active_days="bit_count(bit_or(shiftleft(1L, day(event_date))))",
-            last_event_date="max(event_date)",
-        )
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        return self._add_up(derive(rows, usage="1L", days="shiftleft(1L, day(event_date))", last="event_date"))
+
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        return aggregate(tallies, ["customer_id", "month"], usage="sum(usage)", days="bit_or(days)", last="max(last)")
+
+    def read(self) -> DataFrame:
+        counts = ("usage", "bit_count(days) AS active_days")
+        return self._tallies.read().selectExpr("customer_id", "month", *counts, "last AS last_event_date")
 
 
 class ScoreMonitor(_MonthlySummary):
     """Volume, histogram and running quality of the score log per model and month."""
 
+    _BY = ("model", "snapshot_date")
+
     def __init__(self, spark: SparkSession, folder: str, threshold: float = PRODUCTION_THRESHOLD):
         self._threshold = threshold
         super().__init__(spark, folder, SCORE_LOG.ddl, [*SNAPSHOT_KEY, "model"], "snapshot_date")
 
-    def _summarize(self, rows: DataFrame) -> DataFrame:
-        return score_health(rows, ["model", "snapshot_date"], self._threshold)
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        return score_tallies(rows, self._BY, self._threshold)
+
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        return aggregate(tallies, self._BY, **{name: f"sum({name})" for name in tallies.drop(*self._BY).columns})
+
+    def read(self) -> DataFrame:
+        return score_health(self._tallies.read(), self._BY)
 
 
 class CustomerTable(Sink):
     """The customer table, kept current from raw deliveries. Invalid records go to ``quarantine``."""
 
     def __init__(self, customers: DataFrame, folder: str):
+        first, newest = unversioned(customers, CUSTOMERS), partial(latest_versions, keys=[CUSTOMERS.key], order=VERSION)
         self._quarantine = f"{folder}/quarantine"
-        self._table = VersionedTable(customers, CUSTOMERS, f"{folder}/customers")
+        self._table = LayeredTable(customers.sparkSession, f"{folder}/customers", first.schema, newest)
+        self._table.add(first, BEFORE_ALL_BATCHES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        invalid = self._table.merge(batch)
-        write_partitioned(derive(invalid, batch_id=literal(batch_id)), self._quarantine, "batch_id")
+        valid, invalid = sort_deliveries(batch, CUSTOMERS)
+        self._table.add(valid, batch_id)
+        write_partitioned(derive(invalid, batch_id=literal(batch_id)), self._quarantine, "batch_id", keep_others=True)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*CUSTOMERS.columns, "landing_id")
 
 
-class _PerCustomer(Sink):
-    """A row per customer, combined with a batch's rows by aggregates that ignore order and repeats."""
-
-    def __init__(self, spark: SparkSession, path: str, ddl: str, combine: dict[str, str]):
-        self._combine = combine
-        self._table = _open(spark, path, f"customer_id bigint, {ddl}, bucket int", "bucket")
-
-    def _merge(self, rows: DataFrame) -> None:
-        stored = self._table.read().drop("bucket").join(rows, "customer_id", "left_semi")
-        merged = aggregate(stored.unionByName(rows), ["customer_id"], **self._combine)
-        self._table.upsert(with_bucket(merged), ["customer_id", "bucket"])
+def _per_customer(spark: SparkSession, path: str, ddl: str, combine: dict[str, str]) -> LayeredTable:
+    """A row per customer, combined from the batches' rows by aggregates that ignore order and repeats."""
+    schema = StructType.fromDDL(f"customer_id bigint, {ddl}")
+    return LayeredTable(spark, path, schema, lambda rows: aggregate(rows, ["customer_id"], **combine))
 
 
-class LastActivity(_PerCustomer):
+class LastActivity(Sink):
     """Each customer's last activity of each kind, from batches of ``activity.activity_events``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         ddl = ", ".join(f"{column} date" for column in _LAST_DATES)
-        super().__init__(spark, f"{folder}/last_activity", ddl, {column: f"max({column})" for column in _LAST_DATES})
+        latest = {column: f"max({column})" for column in _LAST_DATES}
+        self._table = _per_customer(spark, f"{folder}/last_activity", ddl, latest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = {name: f"max(if(kind = {literal(kind)}, activity_date, NULL))" for name, kind in _LAST_DATES.items()}
-        self._merge(aggregate(batch, ["customer_id"], **latest))
+        self._table.add(aggregate(batch, ["customer_id"], **latest), batch_id)
 
     def read(self) -> DataFrame:
         """Idle time is measured from the newest activity of anyone, so it is derived on reading, not stored."""
-        rows = derive(self._table.read().drop("bucket"), last_activity_date=f"greatest({', '.join(_LAST_DATES)})")
+        rows = derive(self._table.read(), last_activity_date=f"greatest({', '.join(_LAST_DATES)})")
         today = rows.selectExpr("max(last_activity_date)").first()[0]
         idle_days = f"datediff({literal(today)}, last_activity_date)"
         return derive(rows, idle_days=idle_days, **{f"inactive_{IDLE_DAYS}d": f"{idle_days} >= {IDLE_DAYS}"})
 
 
-class CurrentRisk(_PerCustomer):
+class CurrentRisk(Sink):
     """Each customer's latest score. A row also lists the months scored and flagged, so repeats count once."""
 
     def __init__(self, spark: SparkSession, folder: str, bundle: Bundle):
         self._bundle = bundle
         ddl = "latest struct<snapshot_date: date, p: double, prediction: int>, scored array<date>, flagged array<date>"
         months = {name: f"array_distinct(flatten(collect_list({name})))" for name in ("scored", "flagged")}
-        super().__init__(spark, f"{folder}/current_risk", ddl, {"latest": "max(latest)", **months})
+        self._table = _per_customer(spark, f"{folder}/current_risk", ddl, {"latest": "max(latest)", **months})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         news = aggregate(
@@ -173,7 +183,7 @@ class CurrentRisk(_PerCustomer):
             scored="collect_set(snapshot_date)",
             flagged="collect_set(if(prediction = 1, snapshot_date, NULL))",
         )
-        self._merge(news)
+        self._table.add(news, batch_id)
 
     def read(self) -> DataFrame:
         counts = ("bigint(size(scored)) AS snapshots_scored", "bigint(size(flagged)) AS times_flagged")

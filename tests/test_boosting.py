@@ -1,14 +1,12 @@
-"""The distributed booster against a row-by-row one, and its behaviour on planted signals."""
+"""Boosters against a row-by-row one and against MLlib's own scoring, and their behaviour on planted signals."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from holdfast.models import blocks
-from holdfast.models.boosting import fit_boosters
+from holdfast.models.boosting import fit_boosters, fit_model, to_forest
 from holdfast.models.settings import BoosterSettings
 from holdfast.models.training import TrainingSet
 from holdfast.models.trees import Forest, leaves_of
@@ -39,39 +37,37 @@ def _log_odds(forest: Forest, x: np.ndarray) -> np.ndarray:
     return forest.log_odds(dict(zip(NAMES, x.T, strict=True)))
 
 
-def _boost_row_by_row(x: np.ndarray, y: np.ndarray, cuts: list, settings: BoosterSettings) -> np.ndarray:
-    weight, margin = np.where(y == 1, (y == 0).sum() / y.sum(), 1.0), np.zeros(len(y))
+def _boost_row_by_row(x: np.ndarray, y: np.ndarray, settings: BoosterSettings) -> np.ndarray:
+    """Least-squares trees: the first on the labels as -1 and 1, each later one on the gradient that the others left."""
+    weight, sign, margin = np.where(y == 1, (y == 0).sum() / y.sum(), 1.0), 2.0 * y - 1, np.zeros(len(y))
 
-    def value_and_merit(rows: np.ndarray) -> tuple[float, float]:
-        total = gradient[rows].sum()
-        shrunk = np.sign(total) * max(abs(total) - settings.l1, 0)
-        return -shrunk / (curvature[rows].sum() + settings.l2), shrunk**2 / (curvature[rows].sum() + settings.l2)
+    def merit(rows: np.ndarray) -> float:
+        return (weight * target)[rows].sum() ** 2 / weight[rows].sum()
 
     def grow(rows: np.ndarray, depth: int) -> None:
-        halves = [(rows & (x[:, f] <= cut), rows & (x[:, f] > cut)) for f, edges in enumerate(cuts) for cut in edges]
-        halves = [pair for pair in halves if min(curvature[side].sum() for side in pair) >= settings.min_leaf_weight]
-        merits = [sum(value_and_merit(side)[1] for side in pair) for pair in halves]
-        if depth < settings.max_depth and merits and max(merits) > value_and_merit(rows)[1]:
-            for side in halves[np.argmax(merits)]:
+        halves = [(rows & (column <= cut), rows & (column > cut)) for column in x.T for cut in np.unique(column)]
+        halves = [pair for pair in halves if min(side.sum() for side in pair) >= settings.min_leaf_rows]
+        if depth < settings.max_depth and halves:
+            for side in max(halves, key=lambda pair: sum(map(merit, pair))):
                 grow(side, depth + 1)
         else:
-            margin[rows] += settings.learning_rate * value_and_merit(rows)[0]
+            margin[rows] += rate * np.average(target[rows], weights=weight[rows])
 
+    target, rate = sign, 1.0
     for _ in range(settings.trees):
-        p = brute_force.sigmoid(margin)
-        gradient, curvature = weight * (p - y), weight * p * (1 - p)
         grow(np.ones(len(y), bool), 0)
-    return margin
+        target, rate = 4 * sign / (1 + np.exp(2 * sign * margin)), settings.learning_rate
+    return 2 * margin
 
 
-def test_one_tree_at_a_time_is_classic_boosting(spark):
+def test_every_tree_corrects_all_trees_before_it(spark):
     x, y = _planted(400, 7)
+    x = x.round(1)
     x[:20, 0], x[20:25, 2] = np.nan, np.inf
-    data, settings = _training_set(spark, x, y), BoosterSettings(4, 3, 0.3, l1=0.5, l2=2.0, waves=None)
-    task = data.boosting_task(settings)
+    data, settings = _training_set(spark, x, y), BoosterSettings(5, 3, 0.3)
     filled = data.imputer.fill(x)
-    found = _log_odds(fit_boosters({"classic": task})["classic"], filled)
-    np.testing.assert_allclose(found, _boost_row_by_row(filled, y, task.cuts, settings), atol=1e-4)
+    found = _log_odds(fit_boosters({"classic": data.boosting_task(settings)})["classic"], filled)
+    np.testing.assert_allclose(found, _boost_row_by_row(filled, y, settings), atol=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +75,7 @@ def planted(spark) -> TrainingSet:
     return _training_set(spark, *_planted(2000, 8))
 
 
-SETTINGS = BoosterSettings(30, 4, 0.1, feature_share=0.9, row_share=0.8, max_leaves=9, waves=5)
+SETTINGS = BoosterSettings(30, 4, 0.1, feature_share=0.7, row_share=0.8)
 
 
 @pytest.fixture(scope="module")
@@ -87,52 +83,36 @@ def forests(planted) -> dict[str, Forest]:
     variants = {
         "usual": SETTINGS,
         "other seed": replace(SETTINGS, seed=1),
-        "one feature each": replace(SETTINGS, feature_share=0.3, row_share=1.0),
-        "never splits": replace(SETTINGS, min_leaf_weight=1e9),
+        "two bins": replace(SETTINGS, max_bins=2),
+        "never splits": replace(SETTINGS, min_leaf_rows=10**6),
     }
     return fit_boosters({name: planted.boosting_task(settings) for name, settings in variants.items()})
 
 
-def test_waves_learn_an_interaction_as_well_as_classic_boosting(planted, forests):
-    (x, y), (new_x, new_y) = _planted(2000, 8), _planted(1000, 9)
-    classic = _boost_row_by_row(x, y, planted.boosting_task(SETTINGS).cuts, SETTINGS)
-    assert brute_force.roc_auc(y, _log_odds(forests["usual"], x)) > brute_force.roc_auc(y, classic) - 0.01
-    assert brute_force.roc_auc(new_y, _log_odds(forests["usual"], new_x)) > 0.97
+def test_an_interaction_is_learned(forests):
+    x, y = _planted(1000, 9)
+    assert brute_force.roc_auc(y, _log_odds(forests["usual"], x)) > 0.97
 
 
-def test_held_out_quality_matches_that_of_mllib(spark, planted, forests):
-    x, y = _planted(1000, 9)
-    train, new = (rows.withColumn("features", array_to_vector("x")) for rows in (planted.rows, _rows(spark, x, y)))
-    mllib = GBTClassifier(labelCol="y", maxIter=30, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=1).fit(train)
-    scores = mllib.transform(new).select("y", vector_to_array("probability")[1].alias("p")).toPandas()
-    assert brute_force.roc_auc(y, _log_odds(forests["usual"], x)) > brute_force.roc_auc(scores.y, scores.p) - 0.005
+def test_the_forest_gives_mllibs_probabilities_whatever_the_row_order(spark, planted, forests):
+    reordered = planted.rows.repartition(5).sortWithinPartitions("x")
+    model, (x, y) = fit_model(planted.boosting_task(SETTINGS, reordered)), _planted(1000, 9)
+    assert list(to_forest(spark, model, NAMES).nodes()) == list(forests["usual"].nodes())
+    scored = model.transform(_rows(spark, x, y).withColumn("features", array_to_vector("x"))).orderBy("customer_id")
+    expected = scored.select(vector_to_array("probability")[1].alias("p")).toPandas().p
+    np.testing.assert_allclose(brute_force.sigmoid(_log_odds(forests["usual"], x)), expected, atol=1e-12)
 
 
 def test_settings_shape_the_trees(forests):
     assert all(len(forest.trees) == 30 for forest in forests.values())
-    assert max(len(leaves_of(tree)) for tree in forests["usual"].trees) == 9
     assert max(tree["number"].max() for tree in forests["usual"].trees) in range(16, 32)
-    assert all(len(set(tree["feature"])) <= 2 for tree in forests["one feature each"].trees)
-    assert set(forests["one feature each"].features) == {"a", "b", "noise"}
+    assert len({node[3:5] for node in forests["two bins"].nodes() if not node[2]}) <= 3
     assert list(forests["usual"].nodes()) != list(forests["other seed"].nodes())
+    assert {len(leaves_of(tree)) for tree in forests["never splits"].trees} == {1}
     assert len(set(_log_odds(forests["never splits"], _planted(10, 9)[0]))) == 1
 
 
-def test_row_order_companions_and_lost_caches_change_nothing(spark, planted, forests, monkeypatch):
-    total = blocks.Blocks.total
-
-    def total_after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return total(*arguments)
-
-    monkeypatch.setattr(blocks.Blocks, "total", total_after_losing_the_cache)
-    monkeypatch.setattr(blocks, "MAX_FAN_IN", 1)
-    reordered = planted.rows.repartition(5).sortWithinPartitions("x")
-    alone = fit_boosters({"alone": planted.boosting_task(SETTINGS, reordered)})["alone"]
-    assert list(alone.nodes()) == list(forests["usual"].nodes())
-
-
-@pytest.mark.parametrize("change", [{"trees": 0}, {"max_leaves": 1}, {"feature_share": 0}, {"row_share": 1.5}])
+@pytest.mark.parametrize("change", [{"trees": 0}, {"max_bins": 1}, {"feature_share": 0}, {"row_share": 1.5}])
 def test_impossible_settings_are_rejected(change):
     with pytest.raises(ValueError):
         replace(SETTINGS, **change)

@@ -74,15 +74,16 @@ def columns() -> pd.DataFrame:
     )
 
 
-def test_medians_and_deciles_are_exact(spark, columns):
+@pytest.mark.parametrize("rank_error", [0.0005, 0.004], ids=["all values", "bracketed"])
+def test_medians_and_deciles_are_exact(spark, columns, rank_error):
     names = list(columns)
-    found = landmarks(vectorize(spark.createDataFrame(columns), names), names, quantiles=10, bins=16)
+    found = landmarks(vectorize(spark.createDataFrame(columns).repartition(7), names), names, 10, rank_error)
     for name in names[:-1]:
         values = np.sort(columns[name][np.isfinite(columns[name])])
         deciles = [next(v for v in values if 10 * (values <= v).sum() >= j * len(values)) for j in range(1, 10)]
         assert (found[name].median, found[name].quantiles(10)) == (np.median(values), deciles)
-        assert len(found[name].values) <= 2 + 10 + 16
-    assert found["rare"].values == [0.0, 1.0, 2.0, 3.0]
+        assert (found[name].mean, found[name].squares) == pytest.approx((values.mean(), values.var() * len(values)))
+        assert len(found[name].values) <= 2 + 10
     assert (found["empty"].median, found["empty"].quantiles(10)) == (0.0, [])
 
 

@@ -5,9 +5,14 @@ import re
 import pytest
 
 from holdfast.operators.datasets import temporal_dataset
+from holdfast.operators.running import running_totals
+from holdfast.operators.temporal import temporal_features
 from holdfast.plans.catalog import jobs
 from holdfast.sources.readers import read_silver
-from holdfast.timeline import TIMELINE
+from holdfast.sources.schemas import EVENT_SOURCES
+from holdfast.sources.writers import PartitionedTable
+from holdfast.timeline import TIMELINE, Period
+from tests.support import Business, assert_same_rows, day
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -54,3 +59,41 @@ def test_dates_and_columns_are_pruned_at_the_scan(spark, tiny):
 def test_only_counts_pay_for_removing_repeats(spark, tiny):
     assert "usage_id" not in _plan(jobs()["activity_recency"](spark, tiny))
     assert _operators(_plan(jobs()["engagement_features"](spark, tiny)), "Exchange") == 4
+
+
+def test_running_totals_shuffle_the_rows_once(spark):
+    rows = spark.range(1000).selectExpr("id % 3 AS name", "id", "1 AS amount", "id AS passenger")
+    exchanges = re.findall(r"\) Exchange\nInput .*", _plan(running_totals(rows, ["name"], ["id"], ["amount"])))
+    assert sum("passenger" in exchange for exchange in exchanges) == 1
+
+
+@pytest.fixture(scope="module")
+def plain_and_by_month(spark, tmp_path_factory) -> tuple[str, str]:
+    business, folder = Business(), tmp_path_factory.mktemp("by_month")
+    business.customer(1)
+    for source in EVENT_SOURCES:
+        for when in ("2024-02-01", "2025-12-31", "2026-01-01", "2026-06-30", "2026-07-01"):
+            business.event(source, 1, when)
+    plain = business.write(folder / "plain")
+    jobs()["silver_build"](spark, plain, str(folder / "silver"))
+    return plain, str(folder / "silver")
+
+
+def _assert_event_scans_skip_months(rows) -> None:
+    scans = [step for step in _plan(rows).split("\n\n") if any(f"/{s.name}.parquet" in step for s in EVENT_SOURCES)]
+    assert len(scans) >= len(EVENT_SOURCES)
+    assert all(re.search(r"PartitionFilters: \[.*month", scan) for scan in scans)
+
+
+def test_the_features_of_one_snapshot_open_only_the_months_they_see(spark, plain_and_by_month):
+    july = Period(day("2026-07-01"), day("2026-07-01"))
+    plain, by_month = (temporal_features(read_silver(spark, folder), july) for folder in plain_and_by_month)
+    _assert_event_scans_skip_months(by_month)
+    assert_same_rows(by_month, plain)
+
+
+def test_the_panel_refresh_opens_only_the_months_it_rebuilds(spark, plain_and_by_month, monkeypatch):
+    merged = []
+    monkeypatch.setattr(PartitionedTable, "upsert", lambda _, changes, keys: merged.append(changes))
+    jobs()["base_panel_refresh"](spark, plain_and_by_month[1])
+    _assert_event_scans_skip_months(*merged)

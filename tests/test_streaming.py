@@ -1,6 +1,8 @@
 """Stream results don't depend on arrival order, repeats across batches or restarts."""
 
 import shutil
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.functions.sql import aggregate
 from holdfast.plans import streams
 from holdfast.plans.sql import plain_sql
+from holdfast.sources import files
 from holdfast.sources.schemas import ORDERS
 from holdfast.streaming import runner, sinks
+from holdfast.streaming.layers import LayeredTable
 from tests.support import arrow_table, assert_same_rows, day, run_sql
 
 # Streamed tables and the date by which the test keeps them to a few months.
@@ -53,7 +58,7 @@ def shuffled(awkward, tmp_path_factory) -> str:
         (streams.stream_score_monitor, sinks.ScoreMonitor),
     ],
 )
-def test_a_stop_between_storing_and_committing_a_batch(spark, shuffled, tmp_path, monkeypatch, job, sink):
+def test_a_stop_before_the_commit_and_a_later_file(spark, shuffled, tmp_path, monkeypatch, job, sink):
     apply, seen = sink.apply, []
 
     def stop_after_the_first_batch(self, batch, batch_id):
@@ -62,21 +67,55 @@ def test_a_stop_between_storing_and_committing_a_batch(spark, shuffled, tmp_path
         if len(seen) == 1:
             raise RuntimeError("stopped by the test")
 
+    def stored() -> set[Path]:
+        return set((tmp_path / "out").rglob("part-*.parquet"))
+
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    shutil.copytree(shuffled, data, ignore=shutil.ignore_patterns("second.parquet"))
     monkeypatch.setattr(sink, "apply", stop_after_the_first_batch)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(spark, shuffled, str(tmp_path), batches=2)
-    assert_same_rows(job(spark, shuffled, str(tmp_path), batches=2), run_sql(shuffled, plain_sql(job.__name__)))
+        job(spark, data, out)
+    assert_same_rows(job(spark, data, out), run_sql(data, plain_sql(job.__name__)))
+
+    before = stored()
+    for later in Path(shuffled).glob("*/second.parquet"):
+        shutil.copyfile(later, data / later.relative_to(shuffled))
+    assert_same_rows(job(spark, data, out), run_sql(shuffled, plain_sql(job.__name__)))
     assert seen == [0, 0, 1]
+    assert before < stored()
+
+
+def test_layers_are_compacted_and_survive_a_stop_at_every_write(spark, tmp_path, monkeypatch):
+    def batch(number: int):
+        return spark.range(1).selectExpr("0L AS key", f"shiftleft(1L, {number}) AS total")
+
+    def stop_at_first_sight(session, path, note):
+        if (path, note) not in attempts:
+            attempts.append((path, note))
+            raise InterruptedError
+        write_json(session, path, note)
+
+    attempts, write_json = [], files.write_json
+    monkeypatch.setattr(files, "write_json", stop_at_first_sight)
+    add_up = partial(aggregate, total="sum(total)")
+    table = LayeredTable(spark, str(tmp_path), batch(0).schema, lambda rows: add_up(rows, ["key"]), deltas=2)
+    for number in range(5):
+        for _ in range(3):
+            with suppress(InterruptedError):
+                table.add(batch(number), number)
+            assert sum(row.total for row in table.read().collect()) in (2**number - 1, 2 ** (number + 1) - 1)
+    assert table.read().first().total == 31
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["base-0", "base-1", "delta-0", "delta-1"]
 
 
-def test_a_single_file_is_read_in_several_batches_whose_skew_spark_may_split(spark, tiny, monkeypatch):
+def test_a_folder_is_read_in_several_batches_whose_skew_spark_may_split(spark, shuffled, monkeypatch):
     adaptive = []
 
     def note(_, batch, __):
         adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
     monkeypatch.setattr(sinks.SilverEvents, "apply", note)
-    streams.stream_usage_to_silver(spark, tiny)
+    streams.stream_usage_to_silver(spark, shuffled)
     assert len(adaptive) > 1 and set(adaptive) == {"true"}
 
 
