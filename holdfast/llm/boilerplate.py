@@ -100,13 +100,23 @@ class Repeats:
 
 
 def _unique_runs(blocks: Sequence[Block], removed: np.ndarray, repeated: np.ndarray) -> Iterator[Block]:
-    """The runs between removed blocks that are marked or hold unique text. A copied page keeps its longest run."""
+    """Of the runs between removed blocks, those that hold unique text or are marked.
+
+    Where a marked run has the headline or the most text, less plainly marked ones go, except for a headline.
+    A page without marks keeps its longest run in any case, since it may be the copy of another.
+    """
     runs = groupby(range(len(blocks)), lambda at: (removed[at], blocks[at].marked))
-    runs = [list(run) for (gone, _), run in runs if not gone]
-    main = max(runs, key=lambda run: (blocks[run[0]].marked, sum(len(blocks[at].words) for at in run)), default=None)
-    for run in runs:
-        if run is main or blocks[run[0]].marked or not repeated[run].all():
-            yield from (blocks[at] for at in run)
+    runs = [(marked, list(run)) for (gone, marked), run in runs if not gone]
+    has_marks = any(marked for marked, _ in runs)
+
+    def standing(marked: int, run: list[int]) -> tuple[bool, int]:
+        counted = [blocks[at] for at in run if marked or not has_marks or not repeated[at]]
+        return any(marked and block.headline for block in counted), sum(len(block.words) for block in counted)
+
+    needed, main = max(runs, key=lambda entry: standing(*entry), default=(0, None))
+    for marked, run in runs:
+        if run is main or marked or not repeated[run].all():
+            yield from (blocks[at] for at in run if marked >= needed or blocks[at].headline)
 
 
 def main_texts(htmls: Sequence[str], template: Template = Template()) -> list[str]:

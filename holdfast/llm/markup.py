@@ -36,14 +36,20 @@ _HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|^(?:[^"'
 # A class such as "has-sidebar" or "tag-social" describes the article's surroundings or subject.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 
-_FURNITURE, _FORM, _CONTENT, _LINK = 1, 2, 4, 8
+_MAIN, _ARTICLE, _FURNITURE, _FORM, _LINK, _HEADLINE = 1, 2, 4, 8, 16, 32
+_CONTENT = _MAIN | _ARTICLE
+_TAG_FLAGS = {"article": _ARTICLE, "form": _FORM, "a": _LINK, "h1": _HEADLINE}
 
 
 @dataclass
 class Block:
-    """A paragraph, heading, list item or the like. ``marked`` says that it lies in an article or main element."""
+    """A paragraph, heading, list item or the like.
 
-    marked: bool
+    ``marked`` ranks how plainly the page calls it content: 0, 1 in a main element, 2 in an article, 3 in both.
+    """
+
+    marked: int
+    headline: bool
     words: list[str] = field(default_factory=list)
     linked_words: int = 0
 
@@ -57,10 +63,10 @@ def _describe(name: str, attributes: str) -> tuple[int, bool]:
     if name in ("html", "body"):
         return 0, False
     if name == "main" or re.search(r"""\brole\s*=\s*["']?main\b""", attributes):
-        return _CONTENT, False
+        return _MAIN, False
     if name in FURNITURE_TAGS or names & FURNITURE_NAMES or _HIDDEN.search(attributes):
         return _FURNITURE, False
-    return {"article": _CONTENT, "form": _FORM, "a": _LINK}.get(name, 0), "header" in (name, *names)
+    return _TAG_FLAGS.get(name, 0), "header" in (name, *names)
 
 
 class Page:
@@ -110,7 +116,7 @@ class Page:
             flags |= _FURNITURE
         if flags & _CONTENT:
             # Some sites wrap the whole page in a form, or in an element named after the sidebar that it lays out.
-            inherited &= ~(_FORM | _FURNITURE if name == "main" else _FORM)
+            inherited &= ~(_FORM | _FURNITURE if flags & _MAIN else _FORM)
         self._open.append((name, inherited | flags, name if name in BLOCK_TAGS else enclosing))
         self._open_names[name] += 1
 
@@ -129,7 +135,7 @@ class Page:
             self._in_word = self._in_word and not text
             return
         if not self._in_block:
-            self.blocks.append(Block(marked=bool(flags & _CONTENT)))
+            self.blocks.append(Block(flags & _CONTENT, bool(flags & _HEADLINE)))
         block = self.blocks[-1]
         self.block_of += [len(self.blocks) - 1] * len(words)
         if self._in_word and not text[0].isspace():

@@ -66,9 +66,11 @@ def test_a_notice_inside_every_marked_article_goes():
         ("<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>see <a href=/x>this</a> one", "see this one"),
         ('<form><div class="has-sidebar"><main>in <span class=ad>no</span>it</main></div></form>', "in it"),
         ('</div><p hidden>no</p><p style="display: none">no</p><svg/>a<script>never closed', "a"),
+        ("<h1>title</h1>today<main><article>the long story</article>a reader</main>", "title\nthe long story"),
+        ("<p>the story is not marked</p><article>a card</article>", "the story is not marked\na card"),
         ("&#" + "9" * 5000 + ";" + "<div>" * 5000 + '<a b="' * 5000, "�"),
     ],
-    ids=["blocks", "not text", "landmarks", "names", "links", "wrappers", "hidden", "hostile"],
+    ids=["blocks", "not text", "landmarks", "names", "links", "wrappers", "hidden", "outside", "cards", "hostile"],
 )
 def test_markup_of_a_single_page(markup, text):
     assert main_texts([markup]) == [text]
