@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.sources import files
-from holdfast.sources.writers import write_table
 
 DELTAS = 32
 BEFORE_ALL_BATCHES = -1
 
-_BASES = ("base-0", "base-1")
+# In this order by name, so that a table's compacted state sorts after the last delta that it holds.
+_DELTA, _FULL = "delta", "full"
 
 
 @dataclass(frozen=True)
 class LayeredTable:
     """A base and a delta per batch, which ``combine`` merges on reading into rows of the same schema.
 
-    After ``deltas`` batches they are compacted into a new base beside the old one, and their folders are used
-    again. A layer counts only once a note in it names its last batch, so a stop at any point leaves a whole table.
+    After ``deltas`` batches they are compacted into a new base. A layer is a folder named after the number of
+    batches that it completes. It counts once it is fully written and never changes, so neither a stop nor a reader
+    ever meets half a table.
     """
 
     spark: SparkSession
@@ -33,31 +35,28 @@ class LayeredTable:
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        folders = [f"{self.path}/{layer}" for layer in self._layers()]
+        folders = [f"{self.path}/{layer}" for layer in self.layers()]
         return self.combine(self.spark.read.schema(self.schema).parquet(*folders)).select(*self.schema.names)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it or a later one is stored already. ``BEFORE_ALL_BATCHES`` gives the first base."""
-        layers = self._layers()
-        if layers and max(layers.values()) >= batch_id:
+        layers = self.layers()
+        last = int(layers[0].partition("-")[0]) - 1 if layers else None
+        if layers and last >= batch_id:
             return
-        pending = sum(layer not in _BASES for layer in layers)
-        if pending >= self.deltas:
-            self._write(self.read(), next(base for base in _BASES if base not in layers), max(layers.values()))
-            pending = 0
-        self._write(rows, _BASES[0] if batch_id == BEFORE_ALL_BATCHES else f"delta-{pending}", batch_id)
-
-    def _layers(self) -> dict[str, int]:
-        """The newest base and the deltas after it, each with its last batch."""
-        names = files.names_in(self.spark, self.path)
-        notes = {name: files.read_json(self.spark, f"{self.path}/{name}/_batch.json") for name in names}
-        layers = {}
-        for name in sorted(filter(notes.get, names), key=lambda name: (-notes[name]["last"], name)):
-            layers[name] = notes[name]["last"]
-            if name in _BASES:
-                break
+        if sum(_DELTA in layer for layer in layers) >= self.deltas:
+            self._write(self.read(), _FULL, last)
+        self._write(rows, _FULL if batch_id == BEFORE_ALL_BATCHES else _DELTA, batch_id)
+
+    def layers(self) -> list[str]:
+        """The folders in use, from the newest delta back to the base. Older ones are never read and may expire."""
+        layers = []
+        for name in sorted(files.names_in(self.spark, self.path), reverse=True):
+            if files.is_complete(self.spark, f"{self.path}/{name}"):
+                layers.append(name)
+                if _FULL in name:
+                    break
         return layers
 
-    def _write(self, rows: DataFrame, layer: str, batch_id: int) -> None:
-        write_table(rows.select(*self.schema.names), f"{self.path}/{layer}")
-        files.write_json(self.spark, f"{self.path}/{layer}/_batch.json", {"last": batch_id})
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/{batch_id + 1:010}-{kind}-{uuid.uuid4().hex[:8]}")

@@ -1,8 +1,6 @@
 """Stream results don't depend on arrival order, repeats across batches or restarts."""
 
 import shutil
-from contextlib import suppress
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 from holdfast.functions.sql import aggregate
 from holdfast.plans import streams
 from holdfast.plans.sql import plain_sql
-from holdfast.sources import files
 from holdfast.sources.schemas import ORDERS
+from holdfast.sources.writers import PartitionedTable
 from holdfast.streaming import runner, sinks
 from holdfast.streaming.layers import LayeredTable
 from tests.support import arrow_table, assert_same_rows, day, run_sql
@@ -85,27 +83,36 @@ def test_a_stop_before_the_commit_and_a_later_file(spark, shuffled, tmp_path, mo
     assert before < stored()
 
 
-def test_layers_are_compacted_and_survive_a_stop_at_every_write(spark, tmp_path, monkeypatch):
+def test_layers_are_compacted_and_count_a_replayed_or_half_written_batch_once(spark, tmp_path):
     def batch(number: int):
         return spark.range(1).selectExpr("0L AS key", f"shiftleft(1L, {number}) AS total")
 
-    def stop_at_first_sight(session, path, note):
-        if (path, note) not in attempts:
-            attempts.append((path, note))
-            raise InterruptedError
-        write_json(session, path, note)
+    def add_up(rows):
+        return aggregate(rows, ["key"], total="sum(total)")
 
-    attempts, write_json = [], files.write_json
-    monkeypatch.setattr(files, "write_json", stop_at_first_sight)
-    add_up = partial(aggregate, total="sum(total)")
-    table = LayeredTable(spark, str(tmp_path), batch(0).schema, lambda rows: add_up(rows, ["key"]), deltas=2)
+    table = LayeredTable(spark, str(tmp_path), batch(0).schema, add_up, deltas=2)
     for number in range(5):
-        for _ in range(3):
-            with suppress(InterruptedError):
-                table.add(batch(number), number)
-            assert sum(row.total for row in table.read().collect()) in (2**number - 1, 2 ** (number + 1) - 1)
+        finished = set(tmp_path.glob("*/_SUCCESS"))
+        table.add(batch(number), number)
+        for mark in set(tmp_path.glob("*/_SUCCESS")) - finished:
+            mark.unlink()
+        assert sum(row.total for row in table.read().collect()) == 2**number - 1
+        for _ in range(2):
+            table.add(batch(number), number)
     assert table.read().first().total == 31
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["base-0", "base-1", "delta-0", "delta-1"]
+    assert [layer.split("-")[1] for layer in table.layers()] == ["delta", "full"]
+
+
+def test_tallies_stay_right_after_a_stop_before_the_keys_are_stored(spark, shuffled, tmp_path, monkeypatch):
+    def store_a_few_and_stop(self, rows):
+        append(self, rows.limit(5))
+        raise RuntimeError("stopped by the test")
+
+    append, job = PartitionedTable.append, streams.stream_monthly_usage
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        patch.setattr(PartitionedTable, "append", store_a_few_and_stop)
+        job(spark, shuffled, str(tmp_path))
+    assert_same_rows(job(spark, shuffled, str(tmp_path)), run_sql(shuffled, plain_sql(job.__name__)))
 
 
 def test_a_folder_is_read_in_several_batches_whose_skew_spark_may_split(spark, shuffled, monkeypatch):
