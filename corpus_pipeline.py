@@ -18,7 +18,6 @@ from holdfast.llm.repeated_passages import cut_repeated_passages
 from holdfast.llm.toxicity import train_classifier
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import output_folder, stash
-from holdfast.sources.writers import write_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,9 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored as Parquet under its name, and read again."""
+    """Apply the stages to ``documents``. Each result is stored under its name in a new folder, and read again."""
     folder = output_folder(spark, "corpus_pipeline", out_dir)
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
