@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive
 from holdfast.llm.batches import (
@@ -31,13 +32,16 @@ from holdfast.llm.batches import (
     lists,
     map_batches,
     offsets_of,
+    owners,
     ranges,
     segment_sums,
+    spans_within,
     text_chunks,
     unlisted,
     whole_groups,
 )
 from holdfast.llm.components import connected_components
+from holdfast.llm.lookup import BROADCAST_KEYS
 from holdfast.llm.minhash import MinHash
 from holdfast.llm.texts import Texts
 from holdfast.operators.joins import broadcast_if_small
@@ -93,16 +97,27 @@ def _crowded(members: DataFrame, block_weight: int) -> DataFrame:
 def _rarest_shingles(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """As ``key``, the shingles of which a document must share one with any document that it is linked to.
 
-    Linked sets share at least ``ceil(threshold * size)`` shingles. With all shingles ordered from common to rare,
-    the last shared one therefore stands at that place or later in both. Shingles of one document only are left out.
+    Linked sets share at least ``ceil(threshold * size)`` shingles. In any one order of all shingles, the last shared
+    one therefore stands at that place or later in both. A fixed number of the commonest are put first, so that
+    they are the ones left out; the others follow by hash.
     """
-    held = sketches.selectExpr("doc_id", "n_shingles", "explode(shingles) AS key")
-    holders = stash(aggregate(held, ["key"], holders="count(*)").where("holders > 1"))
-    place = "row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, key)"
-    ranked = derive(held.join(broadcast_if_small(holders), "key"), place=place)
+    holders = aggregate(sketches.selectExpr("explode(shingles) AS key"), ["key"], n="count(*)").where("n > 1")
+    commonest = holders.orderBy(F.desc("n"), "key").limit(BROADCAST_KEYS).toArrow()["key"].to_numpy()
+    shared = sketches.sparkSession.sparkContext.broadcast(commonest)
     numerator, denominator = minhash.exact_threshold.as_integer_ratio()
-    rare = ranked.where(f"place * {denominator}L >= n_shingles * {numerator}")
-    return stash(rare.selectExpr("doc_id", _WEIGHT, "key"))
+
+    def rarest(batches: Batches) -> Iterator[Columns]:
+        index = pd.Index(shared.value)
+        for batch in batches:
+            for start, end in spans_within(batch["weight"].to_numpy(), BLOCK_WEIGHT):
+                shingles, offsets = unlisted(batch["shingles"][start:end])
+                owner = owners(offsets)
+                order = np.argsort(owner << 32 | index.get_indexer(shingles) & 0xFFFFFFFF, kind="stable")
+                late = (np.arange(len(owner)) - offsets[owner] + 1) * denominator >= np.diff(offsets)[owner] * numerator
+                yield *batch.select(["doc_id", "weight"]).take(start + owner[late]).columns, shingles[order[late]]
+
+    sets = sketches.selectExpr("doc_id", _WEIGHT, "shingles")
+    return stash(map_batches(sets, rarest, "doc_id bigint, weight bigint, key bigint"))
 
 
 def _link_tile(tile: pa.RecordBatch, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
