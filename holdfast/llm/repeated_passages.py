@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive, quoted
 from holdfast.llm.batches import Batches, Columns, id_and_text, map_batches, owners, text_chunks
@@ -30,6 +31,9 @@ GEAR_WINDOW = 16
 # Shared chunks are fetched in stretches of at most this many bytes, plus a margin on both sides.
 STRETCH_BYTES = 4096
 MARGIN_BYTES_PER_WORD = 12
+# Hot digests are looked for in one document of so many, and no more than so many are broadcast.
+HOT_SAMPLE = 64
+MAX_HOT_DIGESTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -90,15 +94,28 @@ def chunk_documents(docs: DataFrame, radius: int = Chunking.radius) -> DataFrame
     return map_batches(id_and_text(docs), chunk, "doc_id bigint, start int, n_bytes int, n_words int, digest bigint")
 
 
+def _with_first_occurrence(chunks: DataFrame) -> DataFrame:
+    """Add the ``holder`` of each chunk's digest and the byte at which it is ``held``, shuffling the chunks once.
+
+    Equal digests meet in a window. Those that a sample of documents shows to be hot are spread by document instead,
+    and their first occurrence is aggregated beforehand. The sample only picks the route, never the result.
+    """
+    first = "min(struct(doc_id AS holder, start AS held))"
+    sample = aggregate(chunks.where(f"pmod(xxhash64(doc_id), {HOT_SAMPLE}) = 0"), ["digest"], n="count(*)")
+    hot = F.broadcast(sample.where("n > 1").orderBy(F.desc("n"), "digest").limit(MAX_HOT_DIGESTS).select("digest"))
+    known = F.broadcast(stash(aggregate(chunks.join(hot, "digest", "left_semi"), ["digest"], known=first)))
+    together = "OVER (PARTITION BY digest, if(isnull(known), NULL, doc_id))"
+    placed = derive(chunks.join(known, "digest", "left"), first=f"coalesce(known, {first} {together})")
+    return placed.select(*chunks.columns, "first.*")
+
+
 def _excerpts(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """For each document that shares chunks with earlier ones, ``excerpts`` of those: bytes and where they align.
 
     Positions count in texts with a space added at both ends, which makes every word lie between two blanks.
     """
     chunks = stash(chunk_documents(docs.where("isnotnull(doc_id)"), chunking.radius))
-    holders = aggregate(chunks, ["digest"], first="min(struct(doc_id, start))", last="max(doc_id)")
-    holders = holders.where("first.doc_id < last").selectExpr("digest", "first.doc_id AS holder", "first.start AS held")
-    shared = chunks.join(broadcast_if_small(stash(holders)), "digest").where("doc_id > holder")
+    shared = _with_first_occurrence(chunks).where("doc_id > holder")
 
     margin = MARGIN_BYTES_PER_WORD * chunking.min_words
     stretches = aggregate(
