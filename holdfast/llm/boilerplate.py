@@ -141,12 +141,15 @@ def main_texts(htmls: Sequence[str], template: Template = Template()) -> list[st
     ]
 
 
-def extract_main_text(pages: DataFrame, template: Template = Template(), group_bytes: int = 2 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, template: Template = Template(), group_bytes: int = 2 << 20, group_pages: int = 200
+) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of ``html`` and its ``n_chars``, for every row of ``pages``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
-    feeds in page order. A host with more than ``group_bytes`` of HTML is dealt at random into groups of about that
-    size. Template is defined by shares of pages, so each group finds the same one and no host has to fit a task.
+    feeds in page order. A host with more than ``group_bytes`` of HTML or ``group_pages`` is dealt at random into
+    groups of about that size. Template is defined by shares of pages, so each group finds the same one, and no host
+    has to fit a task.
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by its markup alone.
     Null ids and repeated rows are kept; copies of a page never count against each other.
@@ -155,8 +158,8 @@ def extract_main_text(pages: DataFrame, template: Template = Template(), group_b
     rows = derive(rows, name=f"nullif(lower(regexp_extract(url, {literal(_HOST)})), '')")
     rows = derive(rows, host="if(isnull(name), xxhash64(html), xxhash64(name))").drop("name")
 
-    # Even an empty page takes memory, which the constant stands for.
-    sizes = aggregate(rows, ["host"], parts=f"ceil(sum(octet_length(html) + 256) / {group_bytes})")
+    parts = f"ceil(greatest(sum(octet_length(html)) / {group_bytes}, count(*) / {group_pages}))"
+    sizes = aggregate(rows, ["host"], parts=parts)
     rows = rows.join(broadcast_if_small(stash(sizes.where("parts > 1"))), "host", "left")
     rows = derive(rows, part="pmod(xxhash64(page_id, url), coalesce(parts, 1))").drop("parts")
 
