@@ -28,6 +28,8 @@ from holdfast.sources.workspace import stash
 # The hash has 16 bits and is shifted by one per byte, so it forgets a byte after 16 more.
 GEAR = random_words(256, seed=4).astype(np.uint16)
 GEAR_WINDOW = 16
+# Text that repeats a few words over and over has no lowest hash. It is cut by count, a multiple of such periods.
+MAX_CHUNK_WORDS = 24
 # Shared chunks are fetched in stretches of at most this many bytes, plus a margin on both sides.
 STRETCH_BYTES = 4096
 MARGIN_BYTES_PER_WORD = 12
@@ -76,6 +78,8 @@ def chunk_texts(texts: Texts, radius: int) -> tuple[np.ndarray, ...]:
         cut[distance:] &= apart | falls
         cut[:-distance] &= apart | ~falls
     cut[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
+    numbers = np.arange(len(cut))
+    cut |= (numbers - np.maximum.accumulate(numbers * cut)) % MAX_CHUNK_WORDS == 0
 
     firsts = np.flatnonzero(cut)
     counts = np.diff(firsts, append=len(cut))
@@ -168,8 +172,9 @@ def cut_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), keep
 
     A passage stays in the document with the smallest id, however often it occurs there, and is cut from all later
     ones. It must be equal byte for byte, except that any blank equals any other. Of the white space on its two
-    sides, the one with more line breaks remains. An exact copy of a long document becomes empty. A passage that
-    only repeats a few words over and over has no cuts of its own and is found only with the text around it.
+    sides, the one with more line breaks remains. An exact copy of a long document becomes empty. A text is
+    compared only with the holders of its chunks, so a passage stays if a still earlier document has all its chunks
+    but too few of its words in a row.
 
     A null text becomes empty. A row with a null id neither holds nor loses a passage, and rows with the same id
     don't count against each other.

@@ -49,6 +49,8 @@ def test_copies_text_edges_and_odd_rows(spark):
         (2, passage.replace(" ", "\n"), "", 1, 60),
         (3, f"{passage} mine {passage}\n", "mine", 2, 120),
         (None, passage, passage, 0, 0),
+        (5, "first" + " la" * 200, "first" + " la" * 200, 0, 0),
+        (6, "and second" + " la" * 70, "and second", 1, 70),
         *[(4, prose(2, 60), prose(2, 60), 0, 0)] * 2,
         *((doc_id, text, text or "", 0, 0) for doc_id, text in ODD_ROWS),
     ]
