@@ -8,13 +8,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.sources.workspace import ship_package
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 type Batches = Iterable[pa.RecordBatch]
 type Columns = Sequence[pa.Array | np.ndarray | list]
@@ -25,9 +28,20 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and limit the bytes of an Arrow batch unless the session sets its own limit.
+
+    Spark's default suits narrow rows. A batch of documents is buffered several times outside the heap, on both the
+    JVM's and Python's side, which costs an executor hundreds of megabytes per core.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], ddl: str) -> DataFrame:
     """Turn the record batches of each partition into groups of columns, named and typed as in ``ddl``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = to_arrow_schema(schema)
 
@@ -37,6 +51,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], d
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch([typed(*pair) for pair in zip(columns, fields.types, strict=True)], schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

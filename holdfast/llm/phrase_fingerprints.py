@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import CHUNK_BYTES, lists, offsets_of, run_starts, spans_within
+from holdfast.llm.batches import CHUNK_BYTES, lists, offsets_of, prepare_workers, run_starts, spans_within
 from holdfast.llm.texts import Texts
-from holdfast.sources.workspace import ship_package
 
 SIZE = 128
 
@@ -48,7 +47,7 @@ def _smallest_hashes(texts: Texts, size: int) -> Iterator[np.ndarray]:
 
 def fingerprint(text: Column | str, size: int = SIZE) -> Column:
     """The ``size`` smallest 31-bit phrase hashes of the whole text, ascending; none for a null or empty text."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("array<int>")
     def phrase_fingerprint(column: pa.Array) -> pa.Array:

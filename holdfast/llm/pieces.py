@@ -66,6 +66,7 @@ class PieceMemory:
         cuts = cut_points(texts)
         pieces = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         ids, offsets = unlisted(self._recall(pieces.dictionary).take(pieces.indices))
+        pa.default_memory_pool().release_unused()
         return lists(ids, offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:

@@ -24,11 +24,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive
-from holdfast.llm.batches import Batches, Columns, id_and_text, lists, map_batches, owners, text_chunks, unlisted
+from holdfast.llm.batches import (
+    Batches,
+    Columns,
+    id_and_text,
+    lists,
+    map_batches,
+    owners,
+    prepare_workers,
+    text_chunks,
+    unlisted,
+)
 from holdfast.llm.lookup import count_keys
 from holdfast.llm.texts import ODD, Texts, is_letter, mix
 from holdfast.operators.joins import broadcast_if_small
-from holdfast.sources.workspace import ship_package, stash
+from holdfast.sources.workspace import stash
 
 # Names of groups of people. A term is swapped for another one of its line.
 IDENTITY_TERMS = (
@@ -115,7 +125,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. A null text is empty and gets that of the intercept."""
-        ship_package(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
