@@ -42,11 +42,11 @@ def risk_drivers(bundle: Bundle, rows: DataFrame, k: int) -> DataFrame:
 
     flagged = bundle.score(rows).where("prediction = 1")
     flagged = flagged.withColumn("effects", F.arrow_udf(effects, "array<double>")("x"))
-    driver = (
+    candidate = (
         f"struct(-round(effect, {EFFECT_DECIMALS}) AS loss, {literal_array(bundle.features)}[place] AS feature, "
         f"x[place] AS feature_value, {literal_array(imputer.medians.values())}[place] AS typical_value)"
     )
-    ranked = f"sort_array(filter(transform(effects, (effect, place) -> {driver}), found -> found.loss < 0))"
+    ranked = f"sort_array(filter(transform(effects, (effect, place) -> {candidate}), found -> found.loss < 0))"
     drivers = flagged.selectExpr(*SNAPSHOT_KEY, "p", f"posexplode(slice({ranked}, 1, {k})) AS (above, found)")
     facts = ("found.feature", "found.feature_value", "found.typical_value", "-found.loss AS effect")
     return drivers.selectExpr(*SNAPSHOT_KEY, "above + 1 AS driver_rank", *facts, "p").distinct()

@@ -14,11 +14,6 @@ NODE = np.dtype([("number", "i8"), ("feature", "i4"), ("cut", "f8"), ("gain", "f
 LEAF = -1
 
 
-def leaf_node(number: int, value: float) -> tuple:
-    """The fields of a leaf."""
-    return number, LEAF, 0.0, 0.0, value
-
-
 def make_tree(nodes: Iterable[tuple]) -> np.ndarray:
     """A tree from its nodes in any order."""
     return np.array(sorted(nodes), NODE)

@@ -48,7 +48,7 @@ def write_partitioned(rows: DataFrame, path: str, partition: str, keep_others: b
 
 
 def distinct_values(rows: DataFrame, partition: str) -> list:
-    """The values of a partition column. There are as many as the table has months or buckets."""
+    """The values of a partition column. There are as many as the table has months."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
