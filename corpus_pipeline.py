@@ -1,14 +1,14 @@
 """From raw documents to token ids: the stages that clean a training corpus, in order.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of ``documents`` and no others. Rows with a null id or text pass through unless their text is rejected.
+the columns that they are given, whatever their names. A row with a null id or text passes unless its text is rejected.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import derive
+from holdfast.functions.sql import derive, named, quoted
 from holdfast.llm.byte_pairs import encode_documents
 from holdfast.llm.contamination import find_leaks
 from holdfast.llm.jobs import RANKS, read_corpus_table
@@ -19,33 +19,33 @@ from holdfast.llm.toxicity import train_classifier
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import output_folder, stash
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop every document that is more likely toxic than not."""
     model = train_classifier(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return docs.select(*COLUMNS).where(model.score("text") < 0.5)
+    return docs.where(model.score("text") < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 80% alike, and one row of a repeated id."""
-    copies = stash(find_near_duplicates(docs).where("NOT kept").select("doc_id"))
-    kept = docs.select(*COLUMNS).join(broadcast_if_small(copies), "doc_id", "left_anti")
-    first = derive(kept.where("isnotnull(doc_id)"), copy="row_number() OVER (PARTITION BY doc_id ORDER BY text DESC)")
-    return first.where("copy = 1").drop("copy").union(docs.select(*COLUMNS).where("isnull(doc_id)"))
+    copies = broadcast_if_small(stash(find_near_duplicates(docs).where("NOT kept").selectExpr("doc_id AS copy")))
+    kept = docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").where("isnotnull(doc_id)")
+    numbered = kept.selectExpr("struct(*) AS doc", "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC) AS n")
+    return numbered.where("n = 1").select("doc.*").union(docs.where("isnull(doc_id)"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the long passages that an earlier document holds, and drop a document of which that leaves nothing."""
-    remaining = cut_repeated_passages(docs, keep=["lang", "source"]).where("words_cut = 0 OR text != ''")
-    return derive(remaining, n_chars="bigint(length(text))").select(*COLUMNS)
+    rows = docs.selectExpr("doc_id", "text", f"struct({', '.join(map(quoted, docs.drop('text').columns))}) AS others")
+    remaining = cut_repeated_passages(rows, keep=["others"]).where("words_cut = 0 OR text != ''")
+    changed = {"text": "text", "n_chars": "bigint(length(text))"}
+    return remaining.selectExpr(*named({name: changed.get(name, f"others.{quoted(name)}") for name in docs.columns}))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold text of the benchmark. Rows with the same id, null included, go together."""
     leaks = find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    docs, leaks = docs.select(*COLUMNS), broadcast_if_small(stash(leaks.selectExpr("doc_id AS leaking")))
+    leaks = broadcast_if_small(stash(leaks.selectExpr("doc_id AS leaking")))
     return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaking), "left_anti")
 
 
