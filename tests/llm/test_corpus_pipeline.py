@@ -9,7 +9,7 @@ from holdfast.llm.byte_pairs import decode_documents
 from holdfast.llm.jobs import RANKS
 from holdfast.llm.pieces import tokenizer_file
 from holdfast.sources.readers import local_table
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 
 
 def write_corpus(spark, folder, rows, labels, items):
@@ -37,7 +37,8 @@ def test_planted_cases_go_and_clean_documents_arrive_whole(spark, tmp_path):
     left = {"toxicity": {200, 201, 202, 203, 204}, "near_dedup": {202, 203, 204}, "substring_dedup": {202, 204}}
     for name, _ in corpus_pipeline.STAGES[:-1]:
         stored = pd.read_parquet(tmp_path / "out" / name)
-        assert tuple(stored.columns) == corpus_pipeline.COLUMNS and (stored.source == "web").all()
+        assert list(stored) == list(pd.read_parquet(f"{data}/documents.parquet"))
+        assert (stored.source == "web").all() and (stored[CLASHING] == "clash").all(axis=None)
         assert set(stored.doc_id[stored.doc_id.between(100, 299)]) == left.get(name, {202})
     assert (stored.n_chars == stored.text.str.len()).all()
 
