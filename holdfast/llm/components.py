@@ -33,17 +33,19 @@ def _stars(batches: Batches) -> Iterator[Columns]:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links ``node``, ``root``, each ``node`` with the smallest ``root`` it can reach; roots get no row.
 
-    Two steps alternate. The links are dealt by their larger end, and each task contracts its share into stars. Then
-    every link skips to its root's root. Links never multiply and are never grouped by their smaller end, so the
-    centre of a huge component draws nothing into one task.
+    Two steps alternate. Each task contracts its share of the links into stars, and every link skips to its root's
+    root. Shares are dealt evenly at first, which leaves a node one link per task at most, and then by the larger
+    end. Links never multiply and are never grouped by their smaller end, so no hub draws them into one task.
     """
     links = stash(links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
     tasks = links.count() // links_per_task + 1
+    dealt = links.repartition(tasks)
     while True:
-        links = stash(map_batches(links.repartition(tasks, "node"), _stars, "node bigint, root bigint"))
+        links = stash(map_batches(dealt, _stars, "node bigint, root bigint"))
         roles = links.union(links.selectExpr("root AS node", "bigint(NULL) AS root"))
         nodes = aggregate(roles, ["node"], above="min(root)", roles="count(root) + int(count(*) > count(root))")
         unsettled = stash(nodes.where("roles > 1").selectExpr("node AS root", "above"))
         if not unsettled.count():
             return links
         links = links.join(unsettled, "root", "left").selectExpr("node", "coalesce(above, root) AS root")
+        dealt = links.repartition(tasks, "node")
