@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive, quoted
 from holdfast.llm.batches import Batches, Columns, id_and_text, map_batches, owners, text_chunks
-from holdfast.llm.texts import Texts, is_blank, random_words
+from holdfast.llm.texts import Texts, Words, is_blank, random_words
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import stash
 
@@ -64,6 +64,17 @@ def _spaced(data: np.ndarray) -> np.ndarray:
     return np.where(is_blank(data), np.uint8(0x20), data)
 
 
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The first position, and the one after the last, of each run of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _described(texts: Texts, words: Words, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    text = np.searchsorted(words.offsets, firsts, side="right") - 1
+    starts, ends = words.starts[firsts], words.ends[firsts + counts - 1]
+    return text, starts - texts.offsets[text], ends - starts, counts, texts.hashes(starts, ends).view(np.int64)
+
+
 def chunk_texts(texts: Texts, radius: int) -> tuple[np.ndarray, ...]:
     """For every chunk: its text's number, its first byte there, its bytes, its words and its 64-bit digest."""
     texts = Texts(_spaced(texts.data), texts.offsets)
@@ -82,18 +93,34 @@ def chunk_texts(texts: Texts, radius: int) -> tuple[np.ndarray, ...]:
     cut |= (numbers - np.maximum.accumulate(numbers * cut)) % MAX_CHUNK_WORDS == 0
 
     firsts = np.flatnonzero(cut)
-    counts = np.diff(firsts, append=len(cut))
-    starts, ends, text = words.starts[firsts], words.ends[firsts + counts - 1], owner[firsts]
-    return text, starts - texts.offsets[text], ends - starts, counts, texts.hashes(starts, ends).view(np.int64)
+    return _described(texts, words, firsts, np.diff(firsts, append=len(cut)))
+
 
+def chunk_refrains(texts: Texts, chunking: Chunking) -> tuple[np.ndarray, ...]:
+    """Further chunks, each a whole passage long, that cover the runs in which a few words repeat over and over.
 
-def chunk_documents(docs: DataFrame, radius: int = Chunking.radius) -> DataFrame:
+    The ordinary chunks of such a run all look alike, so their holder may well have too short a run. These start at
+    every phase of the period, and whoever holds one of them holds a passage.
+    """
+    texts, size = Texts(_spaced(texts.data), texts.offsets), chunking.min_words
+    words = texts.words()
+    hashes = texts.hashes(words.starts, words.ends) + owners(words.offsets).astype(np.uint64)
+    found = set()
+    for period in range(1, chunking.radius + 1):
+        runs = _runs(hashes[period:] == hashes[:-period]) + [0, period - size]
+        for first, last in runs[runs[:, 0] <= runs[:, 1]].tolist():
+            found.update(range(first, min(first + period, last)), range(first, last, size), [last])
+    return _described(texts, words, np.array(sorted(found), np.int64), np.full(len(found), size))
+
+
+def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per chunk: ``doc_id``, its first byte ``start``, ``n_bytes``, ``n_words`` and ``digest``."""
 
     def chunk(batches: Batches) -> Iterator[Columns]:
         for batch in text_chunks(batches):
-            text, *facts = chunk_texts(Texts.of(batch["text"]), radius)
-            yield batch["doc_id"].take(text), *facts
+            texts = Texts.of(batch["text"])
+            for text, *facts in (chunk_texts(texts, chunking.radius), chunk_refrains(texts, chunking)):
+                yield batch["doc_id"].take(text), *facts
 
     return map_batches(id_and_text(docs), chunk, "doc_id bigint, start int, n_bytes int, n_words int, digest bigint")
 
@@ -116,20 +143,25 @@ def _with_first_occurrence(chunks: DataFrame) -> DataFrame:
 def _excerpts(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """For each document that shares chunks with earlier ones, ``excerpts`` of those: bytes and where they align.
 
+    A holder of too few words for a seed is still asked if half a passage around them is shared with anyone: it may
+    have the whole passage, of which an earlier near copy holds the other chunks.
+
     Positions count in texts with a space added at both ends, which makes every word lie between two blanks.
     """
-    chunks = stash(chunk_documents(docs.where("isnotnull(doc_id)"), chunking.radius))
+    chunks = stash(chunk_documents(docs.where("isnotnull(doc_id)"), chunking))
     shared = _with_first_occurrence(chunks).where("doc_id > holder")
 
     margin = MARGIN_BYTES_PER_WORD * chunking.min_words
+    around = f"ORDER BY start RANGE BETWEEN {margin // 2} PRECEDING AND {margin // 2} FOLLOWING"
+    shared = derive(shared, shift="held - start", stretch=f"start div {STRETCH_BYTES}")
     stretches = aggregate(
-        derive(shared, shift="held - start", stretch=f"start div {STRETCH_BYTES}"),
+        derive(shared, nearby=f"sum(n_words) OVER (PARTITION BY doc_id, stretch {around})"),
         ["doc_id", "holder", "shift", "stretch"],
-        n_words="sum(n_words)",
+        seeded=f"sum(n_words) >= {chunking.seed_words} OR 2 * max(nearby) >= {chunking.min_words}",
         low=f"greatest(min(start) - {margin}, -shift, 0)",
         high=f"max(start + n_bytes) + {margin}",
     )
-    stretches = stash(stretches.where(f"n_words >= {chunking.seed_words}").drop("stretch", "n_words"))
+    stretches = stash(stretches.where("seeded").drop("stretch", "seeded"))
 
     held = docs.selectExpr("doc_id AS holder", "binary(concat(' ', text, ' ')) AS content")
     excerpt = "struct(low AS start, substring(content, low + shift + 1, high - low) AS content)"
@@ -137,11 +169,6 @@ def _excerpts(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return aggregate(fetched.repartition("doc_id"), ["doc_id"], excerpts="collect_list(excerpt)")
 
 
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The first position, and the one after the last, of each run of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
 def _cut(text: str, excerpts: Sequence[dict], min_words: int) -> tuple[str, int, int]:
     """The text without the passages that the excerpts prove, their number, and the number of their words."""
     content = f" {text} ".encode()

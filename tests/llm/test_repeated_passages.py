@@ -7,7 +7,23 @@ import numpy as np
 import pytest
 
 from holdfast.llm.repeated_passages import GEAR, chunk_texts, cut_repeated_passages, gear_hashes
-from tests.llm.corpus import ODD_ROWS, documents, prose, texts_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, texts_of
+
+
+def words_in_repeated_windows(rows):
+    """For each document, how many words lie in a window of fifty that a document with a smaller id has too."""
+    holders, counts = {}, {}
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        repeated = np.zeros(len(words), bool)
+        for first in range(len(words) - 49):
+            repeated[first : first + 50] |= holders.setdefault(" ".join(words[first : first + 50]), doc_id) < doc_id
+        counts[doc_id] = repeated.sum()
+    return counts
+
+
+def words_cut(spark, rows):
+    return dict(cut_repeated_passages(documents(spark, rows)).select("doc_id", "words_cut").collect())
 
 
 def test_doubling_gives_the_rolling_hash():
@@ -42,6 +58,29 @@ def test_planted_passages_are_cut_exactly_and_the_first_stays(spark, as_on_a_clu
     assert sorted(map(tuple, cut_repeated_passages(documents(spark, rows[::-1]).repartition(5)).collect())) == expected
 
 
+def test_refrains_are_cut_whatever_their_length_and_phase(spark):
+    draw, rows = random.Random(5), []
+    for length in (30, 49, 50, 55, 51, 75, 400, 52, 99, 49):
+        for refrain in ("la", "hey ho", "one two three", "fee fi fo fum"):
+            doc_id, words = len(rows), (refrain.split() * 500)[draw.randrange(4) :][:length]
+            rows.append((doc_id, f"{prose(doc_id, 9)} ({doc_id}) {' '.join(words)} [{doc_id}]"))
+    assert words_cut(spark, rows) == words_in_repeated_windows(rows)
+
+
+def test_a_passage_is_cut_although_an_earlier_near_copy_holds_most_chunks(spark):
+    rows = []
+    for number in range(40):
+        words = prose(number, 70).split()
+        edited = [*words[:35], "edited", *words[36:]]
+        rows += [(3 * number + copy, " ".join(version)) for copy, version in enumerate([edited, words, words])]
+    assert words_cut(spark, rows) == {doc_id: 70 * (doc_id % 3 == 2) for doc_id, _ in rows}
+
+
+def test_the_sample_against_all_windows(spark, small):
+    rows = sample_rows(small)
+    assert words_cut(spark, rows) == words_in_repeated_windows(rows)
+
+
 def test_copies_text_edges_and_odd_rows(spark):
     passage = prose(1, 60)
     cases = [
