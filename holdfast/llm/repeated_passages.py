@@ -105,12 +105,14 @@ def chunk_refrains(texts: Texts, chunking: Chunking) -> tuple[np.ndarray, ...]:
     texts, size = Texts(_spaced(texts.data), texts.offsets), chunking.min_words
     words = texts.words()
     hashes = texts.hashes(words.starts, words.ends) + owners(words.offsets).astype(np.uint64)
-    found = set()
-    for period in range(1, chunking.radius + 1):
+    begins = np.zeros(len(hashes), bool)
+    for period in range(1, min(chunking.radius, size) + 1):
         runs = _runs(hashes[period:] == hashes[:-period]) + [0, period - size]
-        for first, last in runs[runs[:, 0] <= runs[:, 1]].tolist():
-            found.update(range(first, min(first + period, last)), range(first, last, size), [last])
-    return _described(texts, words, np.array(sorted(found), np.int64), np.full(len(found), size))
+        for first, last in runs[runs[:, 0] <= runs[:, 1]]:
+            at = np.arange(first, last + 1)
+            begins[at] |= ((at - first) % (size - size % period) < period) | (at > last - period)
+    firsts = np.flatnonzero(begins)
+    return _described(texts, words, firsts, np.full(len(firsts), size))
 
 
 def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
