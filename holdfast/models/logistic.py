@@ -1,6 +1,10 @@
 """L2-regularized logistic regression, fitted by MLlib.
 
 The loss is the summed log loss plus ``1 / (2 C)`` times the squared coefficients; the intercept is free.
+
+Lagged and rolling features are nearly collinear, which costs the solver hundreds of passes over the rows. They are
+therefore rotated onto their principal axes first, and the weights rotated back. A rotation changes neither the
+predictions nor the penalty, so the minimum is the same.
 """
 
 from __future__ import annotations
@@ -11,10 +15,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import sigmoid
 from holdfast.functions.sql import aggregate, derive, literal, literal_array, quoted
@@ -22,8 +29,12 @@ from holdfast.session import concurrently
 from holdfast.sources.readers import local_table
 from holdfast.sources.workspace import materialize
 
-# Lagged and rolling features are nearly collinear, so the loss is flat long before the coefficients have settled.
+# The loss is flat long before the coefficients have settled.
 TOLERANCE = 1e-12
+# Up to this condition number of their correlations, features are fitted as quickly without a rotation.
+MAX_CONDITION = 200
+# Along an axis whose variance is less than this many times the penalty, the penalty curves the loss more than the rows.
+WEAK_VARIANCE = 100
 # Every iteration is a Spark job. A task gets at least this many values, so that they outweigh starting it.
 VALUES_PER_TASK = 1_000_000
 
@@ -52,6 +63,36 @@ class LogisticModel:
         return local_table(spark, self.weights.items(), "feature string, coefficient double")
 
 
+def _rotation(covariance: np.ndarray, penalty: float) -> np.ndarray:
+    """An orthogonal matrix whose columns are the principal axes, with the weak ones blended.
+
+    MLlib scales each input to unit variance, which would magnify the penalty on a weak axis without bound. A cosine
+    transform of those axes and the last strong one gives them all about the same variance.
+    """
+    variances, axes = np.linalg.eigh(covariance)
+    weak = min(np.count_nonzero(variances < WEAK_VARIANCE * penalty) + 1, len(variances))
+    blend = np.cos(np.outer(np.arange(weak)[::-1], np.arange(weak) + 0.5) * np.pi / weak)
+    axes[:, :weak] = axes[:, :weak] @ (blend / np.linalg.norm(blend, axis=1, keepdims=True))
+    return axes
+
+
+def _decorrelated(rows: DataFrame, penalty: float) -> tuple[DataFrame, np.ndarray]:
+    """The rows with the array ``x`` as a vector, rotated if its features are collinear, and the rotation."""
+    vectors = rows.withColumn("x", array_to_vector("x"))
+    correlation = np.nan_to_num(Correlation.corr(vectors, "x").first()[0].toArray())
+    if np.linalg.cond(correlation) <= MAX_CONDITION:
+        return vectors, np.eye(len(correlation))
+    spread = vectors.select(Summarizer.std(vectors["x"])).first()[0].toArray()
+    axes = _rotation(correlation * np.outer(spread, spread), penalty)
+
+    @F.arrow_udf("array<double>")
+    def rotate(x: pa.Array) -> pa.Array:
+        values = (x.flatten().to_numpy().reshape(-1, len(axes)) @ axes).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(axes), values)
+
+    return materialize(rows.withColumn("x", array_to_vector(rotate("x")))), axes
+
+
 def fit_logistic_models(
     rows: DataFrame, features: Sequence[str], indicators: int = 0, c: float = 1.0, max_iterations: int = 1000
 ) -> dict[str, LogisticModel]:
@@ -59,23 +100,24 @@ def fit_logistic_models(
 
     With ``indicators``, the array ``ones`` lists which of that many further, one-hot inputs are set.
     """
-    rows = rows.withColumn("features", array_to_vector("x"))
+    inputs = ["x", "indicators"] if indicators else ["x"]
     if indicators:
         one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(indicators))), "ones", "indicators")
-        rows = one_hot.transform(derive(rows, x="features", ones="cast(ones AS array<string>)").drop("features"))
-        rows = VectorAssembler(inputCols=["x", "indicators"], outputCol="features").transform(rows)
-    rows = materialize(rows.select("model", "y", "features"))
+        rows = one_hot.transform(derive(rows, ones="cast(ones AS array<string>)"))
+    rows = materialize(rows.select("model", "y", *inputs))
 
     def fit(model: str, count: int) -> LogisticModel:
         # MLlib averages the log loss, so the penalty is divided by the row count.
+        penalty = 1 / (c * count)
         learner = LogisticRegression(
-            labelCol="y", regParam=1 / (c * count), standardization=False, maxIter=max_iterations, tol=TOLERANCE
+            labelCol="y", regParam=penalty, standardization=False, maxIter=max_iterations, tol=TOLERANCE
         )
         tasks = math.ceil(count * (len(features) + 1) / VALUES_PER_TASK)
-        fitted = learner.fit(rows.where(f"model = {literal(model)}").coalesce(tasks))
-        weights = fitted.coefficients.toArray().tolist()
-        named = dict(zip(features, weights, strict=False))
-        return LogisticModel(named, fitted.intercept, tuple(weights[len(features) :]))
+        examples, axes = _decorrelated(rows.where(f"model = {literal(model)}").coalesce(tasks), penalty)
+        fitted = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(examples))
+        on_axes, on_indicators = np.split(fitted.coefficients.toArray(), [len(features)])
+        named = dict(zip(features, (axes @ on_axes).tolist(), strict=True))
+        return LogisticModel(named, fitted.intercept, tuple(on_indicators.tolist()))
 
     sizes = aggregate(rows, ["model"], n="count(*)", mixed="min(y) < max(y)").where("mixed").collect()
     fits = concurrently(rows.sparkSession, *(partial(fit, size.model, size.n) for size in sizes))

@@ -41,6 +41,23 @@ def test_each_model_reaches_its_minimum(spark):
         assert found == pytest.approx([*weights, intercept], abs=1e-4)
 
 
+def test_collinear_features_need_few_passes(spark):
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(2000, 1)) + draw.normal(size=(2000, 20)) * np.geomspace(1, 0.02, 20)
+    x = np.column_stack([x, x[:, 0], x[:, 1] - x[:, 2], np.full(2000, 3.0)])
+    y = x[:, 0] + 10 * (x[:, 19] - x[:, 18]) + draw.logistic(size=2000) > 0
+    rows = local_table(spark, [("only", int(label), row.tolist(), []) for label, row in zip(y, x, strict=True)], DDL)
+    fit = logistic.fit_logistic_models(rows, [f"x{number}" for number in range(23)], max_iterations=30)["only"]
+    weights, intercept = brute_force.logistic(x, y)
+    assert [*fit.weights.values(), fit.intercept] == pytest.approx([*weights, intercept], abs=1e-4)
+
+
+def test_constant_features_leave_only_the_intercept(spark):
+    rows = local_table(spark, [("only", int(row < 2), [0.0, 5.0], []) for row in range(8)], DDL)
+    fit = logistic.fit_logistic_models(rows, ["a", "b"])["only"]
+    assert [*fit.weights.values(), fit.intercept] == pytest.approx([0, 0, np.log(2 / 6)])
+
+
 def test_baseline_scores(spark, small, labelled, features):
     found = baseline.logistic_scores(spark, small).toPandas()
     both = labelled.assign(expected=_fit(labelled, features)[1]).merge(found, on=[*KEY, "y"])
