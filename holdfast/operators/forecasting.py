@@ -10,7 +10,6 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -49,20 +48,23 @@ def _per_series(
 def dickey_fuller_statistic(totals: Sequence, lags: int) -> float | None:
     """The t-value of the last level in the regression of each change on it, a constant and ``lags`` earlier changes.
 
-    The elimination runs on exact fractions, so dependent regressors and perfect fits, which give None, are
-    told apart from merely ill-conditioned ones.
+    The statistic has no unit, so the totals are scaled to whole numbers, which Bareiss elimination keeps whole. Being
+    exact, it tells dependent regressors and perfect fits, which give None, from merely ill-conditioned ones.
     """
-    levels = np.array([Fraction(total) for total in totals], dtype=object)
+    ratios = [total.as_integer_ratio() for total in np.asarray(totals, dtype=object)]
+    scale = math.lcm(*(denominator for _, denominator in ratios))
+    levels = np.array([numerator * scale // denominator for numerator, denominator in ratios], dtype=object)
     changes = np.diff(levels)
     freedom = len(changes) - 2 * lags - 2
     if freedom < 1:
         return None
-    design = np.array([[Fraction(1), *changes[t - lags : t], levels[t], changes[t]] for t in range(lags, len(changes))])
-    products = design.T @ design
+    design = np.array([[1, *changes[t - lags : t], levels[t], changes[t]] for t in range(lags, len(changes))], object)
+    products, divisor = design.T @ design, 1
     for _ in range(lags + 1):
-        if not products[0, 0]:
+        if not (pivot := products[0, 0]):
             return None
-        products = products[1:, 1:] - np.outer(products[1:, 0], products[0, 1:]) / products[0, 0]
+        products = (pivot * products[1:, 1:] - np.outer(products[1:, 0], products[0, 1:])) // divisor
+        divisor = pivot
     (level_squares, cross), (_, change_squares) = products
     unexplained = level_squares * change_squares - cross * cross
     return math.copysign(math.sqrt(freedom * cross * cross / unexplained), cross) if unexplained else None
