@@ -165,9 +165,11 @@ def _excerpts(docs: DataFrame, chunking: Chunking) -> DataFrame:
     )
     stretches = stash(stretches.where("seeded").drop("stretch", "seeded"))
 
+    holders = broadcast_if_small(stash(stretches.select("holder").distinct()))
     held = docs.selectExpr("doc_id AS holder", "binary(concat(' ', text, ' ')) AS content")
     excerpt = "struct(low AS start, substring(content, low + shift + 1, high - low) AS content)"
-    fetched = held.join(broadcast_if_small(stretches), "holder").selectExpr("doc_id", f"{excerpt} AS excerpt")
+    fetched = held.join(holders, "holder", "left_semi").join(broadcast_if_small(stretches), "holder")
+    fetched = fetched.selectExpr("doc_id", f"{excerpt} AS excerpt")
     return aggregate(fetched.repartition("doc_id"), ["doc_id"], excerpts="collect_list(excerpt)")
 
 
