@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import derive, named, quoted
+from holdfast.functions.sql import aggregate, derive, named, quoted
 from holdfast.llm.byte_pairs import encode_documents
 from holdfast.llm.contamination import find_leaks
 from holdfast.llm.jobs import RANKS, read_corpus_table
@@ -27,11 +27,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 80% alike, and one row of a repeated id."""
-    copies = broadcast_if_small(stash(find_near_duplicates(docs).where("NOT kept").selectExpr("doc_id AS copy")))
-    kept = docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").where("isnotnull(doc_id)")
-    numbered = kept.selectExpr("struct(*) AS doc", "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC) AS n")
-    return numbered.where("n = 1").select("doc.*").union(docs.where("isnull(doc_id)"))
+    """Keep the smallest id of each group whose five-word shingles are 80% alike, and one row of a repeated id.
+
+    That row is the one whose text sorts last. Only the rows of repeated ids are shuffled to choose it.
+    """
+    ids = aggregate(find_near_duplicates(docs), ["doc_id"], kept="every(kept)", n="count(*)")
+    doubled = stash(ids.where("NOT kept OR n > 1"))
+
+    def joined(listed: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(listed.selectExpr("doc_id AS listed"))
+        return docs.join(listed, docs["doc_id"] == listed["listed"], how)
+
+    numbered = joined(doubled.where("kept"), "left_semi").selectExpr(
+        "struct(*) AS doc", "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC) AS n"
+    )
+    return joined(doubled, "left_anti").union(numbered.where("n = 1").select("doc.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
