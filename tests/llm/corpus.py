@@ -17,7 +17,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qi ro su ta ve wi xo zé".split
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key n size item slot score host part digest weight root node ids start holder copy carried _row doc others "
-    "leaking words_cut"
+    "leaking words_cut listed kept"
 ).split()
 
 

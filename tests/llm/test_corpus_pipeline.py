@@ -43,5 +43,15 @@ def test_planted_cases_go_and_clean_documents_arrive_whole(spark, tmp_path):
     assert (stored.n_chars == stored.text.str.len()).all()
 
 
+def test_one_row_stays_of_a_repeated_id_and_none_of_a_repeated_copy(spark):
+    first, last = sorted([prose(3, 40), prose(4, 40)])
+    staying = [(1, prose(1, 40)), (3, last), (4, None), (None, prose(1, 40)), (None, prose(1, 40))]
+    going = [(1, prose(1, 40)), (2, prose(1, 40)), (2, prose(1, 40)), (3, first), (3, None), (4, None)]
+    docs = documents(spark, going + staying)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(staying)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
