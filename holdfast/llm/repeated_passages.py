@@ -2,10 +2,12 @@
 
 A gear hash rolls over each text, and a chunk starts at every word at which the hash is lower than at the words
 around it. Cuts thus depend only on nearby content: wherever a passage is inserted, it falls into the same chunks
-after its first few words. Chunks are deduplicated by digest, the document with the smallest id being the holder.
+after its first few words.
 
-Equal digests locate a repeat but not its ends, and short chunks also repeat by chance. So the holder's bytes around
-the shared chunks are fetched and compared, and only a passage that proves long enough is cut, at its true ends.
+A word is cut if it lies in a window, of a passage's least length, that a document with a smaller id has too. Shuffling
+every window would cost several times the corpus, so each window is given an anchor: a chunk that is chosen by the
+window's own words. Equal windows have equal anchors, and neighbouring windows mostly share one. Only the windows whose
+anchor occurs in several documents are compared, by digest and among all documents. This filter loses nothing.
 """
 
 from __future__ import annotations
@@ -20,19 +22,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive, quoted
-from holdfast.llm.batches import Batches, Columns, id_and_text, map_batches, owners, text_chunks
-from holdfast.llm.texts import Texts, Words, is_blank, random_words
+from holdfast.llm.batches import (
+    Batches,
+    Columns,
+    id_and_text,
+    map_batches,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    text_chunks,
+    unlisted,
+)
+from holdfast.llm.texts import ODD, Texts, Words, is_blank, mix, random_words
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import stash
 
 # The hash has 16 bits and is shifted by one per byte, so it forgets a byte after 16 more.
 GEAR = random_words(256, seed=4).astype(np.uint16)
 GEAR_WINDOW = 16
-# Text that repeats a few words over and over has no lowest hash. It is cut by count, a multiple of such periods.
-MAX_CHUNK_WORDS = 24
-# Shared chunks are fetched in stretches of at most this many bytes, plus a margin on both sides.
-STRETCH_BYTES = 4096
-MARGIN_BYTES_PER_WORD = 12
 # Hot digests are looked for in one document of so many, and no more than so many are broadcast.
 HOT_SAMPLE = 64
 MAX_HOT_DIGESTS = 1 << 18
@@ -40,14 +48,13 @@ MAX_HOT_DIGESTS = 1 << 18
 
 @dataclass(frozen=True)
 class Chunking:
-    """A passage has at least ``min_words`` words, and is looked for where ``seed_words`` lie in shared chunks.
+    """A passage has at least ``min_words`` words.
 
     A cut's hash is the lowest within ``radius`` words, so chunks have more than ``radius`` words, and about twice
     as many on average.
     """
 
     min_words: int = 50
-    seed_words: int = 10
     radius: int = 4
 
 
@@ -60,8 +67,14 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _spaced(data: np.ndarray) -> np.ndarray:
-    return np.where(is_blank(data), np.uint8(0x20), data)
+def _spaced(texts: Texts) -> tuple[Texts, Words]:
+    """The texts with exactly one space after each word and no other blanks, and their words."""
+    words = texts.words()
+    bounds = offsets_of(words.ends - words.starts + 1)
+    data, inside = np.full(bounds[-1], 0x20, np.uint8), np.ones(bounds[-1], bool)
+    inside[bounds[1:] - 1] = False
+    data[inside] = texts.data[~is_blank(texts.data)]
+    return Texts(data, bounds[words.offsets]), Words(bounds[:-1], bounds[1:] - 1, words.offsets)
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -69,15 +82,12 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _described(texts: Texts, words: Words, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    text = np.searchsorted(words.offsets, firsts, side="right") - 1
-    starts, ends = words.starts[firsts], words.ends[firsts + counts - 1]
-    return text, starts - texts.offsets[text], ends - starts, counts, texts.hashes(starts, ends).view(np.int64)
+def _among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(listed)).to_numpy(zero_copy_only=False)
 
 
 def chunk_texts(texts: Texts, radius: int) -> tuple[np.ndarray, ...]:
     """For every chunk: its text's number, its first byte there, its bytes, its words and its 64-bit digest."""
-    texts = Texts(_spaced(texts.data), texts.offsets)
     words = texts.words()
     owner = owners(words.offsets)
     warmed_up = words.starts - texts.offsets[owner] >= GEAR_WINDOW
@@ -89,123 +99,113 @@ def chunk_texts(texts: Texts, radius: int) -> tuple[np.ndarray, ...]:
         cut[distance:] &= apart | falls
         cut[:-distance] &= apart | ~falls
     cut[words.offsets[:-1][np.diff(words.offsets) > 0]] = True
-    numbers = np.arange(len(cut))
-    cut |= (numbers - np.maximum.accumulate(numbers * cut)) % MAX_CHUNK_WORDS == 0
 
     firsts = np.flatnonzero(cut)
-    return _described(texts, words, firsts, np.diff(firsts, append=len(cut)))
+    text, counts = owner[firsts], np.diff(firsts, append=len(cut))
+    starts, ends = words.starts[firsts], words.ends[firsts + counts - 1]
+    return text, starts - texts.offsets[text], ends - starts, counts, texts.hashes(starts, ends).view(np.int64)
 
 
-def chunk_refrains(texts: Texts, chunking: Chunking) -> tuple[np.ndarray, ...]:
-    """Further chunks, each a whole passage long, that cover the runs in which a few words repeat over and over.
+def _windows(texts: Texts, words: Words, size: int) -> tuple[np.ndarray, ...]:
+    """For every window of ``size`` words: its text's number, the number of its first word, and its 64-bit digest."""
+    counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
+    firsts = ranges(words.offsets[:-1], counts)
+    powers = np.full(len(words.starts), ODD).cumprod()
+    inverses = np.full(len(words.starts), pow(int(ODD), -1, 1 << 64), np.uint64).cumprod()
+    sums = np.append(np.uint64(0), np.cumsum(texts.hashes(words.starts, words.ends) * powers))
+    return owners(offsets_of(counts)), firsts, ((sums[firsts + size] - sums[firsts]) * inverses[firsts]).view(np.int64)
 
-    The ordinary chunks of such a run all look alike, so their holder may well have too short a run. These start at
-    every phase of the period, and whoever holds one of them holds a passage.
-    """
-    texts, size = Texts(_spaced(texts.data), texts.offsets), chunking.min_words
-    words = texts.words()
-    hashes = texts.hashes(words.starts, words.ends) + owners(words.offsets).astype(np.uint64)
-    begins = np.zeros(len(hashes), bool)
-    for period in range(1, min(chunking.radius, size) + 1):
-        runs = _runs(hashes[period:] == hashes[:-period]) + [0, period - size]
-        for first, last in runs[runs[:, 0] <= runs[:, 1]]:
-            at = np.arange(first, last + 1)
-            begins[at] |= ((at - first) % (size - size % period) < period) | (at > last - period)
-    firsts = np.flatnonzero(begins)
-    return _described(texts, words, firsts, np.full(len(firsts), size))
 
+def anchored_windows(texts: Texts, chunking: Chunking) -> tuple[np.ndarray, ...]:
+    """For every window of ``min_words`` words: its text's number, the digest of its anchor, and its own digest.
 
-def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk: ``doc_id``, its first byte ``start``, ``n_bytes``, ``n_words`` and ``digest``."""
+    The anchor is the longest chunk that lies so far inside the window that no word outside has a say in its cuts.
+    A window without such a chunk, as in a few words repeated over and over, is its own anchor.
+    """
+    texts, words = _spaced(texts)
+    text, firsts, digests = _windows(texts, words, chunking.min_words)
+    *_, counts, chunk_digests = chunk_texts(texts, chunking.radius)
+    cuts = offsets_of(counts)
+
+    # For each chunk, where the earliest window that settles both its cuts starts, and how many windows do.
+    earliest = np.maximum(cuts[1:] + chunking.radius + 1 - chunking.min_words, 0)
+    reach = words.starts[np.maximum(cuts[:-1] - chunking.radius, 0)] - GEAR_WINDOW
+    settling = np.maximum(np.searchsorted(words.starts, reach, side="right") - earliest, 0)
+    best = np.zeros(len(words.starts), np.int64)
+    np.maximum.at(best, ranges(earliest, settling), np.repeat(counts << 32 | np.arange(len(counts)), settling))
+    best = best[firsts]
+    return text, np.where(best > 0, chunk_digests[best & 0xFFFFFFFF], digests), digests
+
+
+def _with_holders(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the ``earliest`` and the ``latest`` document that has each row's ``keys``, shuffling the rows once.
+
+    Equal keys meet in one partition. Those that a sample of documents shows to be hot are spread by document instead,
+    and their holders are aggregated beforehand. The sample only picks the route, never the result.
+    """
+    sample = aggregate(rows.where(f"pmod(xxhash64(doc_id), {HOT_SAMPLE}) = 0"), keys, n="count(*)")
+    hot = F.broadcast(sample.where("n > 1").orderBy(F.desc("n"), *keys).limit(MAX_HOT_DIGESTS).select(*keys))
+    known = stash(aggregate(rows.join(hot, keys, "left_semi"), keys, lowest="min(doc_id)", highest="max(doc_id)"))
+    placed = derive(rows.join(F.broadcast(known), keys, "left"), salt="if(isnull(lowest), NULL, doc_id)")
+    together = f"OVER (PARTITION BY {', '.join(keys)}, salt)"
+    return placed.selectExpr(
+        *rows.columns,
+        f"coalesce(lowest, min(doc_id) {together}) AS earliest",
+        f"coalesce(highest, max(doc_id) {together}) AS latest",
+    )
 
-    def chunk(batches: Batches) -> Iterator[Columns]:
-        for batch in text_chunks(batches):
-            texts = Texts.of(batch["text"])
-            for text, *facts in (chunk_texts(texts, chunking.radius), chunk_refrains(texts, chunking)):
-                yield batch["doc_id"].take(text), *facts
 
-    return map_batches(id_and_text(docs), chunk, "doc_id bigint, start int, n_bytes int, n_words int, digest bigint")
+def _joined(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """The rows whose id has a row in the stored ``lists``, joined to it. No other text is shuffled."""
+    listed = docs.join(broadcast_if_small(lists.select("doc_id")), "doc_id", "left_semi")
+    return listed.join(lists.hint("merge"), "doc_id")
 
 
-def _with_first_occurrence(chunks: DataFrame) -> DataFrame:
-    """Add the ``holder`` of each chunk's digest and the byte at which it is ``held``, shuffling the chunks once.
+def _repeated_windows(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """For each document that has windows of earlier ones, their ``digests``."""
 
-    Equal digests meet in a window. Those that a sample of documents shows to be hot are spread by document instead,
-    and their first occurrence is aggregated beforehand. The sample only picks the route, never the result.
-    """
-    first = "min(struct(doc_id AS holder, start AS held))"
-    sample = aggregate(chunks.where(f"pmod(xxhash64(doc_id), {HOT_SAMPLE}) = 0"), ["digest"], n="count(*)")
-    hot = F.broadcast(sample.where("n > 1").orderBy(F.desc("n"), "digest").limit(MAX_HOT_DIGESTS).select("digest"))
-    known = F.broadcast(stash(aggregate(chunks.join(hot, "digest", "left_semi"), ["digest"], known=first)))
-    together = "OVER (PARTITION BY digest, if(isnull(known), NULL, doc_id))"
-    placed = derive(chunks.join(known, "digest", "left"), first=f"coalesce(known, {first} {together})")
-    return placed.select(*chunks.columns, "first.*")
+    def anchors(batches: Batches) -> Iterator[Columns]:
+        for batch in text_chunks(batches):
+            text, anchor, _ = anchored_windows(Texts.of(batch["text"]), chunking)
+            new = run_starts(text, anchor)
+            yield batch["doc_id"].take(text[new]), anchor[new]
 
+    def suspects(batches: Batches) -> Iterator[Columns]:
+        for batch in text_chunks(batches):
+            text, anchor, digest = anchored_windows(Texts.of(batch["text"]), chunking)
+            suspect = _among(anchor, unlisted(batch["anchors"])[0])
+            yield batch["doc_id"].take(text[suspect]), anchor[suspect], digest[suspect]
 
-def _excerpts(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document that shares chunks with earlier ones, ``excerpts`` of those: bytes and where they align.
+    docs = docs.where("isnotnull(doc_id)")
+    shared = _with_holders(stash(map_batches(docs, anchors, "doc_id bigint, anchor bigint")), ["anchor"])
+    shared = shared.where("earliest < latest").repartition("doc_id")
+    shared = stash(aggregate(shared, ["doc_id"], anchors="collect_list(anchor)"))
 
-    A holder of too few words for a seed is still asked if half a passage around them is shared with anyone: it may
-    have the whole passage, of which an earlier near copy holds the other chunks.
+    windows = stash(map_batches(_joined(docs, shared), suspects, "doc_id bigint, anchor bigint, digest bigint"))
+    repeated = _with_holders(windows, ["anchor", "digest"]).where("earliest < doc_id").repartition("doc_id")
+    return stash(aggregate(repeated, ["doc_id"], digests="collect_list(digest)"))
 
-    Positions count in texts with a space added at both ends, which makes every word lie between two blanks.
-    """
-    chunks = stash(chunk_documents(docs.where("isnotnull(doc_id)"), chunking))
-    shared = _with_first_occurrence(chunks).where("doc_id > holder")
-
-    margin = MARGIN_BYTES_PER_WORD * chunking.min_words
-    around = f"ORDER BY start RANGE BETWEEN {margin // 2} PRECEDING AND {margin // 2} FOLLOWING"
-    shared = derive(shared, shift="held - start", stretch=f"start div {STRETCH_BYTES}")
-    stretches = aggregate(
-        derive(shared, nearby=f"sum(n_words) OVER (PARTITION BY doc_id, stretch {around})"),
-        ["doc_id", "holder", "shift", "stretch"],
-        seeded=f"sum(n_words) >= {chunking.seed_words} OR 2 * max(nearby) >= {chunking.min_words}",
-        low=f"greatest(min(start) - {margin}, -shift, 0)",
-        high=f"max(start + n_bytes) + {margin}",
-    )
-    stretches = stash(stretches.where("seeded").drop("stretch", "seeded"))
-
-    holders = broadcast_if_small(stash(stretches.select("holder").distinct()))
-    held = docs.selectExpr("doc_id AS holder", "binary(concat(' ', text, ' ')) AS content")
-    excerpt = "struct(low AS start, substring(content, low + shift + 1, high - low) AS content)"
-    fetched = held.join(holders, "holder", "left_semi").join(broadcast_if_small(stretches), "holder")
-    fetched = fetched.selectExpr("doc_id", f"{excerpt} AS excerpt")
-    return aggregate(fetched.repartition("doc_id"), ["doc_id"], excerpts="collect_list(excerpt)")
-
-
-def _cut(text: str, excerpts: Sequence[dict], min_words: int) -> tuple[str, int, int]:
-    """The text without the passages that the excerpts prove, their number, and the number of their words."""
-    content = f" {text} ".encode()
-    data = _spaced(np.frombuffer(content, np.uint8))
-    starts, ends = np.ascontiguousarray(_runs(data != 0x20).T)
-    repeated = np.zeros(len(starts), bool)
-    for excerpt in excerpts:
-        own = data[excerpt["start"] :][: len(excerpt["content"])]
-        equal = excerpt["start"] + _runs(own == _spaced(np.frombuffer(excerpt["content"], np.uint8, len(own))))
-        firsts, lasts = np.searchsorted(starts, equal[:, 0], side="right"), np.searchsorted(ends, equal[:, 1])
-        for at in np.flatnonzero(lasts - firsts >= min_words):
-            repeated[firsts[at] : lasts[at]] = True
-
-    passages, kept, position = _runs(repeated), [], 1
+
+def _cut(content: bytes, starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray) -> tuple[str, int, int]:
+    """The text without its ``repeated`` words, the number of passages that they form, and their own number."""
+    passages, kept, position = _runs(repeated), [], 0
     for first, last in passages:
-        before = ends[first - 1] if first else 1
-        after = starts[last] if last < len(starts) else len(content) - 1
+        before = ends[first - 1] if first else 0
+        after = starts[last] if last < len(starts) else len(content)
         kept.append(content[position:before])
         if first and last < len(starts):
             gaps = content[before : starts[first]], content[ends[last - 1] : after]
             kept.append(max(gaps, key=lambda gap: gap.count(b"\n")))
         position = after
-    return b"".join([*kept, content[position:-1]]).decode(), len(passages), int(repeated.sum())
+    return b"".join([*kept, content[position:]]).decode(), len(passages), int(repeated.sum())
 
 
 def cut_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), keep: Sequence[str] = ()) -> DataFrame:
     """For every row, ``doc_id``, the remaining ``text``, ``passages_cut``, ``words_cut`` and the columns to ``keep``.
 
     A passage stays in the document with the smallest id, however often it occurs there, and is cut from all later
-    ones. It must be equal byte for byte, except that any blank equals any other. Of the white space on its two
-    sides, the one with more line breaks remains. An exact copy of a long document becomes empty. A text is
-    compared only with the holders of its chunks, so a passage stays if a still earlier document has all its chunks
-    but too few of its words in a row.
+    ones. Its words must be equal byte for byte, whatever blanks lie between them. Of the white space on its two
+    sides, the one with more line breaks remains. An exact copy of a long document becomes empty.
 
     A null text becomes empty. A row with a null id neither holds nor loses a passage, and rows with the same id
     don't count against each other.
@@ -214,19 +214,28 @@ def cut_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), keep
         raise ValueError(f"the result has its own {', '.join(sorted(clashing))}")
     carried = f"struct({', '.join(['bigint(doc_id) AS doc_id', *map(quoted, keep)])}) AS carried"
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", carried)
-    rows = rows.join(_excerpts(id_and_text(docs), chunking), "doc_id", "left").drop("doc_id")
+    repeats = _repeated_windows(id_and_text(docs), chunking)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_chunks(batches):
-            suspect = batch["excerpts"].is_valid()
-            texts, counts = [], np.zeros((2, len(batch)), np.int64)
-            for at in pc.indices_nonzero(suspect).to_pylist():
-                excerpts = batch["excerpts"][at].as_py()
-                text, *counts[:, at] = _cut(batch["text"][at].as_py(), excerpts, chunking.min_words)
-                texts.append(text)
-            replacements = pa.array(texts, batch["text"].type)
-            yield batch["carried"], pc.replace_with_mask(batch["text"], suspect, replacements), *counts
+            texts = Texts.of(batch["text"])
+            words = texts.words()
+            text, firsts, digests = _windows(texts, words, chunking.min_words)
+            listed, offsets = unlisted(batch["digests"])
+            salts = mix(np.arange(len(batch))).view(np.int64)
+            firsts = firsts[_among(digests ^ salts[text], listed ^ salts[owners(offsets)])]
+            change = np.zeros(len(words.starts) + 1, np.int32)
+            change[firsts] += 1
+            change[firsts + chunking.min_words] -= 1
+            repeated, results = np.cumsum(change) > 0, []
+            for at, content in enumerate(texts.to_arrow().to_pylist()):
+                own, base = slice(*words.offsets[at : at + 2]), texts.offsets[at]
+                results.append(_cut(content, words.starts[own] - base, words.ends[own] - base, repeated[own]))
+            yield batch["carried"], *zip(*results, strict=True)
 
     ddl = f"{rows.select('carried').schema.toNullable().toDDL()}, text string, passages_cut bigint, words_cut bigint"
+    shortened = map_batches(_joined(rows, repeats).drop("doc_id"), cut, ddl)
+    whole = rows.join(broadcast_if_small(repeats.select("doc_id")), "doc_id", "left_anti")
+    result = shortened.union(whole.selectExpr("carried", "text", "0L", "0L"))
     kept = (f"carried.{quoted(name)}" for name in keep)
-    return map_batches(rows, cut, ddl).selectExpr("carried.doc_id", "text", "passages_cut", "words_cut", *kept)
+    return result.selectExpr("carried.doc_id", "text", "passages_cut", "words_cut", *kept)

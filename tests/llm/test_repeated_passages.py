@@ -76,12 +76,37 @@ def test_a_passage_is_cut_although_an_earlier_near_copy_holds_most_chunks(spark)
     assert words_cut(spark, rows) == {doc_id: 70 * (doc_id % 3 == 2) for doc_id, _ in rows}
 
 
+@pytest.mark.parametrize(("length", "excerpts"), [(70, [(0, 45), (25, 70)]), (55, [(0, 49)])])
+def test_a_passage_is_cut_although_earlier_documents_quote_it_in_short_excerpts(spark, length, excerpts):
+    rows, expected = [], {}
+    for number in range(40):
+        words = prose(number, length).split()
+        for at, (first, last) in enumerate([*excerpts, *[(0, length)] * 3]):
+            expected[len(rows)] = length * (at > len(excerpts))
+            rows.append((len(rows), " ".join(words[first:last])))
+    assert words_cut(spark, rows) == expected
+
+
+def test_patchworks_of_excerpts_against_all_windows(spark):
+    draw, rows = random.Random(7), []
+    sources = [prose(1, 300).split(), draw.choices("abc", k=300), *(prose(n, n).split() * 60 for n in range(2, 9))]
+    for doc_id in range(400):
+        words = []
+        for source in draw.choices(sources, k=3):
+            words += source[draw.randrange(len(source)) :][: draw.randint(30, 56)]
+        rows.append((doc_id, "".join(word + draw.choice([" ", " ", "\n\n", "\t "]) for word in words)))
+    assert words_cut(spark, rows) == words_in_repeated_windows(rows)
+
+
+def test_rows_of_one_id_lose_only_their_own_passages(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (2, None)]
+    found = cut_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == [rows[0], (2, ""), (2, ""), rows[2]]
+
+
 def test_the_sample_against_all_windows(spark, small):
     rows = sample_rows(small)
-    cut, repeated = words_cut(spark, rows), words_in_repeated_windows(rows)
-    assert all(0 < cut[doc_id] <= words or cut[doc_id] == words for doc_id, words in repeated.items())
-    # A few words stay where an earlier near copy holds every chunk of a passage, but not the passage.
-    assert sum(cut.values()) >= 0.999 * sum(repeated.values())
+    assert words_cut(spark, rows) == words_in_repeated_windows(rows)
 
 
 def test_copies_text_edges_and_odd_rows(spark):
