@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a passage of ``m`` characters and a text within ``k`` edits of it share at least
 ``m + 1 - q (k + 1)`` q-grams, and these lie on at most ``k + 1`` adjacent diagonals of the alignment matrix. Shared
-q-grams are therefore counted in overlapping bands of diagonals. A band below the bound can't hold a match, and the
-few others are verified by an alignment confined to the band. The filter loses nothing.
+q-grams are therefore counted in overlapping bands of diagonals. A band below the bound can't hold a match. In the
+others, the bound is applied to a window that slides over every offset of the passage, and the few offsets that reach
+it are verified by an alignment confined to the band. The filter loses nothing.
 
 The benchmark is indexed and broadcast in blocks of bounded size. The corpus is read once per block, not shuffled.
 """
@@ -16,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import aggregate, derive
@@ -31,21 +33,23 @@ from holdfast.llm.batches import (
 )
 from holdfast.sources.workspace import stash
 
-PASSAGES_PER_BLOCK = 20_000
+PASSAGES_PER_BLOCK = 8_000
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 4096
+# Inside a band, q-grams are compared directly. Short ones cost no more there, and make the lemma's bound sharper.
+WINDOW_GRAM = 4
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a text holds a benchmark item. Both are first lower-cased, and their white space made single spaces.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that part of an item is found too; a
-    shorter item is one passage. A text holds a passage if a substring is within ``error_rate`` edits per character
-    of it. Items under ``min_chars`` would be found by chance and match nothing.
+    A text holds an item if a substring is within ``error_rate`` edits per character of the whole item, or of any
+    part of it that has at least ``part_chars``, about thirteen words. Items under ``min_chars`` would be found by
+    chance and match nothing.
     """
 
-    passage_chars: int = 128
+    part_chars: int = 80
     error_rate: float = 0.1
     min_chars: int = 24
 
@@ -54,14 +58,21 @@ class Matching:
         return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
 
     def gram_length(self, length: np.ndarray) -> np.ndarray:
-        """The largest q, of 9, 6, 3 or 1, for which the lemma still demands a shared q-gram of such a passage."""
-        return np.clip(length // (self.budget(length) + 1) // 3 * 3, 1, 9)
+        """The largest q, of 9, 8, 6, 3 or 1, for which the lemma demands a shared q-gram of every part that counts."""
+        sizes = np.arange(max(2 * self.part_chars, np.max(length, initial=0)) + 1)
+        largest = sizes // (self.budget(sizes) + 1)
+        largest[self.part_chars :] = np.minimum.accumulate(largest[self.part_chars :])
+        return np.array([1, 3, 6, 8, 9])[np.digitize(largest[length], [3, 6, 8, 9])]
 
     def passages(self, text: str) -> list[str]:
-        text = fold(text)
-        last = max(0, len(text) - self.passage_chars)
-        starts = [*range(0, last, self.passage_chars // 2), last] if len(text) >= max(1, self.min_chars) else []
-        return [text[start : start + self.passage_chars] for start in starts]
+        """Pieces of bounded length that overlap so far that every part under twice ``part_chars`` lies in one.
+
+        Longer parts need no search: if one matches, so does one of its halves.
+        """
+        text, stride = fold(text), 2 * self.part_chars
+        last = max(0, len(text) - 2 * stride)
+        starts = [*range(0, last, stride), last] if len(text) >= max(1, self.min_chars) else []
+        return [text[start : start + 2 * stride] for start in starts]
 
 
 def fold(text: str) -> str:
@@ -83,14 +94,28 @@ def _gram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _in_portions(values: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[start : start + BANDS_AT_ONCE] for start in range(0, len(values), BANDS_AT_ONCE))
+
+
 class PassageIndex:
-    """The q-grams of some passages, in a hash table that lists where each occurs."""
+    """The q-grams of some passages, in a hash table that lists where each occurs.
+
+    A passage is searched as a whole or, if ``partial``, by all its parts that are long enough to count.
+    """
 
-    def __init__(self, passages: Sequence[str], matching: Matching, q: int) -> None:
+    def __init__(self, passages: Sequence[str], matching: Matching, q: int, partial: bool = False) -> None:
         self._q, self._longest = q, max(map(len, passages))
         self._lengths = np.array([len(passage) for passage in passages])
-        self._budgets = matching.budget(self._lengths)
-        self._bounds = self._lengths + 1 - q * (self._budgets + 1)
+        least = matching.part_chars if partial else self._longest
+        self._shortest = np.minimum(self._lengths, least)
+        sizes = np.arange(min(self._longest + 1, 2 * least))
+        self._budgets = matching.budget(sizes)
+        # A longer part matches where its own beginning doesn't only if it is allowed a further edit.
+        self._longer = sizes[(sizes > least) & (np.diff(self._budgets, prepend=0) > 0)]
+        self._bounds = self._bound(self._shortest, q)
+        for size in self._longer:
+            np.minimum(self._bounds, self._bound(size, q), out=self._bounds, where=self._lengths >= size)
         # A band is two bins of diagonals wide. The alignment may stray from its q-grams by one more on either side.
         self._bin = int(self._budgets.max()) + 1
         padded = "".join(passage.ljust(self._longest) for passage in passages)
@@ -106,17 +131,31 @@ class PassageIndex:
         self._used, self._slots = sizes > 0, offsets_of(sizes).astype(np.int32)
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Arrays of text number, passage number and edits, for every band of the folded texts that holds a match."""
-        # Folded texts have no line feeds. So many of them keep an alignment, and a band, within one text.
-        gap = "\n" * (self._longest + 4 * self._bin)
-        chars = _code_points(gap + gap[: 4 * self._bin].join(texts) + gap)
-        starts = len(gap) + offsets_of([len(text) + 4 * self._bin for text in texts])
+        """Arrays of text number, passage number and edits. A matching pair may recur, once with its fewest edits."""
+        # Folded texts have no line feeds. So many of them keep an alignment, and the end of its band, with one text.
+        gap = "\n" * (2 * self._longest + 5 * self._bin)
+        chars = _code_points(gap + gap[: 5 * self._bin].join(texts) + gap)
+        starts = len(gap) + offsets_of([len(text) + 5 * self._bin for text in texts])
         for bands in self._promising_bands(chars):
-            for some in np.split(bands, np.arange(BANDS_AT_ONCE, len(bands), BANDS_AT_ONCE)):
-                passage, diagonal = some >> 40, ((some & (1 << 40) - 1) - 1) * self._bin
-                edits, ends = self._align(chars, passage, diagonal)
-                found = edits <= self._budgets[passage]
-                yield np.searchsorted(starts, ends[found]) - 1, passage[found], edits[found]
+            for some in _in_portions(bands):
+                passage, diagonal = some >> 40, (some & (1 << 40) - 1) * self._bin
+                band, offset = self._promising_offsets(chars, passage, diagonal)
+                passage, position = passage[band], diagonal[band] + offset - self._bin
+                text = np.searchsorted(starts, position + self._shortest[passage] + 4 * self._bin) - 1
+
+                # A pair whose most promising offset is quoted verbatim needs no further alignment.
+                _, best, pair = np.unique(text * len(self._lengths) + passage, return_index=True, return_inverse=True)
+                edits = np.full(len(passage), np.inf)
+                for at in _in_portions(best):
+                    edits[at] = self._align(chars, passage[at], offset[at], position[at])
+                for at in _in_portions(np.flatnonzero(edits[best][pair] > 0)):
+                    edits[at] = self._align(chars, passage[at], offset[at], position[at])
+                if (found := np.isfinite(edits)).any():
+                    yield text[found], passage[found], edits[found].astype(np.int32)
+
+    def _bound(self, size: np.ndarray | int, q: int) -> np.ndarray:
+        """The q-grams that a match of a part of this size shares with it at least."""
+        return size + 1 - q * (self._budgets[size] + 1)
 
     def _promising_bands(self, chars: np.ndarray) -> Iterator[np.ndarray]:
         """Bands, as passage and first bin in one integer, with as many shared q-grams as the lemma demands."""
@@ -136,18 +175,44 @@ class PassageIndex:
             if len(bands := bins[shared >= self._bounds[bins >> 40]]):
                 yield bands
 
-    def _align(self, chars: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage within four bins from its ``diagonal``, and where that alignment ends."""
-        width, lengths = 4 * self._bin, self._lengths[passage]
+    def _promising_offsets(self, chars: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> Columns:
+        """The bands, and the offsets in their passages, at which a part reaches the bound, the most alike first."""
+        q, offsets = min(self._q, WINDOW_GRAM), np.arange(self._longest)
+        wanted = _gram_hashes(self._chars[passage], q)
+        region = _gram_hashes(sliding_window_view(chars, self._longest + 2 * self._bin)[diagonal], q)
+        shared = np.zeros(wanted.shape, bool)
+        for shift in range(2 * self._bin):
+            shared |= region[:, shift : shift + wanted.shape[1]] == wanted
+        sums = np.pad(shared, [(0, 0), (1, len(self._budgets))]).cumsum(axis=1, dtype=np.int32)
+
+        shortest, room = self._shortest[passage, None], self._lengths[passage, None] - offsets
+        before = sums[:, : self._longest]
+        alike = np.take_along_axis(sums, offsets + shortest - q + 1, axis=1) - before
+        promising = (alike >= self._bound(shortest, q)) & (room >= shortest)
+        for size in self._longer:
+            promising |= (sums[:, size - q + 1 :][:, : self._longest] - before >= self._bound(size, q)) & (room >= size)
+        band, offset = np.nonzero(promising)
+        order = np.argsort(-alike[promising], kind="stable")
+        return band[order], offset[order]
+
+    def _align(self, chars: np.ndarray, passage: np.ndarray, offset: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """The fewest edits of a matching part from each ``offset``, within four bins from ``position``, or infinity."""
+        width, shortest, room = 4 * self._bin, self._shortest[passage], self._lengths[passage] - offset
+        rows = min(room.max(), len(self._budgets) - 1)
         across = np.arange(width, dtype=np.int32)[:, None]
-        region, wanted = chars[diagonal + np.arange(self._longest + width)[:, None]], self._chars[passage].T
-        costs, final = np.zeros((2, width, len(passage)), np.int32)
-        for row in range(lengths.max()):
+        region = chars[position + np.arange(rows + width)[:, None]]
+        wanted = self._chars[passage, np.minimum(offset + np.arange(rows)[:, None], self._longest - 1)]
+        costs, fewest = np.zeros((width, len(passage)), np.int32), np.full(len(passage), np.inf)
+        for row in range(rows):
             step = costs + (region[row : row + width] != wanted[row])
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
             costs = np.minimum.accumulate(step - across) + across
-            final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-        return final.min(axis=0), diagonal + lengths + final.argmin(axis=0)
+            edits = costs.min(axis=0)
+            hopeful = (row < room) & (edits < np.minimum(fewest, self._bin))
+            if not hopeful.any():
+                break
+            fewest = np.where(hopeful & (row + 1 >= shortest) & (edits <= self._budgets[row + 1]), edits, fewest)
+        return fewest
 
 
 def _search_block(docs: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
@@ -156,7 +221,10 @@ def _search_block(docs: DataFrame, block: pa.Table, matching: Matching) -> DataF
     def search(batches: Batches) -> Iterator[Columns]:
         passages, keys = np.array(shared.value["passage"].to_pylist(), object), shared.value["key"].to_numpy()
         grams = matching.gram_length(np.array([len(passage) for passage in passages], np.int64))
-        indexes = [(PassageIndex(passages[grams == q], matching, q), keys[grams == q]) for q in set(grams.tolist())]
+        indexes = [
+            (PassageIndex(passages[grams == q], matching, q, partial=True), keys[grams == q])
+            for q in set(grams.tolist())
+        ]
         for chunk in text_chunks(batches):
             texts = [fold(text) for text in chunk["text"].to_pylist()]
             for index, own_keys in indexes:
@@ -169,7 +237,7 @@ def _search_block(docs: DataFrame, block: pa.Table, matching: Matching) -> DataF
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_size: int = PASSAGES_PER_BLOCK
 ) -> DataFrame:
-    """``doc_id``, ``item_id`` and the fewest ``edits`` for every document that holds a passage of a benchmark item.
+    """``doc_id``, ``item_id`` and the fewest ``edits`` of a matching part, for every document that holds an item.
 
     ``benchmark`` has ``item_id`` and ``text``; it is searched ``block_size`` distinct passages at a time. Null and
     empty texts match nothing. A null id is reported as such, and repeated rows are reported once.

@@ -22,6 +22,20 @@ def fewest_edits(passage, text):
     return costs.min()
 
 
+def fewest_edits_of_any_part(item, text):
+    """By full alignments from every offset: of all parts of 80 characters or more, those within a tenth count."""
+    chars, across = np.array(list(text)), np.arange(len(text) + 1)
+    costs, matches = np.zeros((len(item), len(text) + 1), int), []
+    for size in range(1, len(item) + 1):
+        last = np.array(list(item[size - 1 :]))[:, None]
+        step = costs[: len(last)] + 1
+        step[:, 1:] = np.minimum(step[:, 1:], costs[: len(last), :-1] + (chars != last))
+        costs = np.minimum.accumulate(step - across, axis=1) + across
+        if size >= 80 and costs.min() <= size // 10:
+            matches.append(costs.min())
+    return min(matches, default=None)
+
+
 def corrupted(text, edits, draw):
     kinds = draw.choice([[(0, "#")], [(1, "")], [(0, "#"), (1, ""), (1, "#")]])
     for _ in range(edits):
@@ -68,6 +82,26 @@ def test_whole_partial_and_reformatted_items_are_found_in_any_block(spark):
     assert Counter(map(tuple, found)) == Counter([(10, 1, 0), (10, None, 0), (11, 2, 0), (13, 1, 1), (13, None, 1)])
 
 
+def test_a_partial_quote_is_found_at_every_offset(spark):
+    item = prose(3, 200)[:700].strip()
+    quotes = [item[start : start + size] for size in (80, 137) for start in range(len(item) - size + 1)]
+    rows = [(n, f"{prose(1000 + n, n % 3)} <{quote}> {prose(3000 + n, n % 2)}") for n, quote in enumerate(quotes)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)])).collect()
+    assert sorted(map(tuple, found)) == [(doc_id, 1, 0) for doc_id, _ in rows]
+
+
+def test_edited_partial_quotes_against_alignments_of_all_parts(spark):
+    draw, item = random.Random(8), prose(4, 100)[:200].strip()
+    texts = [item[:58] + "#" * 12 + item[70:128]]
+    for _ in range(60):
+        quote = item[draw.randrange(120) :][: draw.randint(70, 170)]
+        texts.append(fold(corrupted(quote, len(quote) // 10 + draw.randint(-2, 5), draw)))
+    found = flag_contaminated(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, item)]))
+    true = [fewest_edits_of_any_part(item, text) for text in texts]
+    assert [row.fewest_edits for row in found.orderBy("doc_id").collect()] == true
+    assert true[0] == 12 and None in true
+
+
 def test_odd_rows_and_empty_tables(spark):
     items = benchmark(spark, [(1, ODD_ROWS[-1][1][-100:]), (2, "x" * 200)])
     found = flag_contaminated(documents(spark, ODD_ROWS), items).collect()
