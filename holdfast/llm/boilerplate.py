@@ -4,6 +4,9 @@ The token streams of a host's pages are concatenated and their suffixes sorted.
 are occurrences of one substring, and a substring that many distinct pages hold belongs to the host's template.
 Blocks that such substrings cover are removed, and the runs of blocks with unique text are kept.
 
+A large host has one suffix array for each bounded group of its pages. The groups' counts of pages are summed by the
+hash of each substring, so every page is judged by the counts of its whole host.
+
 Repetition alone can't find reader comments, which are unique, or the menu of a host's only page, and it would take
 the stock sentences out of articles. So the markup is heard as well: what it declares to be furniture goes, and
 what it declares to be the article goes only if most of the host's pages repeat it.
@@ -17,15 +20,33 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import aggregate, derive, literal
-from holdfast.llm.batches import Batches, Columns, map_batches, offsets_of, owners, run_starts, whole_groups
+from holdfast.llm.batches import (
+    Batches,
+    Columns,
+    lists,
+    map_batches,
+    offsets_of,
+    owners,
+    run_starts,
+    unlisted,
+    whole_groups,
+)
 from holdfast.llm.markup import Block, Page
+from holdfast.llm.texts import ODD, Texts, mix
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import stash
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+_COUNTS = "host bigint, bucket bigint, part bigint, hashes array<bigint>, counts array<int>"
+# A host's hashes are summed in buckets, each about as large as the counts of so many groups.
+GROUPS_PER_BUCKET = 4
+
+# Hashes of substrings, and the number of a host's pages that hold each.
+type Totals = tuple[pa.Array, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,13 +83,17 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
 
 class Repeats:
-    """The long substrings that occur more than once in the concatenated tokens of some pages."""
+    """The substrings of ``min_tokens`` in the concatenated tokens of some pages, and the pages that hold them.
+
+    The last of their ``hashes`` stands for the empty substring. Every page holds it, so it counts the pages.
+    """
 
     def __init__(self, pages: Sequence[Page], template: Template) -> None:
         self._template, self._pages = template, len(pages)
         ends = offsets_of([len(page.tokens) for page in pages])[1:]
         tokens = pa.array(chain.from_iterable(page.tokens for page in pages), pa.large_string())
-        symbols = np.insert(tokens.dictionary_encode().indices.to_numpy(), ends, -1 - np.arange(len(pages)))
+        tokens = tokens.dictionary_encode()
+        symbols = np.insert(tokens.indices.to_numpy(), ends, -1 - np.arange(len(pages)))
         page_of = np.cumsum(symbols < 0) - (symbols < 0)
 
         self.block_offsets = offsets_of([len(page.blocks) for page in pages])
@@ -78,20 +103,43 @@ class Repeats:
         self.block_sizes = np.bincount(self._block_of, minlength=self.block_offsets[-1])
 
         order = suffix_array(symbols)
+        order = order[order + template.min_tokens <= (ends + np.arange(len(pages)))[page_of[order]]]
         alike = np.arange(len(order) - 1)
         for step in range(template.min_tokens):
             alike = alike[symbols[order[alike] + step] == symbols[order[alike + 1] + step]]
-        continues = np.zeros(len(order) + 1, bool)
-        continues[alike + 1] = True
-        repeated = np.flatnonzero(continues[:-1] | continues[1:])
-        self._substring = np.cumsum(~continues[repeated]) - 1
-        self._start, self._length = order[repeated], len(symbols)
-        self._holdings = np.unique(self._substring * len(pages) + page_of[self._start])
-
-    def covered_blocks(self, counted: np.ndarray, at_least: float) -> np.ndarray:
-        """Which blocks are covered by substrings that ``at_least`` so many of the ``counted`` pages hold."""
+        new = np.ones(len(order), bool)
+        new[alike + 1] = False
+        self._substring = np.cumsum(new) - 1
+        self._start, self._length = order, len(symbols)
+        holdings = np.sort(self._substring * len(pages) + page_of[order])
+        self._holdings = holdings[run_starts(holdings)]
+
+        spelled, firsts = Texts.of(tokens.dictionary), order[new]
+        token_hashes = spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:])
+        hashes = np.zeros(len(firsts), np.uint64)
+        for step in range(template.min_tokens):
+            hashes = hashes * ODD + token_hashes[symbols[firsts + step]]
+        self.hashes = np.append(mix(hashes).view(np.int64), 0)
+
+    def holders(self, counted: np.ndarray) -> np.ndarray:
+        """For each substring, how many of the ``counted`` pages hold it."""
         substring, page = np.divmod(self._holdings, self._pages)
-        starts = self._start[np.bincount(substring, counted[page])[self._substring] >= at_least]
+        return np.append(np.bincount(substring[counted[page]], minlength=len(self.hashes) - 1), counted.sum())
+
+    def looked_up(self, totals: Totals) -> np.ndarray:
+        """For each substring, its count in ``totals``, or 0."""
+        hashes, counts = totals
+        return np.append(counts, 0)[pc.index_in(pa.array(self.hashes), hashes).fill_null(-1).to_numpy()]
+
+    def distinct_pages(self, repeated: np.ndarray) -> np.ndarray:
+        """Which pages have enough words outside the ``repeated`` blocks."""
+        page_of, sizes = owners(self.block_offsets), self.block_sizes
+        own, total = np.bincount(page_of, sizes * ~repeated, self._pages), np.bincount(page_of, sizes, self._pages)
+        return own > self._template.own_share * total
+
+    def covered_blocks(self, chosen: np.ndarray) -> np.ndarray:
+        """Which blocks are covered by the ``chosen`` substrings."""
+        starts = self._start[chosen[self._substring]]
         change = np.zeros(self._length + 1, np.int32)
         change[starts] += 1
         change[starts + self._template.min_tokens] -= 1
@@ -119,17 +167,21 @@ def _unique_runs(blocks: Sequence[Block], removed: np.ndarray, repeated: np.ndar
             yield from (blocks[at] for at in run if marked >= needed or blocks[at].headline)
 
 
-def main_texts(htmls: Sequence[str], template: Template = Template()) -> list[str]:
-    """The main text of each of some pages of one host."""
+def main_texts(
+    htmls: Sequence[str], template: Template = Template(), totals: tuple[Totals, Totals] | None = None
+) -> list[str]:
+    """The main text of each of some pages of one host.
+
+    If the host has further pages, ``totals`` gives its counts among all pages and among the distinct ones.
+    """
     pages = [Page(html) for html in htmls]
     repeats = Repeats(pages, template)
-    repeated = repeats.covered_blocks(np.ones(len(pages)), 2)
+    holders = repeats.looked_up(totals[0]) if totals else repeats.holders(np.ones(len(pages), bool))
+    repeated = repeats.covered_blocks(holders >= 2)
 
-    page_of, sizes = owners(repeats.block_offsets), repeats.block_sizes
-    own, total = np.bincount(page_of, sizes * ~repeated, len(pages)), np.bincount(page_of, sizes, len(pages))
-    distinct = own > template.own_share * total
-    frequent = repeats.covered_blocks(distinct, max(2, template.page_share * distinct.sum()))
-    pervasive = repeats.covered_blocks(distinct, max(4, template.marked_share * distinct.sum()))
+    holders = repeats.looked_up(totals[1]) if totals else repeats.holders(repeats.distinct_pages(repeated))
+    frequent = repeats.covered_blocks(holders >= max(2, template.page_share * holders[-1]))
+    pervasive = repeats.covered_blocks(holders >= max(4, template.marked_share * holders[-1]))
 
     blocks = [block for page in pages for block in page.blocks]
     menus = np.array([block.linked_words >= template.block_share * len(block.words) for block in blocks], bool)
@@ -141,6 +193,58 @@ def main_texts(htmls: Sequence[str], template: Template = Template()) -> list[st
     ]
 
 
+def _totals(rows: pa.Table) -> Totals:
+    return pc.list_flatten(rows["hashes"]).combine_chunks(), pc.list_flatten(rows["counts"]).to_numpy()
+
+
+def _count_group(group: pa.Table, template: Template, totals: Totals | None = None) -> pa.Table:
+    """A group's counts of pages, one row per bucket of hashes. A host's only group has nothing to report.
+
+    Given the host's ``totals`` among all pages, only the distinct pages and the repeated substrings are counted.
+    """
+    host, part, parts = (group[name][0].as_py() for name in ("host", "part", "parts"))
+    hashes = counts = np.zeros(0, np.int64)
+    if parts > 1:
+        htmls = group["html"].combine_chunks().dictionary_encode()
+        repeats = Repeats([Page(html) for html in htmls.dictionary.to_pylist()], template)
+        # A copy that is counted elsewhere still lists its substrings, so that their sums come back to this group.
+        counted = np.bincount(htmls.indices.to_numpy(), group["counted"].to_numpy()) > 0
+        if totals is None:
+            hashes, counts = repeats.hashes, repeats.holders(counted)
+        else:
+            shared = repeats.looked_up(totals) >= 2
+            distinct = repeats.distinct_pages(repeats.covered_blocks(shared))
+            hashes, counts = repeats.hashes[shared], repeats.holders(counted & distinct)[shared]
+
+    bucket = hashes % -(-parts // GROUPS_PER_BUCKET)
+    order = np.argsort(bucket, kind="stable")
+    offsets = np.append(run_starts(bucket[order]), len(order))
+    return pa.table(
+        {
+            "host": np.full(len(offsets) - 1, host),
+            "bucket": bucket[order[offsets[:-1]]],
+            "part": np.full(len(offsets) - 1, part),
+            "hashes": lists(hashes[order], offsets),
+            "counts": lists(counts[order].astype(np.int32), offsets),
+        }
+    )
+
+
+def _summed(counts: DataFrame, at_least: int) -> DataFrame:
+    """The groups' rows with the sums over their host, for the substrings that ``at_least`` so many pages hold."""
+
+    def add(batches: Batches) -> Iterator[Columns]:
+        for bucket in whole_groups(batches, ["host", "bucket"]):
+            hashes, offsets = unlisted(bucket["hashes"])
+            substring = pa.array(hashes).dictionary_encode().indices.to_numpy()
+            sums = np.bincount(substring, unlisted(bucket["counts"])[0]).astype(np.int64)[substring]
+            kept = np.flatnonzero(sums >= at_least)
+            offsets = np.searchsorted(kept, offsets)
+            yield *bucket.columns[:3], lists(hashes[kept], offsets), lists(sums[kept], offsets)
+
+    return map_batches(counts.repartition("host", "bucket").sortWithinPartitions("host", "bucket"), add, _COUNTS)
+
+
 def extract_main_text(
     pages: DataFrame, template: Template = Template(), group_bytes: int = 2 << 20, group_pages: int = 200
 ) -> DataFrame:
@@ -148,8 +252,8 @@ def extract_main_text(
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds in page order. A host with more than ``group_bytes`` of HTML or ``group_pages`` is dealt at random into
-    groups of about that size. Template is defined by shares of pages, so each group finds the same one, and no host
-    has to fit a task.
+    groups of about that size. No host has to fit a task, and since the groups' counts are summed, their size doesn't
+    change the result. Counts are summed twice: over all pages, which tells the distinct ones, and then over those.
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by its markup alone.
     Null ids and repeated rows are kept; copies of a page never count against each other.
@@ -161,14 +265,30 @@ def extract_main_text(
     parts = f"ceil(greatest(sum(octet_length(html)) / {group_bytes}, count(*) / {group_pages}))"
     sizes = aggregate(rows, ["host"], parts=parts)
     rows = rows.join(broadcast_if_small(stash(sizes.where("parts > 1"))), "host", "left")
-    rows = derive(rows, part="pmod(xxhash64(page_id, url), coalesce(parts, 1))").drop("parts")
-
-    def extract(batches: Batches) -> Iterator[Columns]:
-        for group in whole_groups(batches, ["host", "part"]):
-            htmls = group["html"].dictionary_encode()
-            texts = pa.array(main_texts(htmls.dictionary.to_pylist(), template), pa.string())
-            yield group["page_id"], group["url"], texts.take(htmls.indices)
-
-    grouped = rows.repartition("host", "part").sortWithinPartitions("host", "part")
-    texts = map_batches(grouped, extract, "page_id bigint, url string, text string")
+    rows = derive(rows, parts="coalesce(parts, 1)", content="xxhash64(html)")
+    rows = derive(rows, part="pmod(xxhash64(page_id, url, content), parts)")
+
+    # Copies of a page may be dealt into several groups, of which only the first counts it.
+    copies = aggregate(rows.where("parts > 1"), ["host", "content"], home="min(part)", last="max(part)")
+    copies = broadcast_if_small(stash(copies.where("home < last").drop("last")))
+    rows = derive(rows.join(copies, ["host", "content"], "left"), counted="part = coalesce(home, part)")
+    groups = rows.drop("content", "home").repartition("host", "part").groupBy("host", "part")
+
+    def count_all(group: pa.Table) -> pa.Table:
+        return _count_group(group, template)
+
+    def count_distinct(group: pa.Table, sums: pa.Table) -> pa.Table:
+        return _count_group(group, template, _totals(sums))
+
+    def extract(group: pa.Table, sums: pa.Table) -> pa.Table:
+        htmls = group["html"].combine_chunks().dictionary_encode()
+        hashes, counts = _totals(sums)
+        # Exactly the substrings on two or more pages are listed, even those that no distinct page holds.
+        totals = ((hashes, np.full(len(counts), 2)), (hashes, counts)) if group["parts"][0].as_py() > 1 else None
+        texts = pa.array(main_texts(htmls.dictionary.to_pylist(), template, totals), pa.string())
+        return group.select(["page_id", "url"]).append_column("text", texts.take(htmls.indices))
+
+    sums = _summed(groups.applyInArrow(count_all, _COUNTS), at_least=2).groupBy("host", "part")
+    sums = _summed(groups.cogroup(sums).applyInArrow(count_distinct, _COUNTS), at_least=0).groupBy("host", "part")
+    texts = groups.cogroup(sums).applyInArrow(extract, "page_id bigint, url string, text string")
     return derive(texts, n_chars="bigint(length(text))")

@@ -91,6 +91,19 @@ def test_a_large_host_is_split_and_odd_rows_are_kept(spark, as_on_a_cluster):
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("limits", [{}, {"group_pages": 2}, {"group_bytes": 10_000}])
+def test_shares_are_those_of_the_whole_host_whatever_the_size_of_groups(spark, limits):
+    sidebar, quoted, cases = prose(801, 20), prose(802, 20), []
+    for number in range(100):
+        own = article(100 + number) + [quoted] * (number % 5 == 0)
+        cases.append((unmarked_page([sidebar] * (number < 35) + own), "\n".join(own)))
+    revisions = [[*article(50), f"revision {number}"] for number in range(40)]
+    cases += [cases[0]] * 40 + [(unmarked_page(own), "\n".join(own)) for own in revisions] + [("", "")]
+    rows = [(at, f"https://big.example/{at}", markup) for at, (markup, _) in enumerate(cases)]
+    found = sorted(extract_main_text(pages(spark, rows), **limits).collect())
+    assert [row.text for row in found] == [text for _, text in cases]
+
+
 def test_the_sample_pages_give_their_articles(spark, small):
     expected = {}
     for page_id, markup in sample_rows(small, "pages", ("page_id", "html")):
