@@ -1,18 +1,22 @@
-"""The corpus operators as jobs: functions of a session and a data folder that return a row per document or page."""
+"""The corpus operators as jobs: functions of a session and a data folder that return their whole result."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import derive
+from holdfast.functions.sql import derive, is_in, literal
 from holdfast.llm.boilerplate import extract_main_text
 from holdfast.llm.byte_pairs import encode_documents
 from holdfast.llm.contamination import flag_contaminated
 from holdfast.llm.context_tree import score_documents
+from holdfast.llm.conversation_repair import repair_conversations
+from holdfast.llm.digests import joined_sha256
 from holdfast.llm.minhash import MinHash
 from holdfast.llm.near_duplicates import find_near_duplicates
+from holdfast.llm.personal_data import CERTAIN, find_personal_data
 from holdfast.llm.pieces import tokenizer_file
+from holdfast.llm.prefix_trie import prefix_trie
 from holdfast.llm.repeated_passages import cut_repeated_passages
 from holdfast.llm.sharding import shard_documents
 from holdfast.llm.token_files import read_token_files, write_token_files
@@ -21,10 +25,12 @@ from holdfast.sources.readers import require_path, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+# Ids that differ only in so many low bits are joined into one piece of a list.
+ID_PIECE_BITS = 14
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents``, ``pages``, ``labels`` or ``benchmark``, with whatever columns it has."""
+    """``documents``, ``pages``, ``labels``, ``benchmark`` or ``conversations``, with whatever columns it has."""
     return spark.read.parquet(require_path(spark, table_path(data_dir, name)))
 
 
@@ -94,3 +100,41 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data as ``kind:start:end``, and count and digest the spans of the certain kinds."""
+    kinds = [recognizer.kind for recognizer in CERTAIN]
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    certain = f"filter(spans, span -> {is_in('span.kind', kinds)})"
+    return find_personal_data(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = {literal(kind)}))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed(certain)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def _with_digest(rows: DataFrame, digests: DataFrame, key: str, name: str) -> DataFrame:
+    """Add each row's digest under ``name``. A row without one gets that of the empty string."""
+    joined = rows.join(digests.hint("merge"), key, "left")
+    return joined.selectExpr(*rows.columns, f"coalesce(sha256, sha2('', 256)) AS {name}")
+
+
+def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with the SHA-256 of the ids that end in it, ascending and comma-joined."""
+    nodes, members = prefix_trie(turns, conversations)
+    ids = derive(members, piece=f"shiftright(conv_id, {ID_PIECE_BITS})", number="conv_id", line="string(conv_id)")
+    # Most nodes end no conversation. They get a key of their own, so that they don't all meet under null.
+    nodes = derive(nodes, ending="coalesce(ending, struct(conv_id AS high, -1 - depth AS low))")
+    return _with_digest(nodes, joined_sha256(ids, "ending", "piece", ","), "ending", "ends_sha256").drop("ending")
+
+
+def repair_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The repair report, with the SHA-256 of each repaired conversation as lines of ``role:text``."""
+    report, repaired = repair_conversations(turns, conversations)
+    lines = derive(repaired, number="turn", line="concat(role, ':', text)")
+    return _with_digest(report, joined_sha256(lines, "conv_id", "segment", "\n", "whole"), "conv_id", "repaired_sha256")
