@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -12,31 +11,39 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import derive, literal
+from holdfast.models.fit_store import FitStore
+from holdfast.models.gaps import GapCoding
 from holdfast.models.settings import BoosterSettings
+from holdfast.models.task_sizes import task_count
 from holdfast.models.trees import Forest
 from holdfast.session import concurrently
 from holdfast.sources.schemas import SNAPSHOT_KEY
 from holdfast.sources.workspace import materialize, output_folder
 
-# Every level of every tree is a Spark job in which each task sends a full set of histograms. A task gets about
-# this many feature values, so that scanning them outweighs that.
-VALUES_PER_TASK = 1_000_000
+# Every level of every tree is a Spark job in which each task sends a histogram per node and feature. These are as large
+# as a few thousand binned rows, however many features there are, so a task should have many times that.
+MIN_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class BoostingTask:
-    """One booster to fit: ``rows`` with the key, ``y`` and finite ``features`` in ``x``, and about how many."""
+    """One booster to fit: ``rows`` with the key, ``y`` and finite ``features`` in ``x``, and about how many.
+
+    With ``learn_gaps``, ``x`` marks its missing values as ``trees.GAP``, and each split learns which side they take.
+    """
 
     rows: DataFrame
     row_count: int
     features: Sequence[str]
     positive_weight: float
     settings: BoosterSettings
+    learn_gaps: bool = False
 
 
 def fit_model(task: BoostingTask) -> GBTClassificationModel:
     """Fit on all rows. They are laid out by key first, so that the learner's draws don't depend on their order."""
-    tasks, settings = math.ceil(task.row_count * len(task.features) / VALUES_PER_TASK), task.settings
+    cores, settings = task.rows.sparkSession.sparkContext.defaultParallelism, task.settings
+    tasks = task_count(task.row_count, len(task.features), cores, MIN_ROWS_PER_TASK)
     rows = task.rows.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
     rows = derive(rows, weight=f"if(y = 1, {literal(task.positive_weight)}, 1D)")
     learner = GBTClassifier(
@@ -75,13 +82,22 @@ def to_forest(spark: SparkSession, model: GBTClassificationModel, features: Sequ
     return Forest.from_nodes(node for tree in range(len(weights)) for node in walk(tree))
 
 
+def fit_booster(task: BoostingTask, store: FitStore | None = None) -> Forest:
+    """Fit one booster, unless the ``store`` holds one that was learned from the same rows in the same way."""
+    if store:
+        settings = (list(task.features), task.positive_weight, task.settings, task.learn_gaps)
+        rows = task.rows.select(*SNAPSHOT_KEY, "y", "x")
+        return Forest.from_nodes(store.once(rows, settings, lambda: list(fit_booster(task).nodes())))
+    if task.learn_gaps:
+        coding = GapCoding.fit(task.rows, task.features, task.settings.max_bins)
+        coded = replace(task, rows=coding.encode(task.rows), features=list(coding.copies), learn_gaps=False)
+        return coding.decode(fit_booster(coded))
+    return to_forest(task.rows.sparkSession, fit_model(task), task.features)
+
+
 def fit_boosters(tasks: Mapping[str, BoostingTask]) -> dict[str, Forest]:
     """Fit independent boosters at the same time and return each one's forest under its name."""
     if not tasks:
         return {}
     spark = next(iter(tasks.values())).rows.sparkSession
-
-    def fit(task: BoostingTask) -> Forest:
-        return to_forest(spark, fit_model(task), task.features)
-
-    return dict(zip(tasks, concurrently(spark, *(partial(fit, task) for task in tasks.values())), strict=True))
+    return dict(zip(tasks, concurrently(spark, *(partial(fit_booster, task) for task in tasks.values())), strict=True))

@@ -64,9 +64,17 @@ class Bundle:
 
     @property
     def features(self) -> list[str]:
-        """The input columns, in order."""
+        """The models' inputs, in order."""
         return list(self.imputer.medians)
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns that a table to score needs: the features, with text columns in place of their indicators."""
+        if not self.encoding:
+            return self.features
+        encoder = self.encoding.encoder
+        return [*self.features[: len(self.features) - encoder.width], *encoder.columns]
+
     @property
     def base_models(self) -> dict[str, Forest | LogisticModel]:
         """The models that see the features, by name."""
@@ -84,12 +92,11 @@ class Bundle:
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Pick the bundle's features by name and put them into ``x``; fails if the rows lack one."""
+        require_columns(rows, self.input_columns, "the table to score")
         if not self.encoding:
-            require_columns(rows, self.features, "the table to score")
             return vectorize(rows, self.features)
         encoder = self.encoding.encoder
-        numbers = self.features[: len(self.features) - encoder.width]
-        require_columns(rows, [*numbers, *encoder.columns], "the table to score")
+        numbers = [name for name in self.input_columns if name not in encoder.columns]
         return encoder.append_to_vectors(self.encoding.transform(vectorize(rows, numbers)))
 
     def score(self, rows: DataFrame) -> DataFrame:

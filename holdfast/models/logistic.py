@@ -10,7 +10,7 @@ predictions nor the penalty, so the minimum is the same.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import sigmoid
 from holdfast.functions.sql import aggregate, derive, literal, literal_array, quoted
+from holdfast.models.task_sizes import task_count
 from holdfast.session import concurrently
 from holdfast.sources.readers import local_table
 from holdfast.sources.workspace import materialize
@@ -36,7 +37,7 @@ MAX_CONDITION = 200
 # Along an axis whose variance is less than this many times the penalty, the penalty curves the loss more than the rows.
 WEAK_VARIANCE = 100
 # Every iteration is a Spark job. A task gets at least this many values, so that they outweigh starting it.
-VALUES_PER_TASK = 1_000_000
+MIN_VALUES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,11 @@ class LogisticModel:
             terms.append(f"aggregate(ones, 0D, (total, one) -> total + {literal_array(self.indicator_weights)}[one])")
         return sigmoid(" + ".join(terms))
 
-    def log_odds(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
-        """The log-odds for a batch of rows without indicators, given as columns by name."""
-        return sum((weight * columns[name] for name, weight in self.weights.items()), self.intercept)
+    def log_odds(self, values: str, inputs: Iterable[str]) -> str:
+        """SQL for the log-odds of a row without indicators, from an array of the ``values`` of these ``inputs``."""
+        weights = literal_array(self.weights[name] for name in inputs)
+        terms = f"zip_with({values}, {weights}, (value, weight) -> weight * value)"
+        return f"aggregate({terms}, {literal(self.intercept)}, (total, term) -> total + term)"
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weights as rows of ``feature`` and ``coefficient``."""
@@ -112,7 +115,8 @@ def fit_logistic_models(
         learner = LogisticRegression(
             labelCol="y", regParam=penalty, standardization=False, maxIter=max_iterations, tol=TOLERANCE
         )
-        tasks = math.ceil(count * (len(features) + 1) / VALUES_PER_TASK)
+        width, cores = len(features) + 1, rows.sparkSession.sparkContext.defaultParallelism
+        tasks = task_count(count, width, cores, math.ceil(MIN_VALUES_PER_TASK / width))
         examples, axes = _decorrelated(rows.where(f"model = {literal(model)}").coalesce(tasks), penalty)
         fitted = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(examples))
         on_axes, on_indicators = np.split(fitted.coefficients.toArray(), [len(features)])

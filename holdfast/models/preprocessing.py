@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.numeric import finite_or
-from holdfast.functions.sql import derive, literal, quoted
+from holdfast.functions.sql import derive, literal, literal_array, quoted
 from holdfast.functions.vectors import vectorize
 from holdfast.operators.categories import encode, number_categories
 from holdfast.operators.cleaning import CITY_SPELLINGS, canonicalize
@@ -39,6 +39,10 @@ class MedianImputer:
         """:meth:`transform` for a matrix of feature vectors."""
         return np.where(np.isfinite(x), x, list(self.medians.values()))
 
+    def filled(self, x: str = "x") -> str:
+        """SQL for :meth:`transform` of an array of the features."""
+        return f"zip_with({x}, {literal_array(self.medians.values())}, (value, fill) -> {finite_or('value', 'fill')})"
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """The rows with every feature as a finite double."""
         return derive(rows, **{name: finite_or(quoted(name), literal(fill)) for name, fill in self.medians.items()})
@@ -58,9 +62,10 @@ class Standardizer:
         means = {name: mean for name, (mean, _) in moments.items()}
         return cls(means, {name: deviation or 1.0 for name, (_, deviation) in moments.items()})
 
-    def standardize(self, x: np.ndarray) -> np.ndarray:
-        """:meth:`transform` for a matrix of imputed feature vectors."""
-        return (x - list(self.means.values())) / list(self.scales.values())
+    def standardized(self, x: str) -> str:
+        """SQL for :meth:`transform` of an array of the imputed features."""
+        means, scales = literal_array(self.means.values()), literal_array(self.scales.values())
+        return f"transform({x}, (value, place) -> (value - {means}[place]) / {scales}[place])"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The imputed rows with every feature standardized."""

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from holdfast.functions.numeric import sigmoid
 from holdfast.functions.sql import derive, melt, quoted
-from holdfast.functions.vectors import to_matrix
+from holdfast.models.jvm_forest import JvmForest
 from holdfast.models.logistic import LogisticModel
 from holdfast.models.preprocessing import MedianImputer, Standardizer
 from holdfast.models.trees import Forest
-from holdfast.sources.workspace import ship_package
 
 
 def score_column(model: str) -> str:
@@ -32,23 +27,16 @@ def with_probabilities(
 ) -> DataFrame:
     """Add each model's :func:`score_column` to rows whose ``x`` holds the imputer's features.
 
-    Trees see filled values and logistic models filled and standardized ones. Thousands of splits are more than
-    Spark can compile as one expression, so the models run on Arrow batches, all of them on the same batch.
+    Trees see filled values and logistic models filled and standardized ones. No row leaves the JVM.
     """
-    ship_package(rows.sparkSession)
-    names = [score_column(model) for model in models]
-
-    def log_odds(x: pa.Array) -> pa.Array:
-        filled = imputer.fill(to_matrix(x))
-        results = []
-        for model in models.values():
-            inputs = filled if isinstance(model, Forest) else scaler.standardize(filled)
-            results.append(model.log_odds(dict(zip(imputer.medians, np.ascontiguousarray(inputs.T), strict=True))))
-        return pa.StructArray.from_arrays(results, names)
-
-    result_type = StructType([StructField(name, DoubleType()) for name in names])
-    scored = rows.withColumn("_log_odds", F.arrow_udf(log_odds, result_type)("x"))
-    return derive(scored, **{name: sigmoid(f"_log_odds.{quoted(name)}") for name in names}).drop("_log_odds")
+    features, rows = list(imputer.medians), derive(rows, _filled=imputer.filled())
+    for name, model in models.items():
+        if isinstance(model, Forest):
+            rows = JvmForest.of(rows.sparkSession, model, features).with_log_odds(rows, "_filled", "_log_odds")
+        else:
+            rows = derive(rows, _log_odds=model.log_odds(scaler.standardized("_filled"), features))
+        rows = derive(rows, **{score_column(name): sigmoid("_log_odds")}).drop("_log_odds")
+    return rows.drop("_filled")
 
 
 def long_scores(rows: DataFrame, models: Sequence[str], keep: Sequence[str]) -> DataFrame:

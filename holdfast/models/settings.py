@@ -37,6 +37,8 @@ BOOSTERS = {
     "boost_secondary": BoosterSettings(450, 5, 0.03, feature_share=0.8, row_share=0.8),
 }
 PRODUCTION = BOOSTERS["boost_primary"]
+# Without a draw of features or a least leaf size, every split weighs both sides for its missing values.
+GAP_AWARE = BoosterSettings(400, 4, 0.01, min_leaf_rows=1)
 
 # The settings that the ensemble tries for its primary booster, by id.
 SEARCH_GRID = {

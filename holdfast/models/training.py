@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import aggregate, by_model, derive
-from holdfast.functions.vectors import map_vectors, vectorize
+from holdfast.functions.vectors import vectorize
 from holdfast.models.boosting import BoostingTask
+from holdfast.models.fit_store import FitStore
 from holdfast.models.logistic import LogisticModel, fit_logistic_models
 from holdfast.models.preprocessing import MedianImputer, Standardizer
 from holdfast.models.scoring import with_probabilities
 from holdfast.models.settings import BoosterSettings
-from holdfast.models.trees import Forest
+from holdfast.models.trees import GAP, Forest
 from holdfast.operators.quantiles import Landmarks, landmarks
 from holdfast.sources.workspace import materialize
 
 TRAIN = "split = 'train'"
-GAP = -1e300
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,7 @@ class TrainingSet:
 
     rows: DataFrame
     marks: dict[str, Landmarks]
+    keeps_gaps: bool = False
 
     @classmethod
     def from_columns(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
@@ -42,8 +43,8 @@ class TrainingSet:
 
     @classmethod
     def keeping_gaps(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
-        """From rows with ``x``, for trees only: instead of the median, a gap takes a value below all real ones."""
-        return cls(materialize(rows), dict.fromkeys(features, Landmarks(count=1, values=[GAP], ranks=[1])))
+        """From rows with ``x``, for trees only: gaps are not filled, and each split learns which side they take."""
+        return cls(materialize(rows), dict.fromkeys(features, Landmarks(count=1, values=[GAP], ranks=[1])), True)
 
     @property
     def features(self) -> list[str]:
@@ -53,7 +54,8 @@ class TrainingSet:
     def with_features(self, features: Sequence[str]) -> TrainingSet:
         """The same rows with fewer features."""
         elements = ", ".join(f"x[{self.features.index(name)}]" for name in features)
-        return TrainingSet(derive(self.rows, x=f"array({elements})"), {name: self.marks[name] for name in features})
+        marks = {name: self.marks[name] for name in features}
+        return replace(self, rows=derive(self.rows, x=f"array({elements})"), marks=marks)
 
     def with_label(self, column: str) -> TrainingSet:
         """The same rows and features with another column as ``y``."""
@@ -83,12 +85,19 @@ class TrainingSet:
 
     def fit_logistic_models(self, rows: DataFrame) -> dict[str, LogisticModel]:
         """Unweighted L2 logistic regressions on imputed, standardized subsets of the rows, one per ``model``."""
-        imputer, scaler = self.imputer, self.scaler
-        return fit_logistic_models(map_vectors(rows, lambda x: scaler.standardize(imputer.fill(x))), self.features)
-
-    def fit_logistic(self) -> LogisticModel:
-        """The logistic baseline: :meth:`fit_logistic_models` on all train rows."""
-        models = self.fit_logistic_models(by_model({"baseline": self.rows.where(TRAIN)}))
+        return fit_logistic_models(self._standardized(rows), self.features)
+
+    def _standardized(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, x=self.scaler.standardized(self.imputer.filled()))
+
+    def fit_logistic(self, rows: DataFrame | None = None, store: FitStore | None = None) -> LogisticModel:
+        """The logistic baseline on the train rows, or on some ``rows`` of them, unless the ``store`` holds it."""
+        rows = self.rows.where(TRAIN) if rows is None else rows
+        if store:
+            examples = self._standardized(rows).select("y", "x")
+            weights, intercept, _ = store.once(examples, (self.features,), lambda: astuple(self.fit_logistic(rows)))
+            return LogisticModel(weights, intercept)
+        models = self.fit_logistic_models(by_model({"baseline": rows}))
         if not models:
             raise ValueError("the train rows must have both classes")
         return models["baseline"]
@@ -98,8 +107,9 @@ class TrainingSet:
         if not self.has_both_classes("train"):
             raise ValueError("the train rows must have both classes")
         negatives, positives = self.count("train", 0), self.count("train", 1)
-        rows = map_vectors(self.rows.where(TRAIN) if rows is None else rows, self.imputer.fill)
-        return BoostingTask(rows, negatives + positives, self.features, negatives / positives, settings)
+        rows = derive(self.rows.where(TRAIN) if rows is None else rows, x=self.imputer.filled())
+        weight = negatives / positives
+        return BoostingTask(rows, negatives + positives, self.features, weight, settings, self.keeps_gaps)
 
     def score(self, rows: DataFrame, models: Mapping[str, Forest | LogisticModel]) -> DataFrame:
         """Add the probabilities of models that were fitted on this set to some of its rows."""

@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-# A tree is an array of these, sorted by number. The root is 1; node n sends values up to its cut to 2n and
-# larger ones to 2n + 1. ``feature`` is a position in the model's feature list, or LEAF.
-NODE = np.dtype([("number", "i8"), ("feature", "i4"), ("cut", "f8"), ("gain", "f8"), ("value", "f8")])
+# Stands for a missing value that is not filled. It lies below every cut.
+GAP = -sys.float_info.max
+
+# A tree is an array of these, sorted by number. The root is 1; node n sends values up to its cut to 2n and larger ones
+# to 2n + 1, and with ``missing_high`` the gaps too. ``feature`` is a position in the model's feature list, or LEAF.
+NODE = np.dtype(
+    [("number", "i8"), ("feature", "i4"), ("cut", "f8"), ("gain", "f8"), ("value", "f8"), ("missing_high", "?")]
+)
 LEAF = -1
 
 
+class Node(NamedTuple):
+    """A node as a row of a table, with its feature by name."""
+
+    tree_no: int
+    node_no: int
+    is_leaf: bool
+    feature: str
+    cut: float
+    gain: float
+    value: float
+    missing_high: bool = False
+
+
 def make_tree(nodes: Iterable[tuple]) -> np.ndarray:
     """A tree from its nodes in any order."""
     return np.array(sorted(nodes), NODE)
@@ -33,13 +53,16 @@ def reached_leaf(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
     position = (len(tree) + 1) // 2
     narrow, as_cut = np.min_scalar_type(position).type, columns.dtype.type
     reached = {}
-    for number, feature, cut, _, _ in reversed(tree.tolist()):
+    for number, feature, cut, _, _, missing_high in reversed(tree.tolist()):
         if feature == LEAF:
             position -= 1
             reached[number] = narrow(position)
         else:
             left, right = reached.pop(2 * number), reached.pop(2 * number + 1)
-            reached[number] = left ^ (left ^ right) * (columns[feature] > as_cut(cut)).view(np.uint8)
+            high = columns[feature] > as_cut(cut)
+            if missing_high:
+                high |= columns[feature] == GAP
+            reached[number] = left ^ (left ^ right) * high.view(np.uint8)
     return np.broadcast_to(reached[1], columns.shape[1]).astype(np.intp)
 
 
@@ -63,21 +86,20 @@ class Forest:
         """Build a forest from rows like those of :meth:`nodes`, checking that every path ends in a leaf."""
         positions: dict[str, int] = {}
         trees = defaultdict(list)
-        for tree_no, number, is_leaf, feature, cut, gain, value in sorted(map(tuple, nodes)):
-            position = LEAF if is_leaf else positions.setdefault(feature, len(positions))
-            trees[tree_no].append((number, position, cut, gain, value))
+        for node in sorted(Node(*row) for row in nodes):
+            position = LEAF if node.is_leaf else positions.setdefault(node.feature, len(positions))
+            trees[node.tree_no].append((node.node_no, position, node.cut, node.gain, node.value, node.missing_high))
         for tree_no, tree in trees.items():
             children = [2 * number + side for number, position, *_ in tree if position != LEAF for side in (0, 1)]
             if [node[0] for node in tree] != [1, *children]:
                 raise ValueError(f"tree {tree_no} is incomplete")
         return cls(tuple(positions), tuple(map(make_tree, trees.values())))
 
-    def nodes(self) -> Iterator[tuple]:
-        """Rows of tree number, node number, whether it is a leaf, feature, cut, gain and leaf value."""
+    def nodes(self) -> Iterator[Node]:
+        """All nodes, with the trees numbered from 1."""
         for tree_no, tree in enumerate(self.trees, 1):
-            for number, feature, cut, gain, value in tree.tolist():
-                name = "" if feature == LEAF else self.features[feature]
-                yield tree_no, number, feature == LEAF, name, cut, gain, value
+            for number, feature, *rest in tree.tolist():
+                yield Node(tree_no, number, feature == LEAF, "" if feature == LEAF else self.features[feature], *rest)
 
     def log_odds(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
         """The summed leaf values for a batch of rows, given as imputed columns by name."""

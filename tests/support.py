@@ -94,6 +94,11 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def read_report(folder: Path) -> pd.DataFrame:
     """A CSV report, which must be a single file."""
     (path,) = folder.glob("*.csv")
