@@ -1,0 +1,256 @@
+"""Preprocessing, learners and bundles as ``pyspark.ml`` stages.
+
+Each works alone, or in a ``Pipeline`` or ``CrossValidator`` beside Spark's own stages, and is saved and loaded with
+it. Stages hand each other ML vectors. They only add columns, and refuse to overwrite one. Fitted stages transform
+without a shuffle or a Python worker, so they also apply to streams.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import asdict, replace
+
+from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasInputCol,
+    HasInputCols,
+    HasLabelCol,
+    HasMaxIter,
+    HasOutputCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    HasValidationIndicatorCol,
+)
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions.numeric import is_finite, sigmoid
+from holdfast.functions.sql import derive, quoted
+from holdfast.models.bundle import STACKED, Bundle
+from holdfast.models.fit_store import FitStore
+from holdfast.models.logistic import LogisticModel, fit_logistic_models
+from holdfast.models.preprocessing import MedianImputer, Standardizer
+from holdfast.models.settings import BOOSTERS, SEARCH_GRID, BoosterSettings
+from holdfast.models.stacking import SECONDARY, Folds, fit_stack
+from holdfast.models.training import TrainingSet
+from holdfast.operators.metrics import best_thresholds
+from holdfast.operators.splits import FOLDS
+from holdfast.sources.readers import require_columns
+from holdfast.sources.schemas import SNAPSHOT_KEY
+
+
+def _param(name: str, doc: str, converter: Callable = TypeConverters.toListFloat) -> Param:
+    return Param(Params._dummy(), name, doc, converter)
+
+
+def _by_position(values: list[float]) -> dict[str, float]:
+    return {str(position): value for position, value in enumerate(values)}
+
+
+def _feature_array(rows: DataFrame, features: list[str]) -> str:
+    """SQL for the features, picked by name, as one array; fails if the rows lack one."""
+    require_columns(rows, features, "the stage's input")
+    return f"array({', '.join(f'double({quoted(name)})' for name in features)})"
+
+
+def _with_values(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """Add a vector column as the array ``_values``. A vector of another size fails the job."""
+    require_columns(rows, [column], "the stage's input")
+    checked = f"if(size(_values) = {size}, _values, raise_error('the stage was fitted on {size} values per row'))"
+    return derive(rows.withColumn("_values", vector_to_array(F.col(quoted(column)))), _values=checked)
+
+
+def _adding(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    if taken := {name.lower() for name in columns} & {name.lower() for name in rows.columns}:
+        raise ValueError(f"the stage's input already has the columns {', '.join(sorted(taken))}")
+    return rows.withColumns(columns).drop("_values")
+
+
+class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+    """Takes its parameters as keywords, and is saved as these parameters."""
+
+    def __init__(self, **params):
+        super().__init__()
+        self._setDefault(**self._defaults())
+        self._set(**params)
+
+    def _defaults(self) -> dict:
+        return {}
+
+
+class _FillingParams(_Stage, HasInputCols, HasOutputCol):
+    countCol = _param("countCol", "column for a row's number of filled values; none if empty", TypeConverters.toString)
+
+    def _defaults(self) -> dict:
+        return {"outputCol": "filled", "countCol": ""}
+
+
+class MedianFiller(_FillingParams, Estimator):
+    """Learns the exact median of each of the ``inputCols``; a column without finite values gets 0."""
+
+    def _fit(self, dataset: DataFrame) -> MedianFillerModel:
+        require_columns(dataset, self.getInputCols(), "the stage's input")
+        medians = MedianImputer.fit(dataset, self.getInputCols()).medians
+        return self._copyValues(MedianFillerModel(medians=list(medians.values())))
+
+
+class MedianFillerModel(_FillingParams, Model):
+    """Assembles the ``inputCols`` into a vector, with the median for every null, NaN or infinite value."""
+
+    medians = _param("medians", "the fill value of each input column")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        values = _feature_array(dataset, self.getInputCols())
+        imputer = MedianImputer(_by_position(self.getOrDefault(self.medians)))
+        added = {self.getOutputCol(): array_to_vector(F.expr(imputer.filled(values)))}
+        if count := self.getOrDefault(self.countCol):
+            added[count] = F.expr(f"size(filter({values}, value -> ({is_finite('value')}) IS NOT TRUE))")
+        return _adding(dataset, added)
+
+
+class _ScalingParams(_Stage, HasInputCol, HasOutputCol):
+    def _defaults(self) -> dict:
+        return {"inputCol": "filled", "outputCol": "features"}
+
+
+class PopulationScaler(_ScalingParams, Estimator):
+    """Learns each element's mean and population standard deviation; a constant element is divided by 1."""
+
+    def _fit(self, dataset: DataFrame) -> PopulationScalerModel:
+        summary = Summarizer.metrics("count", "mean", "std", "min", "max").summary(F.col(quoted(self.getInputCol())))
+        n, means, deviations, lows, highs = dataset.select(summary).first()[0]
+        scales = deviations.toArray() * math.sqrt((n - 1) / n)
+        scales[(lows.toArray() == highs.toArray()) | (scales == 0)] = 1.0
+        return self._copyValues(PopulationScalerModel(means=means, scales=scales))
+
+
+class PopulationScalerModel(_ScalingParams, Model):
+    """Centres and scales a vector."""
+
+    means = _param("means", "what is subtracted from each element")
+    scales = _param("scales", "what each element is then divided by")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scaler = Standardizer(*(_by_position(self.getOrDefault(part)) for part in (self.means, self.scales)))
+        rows = _with_values(dataset, self.getInputCol(), len(scaler.means))
+        return _adding(rows, {self.getOutputCol(): array_to_vector(F.expr(scaler.standardized("_values")))})
+
+
+class _LogisticParams(_Stage, HasFeaturesCol, HasLabelCol, HasProbabilityCol, HasMaxIter):
+    c = _param("c", "the inverse strength of the L2 penalty on the summed log loss", TypeConverters.toFloat)
+
+    def _defaults(self) -> dict:
+        return {"c": 1.0, "maxIter": 1000}
+
+
+class LogisticBaseline(_LogisticParams, Estimator):
+    """Fits the unweighted L2 logistic regression on the rows labelled 0 or 1; fails unless both occur."""
+
+    def _fit(self, dataset: DataFrame) -> LogisticBaselineModel:
+        label, vector = F.col(quoted(self.getLabelCol())), F.col(quoted(self.getFeaturesCol()))
+        rows = dataset.where(label.isin(0, 1)).select(
+            F.lit("baseline").alias("model"), label.cast("int").alias("y"), vector_to_array(vector).alias("x")
+        )
+        names = [str(position) for row in rows.take(1) for position in range(len(row.x))]
+        fits = fit_logistic_models(rows, names, c=self.getOrDefault(self.c), max_iterations=self.getMaxIter())
+        if not fits:
+            raise ValueError("the train rows must have both classes")
+        weights, intercept = list(fits["baseline"].weights.values()), fits["baseline"].intercept
+        return self._copyValues(LogisticBaselineModel(coefficients=weights, intercept=intercept))
+
+
+class LogisticBaselineModel(_LogisticParams, Model):
+    """Adds the probability of label 1 as a double."""
+
+    coefficients = _param("coefficients", "the weight of each element")
+    intercept = _param("intercept", "the log-odds of a vector of zeros", TypeConverters.toFloat)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        model = LogisticModel(_by_position(self.getOrDefault(self.coefficients)), self.getOrDefault(self.intercept))
+        rows = _with_values(dataset, self.getFeaturesCol(), len(model.weights))
+        return _adding(rows, {self.getProbabilityCol(): F.expr(sigmoid(model.log_odds("_values", model.weights)))})
+
+
+class _BundleWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.bundle.save(self.sparkSession, f"{path}/bundle")
+
+
+class _BundleReader(DefaultParamsReader):
+    def load(self, path: str) -> BundleScorer:
+        stage = super().load(path)
+        stage.bundle = Bundle.load(self.sparkSession, f"{path}/bundle")
+        return stage
+
+
+class BundleScorer(_Stage, HasProbabilityCol, HasPredictionCol, Model):
+    """A finished bundle of any kind as a stage. It picks its features by name, and is saved with the bundle inside."""
+
+    def __init__(self, bundle: Bundle | None = None, **params):
+        super().__init__(**params)
+        self.bundle = bundle
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.bundle.input_columns, "the stage's input")
+        inputs = dataset.selectExpr("struct(*) AS _row", *map(quoted, self.bundle.input_columns))
+        rows = self.bundle.score(inputs).selectExpr("_row.*", "struct(p, prediction) AS _values")
+        return _adding(
+            rows, {self.getProbabilityCol(): F.col("_values.p"), self.getPredictionCol(): F.col("_values.prediction")}
+        )
+
+    def write(self) -> DefaultParamsWriter:
+        return _BundleWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _BundleReader(cls)
+
+
+class StackedClassifier(
+    _Stage, HasInputCols, HasLabelCol, HasValidationIndicatorCol, HasProbabilityCol, HasPredictionCol, Estimator
+):
+    """Fits the stacked ensemble on rows that are distinct by customer and snapshot, and gives a :class:`BundleScorer`.
+
+    The rows marked in ``validationIndicatorCol`` only choose the primary booster's settings and the threshold.
+    """
+
+    grid = _param("grid", "the fields of each booster setting to try", TypeConverters.toList)
+    secondary = _param("secondary", "the fields of the second booster's settings", TypeConverters.identity)
+    numFolds = _param("numFolds", "the number of folds that the weights are learned on", TypeConverters.toInt)
+    fitDir = _param("fitDir", "a folder that keeps finished fits for a rerun; none if empty", TypeConverters.toString)
+
+    def _defaults(self) -> dict:
+        grid = list(map(asdict, SEARCH_GRID.values()))
+        return {"grid": grid, "secondary": asdict(BOOSTERS[SECONDARY]), "numFolds": FOLDS, "fitDir": ""}
+
+    def _fit(self, dataset: DataFrame) -> BundleScorer:
+        features, label, folder = self.getInputCols(), quoted(self.getLabelCol()), self.getOrDefault(self.fitDir)
+        require_columns(dataset, [*SNAPSHOT_KEY, *features], "the stage's input")
+        split = f"if({quoted(self.getValidationIndicatorCol())}, 'validation', 'train') AS split"
+        rows = dataset.where(f"{label} IN (0, 1)")
+        rows = rows.selectExpr(*SNAPSHOT_KEY, split, f"int({label}) AS y", *map(quoted, features))
+        data = TrainingSet.from_columns(rows, features)
+        bundle, _ = fit_stack(
+            Folds.deal(data, self.getOrDefault(self.numFolds)),
+            {config: BoosterSettings(**fields) for config, fields in enumerate(self.getOrDefault(self.grid), 1)},
+            BoosterSettings(**self.getOrDefault(self.secondary)),
+            FitStore(folder) if folder else None,
+        )
+        scores = bundle.score_vectors(data.rows.where("split = 'validation'")).select("split", "y", "p")
+        threshold = best_thresholds(scores, ["split"]).first().threshold
+        return self._copyValues(BundleScorer(replace(bundle, thresholds={STACKED: threshold})))
+
+
+def baseline_chain(features: list[str], label: str, probability: str = "probability", count: str = "") -> Pipeline:
+    """Median filling, standardization and the logistic baseline, to be fitted as one unit."""
+    filler = MedianFiller(inputCols=features, outputCol="_baseline_filled", countCol=count)
+    scaler = PopulationScaler(inputCol=filler.getOutputCol(), outputCol="_baseline_scaled")
+    learner = LogisticBaseline(featuresCol=scaler.getOutputCol(), labelCol=label, probabilityCol=probability)
+    return Pipeline(stages=[filler, scaler, learner])
