@@ -91,18 +91,6 @@ class PartitionedTable:
         """Replace exactly the partitions that ``rows`` fall in."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key isn't stored yet, each once. Appending them again after a stop adds what is missing.
-
-        Rows with the same key must be copies. They then share a partition, so only the touched partitions
-        are searched. ``rows`` are computed once.
-        """
-        rows = materialize(rows)
-        stored = self.read(distinct_values(rows, self.partition)).select(*keys)
-        # Looked up in this direction, a small batch only scans the stored keys and doesn't shuffle them.
-        known = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        return rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching a stored file."""
         # Under an attempt number of its own, the append can't commit files that a killed one left behind.

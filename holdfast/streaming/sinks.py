@@ -2,7 +2,8 @@
 
 Repeats and late rows may come after any delay, so no watermark could ever expire their ids from a state
 store. The stored tables are the state instead. Every merge is idempotent and independent of order, which
-makes the result the same for any arrival order, batch size or restart. A batch only adds files of its own size.
+makes the result the same for any arrival order, batch size or restart. A batch only adds files of its own size,
+and looks for its repeats only in the files that a key index can't rule out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from holdfast.operators.activity import ACTIVITIES
 from holdfast.operators.cleaning import latest_versions, with_month
 from holdfast.operators.landing import VERSION, sort_deliveries, unversioned
 from holdfast.operators.monitoring import PRODUCTION_THRESHOLD, score_health, score_tallies
+from holdfast.sources.key_index import KeyIndex
 from holdfast.sources.schemas import CUSTOMERS, SCORE_LOG, SNAPSHOT_KEY, USAGE, Source
 from holdfast.sources.workspace import materialize
 from holdfast.sources.writers import PartitionedTable, write_partitioned
@@ -51,9 +53,10 @@ class SilverEvents(Sink):
     def __init__(self, spark: SparkSession, source: Source, path: str):
         self._source = source
         self._table = _open(spark, path, f"{source.ddl}, month date", "month")
+        self._index = KeyIndex(self._table, [source.key])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(self._table.unseen(with_month(batch, self._source), [self._source.key]))
+        self._table.append(self._index.unseen(with_month(batch, self._source)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -63,8 +66,8 @@ class _MonthlySummary(Sink):
     """Keeps the keys seen so far by month, and adds the tallies of a batch's new rows to those stored."""
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str, keys: list[str], month: str):
-        self._keys = keys
         self._seen = _open(spark, f"{folder}/seen", ddl, month)
+        self._index = KeyIndex(self._seen, keys)
         self._tallies = LayeredTable(spark, f"{folder}/tallies", self._tally(self._seen.read([])).schema, self._add_up)
 
     @abstractmethod
@@ -77,7 +80,7 @@ class _MonthlySummary(Sink):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Tallies come first: once some keys of the batch are stored, its rows no longer all look new.
-        new = materialize(self._seen.unseen(batch.select(*self._seen.schema.names), self._keys))
+        new = materialize(self._index.unseen(batch.select(*self._seen.schema.names)))
         self._tallies.add(self._tally(new), batch_id)
         self._seen.append(new)
 
