@@ -1,12 +1,11 @@
-"""Stationarity tests and ARIMA forecasts for many monthly series at once.
+"""ARIMA forecasts for many monthly series at once.
 
-Both need a small least-squares fit per series, which Spark has no aggregate for. Spark builds and spreads
-the series, and each fit sees the few dozen months of one of them.
+Each needs a small iterative fit, which Spark has no aggregate for. Spark builds and spreads the series, and each
+fit sees the few dozen months of one of them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,13 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import derive, literal
+from holdfast.functions.sql import derive
 from holdfast.sources.workspace import ship_package
 from holdfast.timeline import shift_month
 
-# The large-sample 5% critical value of the Dickey-Fuller test with a constant and no trend.
-CRITICAL_VALUE = -2.86
-
 
 def _per_series(
     series: DataFrame, by: Sequence[str], result_ddl: str, fit: Callable[[list, date], Iterable[tuple]]
@@ -45,37 +41,6 @@ def _per_series(
     return series.repartition(spark.sparkContext.defaultParallelism, *by).groupBy(*by).applyInArrow(apply, schema)
 
 
-def dickey_fuller_statistic(totals: Sequence, lags: int) -> float | None:
-    """The t-value of the last level in the regression of each change on it, a constant and ``lags`` earlier changes.
-
-    The statistic has no unit, so the totals are scaled to whole numbers, which Bareiss elimination keeps whole. Being
-    exact, it tells dependent regressors and perfect fits, which give None, from merely ill-conditioned ones.
-    """
-    ratios = [total.as_integer_ratio() for total in np.asarray(totals, dtype=object)]
-    scale = math.lcm(*(denominator for _, denominator in ratios))
-    levels = np.array([numerator * scale // denominator for numerator, denominator in ratios], dtype=object)
-    changes = np.diff(levels)
-    freedom = len(changes) - 2 * lags - 2
-    if freedom < 1:
-        return None
-    design = np.array([[1, *changes[t - lags : t], levels[t], changes[t]] for t in range(lags, len(changes))], object)
-    products, divisor = design.T @ design, 1
-    for _ in range(lags + 1):
-        if not (pivot := products[0, 0]):
-            return None
-        products = (pivot * products[1:, 1:] - np.outer(products[1:, 0], products[0, 1:])) // divisor
-        divisor = pivot
-    (level_squares, cross), (_, change_squares) = products
-    unexplained = level_squares * change_squares - cross * cross
-    return math.copysign(math.sqrt(freedom * cross * cross / unexplained), cross) if unexplained else None
-
-
-def stationarity_test(series: DataFrame, by: Sequence[str], lags: int = 1) -> DataFrame:
-    """The augmented Dickey-Fuller ``statistic`` of each series and whether it is ``stationary`` at the 5% level."""
-    tested = _per_series(series, by, "statistic double", lambda totals, _: [(dickey_fuller_statistic(totals, lags),)])
-    return derive(tested, stationary=f"statistic < {literal(CRITICAL_VALUE)}")
-
-
 def _lag_polynomial(parameters: np.ndarray, spacing: int) -> np.ndarray:
     """A polynomial with all roots outside the unit circle, from free parameters taken as partial correlations."""
     weights = np.ones(1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.sql import derive
 from holdfast.operators import forecasting, series
 from holdfast.operators.series import CITY_SERIES, CUSTOMER_SERIES, city_series, customer_series
+from holdfast.operators.stationarity import stationarity_test
 from holdfast.sources.readers import read_silver
 from holdfast.timeline import TIMELINE, Timeline
 
@@ -37,7 +38,14 @@ def city_stationarity_test(
     spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE, lags: int = 1
 ) -> DataFrame:
     """Test the monthly totals of the business and each city for stationarity (augmented Dickey-Fuller)."""
-    return forecasting.stationarity_test(city_series(read_silver(spark, data_dir), timeline.history), CITY_SERIES, lags)
+    return stationarity_test(city_series(read_silver(spark, data_dir), timeline.history), CITY_SERIES, lags)
+
+
+def customer_stationarity_test(
+    spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE, lags: int = 1
+) -> DataFrame:
+    """Test every customer's monthly series for stationarity, to tell steady habits from drifting ones."""
+    return stationarity_test(customer_series(read_silver(spark, data_dir), timeline.history), CUSTOMER_SERIES, lags)
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
 import pandas as pd
 
@@ -50,6 +53,24 @@ def standardized(values: pd.DataFrame, is_train: pd.Series) -> pd.DataFrame:
     return (filled - train.mean()) / train.std(ddof=0).where(train.nunique() > 1, 1.0)
 
 
+def dickey_fuller(totals, lags: int) -> float | None:
+    """The test statistic by elimination in exact fractions; None for dependent regressors or a perfect fit."""
+    levels = np.array([Fraction(total) for total in totals], object)
+    changes = np.diff(levels)
+    freedom = len(changes) - 2 * lags - 2
+    if freedom < 1:
+        return None
+    rows = [[Fraction(1), *changes[t - lags : t], levels[t], changes[t]] for t in range(lags, len(changes))]
+    products = np.array(rows, object).T @ np.array(rows, object)
+    for _ in range(lags + 1):
+        if not products[0, 0]:
+            return None
+        products = products[1:, 1:] - np.outer(products[1:, 0], products[0, 1:]) / products[0, 0]
+    (level_squares, cross), (_, change_squares) = products
+    unexplained = level_squares * change_squares - cross * cross
+    return math.copysign(math.sqrt(freedom * cross * cross / unexplained), cross) if unexplained else None
+
+
 def with_split(rows: pd.DataFrame) -> pd.DataFrame:
     dates, split = pd.to_datetime(rows.snapshot_date), pd.Series(None, rows.index, object)
     split[dates.between("2024-09-01", "2025-08-01")] = "train"

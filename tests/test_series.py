@@ -1,16 +1,20 @@
 """Time-series statistics against textbook linear algebra, and forecasts on series with a known law."""
 
+import random
 from decimal import Decimal
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from holdfast.operators.forecasting import Arima, dickey_fuller_statistic
+from holdfast.operators.forecasting import Arima
+from holdfast.operators.series import customer_series
+from holdfast.operators.stationarity import stationarity_test
 from holdfast.plans import timeseries
 from holdfast.plans.sql import plain_sql
-from tests.support import day, run_sql
+from holdfast.sources.readers import local_table, read_silver
+from holdfast.timeline import TIMELINE, month_start
+from tests import brute_force
+from tests.support import day, executed_plan, run_sql
 
 
 def test_partial_autocorrelations_solve_the_yule_walker_equations(spark, awkward):
@@ -45,11 +49,33 @@ def test_stationarity_statistic_is_the_least_squares_t_value(spark, awkward, lag
     assert all(row.stationary == (None if row.statistic is None else row.statistic < -2.86) for row in rows)
 
 
-@settings(deadline=None, database=None, max_examples=40)
-@given(st.lists(st.integers(0, 50), min_size=2, max_size=38), st.integers(1, 10**6), st.integers(-(10**15), 10**15))
-def test_scaling_and_shifting_a_series_leaves_its_statistic(totals, factor, shift):
-    moved = [Decimal(total * factor + shift) / 100 for total in totals]
-    assert dickey_fuller_statistic(moved, 1) == dickey_fuller_statistic(totals, 1)
+def _nearly(values: dict) -> dict:
+    return {key: None if value is None else pytest.approx(value, rel=1e-9, abs=1e-9) for key, value in values.items()}
+
+
+@pytest.mark.parametrize("lags", [0, 1, 2])
+def test_scaled_shifted_and_degenerate_series_get_the_exact_statistic(spark, lags):
+    draw = random.Random(lags)
+    series = [[draw.randint(0, top) for _ in range(draw.randint(1, 38))] for top in (1, 50) for _ in range(100)]
+    series += [[7] * 20, list(range(20)), [0, 3] * 10, [2**month for month in range(20)], [0] * 19 + [4], [4] + [0] * 19]
+    series += [[draw.randint(0, 50) + 10**7 * (month == spike) for month in range(38)] for spike in range(38)]
+    rows = []
+    for number, totals in enumerate(series):
+        factor, shift = draw.randint(1, 10**6), draw.randint(-(10**19), 10**19)
+        rows += [(number, month_start(at), Decimal(total * factor + shift) / 100) for at, total in enumerate(totals)]
+    tested = stationarity_test(local_table(spark, rows, "id int, month date, total decimal(38,2)"), ["id"], lags)
+    expected = {number: brute_force.dickey_fuller(totals, lags) for number, totals in enumerate(series)}
+    assert dict(tested.select("id", "statistic").collect()) == _nearly(expected)
+
+
+def test_every_customer_is_tested_inside_the_jvm_on_the_panels_own_shuffle(spark, awkward):
+    series = customer_series(read_silver(spark, awkward), TIMELINE.history)
+    tested = timeseries.customer_stationarity_test(spark, awkward)
+    assert "Python" not in executed_plan(tested)
+    assert executed_plan(tested).count("Exchange") == executed_plan(series).count("Exchange")
+    totals = series.toPandas().sort_values("month").groupby(["customer_id", "metric"])
+    expected = {key: brute_force.dickey_fuller(rows.total, 1) for key, rows in totals}
+    assert {row[:2]: row.statistic for row in tested.collect()} == _nearly(expected)
 
 
 def test_arima_continues_series_with_a_known_law():
