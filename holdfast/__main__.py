@@ -23,7 +23,8 @@ OPTIONS = {
     "calibrated_dir": {"help": "output folder of monthly_scoring"},
     "stacked_dir": {"help": "output folder of ensemble_scoring"},
     "k": {"type": int, "help": "number of features to name per alert"},
-    "months": {"type": date.fromisoformat, "nargs": "+", "help": "snapshot dates to score"},
+    "months": {"type": date.fromisoformat, "nargs": "+", "help": "snapshot dates to score or to run"},
+    "days_dir": {"help": "output folder of bucketed_features, whose customer-days are used as they are"},
     "snapshot": {"type": date.fromisoformat, "help": "snapshot date to score"},
     "steps": {"choices": STEPS, "nargs": "+", "help": "steps to run"},
     "boosters": {"choices": list(BOOSTERS), "nargs": "+", "help": "boosters to train"},

@@ -37,7 +37,7 @@ PROCESSED_FEATURES = (
     *trailing.MARKETING_WINDOWS.columns,
 )
 
-_ALL_TRAILING = trailing.combine(
+ALL_TRAILING = trailing.combine(
     [
         trailing.ACTIVITY_RECENCY,
         trailing.ACTIVE_DAYS,
@@ -88,8 +88,8 @@ def processed_dataset(silver: Silver, timeline: Timeline, codes: DataFrame) -> D
     customers = _demographics(silver)
     for column in DEMOGRAPHICS:
         customers = encode(customers, codes, column)
-    panel = _labelled_panel(silver, timeline, _ALL_TRAILING.measures, trailing.LOOKBACK).join(customers, "customer_id")
-    columns = {**_ALL_TRAILING.columns, **trailing.PLAN_FEATURES, **STATIC_FEATURES}
+    panel = _labelled_panel(silver, timeline, ALL_TRAILING.measures, trailing.LOOKBACK).join(customers, "customer_id")
+    columns = {**ALL_TRAILING.columns, **trailing.PLAN_FEATURES, **STATIC_FEATURES}
     rows = panel.selectExpr(*SNAPSHOT_KEY, LABEL, *named(columns)).where(timeline.calendar.holds())
     rows = encode(trailing.with_event_variety(rows, silver), codes, "subscription_tier")
     rows = rows.withColumnRenamed("customer_tenure", "tenure_days")

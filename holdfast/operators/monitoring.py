@@ -12,6 +12,7 @@ from holdfast.functions.sql import aggregate, derive, first_match, literal, lite
 from holdfast.functions.vectors import cells, vectorize
 from holdfast.operators.metrics import VALID_SCORE
 from holdfast.operators.quantiles import landmarks
+from holdfast.operators.sketches import MonthlySketches
 from holdfast.sources.schemas import SNAPSHOT_KEY
 from holdfast.timeline import Period
 
@@ -49,10 +50,18 @@ def _against_baseline(summaries: DataFrame, by: Sequence[str], carry: Sequence[s
     return derive(months, psi=f"aggregate({terms}, 0D, (total, term) -> total + term)")
 
 
-def feature_stability(rows: DataFrame, features: Sequence[str], baseline: Period) -> DataFrame:
-    """Stability index per feature and later month, over the baseline's exact deciles and a bin for missing values."""
+def feature_stability(
+    rows: DataFrame, features: Sequence[str], baseline: Period, sketches: MonthlySketches | None = None
+) -> DataFrame:
+    """Stability index per feature and later month, over the baseline's exact deciles and a bin for missing values.
+
+    Stored ``sketches`` save one of the two passes that find the deciles.
+    """
     vectors = vectorize(rows, features)
-    marks = landmarks(vectors.where(baseline.holds()), features, quantiles=BINS)
+    if sketches:
+        (marks,) = sketches.landmarks(vectors, {1: baseline}, BINS).values()
+    else:
+        marks = landmarks(vectors.where(baseline.holds()), features, quantiles=BINS)
     per_feature = BINS - 1
     edges = literal_array(edge for name in features for edge in marks[name].quantiles(BINS) or [math.inf] * per_feature)
     edges_below = " + ".join(f"int(value > edges[position * {per_feature} + {edge}])" for edge in range(per_feature))

@@ -14,9 +14,9 @@ relative to the snapshot. :func:`snapshot_panel` computes any set of measures to
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,13 +154,37 @@ def snapshot_panel(silver: Silver, measures: Iterable[Measure], calendar: Period
         days = _customer_days(silver, {measure: column_of[measure] for measure in scan}, period)
         rows = rows.unionByName(days, allowMissingColumns=True)
     rows = rows.repartition("customer_id").join(lives, "customer_id").where("day IS NULL OR day >= signup_date")
+    return panel_of_days(rows, column_of)
 
+
+def panel_of_days(days: DataFrame, column_of: Mapping[Measure, str]) -> DataFrame:
+    """The panel of customer-days that have their reach, their customer's life span and each measure's facts."""
     panel = aggregate(
-        _hand_to_snapshots(rows),
+        _hand_to_snapshots(days),
         [*SNAPSHOT_KEY, "signup_date", "closed_date"],
         **{measure.name: _over_span(measure, column) for measure, column in column_of.items()},
     )
-    return _carry_open_spans(panel, measures)
+    return _carry_open_spans(panel, list(column_of))
+
+
+def daily_facts(events: DataFrame, column_of: Mapping[Measure, str]) -> DataFrame:
+    """One table's events as a row per customer and ``day``, with each measure's fact in the given column."""
+    return aggregate(_event_values(events, column_of), ["customer_id", "day"], **_per_day(column_of))
+
+
+def with_reach(days: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """Add the numbers of the first and the last month whose snapshot sees the ``day`` in one of the spans."""
+    firsts, lasts = zip(*(span.snapshots for span in spans), strict=True)
+    return derive(days, first_seen=f"least({', '.join(firsts)}, NULL)", last_seen=f"greatest({', '.join(lasts)}, NULL)")
+
+
+def days_seen(spans: Sequence[Span], period: Period) -> tuple[date | None, date | None]:
+    """The first day that a snapshot of the period sees in one of the spans, and the day after the last; None if open."""
+    firsts, lasts = [span.first for span in spans], [span.last for span in spans]
+    return (
+        None if None in firsts else period.first + timedelta(days=min(firsts)),
+        None if None in lasts else period.last + timedelta(days=max(lasts) + 1),
+    )
 
 
 def join_snapshots(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -195,22 +219,28 @@ def _customer_days(silver: Silver, column_of: dict[Measure, str], period: Period
     """One table's facts per customer and ``day``, with the first and last month whose snapshot sees that day."""
     source = next(iter(column_of)).source
     spans = list(dict.fromkeys(measure.span for measure in column_of))
-    values = _seen_by_any(silver, source, spans, period).selectExpr(
+    events = _seen_by_any(silver, source, spans, period)
+    if all(measure.only_latest_event for measure in column_of):
+        days = _last_of_alike_days(_event_values(events, column_of), _per_day(column_of), spans, period)
+    else:
+        days = daily_facts(events, column_of)
+    return with_reach(days, spans)
+
+
+def _event_values(events: DataFrame, column_of: Mapping[Measure, str]) -> DataFrame:
+    source = next(iter(column_of)).source
+    values = events.selectExpr(
         source.key,
         "customer_id",
         f"date({source.time}) AS day",
         *named({column: measure.value for measure, column in column_of.items()}),
     )
     # Repeats change no minimum or maximum, so only sums pay for the shuffle that removes them.
-    if any(measure.per_day == "sum" for measure in column_of):
-        values = values.distinct()
-    facts = {column: f"{measure.per_day}({column})" for measure, column in column_of.items()}
-    if all(measure.only_latest_event for measure in column_of):
-        days = _last_of_alike_days(values, facts, spans, period)
-    else:
-        days = aggregate(values, ["customer_id", "day"], **facts)
-    firsts, lasts = zip(*(span.snapshots for span in spans), strict=True)
-    return derive(days, first_seen=f"least({', '.join(firsts)}, NULL)", last_seen=f"greatest({', '.join(lasts)}, NULL)")
+    return values.distinct() if any(measure.per_day == "sum" for measure in column_of) else values
+
+
+def _per_day(column_of: Mapping[Measure, str]) -> dict[str, str]:
+    return {column: f"{measure.per_day}({column})" for measure, column in column_of.items()}
 
 
 def _last_of_alike_days(values: DataFrame, facts: dict[str, str], spans: Sequence[Span], period: Period) -> DataFrame:
@@ -224,14 +254,12 @@ def _last_of_alike_days(values: DataFrame, facts: dict[str, str], spans: Sequenc
 
 def _seen_by_any(silver: Silver, source: Source, spans: Sequence[Span], period: Period) -> DataFrame:
     """The events that some snapshot of the period sees. The range prunes partitions and reaches the scan."""
-    firsts, lasts = [span.first for span in spans], [span.last for span in spans]
+    start, end = days_seen(spans, period)
     time_type, months, times = source.columns[source.time], ["true"], ["true"]
-    if None not in firsts:
-        start = period.first + timedelta(days=min(firsts))
+    if start:
         months.append(f"month >= {literal(start.replace(day=1))}")
         times.append(f"{source.time} >= cast({literal(start)} AS {time_type})")
-    if None not in lasts:
-        end = period.last + timedelta(days=max(lasts) + 1)
+    if end:
         months.append(f"month < {literal(end)}")
         times.append(f"{source.time} < cast({literal(end)} AS {time_type})")
     return silver.skipping_months(unless=" AND ".join(months))[source].where(" AND ".join(times))

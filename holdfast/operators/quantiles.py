@@ -55,6 +55,22 @@ class Landmarks:
         return [self._at_rank(-(-part * self.count // parts)) for part in range(1, parts)] if self.count else []
 
 
+def bracket_shares(quantiles: int, margin: float) -> list[float]:
+    """The shares of the values that lie below each end of a bracket, for the median and the quantiles in order."""
+    shares = sorted({0.5, *(part / quantiles for part in range(1, quantiles))})
+    return [min(max(share + side * margin, 0.0), 1.0) for share in shares for side in (-1, 1)]
+
+
+def holds_a_quantile(quantiles: int) -> str:
+    """SQL for whether a group of ``cells``, with its running totals, holds a middle value or one of the quantiles."""
+    below = "(cells_through - cells)"
+    wanted = [f"2 * cells_through >= cells_total AND 2 * {below} <= cells_total"]
+    if quantiles:
+        passed = f"least(cells_through * {quantiles} div cells_total, {quantiles - 1})"
+        wanted.append(f"{passed} > {below} * {quantiles} div cells_total")
+    return " OR ".join(wanted)
+
+
 def landmarks(
     rows: DataFrame, columns: Sequence[str], quantiles: int = 0, rank_error: float = 0.0005
 ) -> dict[str, Landmarks]:
@@ -64,8 +80,7 @@ def landmarks(
     a sketch, which brackets each quantile. In the second, every value outside the brackets counts as the end of a
     bracket beside it. That moves no quantile, and only the few distinct values inside are shuffled and ranked.
     """
-    shares = sorted({0.5, *(part / quantiles for part in range(1, quantiles))})
-    ends = [min(max(share + side * 2 * rank_error, 0.0), 1.0) for share in shares for side in (-1, 1)]
+    ends = bracket_shares(quantiles, 2 * rank_error)
     values = derive(cells(rows), value=finite_or("value"))
     sketches = aggregate(
         values,
@@ -83,7 +98,7 @@ def landmarks(
     def brackets(position: int) -> list[float]:
         # The error of a sketch of few values is a whole rank, so they are all ranked.
         usable = position in summaries and summaries[position].n * rank_error >= 2
-        return summaries[position].ends if usable else [-math.inf, math.inf] * len(shares)
+        return summaries[position].ends if usable else [-math.inf, math.inf] * (len(ends) // 2)
 
     listed = literal_array(end for position in range(len(columns)) for end in brackets(position))
     own = [f"ends[position * {len(ends)} + {end}]" for end in range(len(ends))]
@@ -91,11 +106,7 @@ def landmarks(
     moved = derive(derive(values.where("isnotnull(value)"), ends=listed), value=f"CASE {inside} ELSE {own[-1]} END")
     counts = aggregate(moved, ["position", "value"], cells="count(*)")
 
-    below = "(cells_through - cells)"
-    wanted = [f"2 * cells_through >= cells_total AND 2 * {below} <= cells_total"]
-    if quantiles:
-        wanted.append(f"cells_through * {quantiles} div cells_total > {below} * {quantiles} div cells_total")
-    marked = running_totals(counts, ["position"], ["value"], ["cells"]).where(" OR ".join(wanted))
+    marked = running_totals(counts, ["position"], ["value"], ["cells"]).where(holds_a_quantile(quantiles))
     marked = sorted(marked.select("position", "value", "cells_through").collect())
     found = dict.fromkeys(columns, Landmarks())
     for position, marks in groupby(marked, lambda mark: mark.position):

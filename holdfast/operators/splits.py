@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from holdfast.functions.sql import derive, first_match, literal
 from holdfast.operators.cleaning import distinct_rows
 from holdfast.operators.running import row_numbers
 from holdfast.sources.schemas import LABEL, SNAPSHOT_KEY
-from holdfast.timeline import Timeline, month_number, shift_month
+from holdfast.timeline import Period, Timeline, month_number, shift_month
 
 SEED = 42
 FOLDS = 5
@@ -58,6 +59,11 @@ class WalkForward:
         months = month_number(timeline.maturity_cutoff) - month_number(timeline.calendar.first)
         return range(1, (months - self.length) // self.step + 2)
 
+    def train_months(self, window: int, timeline: Timeline) -> Period:
+        """The snapshot dates that a window trains on."""
+        first = shift_month(timeline.calendar.first, (window - 1) * self.step)
+        return Period(first, shift_month(first, self.train) - timedelta(days=1))
+
     def assign(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
         """Each row once per window that holds it, with ``window_id`` and its ``role`` there."""
         windows, start = len(self.window_ids(timeline)), timeline.calendar.first

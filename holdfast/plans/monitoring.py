@@ -12,6 +12,7 @@ from holdfast.models.bundle import CALIBRATED, STACKED
 from holdfast.operators import monitoring
 from holdfast.operators.cleaning import distinct_rows
 from holdfast.operators.screening import feature_columns
+from holdfast.operators.sketches import MonthlySketches
 from holdfast.operators.splits import labelled_rows
 from holdfast.plans import scoring
 from holdfast.session import concurrently
@@ -22,11 +23,18 @@ from holdfast.sources.writers import distinct_values, write_partitioned
 from holdfast.timeline import TIMELINE, Timeline
 
 
-def feature_drift(spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE) -> DataFrame:
-    """Monitor data drift: the population stability index of every feature in each month after training."""
+def feature_drift(
+    spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE, out_dir: str | None = None
+) -> DataFrame:
+    """Monitor data drift: the population stability index of every feature in each month after training.
+
+    An ``out_dir`` keeps the sketches of the train months from one run to the next.
+    """
     table = read_feature_table(spark, data_dir)
-    features = feature_columns(table.columns)
-    return monitoring.feature_stability(distinct_rows(table, SNAPSHOT_KEY, features), features, timeline.train)
+    features, sketches = feature_columns(table.columns), None
+    if out_dir:
+        sketches = MonthlySketches(spark, f"{output_folder(spark, 'feature_drift', out_dir)}/sketches", features)
+    return monitoring.feature_stability(distinct_rows(table, SNAPSHOT_KEY, features), features, timeline.train, sketches)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE) -> DataFrame:
