@@ -4,12 +4,16 @@ The token streams of a host's pages are concatenated and their suffixes sorted.
 are occurrences of one substring, and a substring that many distinct pages hold belongs to the host's template.
 Blocks that such substrings cover are removed, and the runs of blocks with unique text are kept.
 
+The streams include the pages' outlines. A repeated run of an outline marks *slots* of the template, such as an advert
+or a dated footer, whose text differs on every page. Slots outside the element that holds the story are removed too.
+
 A large host has one suffix array for each bounded group of its pages. The groups' counts of pages are summed by the
 hash of each substring, so every page is judged by the counts of its whole host.
 
 Repetition alone can't find reader comments, which are unique, or the menu of a host's only page, and it would take
 the stock sentences out of articles. So the markup is heard as well: what it declares to be furniture goes, and
-what it declares to be the article goes only if most of the host's pages repeat it.
+what it declares to be the article goes only if most of the host's pages repeat it. A name that merely hints at
+furniture counts only where the host repeats that element, or its text is mostly links.
 """
 
 from __future__ import annotations
@@ -102,6 +106,12 @@ class Repeats:
         self._block_of = blocks[self._words] + self.block_offsets[page_of[self._words]]
         self.block_sizes = np.bincount(self._block_of, minlength=self.block_offsets[-1])
 
+        outlines = np.append(0, ends[:-1]) + np.arange(len(pages)) + [page.outline_start for page in pages]
+        outlines, every = outlines[owners(self.block_offsets)], [block for page in pages for block in page.blocks]
+        self._slots = outlines + np.array([block.place for block in every], np.int64)
+        hints = np.array([-1 if block.hint is None else block.hint for block in every], np.int64)
+        self._hints = np.where(hints < 0, len(symbols), outlines + hints)
+
         order = suffix_array(symbols)
         order = order[order + template.min_tokens <= (ends + np.arange(len(pages)))[page_of[order]]]
         alike = np.arange(len(order) - 1)
@@ -137,15 +147,36 @@ class Repeats:
         own, total = np.bincount(page_of, sizes * ~repeated, self._pages), np.bincount(page_of, sizes, self._pages)
         return own > self._template.own_share * total
 
-    def covered_blocks(self, chosen: np.ndarray) -> np.ndarray:
-        """Which blocks are covered by the ``chosen`` substrings."""
+    def _covered_tokens(self, chosen: np.ndarray) -> np.ndarray:
         starts = self._start[chosen[self._substring]]
         change = np.zeros(self._length + 1, np.int32)
         change[starts] += 1
         change[starts + self._template.min_tokens] -= 1
-        covered = np.bincount(self._block_of, np.cumsum(change)[self._words] > 0, len(self.block_sizes))
+        return np.cumsum(change) > 0
+
+    def covered_blocks(self, chosen: np.ndarray) -> np.ndarray:
+        """Which blocks are covered by the ``chosen`` substrings."""
+        covered = np.bincount(self._block_of, self._covered_tokens(chosen)[self._words], len(self.block_sizes))
         return covered >= self._template.block_share * self.block_sizes
 
+    def covered_in_outline(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which blocks have their placeholder, and which their hinted element, covered by the ``chosen`` substrings."""
+        covered = self._covered_tokens(chosen)
+        return covered[self._slots], covered[self._hints]
+
+
+def _beside_the_story(page: Page, removed: np.ndarray) -> np.ndarray:
+    """Which blocks lie outside the smallest element with the headline, a further block and most remaining words."""
+    words = offsets_of(np.where(removed, 0, [len(block.words) for block in page.blocks]))
+    outside, kept = np.zeros(len(removed), bool), offsets_of(~removed)
+    headline = next((at for at, block in enumerate(page.blocks) if block.headline and not removed[at]), -1)
+    for element in reversed(page.elements):
+        first, end = element.first, element.end
+        if first <= headline < end and kept[end] - kept[first] > 1 and 2 * (words[end] - words[first]) > words[-1]:
+            outside[:first] = outside[end:] = True
+            break
+    return outside
+
 
 def _unique_runs(blocks: Sequence[Block], removed: np.ndarray, repeated: np.ndarray) -> Iterator[Block]:
     """Of the runs between removed blocks, those that hold unique text or are marked.
@@ -180,13 +211,17 @@ def main_texts(
     repeated = repeats.covered_blocks(holders >= 2)
 
     holders = repeats.looked_up(totals[1]) if totals else repeats.holders(repeats.distinct_pages(repeated))
-    frequent = repeats.covered_blocks(holders >= max(2, template.page_share * holders[-1]))
+    common = holders >= max(2, template.page_share * holders[-1])
+    frequent, (slots, backed) = repeats.covered_blocks(common), repeats.covered_in_outline(common)
     pervasive = repeats.covered_blocks(holders >= max(4, template.marked_share * holders[-1]))
 
     blocks = [block for page in pages for block in page.blocks]
-    menus = np.array([block.linked_words >= template.block_share * len(block.words) for block in blocks], bool)
-    removed = np.where([block.marked for block in blocks], pervasive, frequent | menus)
+    links = np.array([block.linked_words / len(block.words) for block in blocks])
+    marked = np.array([block.marked for block in blocks], bool)
+    hinted = np.array([block.hint is not None for block in blocks], bool)
+    removed = np.where(marked & ~hinted, pervasive, frequent | backed | (links >= template.block_share))
     cuts = repeats.block_offsets[1:-1]
+    removed |= slots & ~marked & np.concatenate(list(map(_beside_the_story, pages, np.split(removed, cuts))))
     return [
         "\n".join(" ".join(block.words) for block in _unique_runs(page.blocks, *verdicts))
         for page, *verdicts in zip(pages, np.split(removed, cuts), np.split(repeated, cuts), strict=True)
@@ -256,7 +291,8 @@ def extract_main_text(
     change the result. Counts are summed twice: over all pages, which tells the distinct ones, and then over those.
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by its markup alone.
-    Null ids and repeated rows are kept; copies of a page never count against each other.
+    Null ids and repeated rows are kept; copies of a page never count against each other. A page of any length is
+    read whole, in some 60 times its size of memory. Other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html")
     rows = derive(rows, name=f"nullif(lower(regexp_extract(url, {literal(_HOST)})), '')")

@@ -1,4 +1,8 @@
-"""A web page as a stream of tokens, its tags and words, with the words grouped into blocks of text."""
+"""A web page as a stream of tokens, its tags and words, with the words grouped into blocks of text.
+
+The stream ends with the page's *outline*: its block tags once more, and one placeholder for each block. Outlines
+repeat across a host's pages even where the text that fills them doesn't.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 # Elements that end a block of text.
 BLOCK_TAGS = frozenset(
@@ -17,6 +22,8 @@ BLOCK_TAGS = frozenset(
 # Elements without content, and elements that the next one of their kind closes.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ITEM_TAGS = frozenset("dd dt li td th tr".split())
+# Elements that mark a few words inside a block.
+PHRASE_TAGS = frozenset("a abbr b cite code em font i ins label mark q s small span strong sub sup time u".split())
 # Elements, and words of a class, id or role, by which a page itself says that something is not its article.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 FURNITURE_NAMES = frozenset(
@@ -24,6 +31,11 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that only say where or in what shape. Beside any other word, as in "comments-open", a furniture word is a hint.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box button buttons container inner item items left link links list main page panel "
+    "posts primary right secondary section site slot top unit widget wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -38,39 +50,71 @@ _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
 
 _MAIN, _ARTICLE, _FURNITURE, _FORM, _LINK, _HEADLINE = 1, 2, 4, 8, 16, 32
 _CONTENT = _MAIN | _ARTICLE
+# How plainly an element's names call it furniture.
+_UNNAMED, _HINTED, _NAMED = range(3)
+_PLACEHOLDER = "< >"
 _TAG_FLAGS = {"article": _ARTICLE, "form": _FORM, "a": _LINK, "h1": _HEADLINE}
 
 
+@dataclass
+class Element:
+    """An element around the blocks from ``first`` up to ``end``. It opens at ``place`` in the outline."""
+
+    naming: int
+    place: int
+    first: int
+    end: int = 0
+
+
 @dataclass
 class Block:
-    """A paragraph, heading, list item or the like.
+    """A paragraph, heading, list item or the like, whose placeholder is at ``place`` in the outline.
 
-    ``marked`` ranks how plainly the page calls it content: 0, 1 in a main element, 2 in an article, 3 in both.
+    ``marked`` ranks how plainly the page calls it content: 0, 1 in a main element, 2 in an article, 3 in both. ``hint``
+    is the place of an element around it whose name hints at furniture.
     """
 
     marked: int
     headline: bool
+    place: int
     words: list[str] = field(default_factory=list)
     linked_words: int = 0
+    hint: int | None = None
+
+
+def _naming(label: str) -> int:
+    words = set() if _DESCRIPTIVE.match(label) else set(re.findall("[a-z]+", label))
+    if not words & FURNITURE_NAMES:
+        return _UNNAMED
+    return _NAMED if words <= FURNITURE_NAMES | LAYOUT_NAMES else _HINTED
 
 
 @lru_cache(maxsize=4096)
-def _describe(name: str, attributes: str) -> tuple[int, bool]:
-    """The flags that an element gives its content, and whether it is a header."""
+def _describe(name: str, attributes: str) -> tuple[int, int, str, bool]:
+    """The flags that an element gives its content, its naming, its token in the outline, and whether it is a header."""
     attributes = attributes.lower()
-    labels = " ".join("".join(found) for found in _LABEL.findall(attributes)).split()
-    names = {word for label in labels if not _DESCRIPTIVE.match(label) for word in re.findall("[a-z]+", label)}
     if name in ("html", "body"):
-        return 0, False
+        return 0, _UNNAMED, f"< {name} ", False
     if name == "main" or re.search(r"""\brole\s*=\s*["']?main\b""", attributes):
-        return _MAIN, False
-    if name in FURNITURE_TAGS or names & FURNITURE_NAMES or _HIDDEN.search(attributes):
-        return _FURNITURE, False
-    return _TAG_FLAGS.get(name, 0), "header" in (name, *names)
+        return _MAIN, _UNNAMED, f"< {name} ", False
+    labels = " ".join("".join(found) for found in _LABEL.findall(attributes)).split()
+    hints = re.sub("[0-9]+", "", " ".join(label for label in labels if _naming(label) == _HINTED))
+    flags = _FURNITURE if name in FURNITURE_TAGS or _HIDDEN.search(attributes) else _TAG_FLAGS.get(name, 0)
+    words = re.findall("[a-z]+", " ".join(label for label in labels if not _DESCRIPTIVE.match(label)))
+    return flags, max(map(_naming, labels), default=_UNNAMED), f"< {name} {hints}", "header" in (name, *words)
+
+
+def _outermost(elements: list[Element], blocks: int) -> list[Element | None]:
+    """For each block, the outermost of some elements, given in page order, that holds it."""
+    holders: list[Element | None] = [None] * blocks
+    for element in elements:
+        if element.first < element.end and holders[element.first] is None:
+            holders[element.first : element.end] = [element] * (element.end - element.first)
+    return holders
 
 
 class Page:
-    """``tokens`` in page order, and for each the number of its block in ``block_of``.
+    """``tokens`` in page order, from ``outline_start`` on those of the outline, and for each its ``block_of``.
 
     That number is -1 for tags and for words that the markup declares to be no part of the article. Scripts, styles
     and markup comments leave no tokens. Broken markup is read leniently: an end tag closes whatever is open inside
@@ -81,10 +125,12 @@ class Page:
         self.tokens: list[str] = []
         self.block_of: list[int] = []
         self.blocks: list[Block] = []
-        # Each open element with its flags and the name of the nearest block element, itself included.
-        self._open: list[tuple[str, int, str]] = [("", 0, "")]
+        self.elements: list[Element] = []
+        self._outline: list[str] = []
+        # Each open element with its flags, the name of the nearest block element, itself included, and its record.
+        self._open: list[tuple[str, int, str, Element | None]] = [("", 0, "", None)]
         self._open_names: Counter[str] = Counter()
-        self._in_block = self._in_word = False
+        self._in_block = self._in_word = self._has_main = False
 
         position = 0
         for found in _MARKUP.finditer(html):
@@ -94,6 +140,49 @@ class Page:
             if found["name"]:
                 self._tag(found["name"].lower(), found["end"], found["attributes"])
         self._text(html[position:])
+        while len(self._open) > 1:
+            self._close(self._open[-1][0])
+
+        self._apply_names()
+        self.outline_start = len(self.tokens)
+        self.tokens += self._outline
+        self.block_of += [-1] * len(self._outline)
+
+    def _apply_names(self) -> None:
+        """Drop the blocks in elements that are named as furniture, and note the hints on others.
+
+        No name counts against an element that holds the heart of the page: its article's headline, a headline together
+        with most of the words, or the longest block of what is left.
+        """
+        blocks, numbers = self.blocks, range(len(self.blocks))
+        words = [0, *accumulate(len(block.words) for block in blocks)]
+        headlines = [0, *accumulate(block.headline for block in blocks)]
+
+        def sparing(elements: list[Element], spared: list[int]) -> list[Element]:
+            return [element for element in elements if not any(element.first <= at < element.end for at in spared)]
+
+        def dominates(element: Element) -> bool:
+            first, end = element.first, element.end
+            return headlines[first] < headlines[end] and 2 * (words[end] - words[first]) > words[-1]
+
+        suspects = [element for element in self.elements if element.naming and not dominates(element)]
+        suspects = sparing(suspects, [at for at in numbers if blocks[at].headline and blocks[at].marked][:1])
+        if not suspects or not blocks:
+            return
+        named = _outermost([element for element in suspects if element.naming == _NAMED], len(blocks))
+        longest = max(numbers, key=lambda at: (not named[at], blocks[at].marked, len(blocks[at].words)))
+        if not named[longest] or blocks[longest].marked:
+            suspects = sparing(suspects, [longest])
+
+        named, hinted = (_outermost([e for e in suspects if e.naming == how], len(blocks)) for how in (_NAMED, _HINTED))
+        for block, element in zip(blocks, hinted, strict=True):
+            block.hint = element and element.place
+        before = [0, *accumulate(int(element is None) for element in named)]
+        renumbered = [-1 if named[at] else before[at] for at in numbers] + [-1]
+        self.blocks = [blocks[at] for at in numbers if not named[at]]
+        self.block_of = [renumbered[at] for at in self.block_of]
+        for element in self.elements:
+            element.first, element.end = before[element.first], before[element.end]
 
     def _tag(self, name: str, end: str, attributes: str) -> None:
         self.tokens.append(f"<{end} {name}")
@@ -101,6 +190,7 @@ class Page:
         if name in BLOCK_TAGS:
             self._in_block = self._in_word = False
         if end:
+            self._outline += [f"</ {name} "] * (name in BLOCK_TAGS)
             self._close(name)
             return
         if name in BLOCK_TAGS and name != "br" and self._open[-1][2] == "p":
@@ -110,20 +200,36 @@ class Page:
         if name in VOID_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
 
-        _, inherited, enclosing = self._open[-1]
-        flags, is_header = _describe(name, attributes)
+        _, inherited, enclosing, _ = self._open[-1]
+        flags, naming, token, is_header = _describe(name, attributes)
         if is_header and not inherited & _CONTENT:
-            flags |= _FURNITURE
+            flags, naming = flags | _FURNITURE * (name == "header"), _NAMED
         if flags & _CONTENT:
             # Some sites wrap the whole page in a form, or in an element named after the sidebar that it lays out.
+            if flags & _MAIN and not self._has_main:
+                self._has_main = True
+                for around in filter(None, (entry[-1] for entry in self._open)):
+                    around.naming = _UNNAMED
             inherited &= ~(_FORM | _FURNITURE if flags & _MAIN else _FORM)
-        self._open.append((name, inherited | flags, name if name in BLOCK_TAGS else enclosing))
+
+        element = None
+        if naming == _NAMED and name in PHRASE_TAGS:
+            flags |= _FURNITURE
+        elif name in BLOCK_TAGS or naming and name not in PHRASE_TAGS:
+            self._in_block = self._in_word = False
+            self.elements.append(element := Element(naming, len(self._outline), len(self.blocks)))
+            self._outline.append(token)
+        self._open.append((name, inherited | flags, name if name in BLOCK_TAGS else enclosing, element))
         self._open_names[name] += 1
 
     def _close(self, name: str) -> None:
         remaining = self._open_names[name] - 1
         while self._open_names[name] > max(remaining, 0):
-            self._open_names[self._open.pop()[0]] -= 1
+            closed, *_, element = self._open.pop()
+            self._open_names[closed] -= 1
+            if element:
+                element.end = len(self.blocks)
+                self._in_block = self._in_word = False
 
     def _text(self, raw: str) -> None:
         # A decimal reference of thousands of digits names no character, and is too long to be read as an integer.
@@ -135,7 +241,8 @@ class Page:
             self._in_word = self._in_word and not text
             return
         if not self._in_block:
-            self.blocks.append(Block(flags & _CONTENT, bool(flags & _HEADLINE)))
+            self.blocks.append(Block(flags & _CONTENT, bool(flags & _HEADLINE), len(self._outline)))
+            self._outline.append(_PLACEHOLDER)
         block = self.blocks[-1]
         self.block_of += [len(self.blocks) - 1] * len(words)
         if self._in_word and not text[0].isspace():

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm.boilerplate import extract_main_text, main_texts, suffix_array
+from holdfast.llm.boilerplate import Repeats, Template, extract_main_text, main_texts, suffix_array
 from holdfast.llm.jobs import page_texts
+from holdfast.llm.markup import Page
 from holdfast.sources.readers import local_table
 from tests.llm.corpus import prose, sample_rows, with_clashes
 
@@ -37,6 +38,66 @@ def test_suffixes_come_out_sorted(symbols):
     assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
 
 
+SOUP = st.lists(st.sampled_from(["a ", "b ", "<p>", "<b>"]), max_size=30).map("".join)
+
+
+@given(st.lists(SOUP, min_size=1, max_size=5))
+@settings(deadline=None)
+def test_page_counts_and_coverage_against_a_count_of_all_substrings(markups):
+    parsed, size = [Page(markup) for markup in markups], 3
+    runs = [[tuple(page.tokens[at : at + size]) for at in range(len(page.tokens) - size + 1)] for page in parsed]
+    counts, expected = Counter(run for own in runs for run in set(own)), []
+    for page, own in zip(parsed, runs, strict=True):
+        covered = {at + step for at, run in enumerate(own) if counts[run] >= 2 for step in range(size)}
+        for number in range(len(page.blocks)):
+            words = [at in covered for at, block in enumerate(page.block_of) if block == number]
+            expected.append(np.mean(words) >= 0.75)
+
+    repeats = Repeats(parsed, Template(min_tokens=size))
+    holders = repeats.holders(np.ones(len(parsed), bool))
+    assert sorted(holders[:-1]) == sorted(counts.values()) and holders[-1] == len(parsed)
+    assert repeats.covered_blocks(holders >= 2).tolist() == expected
+
+
+def test_slots_of_the_template_go_although_their_text_never_repeats():
+    def page(seed):
+        story = f"<div><h1>{prose(seed, 6)}</h1></div><div>{''.join(f'<p>{text}</p>' for text in article(seed))}</div>"
+        return f"<body><div>{prose(-seed - 500, 12)}</div><div>{story}</div><div>{prose(-seed - 900, 12)}</div></body>"
+
+    seeds = range(20, 30)
+    assert main_texts(list(map(page, seeds))) == ["\n".join([prose(seed, 6), *article(seed)]) for seed in seeds]
+    assert main_texts([page(20)])[0].startswith(prose(-520, 12))
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<article class="post comments-open">',
+        '<article class="post sponsored">',
+        '<div class="content-sidebar-wrap"><article>',
+        '<div class="sidebar-right"><article>',
+        '<div id="page" class="nav-closed"><article>',
+        '<div class="header-fixed"><article>',
+        '<main><article class="story share-enabled">',
+        '<div class="entry share-enabled">',
+    ],
+)
+def test_no_name_takes_away_the_story(opening, heading):
+    markups = [f"{opening}<{heading}>{prose(seed, 5)}</{heading}><p>{prose(-seed - 50, 40)}</p>" for seed in range(6)]
+    texts = [f"{prose(seed, 5)}\n{prose(-seed - 50, 40)}" for seed in range(6)]
+    assert main_texts(markups) == texts and main_texts(markups[:1]) == texts[:1]
+
+
+def test_a_hint_counts_only_if_the_host_repeats_its_element():
+    def page(seed, name):
+        story = f"<h1>{prose(seed, 5)}</h1><p>{prose(seed + 50, 60)}</p>"
+        return f"<article>{story}<div id={name}>{prose(seed + 90, 20)}</div></article>"
+
+    texts = main_texts([page(0, "social-history"), *(page(seed, f"reader-comment-{seed}") for seed in range(1, 9))])
+    assert [len(text.splitlines()) for text in texts] == [3] + [2] * 8
+
+
 def test_repetition_alone_removes_the_template_and_rotating_adverts():
     articles = [article(seed) for seed in range(20, 40)]
     texts = main_texts([unmarked_page(own, advert=at % 10) for at, own in enumerate(articles)])
