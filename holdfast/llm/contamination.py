@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -46,7 +47,7 @@ class Matching:
 
     A text holds an item if a substring is within ``error_rate`` edits per character of the whole item, or of any
     part of it that has at least ``part_chars``, about thirteen words. Items under ``min_chars`` would be found by
-    chance and match nothing.
+    chance that way, so they must occur without any edit and as whole words.
     """
 
     part_chars: int = 80
@@ -71,7 +72,7 @@ class Matching:
         """
         text, stride = fold(text), 2 * self.part_chars
         last = max(0, len(text) - 2 * stride)
-        starts = [*range(0, last, stride), last] if len(text) >= max(1, self.min_chars) else []
+        starts = [*range(0, last, stride), last] if text else []
         return [text[start : start + 2 * stride] for start in starts]
 
 
@@ -215,16 +216,38 @@ class PassageIndex:
         return fewest
 
 
+class PhraseIndex:
+    """Passages that are too short for edits. With no edit allowed, a passage is its own single q-gram."""
+
+    def __init__(self, passages: Sequence[str]) -> None:
+        self._automaton = ahocorasick.Automaton()
+        for number, passage in enumerate(passages):
+            self._automaton.add_word(passage, (number, len(passage)))
+        self._automaton.make_automaton()
+
+    def search(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """As :meth:`PassageIndex.search`, for the occurrences that neither start nor end inside a word."""
+        for number, text in enumerate(texts):
+            padded = f" {text} "
+            found = {
+                passage
+                for last, (passage, length) in self._automaton.iter(padded)
+                if not any(padded[edge : edge + 2].isalnum() for edge in (last - length, last))
+            }
+            if found:
+                yield np.full(len(found), number), np.array(list(found)), np.zeros(len(found), np.int32)
+
+
 def _search_block(docs: DataFrame, block: pa.Table, matching: Matching) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Batches) -> Iterator[Columns]:
         passages, keys = np.array(shared.value["passage"].to_pylist(), object), shared.value["key"].to_numpy()
-        grams = matching.gram_length(np.array([len(passage) for passage in passages], np.int64))
-        indexes = [
-            (PassageIndex(passages[grams == q], matching, q, partial=True), keys[grams == q])
-            for q in set(grams.tolist())
-        ]
+        lengths = np.array([len(passage) for passage in passages], np.int64)
+        grams, indexes = np.where(lengths < matching.min_chars, 0, matching.gram_length(lengths)), []
+        for q in set(grams.tolist()):
+            own = passages[grams == q]
+            indexes.append((PassageIndex(own, matching, q, partial=True) if q else PhraseIndex(own), keys[grams == q]))
         for chunk in text_chunks(batches):
             texts = [fold(text) for text in chunk["text"].to_pylist()]
             for index, own_keys in indexes:
@@ -240,7 +263,9 @@ def find_leaks(
     """``doc_id``, ``item_id`` and the fewest ``edits`` of a matching part, for every document that holds an item.
 
     ``benchmark`` has ``item_id`` and ``text``; it is searched ``block_size`` distinct passages at a time. Null and
-    empty texts match nothing. A null id is reported as such, and repeated rows are reported once.
+    empty texts match nothing. A null id is reported as such, and repeated rows are reported once. A text of any length
+    is searched whole, in some 30 times its size of memory. Other columns are ignored, and an empty table on either
+    side gives no rows.
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:

@@ -79,7 +79,16 @@ def test_whole_partial_and_reformatted_items_are_found_in_any_block(spark):
         (13, short[:20] + "#" + short[21:]),
     ]
     found = find_leaks(documents(spark, rows), benchmark(spark, items), block_size=15).collect()
-    assert Counter(map(tuple, found)) == Counter([(10, 1, 0), (10, None, 0), (11, 2, 0), (13, 1, 1), (13, None, 1)])
+    expected = [(10, 1, 0), (10, None, 0), (11, 2, 0), (13, 1, 1), (13, None, 1)]
+    expected += [(doc_id, 3, 0) for doc_id, text in rows if "ba" in text.lower().split()]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def test_short_items_are_found_verbatim_and_as_whole_words(spark):
+    items = [(1, "Who wrote Don Quixote?"), (2, "capital of Peru"), (3, " \n")]
+    texts = ["“WHO wrote\nDon Quixote?”Nobody.", "Who wrote Don Quijote?", "capital of Peru", "the capital of Perugia"]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items)).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (2, 2, 0)]
 
 
 def test_a_partial_quote_is_found_at_every_offset(spark):
