@@ -11,6 +11,8 @@ texts. Their weights can't be negative, so friendly words never cancel abuse; on
 
 from __future__ import annotations
 
+import logging
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -40,6 +42,8 @@ from holdfast.llm.texts import ODD, Texts, is_letter, mix
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import stash
 
+log = logging.getLogger(__name__)
+
 # Names of groups of people. A term is swapped for another one of its line.
 IDENTITY_TERMS = (
     ("woman", "man", "girl", "boy"),
@@ -54,7 +58,8 @@ IDENTITY_TERMS = (
     ("deaf", "blind", "disabled", "autistic", "elderly"),
 )
 STEM_BYTES = (4, 5, 6)
-SWEEPS = 100
+# The fit has converged when a sweep moves no weight by more than this.
+TOLERANCE = 1e-3
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -63,14 +68,16 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 class Training:
     """How the classifier is fitted.
 
-    At most ``max_examples`` labelled documents, chosen by a hash of their ids, and ``max_features`` features are
-    used. Together they bound what is collected for the fit. A feature needs a G statistic of ``min_evidence``
-    (10.83 is p = 0.001). ``sparsity`` weighs the sum of the weights and ``fairness`` the sum of the squared logit
-    changes, both against the summed log loss.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids; that bounds what is collected
+    for the fit. Every feature with a G statistic of ``min_evidence`` (10.83 is p = 0.001) takes part. If there are
+    more than ``width``, the strongest keep half of the weights to themselves and all others are hashed into the rest.
+    ``sparsity`` weighs the sum of the weights and ``fairness`` the sum of the squared logit changes, both against
+    the summed log loss. A fit that hasn't converged after ``max_sweeps`` says so in the log and in its model.
     """
 
     max_examples: int = 50_000
-    max_features: int = 4096
+    width: int = 4096
+    max_sweeps: int = 100
     min_evidence: float = 10.83
     sparsity: float = 0.5
     fairness: float = 1.0
@@ -122,6 +129,7 @@ class ToxicityModel:
     weights: np.ndarray
     length_weight: float
     intercept: float
+    converged: bool
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. A null text is empty and gets that of the intercept."""
@@ -171,11 +179,26 @@ def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
 
     apart = f"{log_likelihood('a', 'b')} + {log_likelihood(f'({toxic} - a)', f'({clean} - b)')}"
     rated = derive(counts, evidence=f"2 * ({apart} - ({log_likelihood(str(toxic), str(clean))}))")
-    best = rated.where(f"evidence >= {training.min_evidence}").orderBy(F.desc("evidence"), "key")
-    return np.array([row.key for row in best.limit(training.max_features).collect()], np.int64)
+    best = rated.where(f"evidence >= {training.min_evidence}").select("key", "evidence").toArrow()
+    return best.sort_by([("evidence", "descending"), ("key", "ascending")])["key"].to_numpy()
+
+
+def _slots(features: np.ndarray, width: int) -> np.ndarray:
+    """For each feature, the number of its weight."""
+    slots, own = np.arange(len(features)), width // 2
+    if len(features) > width:
+        slots[own:] = own + mix(features[own:]) % (width - own)
+    return slots
+
 
+def _slotted_design(column: pa.Array, features: pd.Index, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """:func:`_design` by weights instead of features: the values of features that share one are added."""
+    rows, found, values, lengths = _design(column, features)
+    cells, cell = np.unique(rows << 32 | slots[found], return_inverse=True)
+    return cells >> 32, cells & 0xFFFFFFFF, np.bincount(cell, values), lengths
 
-def _pair_matrix(examples: DataFrame, features: np.ndarray, swapper: IdentitySwapper) -> pa.Table:
+
+def _pair_matrix(examples: DataFrame, features: np.ndarray, slots: np.ndarray, swapper: IdentitySwapper) -> pa.Table:
     """The non-zero cells ``i``, ``j``, ``value`` of the sum of ``d d'`` over all counterfactual pairs."""
 
     def differences(batches: Batches) -> Iterator[Columns]:
@@ -183,7 +206,7 @@ def _pair_matrix(examples: DataFrame, features: np.ndarray, swapper: IdentitySwa
         for chunk in text_chunks(batches):
             naming = chunk["text"].filter(pc.match_substring_regex(chunk["text"], swapper.pattern, ignore_case=True))
             sentences = [sentence for text in naming.to_pylist() for pair in swapper.pairs(text) for sentence in pair]
-            rows, found, values, _ = _design(pa.array(sentences, pa.string()), index)
+            rows, found, values, _ = _slotted_design(pa.array(sentences, pa.string()), index, slots)
             cells, cell = np.unique(rows // 2 << 32 | found, return_inverse=True)
             change = np.bincount(cell, np.where(rows % 2, -values, values))
             cells, change = cells[change != 0], change[change != 0]
@@ -206,19 +229,21 @@ def _descend(rows: pa.Table, pairs: pa.Table, features: np.ndarray, training: Tr
     """Minimize the penalized loss by one damped Newton step per weight and sweep."""
     labels, lengths = rows["toxic"].to_numpy(), rows["length"].to_numpy()
     (found, offsets), (values, _) = unlisted(rows["found"].combine_chunks()), unlisted(rows["values"].combine_chunks())
-    columns = _by_feature(found, len(features), owners(offsets), values)
-    ties = _by_feature(pairs["i"].to_numpy(), len(features), pairs["j"].to_numpy(), pairs["value"].to_numpy())
+    width = min(len(features), training.width)
+    columns = _by_feature(found, width, owners(offsets), values)
+    ties = _by_feature(pairs["i"].to_numpy(), width, pairs["j"].to_numpy(), pairs["value"].to_numpy())
     typical = lengths.mean() if len(lengths) else 0.0
     dense = [np.ones(len(labels)), lengths - typical]
 
     prior = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 1))
-    weights, dense_weights, logits = np.zeros(len(features)), np.zeros(2), np.full(len(labels), prior)
+    weights, dense_weights, logits = np.zeros(width), np.zeros(2), np.full(len(labels), prior)
 
     def derivatives(at: np.ndarray | slice, cells: np.ndarray) -> tuple[float, float]:
         predicted = _sigmoid(logits[at])
         return ((predicted - labels[at]) * cells).sum(), (predicted * (1 - predicted) * cells**2).sum()
 
-    for _ in range(SWEEPS):
+    change = math.inf
+    for _ in range(training.max_sweeps):
         before = np.append(weights, dense_weights)
         for feature, ((at, cells), (tied, strengths)) in enumerate(zip(columns, ties, strict=True)):
             slope, curvature = derivatives(at, cells)
@@ -233,34 +258,48 @@ def _descend(rows: pa.Table, pairs: pa.Table, features: np.ndarray, training: Tr
             step = min(max(-(slope + dense_weights[term]) / (curvature + 1), -1), 1)
             dense_weights[term] += step
             logits += step * cells
-        if np.abs(np.append(weights, dense_weights) - before).max() < 1e-3:
+        if (change := np.abs(np.append(weights, dense_weights) - before).max()) < TOLERANCE:
             break
-    intercept = prior + dense_weights[0] - dense_weights[1] * typical
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(dense_weights[1]), float(intercept))
+    else:
+        log.warning("a toxicity weight still moved by %.2g in the last of %d sweeps", change, training.max_sweeps)
+    weights = weights[_slots(features, training.width)]
+    intercept, used = prior + dense_weights[0] - dense_weights[1] * typical, weights > 0
+    return ToxicityModel(features[used], weights[used], float(dense_weights[1]), float(intercept), change < TOLERANCE)
+
+
+def _first_by_hash(known: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest hash of their id. A threshold keeps nearly all others from being sorted."""
+    known = stash(known)
+    share = (count + 8 * math.sqrt(count) + 64) / max(known.count(), 1)
+    near = known.where(f"xxhash64(doc_id) <= {min(int(share * 2**64), 2**64 - 1) - 2**63}L")
+    return stash(near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the model to the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Other labels, null ids and labels without a document are ignored. A repeated id is one example, toxic if any of
-    its labels says so. With one class only, every text is scored as that class, and with no example as clean.
+    its labels says so. With one class only, every text is scored as that class, and with no example, as from
+    empty tables, as clean. A text of any length is read whole, in some 40 times its size of memory. Other columns are
+    ignored.
     """
     docs = id_and_text(docs)
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
     known = aggregate(known, ["doc_id"], toxic="max(toxic)").join(docs, "doc_id", "left_semi")
-    sample = stash(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
+    sample = _first_by_hash(known, training.max_examples)
     examples = docs.join(broadcast_if_small(sample), "doc_id")
     examples = stash(aggregate(examples, ["doc_id", "toxic"], text="max(text)"))
     features = _telling_features(examples, training)
+    slots = _slots(features, training.width)
 
     def design(batches: Batches) -> Iterator[Columns]:
         index = pd.Index(features)
         for chunk in text_chunks(batches):
-            rows, found, values, lengths = _design(chunk["text"], index)
+            rows, found, values, lengths = _slotted_design(chunk["text"], index, slots)
             offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
             yield chunk["doc_id"], chunk["toxic"], lengths, lists(found, offsets), lists(values, offsets)
 
     ddl = "doc_id bigint, toxic int, length double, found array<int>, values array<float>"
     rows = map_batches(examples, design, ddl)
-    pairs = _pair_matrix(examples, features, IdentitySwapper(training.identity_terms))
+    pairs = _pair_matrix(examples, features, slots, IdentitySwapper(training.identity_terms))
     return _descend(rows.toArrow().sort_by("doc_id"), pairs, features, training)

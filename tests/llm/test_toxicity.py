@@ -1,7 +1,10 @@
 """The classifier learns abuse, and the counterfactual penalty keeps it from learning the names of groups."""
 
+import math
 import random
+import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -44,10 +47,40 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark):
     assert fair[0] < 0.2 and abs(fair[0] - fair[1]) < 0.02 and fair[2] > 0.9
 
 
+def test_the_fit_reaches_the_minimum_that_dense_gradient_descent_finds(spark):
+    # Made-up texts of one short word each, so that the words are the only features.
+    cases = [("ugh", 1)] * 50 + [("ugh", 0)] * 9 + [("gay", 1)] * 40 + [("gay", 0)] * 12
+    cases += [("tea", 0)] * 150 + [("tea", 1)] * 6
+    docs, known = documents(spark, enumerate(word for word, _ in cases)), labels(spark, enumerate(y for _, y in cases))
+    training = Training(fairness=0.02, identity_terms=[("gay", "bi")])
+    model = train_classifier(docs, known, training)
+
+    y = np.array([toxic for _, toxic in cases])
+    x = np.array([[word == "ugh", word == "gay", 1] for word, _ in cases], float)
+    prior, point = math.log((y.sum() + 0.5) / ((1 - y).sum() + 1)), np.zeros(3)
+    for _ in range(20_000):
+        penalties = [training.sparsity, training.sparsity + 2 * training.fairness * x[:, 1].sum() * point[1], point[2]]
+        point -= 0.01 * (x.T @ (1 / (1 + np.exp(-prior - x @ point)) - y) + penalties)
+        point[:2] = np.maximum(point[:2], 0)
+    expected = 1 / (1 + np.exp(-prior - point[2] - np.append(point[:2], 0)))
+    assert model.converged and scores(spark, model, ["ugh", "gay", "tea"]) == pytest.approx(expected, abs=1e-3)
+
+
+def test_features_beyond_the_width_still_count_and_an_unfinished_fit_says_so(spark, caplog):
+    insults = [f"x{number:02}" for number in range(40)]
+    texts = insults * 8 + ["fine"] * 900
+    known = labels(spark, [(doc_id, int(text != "fine")) for doc_id, text in enumerate(texts)])
+    model = train_classifier(documents(spark, enumerate(texts)), known, Training(width=8, max_sweeps=8))
+    *toxic, clean = scores(spark, model, [*insults, "fine"])
+    assert min(toxic) > 0.5 > clean
+    assert not model.converged and "last of 8 sweeps" in caplog.text
+
+
 def test_held_out_documents_of_the_large_sample(spark):
     large = sample_folder("sf0.1")
     scored = toxicity_scores(spark, large).toPandas()
     assert len(scored) == 10_000 and scored.score.between(0, 1).all()
+    assert scored.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     held_out = scored[scored.held_out].merge(pd.read_parquet(f"{large}/labels.parquet"))
     assert held_out[held_out.toxic == 1].predicted.mean() >= 0.8
     assert held_out[held_out.toxic == 0].predicted.mean() <= 0.01
