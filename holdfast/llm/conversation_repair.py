@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import aggregate, derive, literal
+from holdfast.functions.sql import aggregate, derive, first_match, literal
 from holdfast.llm.batches import Batches, Columns, map_batches, whole_groups
 from holdfast.llm.repair_automaton import END, START, UNREACHABLE, Costs, SuffixAutomaton, chain_segments
 from holdfast.llm.turns import BLANKS, SEGMENT, SEGMENT_BITS, conversation_ids, segment_of, turn_rows
@@ -57,10 +57,8 @@ def _segments(rows: DataFrame) -> DataFrame:
     marks = stash(marks)
     originals = aggregate(marks, ["conv_id", "high", "low"], place="min(struct(segment, number))")
     originals = originals.selectExpr("conv_id", "place.*", "true AS original")
-    judged = derive(
-        marks.join(originals.hint("merge"), [*SEGMENT, "number"], "left"),
-        fault="CASE WHEN blank THEN 'blank' WHEN isnull(original) THEN 'duplicate' WHEN unfinished THEN 'truncated' END",
-    )
+    faults = dict(zip(FAULTS, ["blank", "isnull(original)", "unfinished"], strict=True))
+    judged = derive(marks.join(originals.hint("merge"), [*SEGMENT, "number"], "left"), fault=first_match(faults))
     letter = "CASE WHEN isnull(fault) THEN initial WHEN fault = 'truncated' THEN upper(initial) ELSE '-' END"
     segments = aggregate(
         judged,
@@ -138,7 +136,7 @@ def _report(segments: DataFrame, chosen: DataFrame, conversations: DataFrame | N
 
 
 def _edited(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Carry out the audits. Pairs fill a repaired conversation from its end, so a turn's number decides its new role."""
+    """Carry out the audits. Pairs fill a repaired conversation from its end, so a turn's number gives its role."""
     plans = derive(chosen, n="length(replace(audit, 'D'))").selectExpr(
         *SEGMENT,
         "whole",
@@ -153,7 +151,7 @@ def _edited(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "conv_id",
         "n_before + nth AS turn",
-        "CASE WHEN edit = 'K' THEN role WHEN (n_turns - n_before - nth) % 2 = 0 THEN 'user' ELSE 'assistant' END AS role",
+        "if(edit = 'K', role, if((n_turns - n_before - nth) % 2 = 0, 'user', 'assistant')) AS role",
         "if(edit = 'I', '', text) AS text",
         "edit",
         "segment",

@@ -103,7 +103,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's personal data as ``kind:start:end``, and count and digest the spans of the certain kinds."""
+    """List every document's personal data as ``kind:start:end``, and count and digest that of the certain kinds."""
     kinds = [recognizer.kind for recognizer in CERTAIN]
 
     def listed(spans: str) -> str:

@@ -289,7 +289,7 @@ def masked(text: str, spans: Sequence[Span]) -> str:
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE, mask: bool = False
 ) -> DataFrame:
-    """For every row, ``doc_id`` and its ``spans`` of kind, start, end and score; with ``mask`` also the masked ``text``.
+    """For every row, ``doc_id`` and its ``spans`` of kind, start, end and score; with ``mask``, the masked ``text``.
 
     Spans are listed in the order of the recognizers and then by start, and those of different kinds may overlap or tie.
     Nothing is shuffled. A null text is empty and has no spans. Null ids and repeated rows are treated like any other,

@@ -18,8 +18,8 @@ START, SYSTEM, USER, ASSISTANT = STATES = range(4)
 END = len(STATES)
 UNREACHABLE = 1 << 60
 
-_KEEPING = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER, "a"): ASSISTANT, (ASSISTANT, "u"): USER}
 _DUE = {START: USER, SYSTEM: USER, USER: ASSISTANT, ASSISTANT: USER}
+_KEEPING = {(START, "s"): SYSTEM} | {(state, "u" if due == USER else "a"): due for state, due in _DUE.items()}
 
 
 @dataclass(frozen=True)

@@ -87,7 +87,11 @@ def shard_documents(docs: DataFrame, shards: int, items_per_parcel: int = ITEMS_
     outweighs a shard's share gets a shard to itself and the others are balanced among themselves.
 
     Every row is placed, also a repeated one or one with a null id, which comes first. A null text is empty.
-    The result doesn't depend on the order or partitioning of the rows.
+    The result doesn't depend on the order or partitioning of the rows. Texts of any length are only measured and
+    hashed, other columns are ignored, and an empty table gives no rows.
+
+    Up to ``(LOOSE_EVERY - 1) * shards * items_per_parcel`` groups, 15,360 for 16 shards, one differencing pass places
+    them all. More are first packed into parcels, block by block, and the parcels are placed in the same way.
     """
     facts = ["doc_id", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32", "xxhash64(text) AS item"]
     rows = stash(id_and_text(docs).selectExpr(*facts))

@@ -62,7 +62,8 @@ def trie_nodes(dialogues: dict[int, list[tuple]]) -> set[tuple]:
         for _, role, text in dialogues[conv_id]:
             if (role, text) not in node["children"]:
                 new = {"depth": node["depth"] + 1, "words": len(words_of(text)), "parent": node["members"][0]}
-                nodes.append(node["children"].setdefault((role, text), new | {"members": [], "ends": [], "children": {}}))
+                nodes.append(new | {"members": [], "ends": [], "children": {}})
+                node["children"][role, text] = nodes[-1]
             node = node["children"][role, text]
             node["members"].append(conv_id)
         node["ends"].append(conv_id)

@@ -77,4 +77,5 @@ def test_odd_rows_a_long_conversation_and_a_crowd_of_copies(spark):
 def test_an_empty_table_and_more_gaps_than_a_long_holds(spark):
     assert repair_summary(conversations(spark, [])).collect() == []
     rows = [(1, -(2**63), "user", "A."), (1, 2**63 - 1, "assistant", "B.")]
-    assert tuple(repair_conversations(conversations(spark, rows)).report.select("gaps", "audit").first()) == (None, "KK")
+    report = repair_conversations(conversations(spark, rows)).report.first()
+    assert (report.gaps, report.audit) == (None, "KK")
