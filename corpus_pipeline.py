@@ -1,12 +1,15 @@
 """From raw documents to token ids: the stages that clean a training corpus, in order.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they are given, whatever their names. A row with a null id or text passes unless its text is rejected.
+the columns that they are given, whatever their names. A row is judged by its own text, never by its id, so one with a
+null or repeated id or a null text passes unless that text is rejected. Texts of any length are processed whole, at the
+cost that each operator states, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive, named, quoted
 from holdfast.llm.byte_pairs import encode_documents
@@ -26,22 +29,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(model.score("text") < 0.5)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 80% alike, and one row of a repeated id.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a ``key`` of its own, and only once if its id and text are repeated.
 
-    That row is the one whose text sorts last. Only the rows of repeated ids are shuffled to choose it.
+    The key is the id. Where different texts share an id, all but one get a hash instead, which lies above usual ids.
+    Only the rows of repeated ids are shuffled.
     """
-    ids = aggregate(find_near_duplicates(docs), ["doc_id"], kept="every(kept)", n="count(*)")
-    doubled = stash(ids.where("NOT kept OR n > 1"))
+    rows = docs.selectExpr("bigint(doc_id) AS key", "struct(*) AS doc")
+    counts = aggregate(rows.where("isnotnull(key)"), ["key"], n="count(*)")
+    repeated = broadcast_if_small(stash(counts.where("n > 1").select("key")))
+    if repeated.isEmpty():
+        return rows
+    versions = derive(rows.join(repeated, "key", "left_semi"), version="shiftrightunsigned(xxhash64(key, doc.text), 2)")
+    versions = stash(versions.dropDuplicates(["key", "version"]))
+    versions = versions.join(aggregate(versions, ["key"], first="min(version)"), "key")
+    keyed = versions.selectExpr(f"if(version = first, key, version + {2**62}L)", "doc")
+    return rows.join(repeated, "key", "left_anti").union(keyed)
 
-    def joined(listed: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_small(listed.selectExpr("doc_id AS listed"))
-        return docs.join(listed, docs["doc_id"] == listed["listed"], how)
 
-    numbered = joined(doubled.where("kept"), "left_semi").selectExpr(
-        "struct(*) AS doc", "row_number() OVER (PARTITION BY doc_id ORDER BY text DESC) AS n"
-    )
-    return joined(doubled, "left_anti").union(numbered.where("n = 1").select("doc.*"))
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the smallest id of each group whose five-word shingles are 80% alike. A row without an id is in no group."""
+    rows = _keyed(docs)
+    groups = find_near_duplicates(rows.selectExpr("key AS doc_id", "doc.text"))
+    doubles = broadcast_if_small(stash(groups.where("NOT kept").selectExpr("doc_id AS key")))
+    return rows.join(doubles, "key", "left_anti").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +64,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold text of the benchmark. Rows with the same id, null included, go together."""
-    leaks = find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the rows that hold text of the benchmark. They are told apart by a hash of id and text together."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), read_corpus_table(spark, sf_dir, "benchmark"))
     leaks = broadcast_if_small(stash(leaks.selectExpr("doc_id AS leaking")))
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaking), "left_anti")
+    return docs.join(leaks, row == leaks["leaking"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

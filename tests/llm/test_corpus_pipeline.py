@@ -43,15 +43,22 @@ def test_planted_cases_go_and_clean_documents_arrive_whole(spark, tmp_path):
     assert (stored.n_chars == stored.text.str.len()).all()
 
 
-def test_one_row_stays_of_a_repeated_id_and_none_of_a_repeated_copy(spark):
-    first, last = sorted([prose(3, 40), prose(4, 40)])
-    staying = [(1, prose(1, 40)), (3, last), (4, None), (None, prose(1, 40)), (None, prose(1, 40))]
-    going = [(1, prose(1, 40)), (2, prose(1, 40)), (2, prose(1, 40)), (3, first), (3, None), (4, None)]
+def test_repeated_rows_and_copies_go_but_no_text_goes_for_its_id(spark):
+    staying = [(1, prose(1, 40)), (2, prose(2, 40)), (3, prose(3, 40)), (3, prose(4, 40)), (3, None), (4, None)]
+    staying += [(None, prose(1, 40))] * 2
+    going = [(1, prose(1, 40)), (2, prose(1, 40)), (2, prose(1, 40)), (4, None)]
     docs = documents(spark, going + staying)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(staying)
 
 
+def test_only_the_leaking_row_of_a_null_or_repeated_id_goes(spark, tmp_path):
+    item, clean = prose(501, 30), [(None, prose(1, 40)), (None, None), (7, prose(2, 40))]
+    data = write_corpus(spark, tmp_path, [], [], [(1, item)])
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, [*clean, (None, item), (7, item)]), data)
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(clean)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
