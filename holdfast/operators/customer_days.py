@@ -38,7 +38,9 @@ class CustomerDays:
     rows: DataFrame
 
     @classmethod
-    def store(cls, silver: Silver, measures: Iterable[Measure], folder: str, buckets: int | None = None) -> CustomerDays:
+    def store(
+        cls, silver: Silver, measures: Iterable[Measure], folder: str, buckets: int | None = None
+    ) -> CustomerDays:
         """Store the facts behind the measures as a new version in ``folder``, and make it the current one.
 
         A bucket is read by one task and holds at most a row per calendar day of any customer, however many events.
@@ -51,7 +53,8 @@ class CustomerDays:
         for source in dict.fromkeys(measure.source for measure in column_of):
             own = {measure: column for measure, column in column_of.items() if measure.source == source}
             rows = rows.unionByName(daily_facts(silver[source], own), allowMissingColumns=True)
-        rows = rows.repartition(buckets, "customer_id").join(customers.repartition(buckets, "customer_id"), "customer_id")
+        customers = customers.repartition(buckets, "customer_id")
+        rows = rows.repartition(buckets, "customer_id").join(customers, "customer_id")
         facts = {column: f"max({column})" for column in column_of.values()}
         days = aggregate(rows.where("day IS NULL OR day >= signup_date"), [*_CUSTOMER, "day"], **facts)
 

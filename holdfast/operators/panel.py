@@ -179,7 +179,7 @@ def with_reach(days: DataFrame, spans: Sequence[Span]) -> DataFrame:
 
 
 def days_seen(spans: Sequence[Span], period: Period) -> tuple[date | None, date | None]:
-    """The first day that a snapshot of the period sees in one of the spans, and the day after the last; None if open."""
+    """The first day that the period's snapshots see in one of the spans, and the day after the last; None if open."""
     firsts, lasts = [span.first for span in spans], [span.last for span in spans]
     return (
         None if None in firsts else period.first + timedelta(days=min(firsts)),

@@ -34,7 +34,8 @@ def feature_drift(
     features, sketches = feature_columns(table.columns), None
     if out_dir:
         sketches = MonthlySketches(spark, f"{output_folder(spark, 'feature_drift', out_dir)}/sketches", features)
-    return monitoring.feature_stability(distinct_rows(table, SNAPSHOT_KEY, features), features, timeline.train, sketches)
+    rows = distinct_rows(table, SNAPSHOT_KEY, features)
+    return monitoring.feature_stability(rows, features, timeline.train, sketches)
 
 
 def prediction_drift(spark: SparkSession, data_dir: str, timeline: Timeline = TIMELINE) -> DataFrame:

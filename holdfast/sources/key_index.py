@@ -35,7 +35,7 @@ KEYS_PER_BLOCK = 8
 MERGED_SEGMENTS = 8
 
 _BLOCK = ["part", "blocks", "block"]
-_FILTER_DDL = ", ".join(["part string, blocks bigint, block bigint, file string", *(f"w{n} bigint" for n in range(WORDS))])
+_FILTER_DDL = "part string, blocks bigint, block bigint, file string" + "".join(f", w{n} bigint" for n in range(WORDS))
 
 
 class _Segment(NamedTuple):
@@ -136,7 +136,8 @@ class KeyIndex:
 
     def _covered(self, stored: Mapping[str, list[str]]) -> dict[str, int]:
         """The number of keys in each of the partitions' files, after indexing those that have no filter yet."""
-        sizes, present = self._sizes_in(self._segments_of(stored)), [name for names in stored.values() for name in names]
+        sizes = self._sizes_in(self._segments_of(stored))
+        present = [name for names in stored.values() for name in names]
         if missing := [name for name in present if name not in sizes]:
             keys = derive(self._hashed(self._read(missing), "_metadata.file_name"), file="concat(part, '/', file_name)")
             added = dict.fromkeys(missing, 0) | dict(aggregate(keys, ["file"], n="count(*)").collect())

@@ -112,7 +112,8 @@ def test_windows_are_exact_and_sketch_each_month_once(spark, tmp_path, shift):
         return local_table(spark, rows, "snapshot_date date, x array<double>").repartition(3)
 
     draw, names, months = np.random.default_rng(3), ["wide", "tied", "flat", "absent"], [JUNE, JULY, AUGUST, SEPTEMBER]
-    x = np.column_stack([draw.lognormal(size=16_000), draw.integers(0, 3, 16_000), *np.full((2, 16_000), [[0.1], [np.nan]])])
+    x = np.full((16_000, 4), [0, 0, 0.1, np.nan])
+    x[:, 0], x[:, 1] = draw.lognormal(size=len(x)), draw.integers(0, 3, len(x))
     x[::7, 0] = np.inf
     sketches = MonthlySketches(spark, str(tmp_path), names)
     sketches.add(table(x - shift), months[:3])

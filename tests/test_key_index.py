@@ -51,7 +51,8 @@ def test_no_stored_key_is_missed_by_the_filters_or_by_a_batch_too_large_for_them
     table, names = stored
     index = KeyIndex(table, ["id", "month"])
     assert index.files_that_may_hold(_events(spark, range(7, 11))) == sorted(names)
-    everything = _events(spark, range(4 * KEYS_PER_FILE + 3)).union(_events(spark, range(-102, -90), month="2025-02-01"))
+    february = _events(spark, range(-102, -90), month="2025-02-01")
+    everything = _events(spark, range(4 * KEYS_PER_FILE + 3)).union(february)
     assert _numbers(index.unseen(everything)) == [-102, -101, *range(4 * KEYS_PER_FILE, 4 * KEYS_PER_FILE + 3)]
     assert index.unseen(everything.where("false")).collect() == []
 

@@ -57,7 +57,8 @@ def _nearly(values: dict) -> dict:
 def test_scaled_shifted_and_degenerate_series_get_the_exact_statistic(spark, lags):
     draw = random.Random(lags)
     series = [[draw.randint(0, top) for _ in range(draw.randint(1, 38))] for top in (1, 50) for _ in range(100)]
-    series += [[7] * 20, list(range(20)), [0, 3] * 10, [2**month for month in range(20)], [0] * 19 + [4], [4] + [0] * 19]
+    series += [[7] * 20, list(range(20)), [0, 3] * 10, [2**month for month in range(20)]]
+    series += [[0] * 19 + [4], [4] + [0] * 19]
     series += [[draw.randint(0, 50) + 10**7 * (month == spike) for month in range(38)] for spike in range(38)]
     rows = []
     for number, totals in enumerate(series):

@@ -33,7 +33,8 @@ def planted(spark):
     x = draw.normal(size=(600, 2))
     y = x[:, 0] + draw.normal(scale=0.5, size=600) > 0.5
     rows = [(at, day("2025-01-01"), *x[at].tolist(), int(y[at]), at >= 400) for at in range(600)]
-    return local_table(spark, rows, "customer_id bigint, snapshot_date date, a double, b double, label int, later boolean")
+    ddl = "customer_id bigint, snapshot_date date, a double, b double, label int, later boolean"
+    return local_table(spark, rows, ddl)
 
 
 def test_the_reloaded_chain_gives_the_baseline_and_the_bundle(spark, small, labelled, features, tmp_path):
@@ -65,7 +66,8 @@ def test_filling_and_scaling_alone(spark):
     filled = MedianFiller(inputCols=rows.columns, countCol="gaps").fit(rows).transform(rows)
     scaler = PopulationScaler().fit(filled)
     found = scaler.transform(filled).collect()
-    assert [(*row.filled, row.gaps) for row in found] == [(1, 0.1, 0, 1), (3, 0.1, 0, 1), (2, 0.1, 0, 2), (2, 0.1, 0, 2)]
+    assert [tuple(row.filled) for row in found] == [(1, 0.1, 0), (3, 0.1, 0), (2, 0.1, 0), (2, 0.1, 0)]
+    assert [row.gaps for row in found] == [1, 1, 2, 2]
     np.testing.assert_allclose([row.features for row in found], np.outer([-1, 1, 0, 0], [2**0.5, 0, 0]), atol=1e-15)
     with pytest.raises(ValueError, match="already has the columns features"):
         scaler.transform(scaler.transform(filled))
