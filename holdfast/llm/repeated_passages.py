@@ -6,20 +6,23 @@ after its first few words.
 
 A word is cut if it lies in a window, of a passage's least length, that a document with a smaller id has too. Shuffling
 every window would cost several times the corpus, so each window is given an anchor: a chunk that is chosen by the
-window's own words. Equal windows have equal anchors, and neighbouring windows mostly share one. Only the windows whose
-anchor occurs in several documents are compared, by digest and among all documents. This filter loses nothing.
+window's own words. Equal windows have equal anchors, and neighbouring windows mostly share one. A chunk together with
+the windows around it that it anchors is a *stretch*, and inside a repeated passage every copy has the same stretches.
+
+Stretches are deduplicated by digest, and one that an earlier document holds is cut whole. Only where documents have a
+chunk in differing stretches, as at the edge of a passage or beside an edit, do the first holders of those stretches
+compare their single windows. Together the two steps miss no repeated window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive, quoted
 from holdfast.llm.batches import (
@@ -31,6 +34,7 @@ from holdfast.llm.batches import (
     owners,
     ranges,
     run_starts,
+    segment_sums,
     text_chunks,
     unlisted,
 )
@@ -41,9 +45,10 @@ from holdfast.sources.workspace import stash
 # The hash has 16 bits and is shifted by one per byte, so it forgets a byte after 16 more.
 GEAR = random_words(256, seed=4).astype(np.uint16)
 GEAR_WINDOW = 16
-# Hot digests are looked for in one document of so many, and no more than so many are broadcast.
-HOT_SAMPLE = 64
-MAX_HOT_DIGESTS = 1 << 18
+# So many occurrences are compared inside a task before any of them is shuffled.
+BUFFERED_ROWS = 1 << 19
+
+_OCCURRENCES = "doc_id bigint, anchor bigint, digest bigint, salt int, repeated boolean, contested boolean"
 
 
 @dataclass(frozen=True)
@@ -137,22 +142,69 @@ def anchored_windows(texts: Texts, chunking: Chunking) -> tuple[np.ndarray, ...]
     return text, np.where(best > 0, chunk_digests[best & 0xFFFFFFFF], digests), digests
 
 
-def _with_holders(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the ``earliest`` and the ``latest`` document that has each row's ``keys``, shuffling the rows once.
+def _stretches(text: np.ndarray, anchor: np.ndarray, digest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the stretches among some anchored windows, and each stretch's digest."""
+    offsets = np.append(run_starts(text, anchor), len(text))
+    return offsets, segment_sums(mix(digest).view(np.int64), offsets)
+
+
+def _listed(text: np.ndarray, values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which values are in the list of their own text."""
+    (listed, offsets), salts = unlisted(lists), mix(np.arange(len(lists))).view(np.int64)
+    return _among(values ^ salts[text], listed ^ salts[owners(offsets)])
+
+
+def _in_stretches(text: np.ndarray, anchor: np.ndarray, digest: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which anchored windows lie in a stretch that is in the list of their text."""
+    offsets, digests = _stretches(text, anchor, digest)
+    return np.repeat(_listed(text[offsets[:-1]], digests, lists), np.diff(offsets))
 
-    Equal keys meet in one partition. Those that a sample of documents shows to be hot are spread by document instead,
-    and their holders are aggregated beforehand. The sample only picks the route, never the result.
+
+def _settled_in_task(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[Columns]:
+    """Judge occurrences (document, anchor, digest) as far as a buffer of them tells, and salt what needs no more.
+
+    Both verdicts can only turn true. Of a digest only the first holder still has to meet the other tasks' rows, and of
+    a contested anchor a single witness. However many documents hold a passage, a buffer sends one row to its key.
     """
-    sample = aggregate(rows.where(f"pmod(xxhash64(doc_id), {HOT_SAMPLE}) = 0"), keys, n="count(*)")
-    hot = F.broadcast(sample.where("n > 1").orderBy(F.desc("n"), *keys).limit(MAX_HOT_DIGESTS).select(*keys))
-    known = stash(aggregate(rows.join(hot, keys, "left_semi"), keys, lowest="min(doc_id)", highest="max(doc_id)"))
-    placed = derive(rows.join(F.broadcast(known), keys, "left"), salt="if(isnull(lowest), NULL, doc_id)")
-    together = f"OVER (PARTITION BY {', '.join(keys)}, salt)"
-    return placed.selectExpr(
-        *rows.columns,
-        f"coalesce(lowest, min(doc_id) {together}) AS earliest",
-        f"coalesce(highest, max(doc_id) {together}) AS latest",
-    )
+
+    def settled(buffer: list) -> Columns:
+        doc, anchor, digest = map(np.concatenate, zip(*buffer, strict=True))
+        order = np.lexsort((doc, digest, anchor))
+        order = order[run_starts(anchor[order], digest[order], doc[order])]
+        doc, anchor, digest = doc[order], anchor[order], digest[order]
+        firsts, witnesses = run_starts(anchor, digest), run_starts(anchor)
+        kinds = run_starts(anchor[firsts])
+        mixed = np.minimum.reduceat(doc[firsts], kinds) < np.maximum.reduceat(doc[firsts], kinds)
+        contested = np.repeat(mixed, np.diff(witnesses, append=len(doc)))
+        repeated = np.ones(len(doc), bool)
+        repeated[firsts] = False
+        salt = np.where(repeated | contested, np.where(repeated, doc, digest).astype(np.int32) | 1, 0)
+        salt[witnesses] = 0
+        return doc, anchor, digest, salt, repeated, contested
+
+    buffer, held = [], 0
+    for part in parts:
+        buffer.append(part)
+        held += len(part[0])
+        if held >= BUFFERED_ROWS:
+            yield settled(buffer)
+            buffer, held = [], 0
+    if held:
+        yield settled(buffer)
+
+
+def _judged(occurrences: DataFrame) -> DataFrame:
+    """The occurrences with a verdict, after one shuffle.
+
+    One is ``repeated`` if a smaller id has its digest. Else it is ``contested`` if other documents have its anchor
+    with another digest.
+    """
+    together = "OVER (PARTITION BY anchor, salt)"
+    shared, varied = (f"min({name}) {together} < max({name}) {together}" for name in ("doc_id", "digest"))
+    rows = derive(occurrences, shared=shared, contested=f"bool_or(contested) {together} OR {shared} AND {varied}")
+    earliest = "min(doc_id) OVER (PARTITION BY anchor, salt, digest)"
+    rows = derive(rows.where("shared OR repeated OR contested"), repeated=f"repeated OR {earliest} < doc_id")
+    return rows.where("repeated OR contested").select("doc_id", "digest", "repeated")
 
 
 def _joined(docs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -161,29 +213,31 @@ def _joined(docs: DataFrame, lists: DataFrame) -> DataFrame:
     return listed.join(lists.hint("merge"), "doc_id")
 
 
-def _repeated_windows(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each document that has windows of earlier ones, their ``digests``."""
+def _repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """For each document with text of earlier ones, the digests of those ``stretches`` and of further ``windows``."""
 
-    def anchors(batches: Batches) -> Iterator[Columns]:
+    def stretches(batches: Batches) -> Iterator[Columns]:
         for batch in text_chunks(batches):
-            text, anchor, _ = anchored_windows(Texts.of(batch["text"]), chunking)
-            new = run_starts(text, anchor)
-            yield batch["doc_id"].take(text[new]), anchor[new]
+            text, anchor, digest = anchored_windows(Texts.of(batch["text"]), chunking)
+            offsets, digests = _stretches(text, anchor, digest)
+            yield batch["doc_id"].to_numpy()[text[offsets[:-1]]], anchor[offsets[:-1]], digests
 
-    def suspects(batches: Batches) -> Iterator[Columns]:
+    def windows(batches: Batches) -> Iterator[Columns]:
         for batch in text_chunks(batches):
             text, anchor, digest = anchored_windows(Texts.of(batch["text"]), chunking)
-            suspect = _among(anchor, unlisted(batch["anchors"])[0])
-            yield batch["doc_id"].take(text[suspect]), anchor[suspect], digest[suspect]
+            wanted = _in_stretches(text, anchor, digest, batch["contested"])
+            # With an anchor of its own no window is contested, so all its first holders meet.
+            yield batch["doc_id"].to_numpy()[text[wanted]], (2 * anchor + digest)[wanted], digest[wanted]
 
     docs = docs.where("isnotnull(doc_id)")
-    shared = _with_holders(stash(map_batches(docs, anchors, "doc_id bigint, anchor bigint")), ["anchor"])
-    shared = shared.where("earliest < latest").repartition("doc_id")
-    shared = stash(aggregate(shared, ["doc_id"], anchors="collect_list(anchor)"))
+    judged = stash(_judged(map_batches(docs, lambda batches: _settled_in_task(stretches(batches)), _OCCURRENCES)))
+    edges = judged.where("NOT repeated").repartition("doc_id")
+    edges = stash(aggregate(edges, ["doc_id"], contested="collect_list(digest)"))
+    compared = map_batches(_joined(docs, edges), lambda batches: _settled_in_task(windows(batches)), _OCCURRENCES)
 
-    windows = stash(map_batches(_joined(docs, shared), suspects, "doc_id bigint, anchor bigint, digest bigint"))
-    repeated = _with_holders(windows, ["anchor", "digest"]).where("earliest < doc_id").repartition("doc_id")
-    return stash(aggregate(repeated, ["doc_id"], digests="collect_list(digest)"))
+    found = derive(judged, whole="true").union(derive(_judged(compared), whole="false")).where("repeated")
+    lists = {"stretches": "collect_list(if(whole, digest, NULL))", "windows": "collect_list(if(whole, NULL, digest))"}
+    return stash(aggregate(found.repartition("doc_id"), ["doc_id"], **lists))
 
 
 def _cut(content: bytes, starts: np.ndarray, ends: np.ndarray, repeated: np.ndarray) -> tuple[str, int, int]:
@@ -208,22 +262,22 @@ def cut_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), keep
     sides, the one with more line breaks remains. An exact copy of a long document becomes empty.
 
     A null text becomes empty. A row with a null id neither holds nor loses a passage, and rows with the same id
-    don't count against each other.
+    don't count against each other. A text of any length is chunked whole, which takes some 40 times its size in
+    memory. Columns that aren't kept are ignored, and an empty table gives no rows.
     """
     if clashing := {"doc_id", "text", "passages_cut", "words_cut"} & set(keep):
         raise ValueError(f"the result has its own {', '.join(sorted(clashing))}")
     carried = f"struct({', '.join(['bigint(doc_id) AS doc_id', *map(quoted, keep)])}) AS carried"
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", carried)
-    repeats = _repeated_windows(id_and_text(docs), chunking)
+    repeats = _repeats(id_and_text(docs), chunking)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in text_chunks(batches):
             texts = Texts.of(batch["text"])
             words = texts.words()
-            text, firsts, digests = _windows(texts, words, chunking.min_words)
-            listed, offsets = unlisted(batch["digests"])
-            salts = mix(np.arange(len(batch))).view(np.int64)
-            firsts = firsts[_among(digests ^ salts[text], listed ^ salts[owners(offsets)])]
+            text, anchor, digest = anchored_windows(texts, chunking)
+            going = _in_stretches(text, anchor, digest, batch["stretches"]) | _listed(text, digest, batch["windows"])
+            firsts = ranges(words.offsets[:-1], np.bincount(text, minlength=len(batch)))[going]
             change = np.zeros(len(words.starts) + 1, np.int32)
             change[firsts] += 1
             change[firsts + chunking.min_words] -= 1

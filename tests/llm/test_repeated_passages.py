@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from holdfast.llm.repeated_passages import GEAR, chunk_texts, cut_repeated_passages, gear_hashes
+from holdfast.llm.batches import id_and_text
+from holdfast.llm.repeated_passages import GEAR, Chunking, _repeats, chunk_texts, cut_repeated_passages, gear_hashes
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, texts_of
 
 
@@ -98,6 +99,23 @@ def test_patchworks_of_excerpts_against_all_windows(spark):
     assert words_cut(spark, rows) == words_in_repeated_windows(rows)
 
 
+@pytest.mark.parametrize("tasks", [1, 23])
+def test_near_copies_and_shifted_excerpts_give_the_same_cuts_in_one_task_or_many(spark, tasks):
+    draw, source, rows = random.Random(9), prose(9, 400).split(), []
+    for doc_id in range(120):
+        words = source[draw.choice([0, 0, 7, 130]) :][: draw.choice([51, 60, 400])]
+        words[draw.choice([0, 25, 50, -1])] = draw.choice(["x", "y", f"edit{doc_id}"])
+        rows.append((doc_id, " ".join(words)))
+    found = cut_repeated_passages(documents(spark, rows).repartition(tasks)).select("doc_id", "words_cut")
+    assert dict(found.collect()) == words_in_repeated_windows(rows)
+
+
+def test_a_long_passage_is_cut_by_the_digests_of_its_chunks(spark):
+    rows = [(doc_id, f"{prose(doc_id, 70)} {prose(0, 3000)} {prose(-doc_id - 9, 70)}") for doc_id in (1, 2)]
+    (repeats,) = _repeats(id_and_text(documents(spark, rows)), Chunking()).collect()
+    assert 100 < len(repeats.stretches) < 300 and len(repeats.windows) < 60
+
+
 def test_rows_of_one_id_lose_only_their_own_passages(spark):
     rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (2, None)]
     found = cut_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()
