@@ -292,7 +292,7 @@ def extract_main_text(
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by its markup alone.
     Null ids and repeated rows are kept; copies of a page never count against each other. A page of any length is
-    read whole, in some 60 times its size of memory. Other columns are ignored, and an empty table gives no rows.
+    read whole, in some 30 times its size of memory. Other columns are ignored, and an empty table gives no rows.
     """
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html")
     rows = derive(rows, name=f"nullif(lower(regexp_extract(url, {literal(_HOST)})), '')")

@@ -137,7 +137,9 @@ def encode_documents(docs: DataFrame, ranks_path: str, round_trip: bool = False)
     """``doc_id`` and the ``ids`` of each text, without special tokens. Nothing is shuffled.
 
     ``round_trip`` adds the bytes ``decoded`` from the ids in the same pass. The rank file need not be on the
-    executors. Every row gets a result, also with a null or repeated id; a null or empty text has no ids.
+    executors. Every row gets a result, also with a null or repeated id; a null or empty text has no ids. A text or
+    pre-token of any length is encoded whole, in memory linear in it. Other columns are ignored, and an empty table
+    gives no rows.
     """
     rank_file = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 

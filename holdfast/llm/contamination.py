@@ -264,7 +264,7 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``; it is searched ``block_size`` distinct passages at a time. Null and
     empty texts match nothing. A null id is reported as such, and repeated rows are reported once. A text of any length
-    is searched whole, in some 30 times its size of memory. Other columns are ignored, and an empty table on either
+    is searched whole, in some 15 times its size of memory. Other columns are ignored, and an empty table on either
     side gives no rows.
     """
 

@@ -189,7 +189,7 @@ def score_documents(
 
     Every row gets a result, also with a null id, and counts in training, also if repeated. A null ``held_out`` is
     false. A null or empty text is just its end. Without training data, every byte costs eight bits. A text of any
-    length is scored whole, in some 60 times its size of memory. Other columns are ignored, and an empty table gives no
+    length is scored whole, in some 25 times its size of memory. Other columns are ignored, and an empty table gives no
     rows.
     """
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH:

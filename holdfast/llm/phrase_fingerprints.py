@@ -46,7 +46,11 @@ def _smallest_hashes(texts: Texts, size: int) -> Iterator[np.ndarray]:
 
 
 def fingerprint(text: Column | str, size: int = SIZE) -> Column:
-    """The ``size`` smallest 31-bit phrase hashes of the whole text, ascending; none for a null or empty text."""
+    """The ``size`` smallest 31-bit phrase hashes of the whole text, ascending; none for a null or empty text.
+
+    It depends on the text alone, so repeated texts tie, and an empty table stays empty. A text of any length is parsed
+    whole, with a dictionary that grows with it.
+    """
     prepare_workers(SparkSession.active())
 
     @F.arrow_udf("array<int>")

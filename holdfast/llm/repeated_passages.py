@@ -262,7 +262,7 @@ def cut_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking(), keep
     sides, the one with more line breaks remains. An exact copy of a long document becomes empty.
 
     A null text becomes empty. A row with a null id neither holds nor loses a passage, and rows with the same id
-    don't count against each other. A text of any length is chunked whole, which takes some 40 times its size in
+    don't count against each other. A text of any length is chunked whole, which takes some 25 times its size in
     memory. Columns that aren't kept are ignored, and an empty table gives no rows.
     """
     if clashing := {"doc_id", "text", "passages_cut", "words_cut"} & set(keep):

@@ -134,7 +134,9 @@ def write_token_files(
 
     No special tokens are added, and their strings in a text are ordinary text. Every row is written, also if
     repeated; null ids come first and equal ids are ordered by text. A null or empty text is just the end id.
-    A folder that already has a manifest is refused. The folder must be one that PyArrow can reach.
+    A folder that already has a manifest is refused. The folder must be one that PyArrow can reach. A text of any
+    length is encoded whole, in memory linear in it, and runs on over as many sequences as it needs. Other columns are
+    ignored, and an empty table gives a manifest without files.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, output_folder(spark, "token_files", out_dir))

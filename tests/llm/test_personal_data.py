@@ -24,7 +24,8 @@ PLAIN = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and luhn(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 8 <= len(digits) <= 15),
 }
-PIECES = [*"a_@.-+ (0é\U0001f600٣", "@b.c", ".1", ".256", "007", "4111111111111111", "+49 30", "1234", " version order "]
+PIECES = [*"a_@.-+ (0é\U0001f600٣", "@b.c", ".1", ".256", "007", "4111111111111111", "+49 30", "1234"]
+PIECES += [" version order "]
 
 
 def plain_spans(text: str) -> list[tuple]:
