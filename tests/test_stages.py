@@ -16,11 +16,12 @@ from holdfast.models import boosting
 from holdfast.models.bundle import Bundle
 from holdfast.models.fit_store import FitStore
 from holdfast.models.settings import BoosterSettings
-from holdfast.models.stages import BundleScorer, MedianFiller, PopulationScaler, StackedClassifier, baseline_chain
 from holdfast.models.task_sizes import MAX_VALUES_PER_TASK, task_count
 from holdfast.plans.chains import current_chain, model_chain_scoring
 from holdfast.plans.sql import plain_sql
 from holdfast.sources.readers import local_table, read_feature_table
+from holdfast.stages.learning import BoostedTrees, BundleScorer, StackedClassifier, baseline_chain
+from holdfast.stages.preparing import FeaturePreparer, MedianFiller, PopulationScaler
 from tests import brute_force
 from tests.support import assert_same_rows, day, executed_plan, run_sql
 
@@ -90,6 +91,23 @@ def test_the_stages_mix_with_sparks_own_and_are_saved_with_them(spark, tiny, tmp
     assert loaded.transform(rows).select(columns).collect() == fitted.transform(rows).select(columns).collect()
 
 
+def test_both_modes_of_preparation_and_trees_that_use_the_gaps(spark, tmp_path):
+    cases = [(0.0, "Hue", 0), (np.e**2 - 1, "HaNoi", 1), (None, "Ha Noi", 1), (None, "Hue", 1), (0.0, "HaNoi", 0)]
+    ddl = "customer_id bigint, snapshot_date date, spend double, city string, label int"
+    rows = local_table(spark, [(at, day("2025-01-01"), *case) for at, case in enumerate(cases)], ddl)
+    fresh = local_table(spark, [("Sa Pa", np.inf, "own"), ("HaNoi", 0.0, "own")], "city string, spend double, x string")
+    columns = {"inputCols": ["spend"], "categoryCols": ["city"], "loggedCols": ["spend"]}
+
+    generic = FeaturePreparer(**columns).fit(rows).transform(fresh).orderBy("city").collect()
+    np.testing.assert_allclose([row.features for row in generic], [[-0.5, 1, 0], [-0.5, 0, 0]])
+
+    stump = BoostedTrees(settings=asdict(BoosterSettings(1, 1, 0.1, min_leaf_rows=1)))
+    Pipeline(stages=[FeaturePreparer(mode="tree", **columns), stump]).fit(rows).save(str(tmp_path / "trees"))
+    low, gap = PipelineModel.load(str(tmp_path / "trees")).transform(fresh).orderBy("city").collect()
+    np.testing.assert_array_equal([low.features, gap.features], [[0, 1, 0], [np.nan, 0, 0]])
+    assert (low.city, low.x) == ("HaNoi", "own") and low.probability < 0.5 < gap.probability
+
+
 def test_sparks_tuning_sets_a_stages_parameter(planted):
     chain = baseline_chain(["a", "b"], "label")
     grid = [{chain.getStages()[0].inputCols: [name]} for name in ("b", "a")]
