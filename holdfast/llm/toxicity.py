@@ -60,6 +60,8 @@ IDENTITY_TERMS = (
 STEM_BYTES = (4, 5, 6)
 # The fit has converged when a sweep moves no weight by more than this.
 TOLERANCE = 1e-3
+# Nearly every text has a value for every hashed weight, so their share of the width is kept small.
+HASHED_SHARE = 1 / 256
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -70,7 +72,7 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids; that bounds what is collected
     for the fit. Every feature with a G statistic of ``min_evidence`` (10.83 is p = 0.001) takes part. If there are
-    more than ``width``, the strongest keep half of the weights to themselves and all others are hashed into the rest.
+    more than ``width``, the strongest have weights of their own and all others are hashed into the last few.
     ``sparsity`` weighs the sum of the weights and ``fairness`` the sum of the squared logit changes, both against
     the summed log loss. A fit that hasn't converged after ``max_sweeps`` says so in the log and in its model.
     """
@@ -185,7 +187,7 @@ def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
 
 def _slots(features: np.ndarray, width: int) -> np.ndarray:
     """For each feature, the number of its weight."""
-    slots, own = np.arange(len(features)), width // 2
+    slots, own = np.arange(len(features)), width - math.ceil(width * HASHED_SHARE)
     if len(features) > width:
         slots[own:] = own + mix(features[own:]) % (width - own)
     return slots
