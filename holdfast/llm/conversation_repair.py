@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import aggregate, derive, first_match, literal
 from holdfast.llm.batches import Batches, Columns, map_batches, whole_groups
 from holdfast.llm.repair_automaton import END, START, UNREACHABLE, Costs, SuffixAutomaton, chain_segments
-from holdfast.llm.turns import BLANKS, SEGMENT, SEGMENT_BITS, conversation_ids, segment_of, turn_rows
+from holdfast.llm.turns import BLANKS, SEGMENT, SEGMENT_BITS, conversation_ids, turn_rows, with_segments
 from holdfast.sources.workspace import stash
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -35,7 +35,7 @@ class Repair(NamedTuple):
 
 def _numbered(turns: DataFrame, bits: int) -> DataFrame:
     """The rows with their ``segment`` and their ``number`` in it, from 0."""
-    return derive(derive(turn_rows(turns), segment=segment_of("turn", bits)), number=f"row_number() {_IN_SEGMENT} - 1")
+    return derive(with_segments(turn_rows(turns), ["role", "text"], bits), number=f"row_number() {_IN_SEGMENT} - 1")
 
 
 def _in_order(order: str, value: str) -> str:
@@ -73,6 +73,7 @@ def _segments(rows: DataFrame) -> DataFrame:
     segments = derive(
         segments,
         initials=f"concat(lag(right(initials, 1), 1, '') {_ALONG}, initials)",
+        numbered=f"numbered - if(lowest = lag(highest) {_ALONG}, 1, 0)",
         first=f"isnull(lag(segment) {_ALONG})",
         last=f"isnull(lead(segment) {_ALONG})",
     )
@@ -117,7 +118,7 @@ def _chosen(options: DataFrame) -> DataFrame:
     split = options.where("NOT whole")
     listed = "sort_array(collect_list(struct(audit, array(entry, goal, cost) AS option))).option"
     ordered = aggregate(split, SEGMENT, options=listed).repartition("conv_id").sortWithinPartitions(*SEGMENT)
-    states = map_batches(ordered, chain, "conv_id bigint, segment bigint, entry int, goal int")
+    states = map_batches(ordered, chain, f"{split.select(*SEGMENT).schema.toNullable().toDDL()}, entry int, goal int")
     return stash(options.where("whole").unionByName(split.join(states.hint("merge"), states.columns)))
 
 

@@ -77,7 +77,7 @@ def _blocks(turns: DataFrame, conversations: DataFrame | None, size: int, bits:
         **{half: f"coalesce(bit_xor({half}), 0) ^ if(count(high) < {size}, {_END}, 0)" for half in _HALVES},
     )
     totals = {"words_before": ("sum", "words"), **{f"{half}_before": ("bit_xor", half) for half in _HALVES}}
-    chained = preceding_totals(stash(blocks), ["level"], totals, bits)
+    chained = preceding_totals(derive(stash(blocks), segment=segment_of("level", bits)), ["level"], totals)
     digested = {"start": _digest("{half}_before"), "path": _digest("{half}_before ^ {half}")}
     return stash(chained.selectExpr("conv_id", "level", "steps", "last", "words_before", *named(digested)))
 

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import aggregate, derive, literal
 from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.running import row_numbers
 from holdfast.sources.workspace import stash
 
 SEGMENT_BITS = 8
 SEGMENT = ["conv_id", "segment"]
+# A run of turn numbers with more than so many rows per number is cut further.
+CROWDED = 8
 # What separates words, as the inside of a character class: the space, and tab to carriage return.
 BLANKS = r"\x20\x09-\x0D"
 
@@ -44,14 +47,28 @@ def segment_of(number: str, bits: int = SEGMENT_BITS) -> str:
     return f"coalesce(shiftright({number}, {bits}), {-(2**63)}L)"
 
 
-def preceding_totals(
-    rows: DataFrame, order: Sequence[str], totals: Mapping[str, tuple[str, str]], bits: int = SEGMENT_BITS
-) -> DataFrame:
+def with_segments(rows: DataFrame, ties: Sequence[str], bits: int = SEGMENT_BITS) -> DataFrame:
+    """Add ``segment``, which cuts a conversation's rows, ordered by ``turn`` and ``ties``, into bounded stretches.
+
+    A segment is a run of turn numbers. Where a crowd of rows shares them, as when all are null, those rows are ranked
+    by a distributed sort and cut by their rank.
+    """
+    run, names = ["conv_id", "run"], rows.columns
+    rows = derive(rows, run=segment_of("turn", bits), piece="0L")
+    crowded = stash(aggregate(rows, run, n="count(*)").where(f"n > {CROWDED << bits}").select(*run))
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        crowd = derive(rows.join(crowded, run, "left_semi"), copy="monotonically_increasing_id()")
+        crowd = derive(row_numbers(crowd, run, ["turn", *ties, "copy"], "rank"), piece=segment_of("rank", bits))
+        rows = rows.join(crowded, run, "left_anti").unionByName(stash(crowd.drop("copy", "rank")))
+    return rows.selectExpr(*names, "struct(run, piece) AS segment")
+
+
+def preceding_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add ``totals`` over the earlier rows of each conversation, each given as ``sum`` or ``bit_xor`` and an amount.
 
-    The first ``order`` column must be an integer, and decides the segment. The rows are read twice.
+    The rows have a ``segment`` that follows the ``order``, and are read twice.
     """
-    rows = derive(rows, segment=segment_of(order[0], bits))
     across = f"OVER (PARTITION BY conv_id ORDER BY segment {_EARLIER_ROWS})"
     within = f"OVER (PARTITION BY conv_id, segment ORDER BY {', '.join(order)} {_EARLIER_ROWS})"
 
@@ -61,9 +78,9 @@ def preceding_totals(
         name: f"coalesce({name}, 0) {_OPERATORS[how]} coalesce({how}({amount}) {within}, 0)"
         for name, (how, amount) in totals.items()
     }
-    return derive(rows.join(broadcast_if_small(stash(carried)), SEGMENT, "left"), **combined).drop("segment")
+    return derive(rows.join(stash(carried), SEGMENT, "left"), **combined).drop("segment")
 
 
 def with_positions(rows: DataFrame, ties: Sequence[str], bits: int = SEGMENT_BITS) -> DataFrame:
     """Add ``position``, which numbers a conversation's rows from 0 by ``turn``, null first, and then by ``ties``."""
-    return preceding_totals(rows, ["turn", *ties], {"position": ("sum", "1L")}, bits)
+    return preceding_totals(with_segments(rows, ties, bits), ["turn", *ties], {"position": ("sum", "1L")})

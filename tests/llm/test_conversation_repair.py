@@ -1,12 +1,14 @@
 """Conversation repair against a search of all edit sequences. All turns are made up for the tests."""
 
 import itertools
+from collections import Counter
 
 import pytest
 
 from holdfast.llm.conversation_repair import repair_conversations
 from holdfast.llm.jobs import repair_summary
 from holdfast.llm.repair_automaton import END, START, Costs, SuffixAutomaton
+from holdfast.llm.turns import turn_rows, with_segments
 from tests.llm.corpus import prose
 from tests.llm.dialogues import best_repair, conversations, id_table, ordered, random_rows, repair_row, sha256
 
@@ -44,6 +46,7 @@ def test_a_case_worked_by_hand(spark):
 @pytest.mark.parametrize("segment_bits", [1, 3])
 def test_short_segments_give_the_same_repairs(spark, as_on_a_cluster, segment_bits):
     rows = random_rows(segment_bits, 300, 12, ROLES, TEXTS)
+    rows += [(-99, turn, ROLES[n % 8], TEXTS[n * n % 37]) for turn in (None, 3) for n in range(70)]
     report, turns = repair_conversations(conversations(spark, rows), segment_bits=segment_bits)
     dialogues = ordered(rows)
     assert sorted(map(tuple, report.collect())) == sorted(repair_row(*item)[:-1] for item in dialogues.items())
@@ -51,6 +54,13 @@ def test_short_segments_give_the_same_repairs(spark, as_on_a_cluster, segment_bi
     assert sorted(map(tuple, turns.select("conv_id", "turn", "role", "text").collect())) == sorted(wanted)
 
 
+def test_segments_stay_small_when_a_conversation_has_no_turn_numbers(spark):
+    rows = [(1, None, "user", f"Line {number}." if number % 2 else "A copy.") for number in range(500)]
+    found = with_segments(turn_rows(conversations(spark, rows)), ["role", "text"], bits=3).collect()
+    assert max(Counter(row.segment for row in found).values()) == 8
+    assert [text for _, text in sorted((row.segment, row.text) for row in found)] == sorted(row[3] for row in rows)
+
+
 def test_cheap_inserts_fill_the_holes(spark):
     rows = [(1, 0, "assistant", "A."), (1, 2, "assistant", "B."), (1, 4, "user", "C."), (2, 0, "system", "S.")]
     report, turns = repair_conversations(conversations(spark, rows), None, Costs(9, 9, 1), segment_bits=1)

@@ -57,9 +57,9 @@ def test_odd_rows_long_conversations_and_a_crowd_of_copies(spark):
 
 
 def test_turns_with_one_number_are_ordered_by_content(spark):
-    texts = ["first", "second", "third"]
+    texts = [f"line {number % 30}" for number in range(50)]
     rows = [(1, 0, "user", text) for text in texts] + [(2, 7, "user", text) for text in reversed(texts)]
-    assert {row.n_convs for row in prefix_trie(conversations(spark, rows)).nodes.collect()} == {2}
+    assert [row.n_convs for row in prefix_trie(conversations(spark, rows), segment_bits=2).nodes.collect()] == [2] * 51
 
 
 def test_without_turns_there_is_at_most_a_root(spark):
