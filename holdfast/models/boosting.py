@@ -40,13 +40,24 @@ class BoostingTask:
     learn_gaps: bool = False
 
 
+class _Model(GBTClassificationModel):
+    """Without the Python wrappers of the single trees, which take seconds to make."""
+
+    trees = None
+
+
+class _Learner(GBTClassifier):
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)
+
+
 def fit_model(task: BoostingTask) -> GBTClassificationModel:
     """Fit on all rows. They are laid out by key first, so that the learner's draws don't depend on their order."""
     cores, settings = task.rows.sparkSession.sparkContext.defaultParallelism, task.settings
     tasks = task_count(task.row_count, len(task.features), cores, MIN_ROWS_PER_TASK)
     rows = task.rows.repartition(tasks, *SNAPSHOT_KEY).sortWithinPartitions(*SNAPSHOT_KEY)
     rows = derive(rows, weight=f"if(y = 1, {literal(task.positive_weight)}, 1D)")
-    learner = GBTClassifier(
+    learner = _Learner(
         labelCol="y",
         weightCol="weight",
         maxIter=settings.trees,

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.util import JavaMLReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,22 @@ _NODE = pa.struct(
 _loaded: WeakKeyDictionary[Forest, dict[tuple, JvmForest]] = WeakKeyDictionary()
 
 
+class _Model(GBTRegressionModel):
+    """PySpark wraps every single tree while it lists a model's parameters, which takes seconds. Here it doesn't."""
+
+    trees = None
+
+    @classmethod
+    def _from_java(cls, java_model) -> _Model:
+        return cls(java_model)
+
+
+class _Reader(JavaMLReader):
+    @classmethod
+    def _java_loader_class(cls, _) -> str:
+        return super()._java_loader_class(GBTRegressionModel)
+
+
 def with_high_gap(value: str) -> str:
     """SQL for the copy of a value in which a gap lies above all real values instead of below them."""
     return f"if({value} = {literal(GAP)}, double('inf'), {value})"
@@ -88,7 +105,7 @@ def _load(spark: SparkSession, forest: Forest, inputs: Sequence[tuple[str, bool]
         pq.write_table(pa.table(columns), content)
         files.write_bytes(spark, f"{folder}/{name}/part-0.parquet", content.getvalue().to_pybytes())
     files.write_bytes(spark, f"{folder}/metadata/part-0.txt", metadata("GBTRegressionModel").encode())
-    return GBTRegressionModel.read().session(spark).load(folder)
+    return _Reader(_Model).session(spark).load(folder)
 
 
 class JvmForest:
