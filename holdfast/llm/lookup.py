@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive, quoted
 from holdfast.llm.batches import Batches, Columns, lists, map_batches, run_starts, segment_sums, text_chunks
@@ -61,6 +61,23 @@ def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
     return map_batches(texts.select("text"), count, "key bigint, n bigint")
 
 
+def frequent_keys(table: DataFrame, size: int, *columns: str) -> pa.Table:
+    """``key`` and ``columns`` of up to ``size`` rows of a stored table, among those with the largest ``n``.
+
+    Sorting would send that many rows of every partition to one task. A histogram of the counts gives a threshold
+    instead, and the class of counts on which it falls is thinned by a hash of the key.
+    """
+    rows = derive(table, _class="floor(8 * log2(n + 1))")
+    wanted, room = "true", size
+    for level, count in sorted(aggregate(rows, ["_class"], keys="count(*)").collect(), reverse=True):
+        if count > room:
+            wanted = f"_class > {level} OR _class = {level} AND pmod(xxhash64(key), {count}L) < {room}"
+            break
+        room -= count
+    found = rows.where(wanted).select("key", "n", *columns).toArrow()
+    return found.sort_by([("n", "descending"), ("key", "ascending")]).slice(0, size)
+
+
 def sum_lookups(rows: DataFrame, lookups: Sequence[Lookup], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Replace ``text`` by the sum of each lookup's values over the text's keys; a key outside the table adds 0.
 
@@ -101,5 +118,5 @@ def sum_lookups(rows: DataFrame, lookups: Sequence[Lookup], broadcast_keys: int
 
 def _head(lookup: Lookup, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The most frequent keys and their values. Each value column ends in a 0 for the keys that are not among them."""
-    top = lookup.table.orderBy(F.desc("n"), "key").limit(size).select("key", *lookup.values).toArrow()
+    top = frequent_keys(lookup.table, size, *lookup.values)
     return top["key"].to_numpy(), [np.append(top[value].to_numpy(), 0.0) for value in lookup.values]
