@@ -22,7 +22,6 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.sql import aggregate, derive
 from holdfast.llm.batches import (
@@ -41,7 +40,7 @@ from holdfast.llm.batches import (
     whole_groups,
 )
 from holdfast.llm.components import connected_components
-from holdfast.llm.lookup import BROADCAST_KEYS
+from holdfast.llm.lookup import BROADCAST_KEYS, frequent_keys
 from holdfast.llm.minhash import MinHash
 from holdfast.llm.texts import Texts
 from holdfast.operators.joins import broadcast_if_small
@@ -102,7 +101,7 @@ def _rarest_shingles(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     they are the ones left out; the others follow by hash.
     """
     holders = aggregate(sketches.selectExpr("explode(shingles) AS key"), ["key"], n="count(*)").where("n > 1")
-    commonest = holders.orderBy(F.desc("n"), "key").limit(BROADCAST_KEYS).toArrow()["key"].to_numpy()
+    commonest = frequent_keys(stash(holders), BROADCAST_KEYS)["key"].to_numpy()
     shared = sketches.sparkSession.sparkContext.broadcast(commonest)
     numerator, denominator = minhash.exact_threshold.as_integer_ratio()
 
@@ -196,19 +195,21 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_we
     two blocks of about ``block_weight`` shingles; the result doesn't depend on that number.
 
     A text that is null or has no words is linked with nothing. A row with a null id can't be referred to, so it
-    is kept and has no component. Rows with the same id are one document and get the same component.
+    is kept and has no component. Rows with the same id are one document: they get the same component, and each of
+    their texts brings its links. A text of any length is shingled whole, and travels as 8 bytes per shingle if it is
+    a candidate. Other columns are ignored, and an empty table gives no rows.
     """
     sketches = stash(sketch_documents(docs, minhash, "n_shingles", "digest", "bands"))
     linkable = sketches.where("n_shingles > 0 AND isnotnull(doc_id)")
     sets = aggregate(linkable, ["digest"], root="min(doc_id)", last="max(doc_id)")
     copies = linkable.join(stash(sets.where("root < last")), "digest").where("doc_id > root")
-    copies = stash(copies.selectExpr("doc_id AS node", "root"))
+    copies = stash(copies.selectExpr("doc_id", "xxhash64(digest) AS version", "root"))
 
-    originals = linkable.join(broadcast_if_small(copies.selectExpr("node AS doc_id")), "doc_id", "left_anti")
+    copied = broadcast_if_small(copies.drop("root"))
+    originals = derive(linkable, version="xxhash64(digest)").join(copied, copied.columns, "left_anti")
     members = stash(_neighbourhoods(originals.selectExpr("doc_id", _WEIGHT, "explode(bands) AS key")).distinct())
     wanted = id_and_text(docs).join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    wanted = aggregate(wanted, ["doc_id"], text="max(text)")
-    candidates = stash(sketch_documents(wanted, minhash, "n_shingles", "bands", "signature", "shingles"))
+    candidates = stash(sketch_documents(wanted.distinct(), minhash, "n_shingles", "bands", "signature", "shingles"))
 
     crowded = _crowded(members, block_weight)
     if crowded.count():
@@ -217,7 +218,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_we
         members = stash(members.join(crowded, "pivot", "left_anti").unionByName(regrouped).distinct())
         crowded = _crowded(members, block_weight)
 
-    components = connected_components(copies.union(_links(_seats_with_pivot(members, crowded), candidates, minhash)))
+    links = _links(_seats_with_pivot(members, crowded), candidates, minhash)
+    components = connected_components(links.union(copies.drop("version")))
     if crowded.count():
         seats = _seats_across_blocks(members.join(crowded, "pivot", "left_semi"), components, block_weight)
         components = connected_components(components.union(_links(seats, candidates, minhash)))

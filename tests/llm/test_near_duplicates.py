@@ -75,6 +75,13 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert [row.component_id for row in sorted(find_near_duplicates(documents(spark, rows)).collect())] == [1, 1, 3, 4]
 
 
+def test_every_text_of_a_repeated_id_brings_its_links(spark):
+    rows = [(1, prose(1, 200)), (5, prose(1, 201)), (5, "zzz"), (2, prose(2, 200)), (6, prose(2, 200))]
+    rows += [(6, prose(3, 201)), (7, prose(3, 200))]
+    found = {row.doc_id: row.component_id for row in find_near_duplicates(documents(spark, rows)).collect()}
+    assert found == {1: 1, 5: 1, 2: 2, 6: 2, 7: 2}
+
+
 def test_the_sample(spark, tiny):
     assert Counter(map(tuple, near_duplicate_groups(spark, tiny).collect())) == all_pairs_result(sample_rows(tiny), 85)
 
