@@ -61,7 +61,8 @@ def with_segments(rows: DataFrame, ties: Sequence[str], bits: int = SEGMENT_BITS
         crowd = derive(rows.join(crowded, run, "left_semi"), copy="monotonically_increasing_id()")
         crowd = derive(row_numbers(crowd, run, ["turn", *ties, "copy"], "rank"), piece=segment_of("rank", bits))
         rows = rows.join(crowded, run, "left_anti").unionByName(stash(crowd.drop("copy", "rank")))
-    return rows.selectExpr(*names, "struct(run, piece) AS segment")
+    # The type is that of a stored segment, so that a join with one needs no cast and keeps the partitioning.
+    return rows.selectExpr(*names, "CAST(struct(run, piece) AS struct<run: bigint, piece: bigint>) AS segment")
 
 
 def preceding_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, tuple[str, str]]) -> DataFrame:

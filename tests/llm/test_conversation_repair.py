@@ -1,6 +1,7 @@
 """Conversation repair against a search of all edit sequences. All turns are made up for the tests."""
 
 import itertools
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from holdfast.llm.repair_automaton import END, START, Costs, SuffixAutomaton
 from holdfast.llm.turns import turn_rows, with_segments
 from tests.llm.corpus import prose
 from tests.llm.dialogues import best_repair, conversations, id_table, ordered, random_rows, repair_row, sha256
+from tests.support import executed_plan
 
 ROLES = ["user", "user", "assistant", "assistant", "system", "tool", "unknown", None]
 TEXTS = [*(f"Line {number}." for number in range(30)), "Why? \n", "No!", "cut off", "also. cut ", "", " \x0b", None]
@@ -61,6 +63,11 @@ def test_segments_stay_small_when_a_conversation_has_no_turn_numbers(spark):
     assert [text for _, text in sorted((row.segment, row.text) for row in found)] == sorted(row[3] for row in rows)
 
 
+def test_editing_and_hashing_shuffle_the_texts_once(spark):
+    plan = executed_plan(repair_summary(conversations(spark, [(1, 0, "user", "A.")])))
+    assert len(re.findall(r"Exchange hashpartitioning.*segment", plan)) == 2, "one for the rows, one for their edits"
+
+
 def test_cheap_inserts_fill_the_holes(spark):
     rows = [(1, 0, "assistant", "A."), (1, 2, "assistant", "B."), (1, 4, "user", "C."), (2, 0, "system", "S.")]
     report, turns = repair_conversations(conversations(spark, rows), None, Costs(9, 9, 1), segment_bits=1)
