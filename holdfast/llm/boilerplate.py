@@ -8,7 +8,8 @@ The streams include the pages' outlines. A repeated run of an outline marks *slo
 or a dated footer, whose text differs on every page. Slots outside the element that holds the story are removed too.
 
 A large host has one suffix array for each bounded group of its pages. The groups' counts of pages are summed by the
-hash of each substring, so every page is judged by the counts of its whole host.
+hash of each substring, so every page is judged by the counts of its whole host. Most substrings occur in one group
+only. They are ruled out first by a few bits of their hashes, and are never sent whole.
 
 Repetition alone can't find reader comments, which are unique, or the menu of a host's only page, and it would take
 the stock sentences out of articles. So the markup is heard as well: what it declares to be furniture goes, and
@@ -20,37 +21,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import aggregate, derive, literal
-from holdfast.llm.batches import (
-    Batches,
-    Columns,
-    lists,
-    map_batches,
-    offsets_of,
-    owners,
-    run_starts,
-    unlisted,
-    whole_groups,
-)
-from holdfast.llm.markup import Block, Page
-from holdfast.llm.texts import ODD, Texts, mix
+from holdfast.llm.batches import Batches, Columns, map_batches, offsets_of, owners, run_starts
+from holdfast.llm.host_sums import Summing, Tally, places_in, resume, with_host_sums
+from holdfast.llm.page_streams import HASH_LIMIT, Stream, packed
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.workspace import stash
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_COUNTS = "host bigint, bucket bigint, part bigint, hashes array<bigint>, counts array<int>"
-# A host's hashes are summed in buckets, each about as large as the counts of so many groups.
-GROUPS_PER_BUCKET = 4
-
-# Hashes of substrings, and the number of a host's pages that hold each.
-type Totals = tuple[pa.Array, np.ndarray]
+# Hashes are first compared by the cell that they fall in. In prose, about one lone substring in 25 shares its cell.
+CELLS_PER_BYTE = 4
 
 
 @dataclass(frozen=True)
@@ -70,214 +56,166 @@ class Template:
     own_share: float = 0.1
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in ascending order, by prefix doubling. The last symbol must occur only once."""
+def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """The starts of all suffixes in ascending order, by prefix doubling. The last symbol must occur only once.
+
+    Suffixes that agree in their first ``depth`` symbols may come in any order.
+    """
+    digits = (symbols - symbols.min()).astype(np.uint64)
+    bits = max(int(digits.max()).bit_length(), 1)
+    keys, compared = digits.copy(), 64 // bits
+    for step in range(1, compared):
+        keys <<= np.uint64(bits)
+        keys[:-step] |= digits[step:]
+
     order, rank = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    tied, keys, compared = order.copy(), symbols, 1
-    while len(tied):
+    tied = order.copy()
+    while True:
         by_key = np.argsort(keys)
-        order[tied] = order[tied][by_key]
+        order[tied] = starts = order[tied][by_key]
+        if not len(tied) or depth is not None and compared >= depth:
+            return order
         firsts = run_starts(keys[by_key])
         sizes = np.diff(firsts, append=len(tied))
-        rank[order[tied]] = np.repeat(tied[firsts], sizes)
+        rank[starts] = np.repeat(tied[firsts], sizes)
         tied = tied[np.repeat(sizes > 1, sizes)]
         keys = rank[order[tied]] * len(symbols) + rank[order[tied] + compared]
         compared *= 2
-    return order
 
 
 class Repeats:
-    """The substrings of ``min_tokens`` in the concatenated tokens of some pages, and the pages that hold them.
+    """The substrings of ``min_tokens`` in a stream, and the pages that hold them.
 
     The last of their ``hashes`` stands for the empty substring. Every page holds it, so it counts the pages.
     """
 
-    def __init__(self, pages: Sequence[Page], template: Template) -> None:
-        self._template, self._pages = template, len(pages)
-        ends = offsets_of([len(page.tokens) for page in pages])[1:]
-        tokens = pa.array(chain.from_iterable(page.tokens for page in pages), pa.large_string())
-        tokens = tokens.dictionary_encode()
-        symbols = np.insert(tokens.indices.to_numpy(), ends, -1 - np.arange(len(pages)))
-        page_of = np.cumsum(symbols < 0) - (symbols < 0)
-
-        self.block_offsets = offsets_of([len(page.blocks) for page in pages])
-        blocks = np.insert(np.fromiter(chain.from_iterable(page.block_of for page in pages), np.int32), ends, -1)
-        self._words = np.flatnonzero(blocks >= 0)
-        self._block_of = blocks[self._words] + self.block_offsets[page_of[self._words]]
-        self.block_sizes = np.bincount(self._block_of, minlength=self.block_offsets[-1])
-
-        outlines = np.append(0, ends[:-1]) + np.arange(len(pages)) + [page.outline_start for page in pages]
-        outlines, every = outlines[owners(self.block_offsets)], [block for page in pages for block in page.blocks]
-        self._slots = outlines + np.array([block.place for block in every], np.int64)
-        hints = np.array([-1 if block.hint is None else block.hint for block in every], np.int64)
-        self._hints = np.where(hints < 0, len(symbols), outlines + hints)
-
-        order = suffix_array(symbols)
-        order = order[order + template.min_tokens <= (ends + np.arange(len(pages)))[page_of[order]]]
-        alike = np.arange(len(order) - 1)
-        for step in range(template.min_tokens):
-            alike = alike[symbols[order[alike] + step] == symbols[order[alike + 1] + step]]
-        new = np.ones(len(order), bool)
-        new[alike + 1] = False
-        self._substring = np.cumsum(new) - 1
-        self._start, self._length = order, len(symbols)
-        holdings = np.sort(self._substring * len(pages) + page_of[order])
-        self._holdings = holdings[run_starts(holdings)]
-
-        spelled, firsts = Texts.of(tokens.dictionary), order[new]
-        token_hashes = spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:])
-        hashes = np.zeros(len(firsts), np.uint64)
-        for step in range(template.min_tokens):
-            hashes = hashes * ODD + token_hashes[symbols[firsts + step]]
-        self.hashes = np.append(mix(hashes).view(np.int64), 0)
+    def __init__(self, stream: Stream, template: Template) -> None:
+        self._stream, self._template = stream, template
+        self._words = np.flatnonzero(stream.block_of >= 0)
+        self._block_of = stream.block_of[self._words]
+        self._block_sizes = np.bincount(self._block_of, minlength=len(stream.blocks))
+
+        order = suffix_array(stream.symbols, template.min_tokens)
+        hashes = stream.substring_hashes(template.min_tokens)[order]
+        self._start, hashes = order[hashes >= 0], hashes[hashes >= 0]
+        new = np.diff(hashes, prepend=-1) != 0
+        self._substring, self.hashes = np.cumsum(new) - 1, np.append(hashes[new], 0)
+        holdings = np.sort(self._substring * stream.pages + stream.page_of[self._start])
+        self._held, self._holder = np.divmod(holdings[run_starts(holdings)], stream.pages)
 
     def holders(self, counted: np.ndarray) -> np.ndarray:
         """For each substring, how many of the ``counted`` pages hold it."""
-        substring, page = np.divmod(self._holdings, self._pages)
-        return np.append(np.bincount(substring[counted[page]], minlength=len(self.hashes) - 1), counted.sum())
+        return np.append(np.bincount(self._held[counted[self._holder]], minlength=len(self.hashes) - 1), counted.sum())
 
-    def looked_up(self, totals: Totals) -> np.ndarray:
-        """For each substring, its count in ``totals``, or 0."""
-        hashes, counts = totals
-        return np.append(counts, 0)[pc.index_in(pa.array(self.hashes), hashes).fill_null(-1).to_numpy()]
+    def summed(self, counts: np.ndarray, chosen: np.ndarray) -> Summing[np.ndarray]:
+        """The same counts, with those of the ``chosen`` substrings and of the empty one summed over the host."""
+        places = np.flatnonzero(np.append(chosen[:-1], True))
+        places, sums = places[np.argsort(self.hashes[places])], counts.copy()
+        sums[places] = yield Tally(self.hashes[places], counts[places], HASH_LIMIT)
+        return sums
 
     def distinct_pages(self, repeated: np.ndarray) -> np.ndarray:
         """Which pages have enough words outside the ``repeated`` blocks."""
-        page_of, sizes = owners(self.block_offsets), self.block_sizes
-        own, total = np.bincount(page_of, sizes * ~repeated, self._pages), np.bincount(page_of, sizes, self._pages)
+        page_of, sizes, pages = owners(self._stream.block_offsets), self._block_sizes, self._stream.pages
+        own, total = np.bincount(page_of, sizes * ~repeated, pages), np.bincount(page_of, sizes, pages)
         return own > self._template.own_share * total
 
     def _covered_tokens(self, chosen: np.ndarray) -> np.ndarray:
-        starts = self._start[chosen[self._substring]]
-        change = np.zeros(self._length + 1, np.int32)
-        change[starts] += 1
-        change[starts + self._template.min_tokens] -= 1
-        return np.cumsum(change) > 0
+        covered = np.zeros(len(self._stream.symbols), bool)
+        covered[self._start[chosen[self._substring]]] = True
+        for _ in range(1, self._template.min_tokens):
+            covered[1:] |= covered[:-1]
+        return covered
 
     def covered_blocks(self, chosen: np.ndarray) -> np.ndarray:
         """Which blocks are covered by the ``chosen`` substrings."""
-        covered = np.bincount(self._block_of, self._covered_tokens(chosen)[self._words], len(self.block_sizes))
-        return covered >= self._template.block_share * self.block_sizes
+        covered = self._block_of[self._covered_tokens(chosen)[self._words]]
+        return np.bincount(covered, minlength=len(self._block_sizes)) >= self._template.block_share * self._block_sizes
 
     def covered_in_outline(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which blocks have their placeholder, and which their hinted element, covered by the ``chosen`` substrings."""
-        covered = self._covered_tokens(chosen)
-        return covered[self._slots], covered[self._hints]
+        covered, blocks = self._covered_tokens(chosen), self._stream.blocks
+        outlines = self._stream.outline_starts[owners(self._stream.block_offsets)]
+        return covered[outlines + blocks.place], covered[outlines + blocks.hint] & (blocks.hint >= 0)
 
 
-def _beside_the_story(page: Page, removed: np.ndarray) -> np.ndarray:
+def _beside_the_story(stream: Stream, removed: np.ndarray) -> np.ndarray:
     """Which blocks lie outside the smallest element with the headline, a further block and most remaining words."""
-    words = offsets_of(np.where(removed, 0, [len(block.words) for block in page.blocks]))
-    outside, kept = np.zeros(len(removed), bool), offsets_of(~removed)
-    headline = next((at for at, block in enumerate(page.blocks) if block.headline and not removed[at]), -1)
-    for element in reversed(page.elements):
-        first, end = element.first, element.end
-        if first <= headline < end and kept[end] - kept[first] > 1 and 2 * (words[end] - words[first]) > words[-1]:
-            outside[:first] = outside[end:] = True
-            break
+    words, kept = offsets_of(np.where(removed, 0, stream.blocks.words)).tolist(), offsets_of(~removed).tolist()
+    is_headline, outside = (stream.blocks.headline & ~removed).tolist(), np.zeros(len(removed), bool)
+    for (top, bottom), stories in zip(pairwise(stream.block_offsets.tolist()), stream.stories, strict=True):
+        headline = next((at for at in range(top, bottom) if is_headline[at]), -1)
+        for first, end in ((top + first, top + end) for first, end in reversed(stories)):
+            has_most = 2 * (words[end] - words[first]) > words[bottom] - words[top]
+            if first <= headline < end and kept[end] - kept[first] > 1 and has_most:
+                outside[top:first] = outside[end:bottom] = True
+                break
     return outside
 
 
-def _unique_runs(blocks: Sequence[Block], removed: np.ndarray, repeated: np.ndarray) -> Iterator[Block]:
-    """Of the runs between removed blocks, those that hold unique text or are marked.
+def _unique_runs(stream: Stream, removed: list[bool], repeated: list[bool]) -> np.ndarray:
+    """Which blocks lie in those runs between removed blocks that hold unique text or are marked.
 
     Where a marked run has the headline or the most text, less plainly marked ones go, except for a headline.
     A page without marks keeps its longest run in any case, since it may be the copy of another.
     """
-    runs = groupby(range(len(blocks)), lambda at: (removed[at], blocks[at].marked))
-    runs = [(marked, list(run)) for (gone, marked), run in runs if not gone]
-    has_marks = any(marked for marked, _ in runs)
+    marks, is_headline, words = (stream.blocks[name].tolist() for name in ("marked", "headline", "words"))
+
+    def standing(marked: int, run: list[int], has_marks: bool) -> tuple[bool, int]:
+        counted = [at for at in run if marked or not has_marks or not repeated[at]]
+        return any(marked and is_headline[at] for at in counted), sum(words[at] for at in counted)
 
-    def standing(marked: int, run: list[int]) -> tuple[bool, int]:
-        counted = [blocks[at] for at in run if marked or not has_marks or not repeated[at]]
-        return any(marked and block.headline for block in counted), sum(len(block.words) for block in counted)
+    def of_page(blocks: range) -> Iterator[int]:
+        runs = groupby(blocks, lambda at: (removed[at], marks[at]))
+        runs = [(marked, list(run)) for (gone, marked), run in runs if not gone]
+        has_marks = any(marked for marked, _ in runs)
+        needed, main = max(runs, key=lambda entry: standing(*entry, has_marks), default=(0, None))
+        for marked, run in runs:
+            if run is main or marked or not all(repeated[at] for at in run):
+                yield from (at for at in run if marked >= needed or is_headline[at])
 
-    needed, main = max(runs, key=lambda entry: standing(*entry), default=(0, None))
-    for marked, run in runs:
-        if run is main or marked or not repeated[run].all():
-            yield from (blocks[at] for at in run if marked >= needed or blocks[at].headline)
+    kept = np.zeros(len(removed), bool)
+    kept[[at for span in pairwise(stream.block_offsets.tolist()) for at in of_page(range(*span))]] = True
+    return kept
 
 
-def main_texts(
-    htmls: Sequence[str], template: Template = Template(), totals: tuple[Totals, Totals] | None = None
-) -> list[str]:
-    """The main text of each of some pages of one host.
+def _extract(stream: Stream, counted: np.ndarray, host_bytes: int, template: Template) -> Summing[pa.StringArray]:
+    """The main texts of a group's pages, from three sums over their host.
 
-    If the host has further pages, ``totals`` gives its counts among all pages and among the distinct ones.
+    The first counts groups per cell of hashes, which tells the substrings that may occur elsewhere. The second counts
+    the pages that hold these, which tells the distinct pages. The third counts distinct pages, for the substrings on
+    enough pages to be template.
     """
-    pages = [Page(html) for html in htmls]
-    repeats = Repeats(pages, template)
-    holders = repeats.looked_up(totals[0]) if totals else repeats.holders(np.ones(len(pages), bool))
+    hashes, cell_size = stream.substring_hashes(template.min_tokens), HASH_LIMIT // (CELLS_PER_BYTE * host_bytes + 1)
+    cells = np.sort(hashes[hashes >= 0] // cell_size)
+    cells = cells[run_starts(cells)]
+    groups = yield Tally(cells, np.ones_like(cells), -(-HASH_LIMIT // cell_size))
+
+    repeats = Repeats(stream, template)
+    elsewhere = places_in(repeats.hashes // cell_size, cells[groups > 1]) >= 0
+    holders = repeats.holders(counted)
+    # These pages are distinct whatever the sums are, so their number bounds the template's threshold from below.
+    holders[-1] = np.sum(counted & repeats.distinct_pages(repeats.covered_blocks(elsewhere | (holders >= 2))))
+    holders = yield from repeats.summed(holders, elsewhere)
+
     repeated = repeats.covered_blocks(holders >= 2)
+    possible = elsewhere & (holders >= max(2, min(template.page_share, template.marked_share) * holders[-1]))
+    holders = yield from repeats.summed(repeats.holders(counted & repeats.distinct_pages(repeated)), possible)
 
-    holders = repeats.looked_up(totals[1]) if totals else repeats.holders(repeats.distinct_pages(repeated))
     common = holders >= max(2, template.page_share * holders[-1])
     frequent, (slots, backed) = repeats.covered_blocks(common), repeats.covered_in_outline(common)
     pervasive = repeats.covered_blocks(holders >= max(4, template.marked_share * holders[-1]))
+    blocks = stream.blocks
+    marked, linked = blocks.marked > 0, blocks.linked_words / blocks.words >= template.block_share
+    removed = np.where(marked & (blocks.hint < 0), pervasive, frequent | backed | linked)
+    removed |= slots & ~marked & _beside_the_story(stream, removed)
+    return stream.texts(_unique_runs(stream, removed.tolist(), repeated.tolist()))
 
-    blocks = [block for page in pages for block in page.blocks]
-    links = np.array([block.linked_words / len(block.words) for block in blocks])
-    marked = np.array([block.marked for block in blocks], bool)
-    hinted = np.array([block.hint is not None for block in blocks], bool)
-    removed = np.where(marked & ~hinted, pervasive, frequent | backed | (links >= template.block_share))
-    cuts = repeats.block_offsets[1:-1]
-    removed |= slots & ~marked & np.concatenate(list(map(_beside_the_story, pages, np.split(removed, cuts))))
-    return [
-        "\n".join(" ".join(block.words) for block in _unique_runs(page.blocks, *verdicts))
-        for page, *verdicts in zip(pages, np.split(removed, cuts), np.split(repeated, cuts), strict=True)
-    ]
 
-
-def _totals(rows: pa.Table) -> Totals:
-    return pc.list_flatten(rows["hashes"]).combine_chunks(), pc.list_flatten(rows["counts"]).to_numpy()
-
-
-def _count_group(group: pa.Table, template: Template, totals: Totals | None = None) -> pa.Table:
-    """A group's counts of pages, one row per bucket of hashes. A host's only group has nothing to report.
-
-    Given the host's ``totals`` among all pages, only the distinct pages and the repeated substrings are counted.
-    """
-    host, part, parts = (group[name][0].as_py() for name in ("host", "part", "parts"))
-    hashes = counts = np.zeros(0, np.int64)
-    if parts > 1:
-        htmls = group["html"].combine_chunks().dictionary_encode()
-        repeats = Repeats([Page(html) for html in htmls.dictionary.to_pylist()], template)
-        # A copy that is counted elsewhere still lists its substrings, so that their sums come back to this group.
-        counted = np.bincount(htmls.indices.to_numpy(), group["counted"].to_numpy()) > 0
-        if totals is None:
-            hashes, counts = repeats.hashes, repeats.holders(counted)
-        else:
-            shared = repeats.looked_up(totals) >= 2
-            distinct = repeats.distinct_pages(repeats.covered_blocks(shared))
-            hashes, counts = repeats.hashes[shared], repeats.holders(counted & distinct)[shared]
-
-    bucket = hashes % -(-parts // GROUPS_PER_BUCKET)
-    order = np.argsort(bucket, kind="stable")
-    offsets = np.append(run_starts(bucket[order]), len(order))
-    return pa.table(
-        {
-            "host": np.full(len(offsets) - 1, host),
-            "bucket": bucket[order[offsets[:-1]]],
-            "part": np.full(len(offsets) - 1, part),
-            "hashes": lists(hashes[order], offsets),
-            "counts": lists(counts[order].astype(np.int32), offsets),
-        }
-    )
-
-
-def _summed(counts: DataFrame, at_least: int) -> DataFrame:
-    """The groups' rows with the sums over their host, for the substrings that ``at_least`` so many pages hold."""
-
-    def add(batches: Batches) -> Iterator[Columns]:
-        for bucket in whole_groups(batches, ["host", "bucket"]):
-            hashes, offsets = unlisted(bucket["hashes"])
-            substring = pa.array(hashes).dictionary_encode().indices.to_numpy()
-            sums = np.bincount(substring, unlisted(bucket["counts"])[0]).astype(np.int64)[substring]
-            kept = np.flatnonzero(sums >= at_least)
-            offsets = np.searchsorted(kept, offsets)
-            yield *bucket.columns[:3], lists(hashes[kept], offsets), lists(sums[kept], offsets)
-
-    return map_batches(counts.repartition("host", "bucket").sortWithinPartitions("host", "bucket"), add, _COUNTS)
+def main_texts(htmls: Sequence[str], template: Template = Template()) -> list[str]:
+    """The main text of each page of a host that has one or more and fits in memory."""
+    stream = Stream(map(packed, htmls))
+    return resume(_extract(stream, np.ones(stream.pages, bool), sum(map(len, htmls)), template)).to_pylist()
 
 
 def extract_main_text(
@@ -288,7 +226,7 @@ def extract_main_text(
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds in page order. A host with more than ``group_bytes`` of HTML or ``group_pages`` is dealt at random into
     groups of about that size. No host has to fit a task, and since the groups' counts are summed, their size doesn't
-    change the result. Counts are summed twice: over all pages, which tells the distinct ones, and then over those.
+    change the result. Each page is parsed once, where it is read, and shuffled once, compressed.
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host is judged by its markup alone.
     Null ids and repeated rows are kept; copies of a page never count against each other. A page of any length is
@@ -299,32 +237,27 @@ def extract_main_text(
     rows = derive(rows, host="if(isnull(name), xxhash64(html), xxhash64(name))").drop("name")
 
     parts = f"ceil(greatest(sum(octet_length(html)) / {group_bytes}, count(*) / {group_pages}))"
-    sizes = aggregate(rows, ["host"], parts=parts)
+    sizes = aggregate(rows, ["host"], parts=parts, host_bytes="sum(octet_length(html))")
     rows = rows.join(broadcast_if_small(stash(sizes.where("parts > 1"))), "host", "left")
-    rows = derive(rows, parts="coalesce(parts, 1)", content="xxhash64(html)")
+    rows = derive(rows, parts="coalesce(parts, 1)", host_bytes="coalesce(host_bytes, 0)", content="xxhash64(html)")
     rows = derive(rows, part="pmod(xxhash64(page_id, url, content), parts)")
 
     # Copies of a page may be dealt into several groups, of which only the first counts it.
     copies = aggregate(rows.where("parts > 1"), ["host", "content"], home="min(part)", last="max(part)")
     copies = broadcast_if_small(stash(copies.where("home < last").drop("last")))
     rows = derive(rows.join(copies, ["host", "content"], "left"), counted="part = coalesce(home, part)")
-    groups = rows.drop("content", "home").repartition("host", "part").groupBy("host", "part")
-
-    def count_all(group: pa.Table) -> pa.Table:
-        return _count_group(group, template)
+    facts = rows.drop("html", "home")
 
-    def count_distinct(group: pa.Table, sums: pa.Table) -> pa.Table:
-        return _count_group(group, template, _totals(sums))
+    def parse(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield *batch.columns[:-1], [packed(html.as_py()) for html in batch["html"]]
 
-    def extract(group: pa.Table, sums: pa.Table) -> pa.Table:
-        htmls = group["html"].combine_chunks().dictionary_encode()
-        hashes, counts = _totals(sums)
-        # Exactly the substrings on two or more pages are listed, even those that no distinct page holds.
-        totals = ((hashes, np.full(len(counts), 2)), (hashes, counts)) if group["parts"][0].as_py() > 1 else None
-        texts = pa.array(main_texts(htmls.dictionary.to_pylist(), template, totals), pa.string())
-        return group.select(["page_id", "url"]).append_column("text", texts.take(htmls.indices))
+    def extract(group: pa.Table) -> Summing[pa.Table]:
+        _, firsts, copy_of = np.unique(group["content"].to_numpy(), return_index=True, return_inverse=True)
+        stream, counted = Stream(group["page"].take(firsts).to_pylist()), group["counted"].to_numpy()[firsts]
+        texts = yield from _extract(stream, counted, group["host_bytes"][0].as_py(), template)
+        return group.select(["page_id", "url"]).append_column("text", texts.take(copy_of))
 
-    sums = _summed(groups.applyInArrow(count_all, _COUNTS), at_least=2).groupBy("host", "part")
-    sums = _summed(groups.cogroup(sums).applyInArrow(count_distinct, _COUNTS), at_least=0).groupBy("host", "part")
-    texts = groups.cogroup(sums).applyInArrow(extract, "page_id bigint, url string, text string")
+    parsed = map_batches(rows.select(*facts.columns, "html"), parse, f"{facts.schema.toNullable().toDDL()}, page binary")
+    texts = with_host_sums(parsed, extract, steps=3, ddl="page_id bigint, url string, text string")
     return derive(texts, n_chars="bigint(length(text))")

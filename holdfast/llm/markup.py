@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from itertools import accumulate
@@ -68,18 +68,18 @@ class Element:
 
 @dataclass
 class Block:
-    """A paragraph, heading, list item or the like, whose placeholder is at ``place`` in the outline.
+    """A paragraph, heading, list item or the like of so many ``words``, whose placeholder is at ``place`` in the outline.
 
     ``marked`` ranks how plainly the page calls it content: 0, 1 in a main element, 2 in an article, 3 in both. ``hint``
-    is the place of an element around it whose name hints at furniture.
+    is the place of an element around it whose name hints at furniture, or -1.
     """
 
     marked: int
     headline: bool
     place: int
-    words: list[str] = field(default_factory=list)
+    words: int = 0
     linked_words: int = 0
-    hint: int | None = None
+    hint: int = -1
 
 
 def _naming(label: str) -> int:
@@ -118,12 +118,13 @@ class Page:
 
     That number is -1 for tags and for words that the markup declares to be no part of the article. Scripts, styles
     and markup comments leave no tokens. Broken markup is read leniently: an end tag closes whatever is open inside
-    its element and a stray one is ignored.
+    its element and a stray one is ignored. ``glued`` lists the tokens that go on with a word which a tag interrupted.
     """
 
     def __init__(self, html: str) -> None:
         self.tokens: list[str] = []
         self.block_of: list[int] = []
+        self.glued: list[int] = []
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._outline: list[str] = []
@@ -155,7 +156,7 @@ class Page:
         with most of the words, or the longest block of what is left.
         """
         blocks, numbers = self.blocks, range(len(self.blocks))
-        words = [0, *accumulate(len(block.words) for block in blocks)]
+        words = [0, *accumulate(block.words for block in blocks)]
         headlines = [0, *accumulate(block.headline for block in blocks)]
 
         def sparing(elements: list[Element], spared: list[int]) -> list[Element]:
@@ -170,13 +171,13 @@ class Page:
         if not suspects or not blocks:
             return
         named = _outermost([element for element in suspects if element.naming == _NAMED], len(blocks))
-        longest = max(numbers, key=lambda at: (not named[at], blocks[at].marked, len(blocks[at].words)))
+        longest = max(numbers, key=lambda at: (not named[at], blocks[at].marked, blocks[at].words))
         if not named[longest] or blocks[longest].marked:
             suspects = sparing(suspects, [longest])
 
         named, hinted = (_outermost([e for e in suspects if e.naming == how], len(blocks)) for how in (_NAMED, _HINTED))
         for block, element in zip(blocks, hinted, strict=True):
-            block.hint = element and element.place
+            block.hint = element.place if element else -1
         before = [0, *accumulate(int(element is None) for element in named)]
         renumbered = [-1 if named[at] else before[at] for at in numbers] + [-1]
         self.blocks = [blocks[at] for at in numbers if not named[at]]
@@ -243,10 +244,10 @@ class Page:
         if not self._in_block:
             self.blocks.append(Block(flags & _CONTENT, bool(flags & _HEADLINE), len(self._outline)))
             self._outline.append(_PLACEHOLDER)
-        block = self.blocks[-1]
+        block, glued = self.blocks[-1], self._in_word and not text[0].isspace()
+        if glued:
+            self.glued.append(len(self.block_of))
         self.block_of += [len(self.blocks) - 1] * len(words)
-        if self._in_word and not text[0].isspace():
-            block.words[-1] += words.pop(0)
-        block.words += words
-        block.linked_words += len(words) if flags & _LINK else 0
+        block.words += len(words) - glued
+        block.linked_words += len(words) - glued if flags & _LINK else 0
         self._in_block, self._in_word = True, not text[-1].isspace()

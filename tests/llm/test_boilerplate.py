@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from holdfast.llm.boilerplate import Repeats, Template, extract_main_text, main_texts, suffix_array
 from holdfast.llm.jobs import page_texts
 from holdfast.llm.markup import Page
+from holdfast.llm.page_streams import Stream, packed
 from holdfast.sources.readers import local_table
 from tests.llm.corpus import prose, sample_rows, with_clashes
 
@@ -53,7 +54,7 @@ def test_page_counts_and_coverage_against_a_count_of_all_substrings(markups):
             words = [at in covered for at, block in enumerate(page.block_of) if block == number]
             expected.append(np.mean(words) >= 0.75)
 
-    repeats = Repeats(parsed, Template(min_tokens=size))
+    repeats = Repeats(Stream(map(packed, markups)), Template(min_tokens=size))
     holders = repeats.holders(np.ones(len(parsed), bool))
     assert sorted(holders[:-1]) == sorted(counts.values()) and holders[-1] == len(parsed)
     assert repeats.covered_blocks(holders >= 2).tolist() == expected
