@@ -258,6 +258,7 @@ def extract_main_text(
         texts = yield from _extract(stream, counted, group["host_bytes"][0].as_py(), template)
         return group.select(["page_id", "url"]).append_column("text", texts.take(copy_of))
 
-    parsed = map_batches(rows.select(*facts.columns, "html"), parse, f"{facts.schema.toNullable().toDDL()}, page binary")
+    columns = f"{facts.schema.toNullable().toDDL()}, page binary"
+    parsed = map_batches(rows.select(*facts.columns, "html"), parse, columns)
     texts = with_host_sums(parsed, extract, steps=3, ddl="page_id bigint, url string, text string")
     return derive(texts, n_chars="bigint(length(text))")

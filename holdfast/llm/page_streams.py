@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pickle
+import json
 import zlib
 from collections.abc import Iterable, Sequence
 from itertools import accumulate, chain
@@ -12,13 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from holdfast.llm.batches import lists, offsets_of, owners, run_starts
-from holdfast.llm.markup import Page
+from holdfast.llm.markup import BLOCK_TAGS, PHRASE_TAGS, VOID_TAGS, Page
 from holdfast.llm.texts import ODD, Texts, mix
 
 # Hashes of substrings lie below this limit, so that they and their differences are longs.
 HASH_LIMIT = 2**63 - 1
 
-_BLOCK_FIELDS = ("marked", "headline", "place", "words", "linked_words", "hint")
+_BLOCK_FIELDS = ("marked", "headline", "place", "linked_words", "hint")
+# The tokens of the usual tags. Compression starts from them, so that no page has to spell them out.
+_PRESET = "".join(
+    f"< {name}\n</ {name}\n< {name} \n< >\n</ {name} \n" for name in sorted(BLOCK_TAGS | PHRASE_TAGS | VOID_TAGS)
+).encode()
 # What precedes a token of a text: nothing, a space between words, or a line feed between blocks.
 _SEPARATORS = ("", " ", "\n")
 
@@ -30,15 +34,22 @@ def packed(html: str) -> bytes:
     runs = run_starts(block_of)
     headlines = [0, *accumulate(block.headline for block in page.blocks)]
     facts = (
-        "\n".join([*page.tokens, ""]).encode(),
-        runs.tolist(),
+        np.diff(runs, append=len(block_of)).tolist(),
         block_of[runs].tolist(),
         page.glued,
         page.outline_start,
         [(around.first, around.end) for around in page.elements if headlines[around.first] < headlines[around.end]],
         *([getattr(block, name) for block in page.blocks] for name in _BLOCK_FIELDS),
     )
-    return zlib.compress(pickle.dumps(facts))
+    # Numbers and text each get their own table of codes.
+    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS, zdict=_PRESET)
+    numbers = deflater.compress(json.dumps(facts, separators=",:").encode()) + deflater.flush(zlib.Z_BLOCK)
+    return numbers + deflater.compress("\n".join(["", *page.tokens, ""]).encode()) + deflater.flush()
+
+
+def _unpacked(page: bytes) -> tuple:
+    numbers, spelling = zlib.decompressobj(-zlib.MAX_WBITS, _PRESET).decompress(page).split(b"\n", 1)
+    return spelling, *json.loads(numbers)
 
 
 def _joined(parts: Sequence[list[int]], shifts: np.ndarray | None = None) -> np.ndarray:
@@ -56,8 +67,8 @@ class Stream:
     """
 
     def __init__(self, pages: Iterable[bytes]) -> None:
-        facts = zip(*(pickle.loads(zlib.decompress(page)) for page in pages), strict=True)
-        spellings, runs, run_blocks, glued, outline_starts, self.stories, *fields = facts
+        facts = zip(*map(_unpacked, pages), strict=True)
+        spellings, run_lengths, run_blocks, glued, outline_starts, self.stories, *fields = facts
         self.pages = len(spellings)
         tokens = pc.split_pattern(pa.array(spellings, pa.large_binary()), "\n")
         self.offsets = tokens.offsets.to_numpy().astype(np.int64)
@@ -68,10 +79,11 @@ class Stream:
         self._vocabulary, self.symbols = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
         self.symbols[self.offsets[1:] - 1] = len(self._vocabulary) + np.arange(self.pages)
 
-        self.blocks = np.rec.fromarrays(list(map(_joined, fields)), names=_BLOCK_FIELDS)
         self.block_offsets = offsets_of(list(map(len, fields[0])))
         numbers = np.where(_joined(run_blocks) < 0, -1, _joined(run_blocks, self.block_offsets[:-1]))
-        self.block_of = np.repeat(numbers, np.diff(_joined(runs, starts), append=len(self.symbols)))
+        self.block_of = np.repeat(numbers, _joined(run_lengths))
+        words = np.bincount(np.delete(self.block_of, self._glued) + 1, minlength=self.block_offsets[-1] + 1)[1:]
+        self.blocks = np.rec.fromarrays([words, *map(_joined, fields)], names=("words", *_BLOCK_FIELDS))
 
     def substring_hashes(self, length: int) -> np.ndarray:
         """At each token, a hash of the next ``length`` that is the same in every stream; -1 if the page ends before."""

@@ -39,6 +39,15 @@ def test_suffixes_come_out_sorted(symbols):
     assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
 
 
+@given(st.lists(st.sampled_from([0, 1, 2**40]), max_size=60), st.integers(1, 9))
+@settings(deadline=None)
+def test_suffixes_are_sorted_as_deep_as_asked(symbols, depth):
+    symbols = [*symbols, -1]
+    order = suffix_array(np.array(symbols), depth).tolist()
+    prefixes = [symbols[at : at + depth] for at in order]
+    assert sorted(order) == list(range(len(symbols))) and prefixes == sorted(prefixes)
+
+
 SOUP = st.lists(st.sampled_from(["a ", "b ", "<p>", "<b>"]), max_size=30).map("".join)
 
 
