@@ -1,7 +1,8 @@
 """Appending only new keys to a large table, without reading the keys that it already holds.
 
-Every data file gets a Bloom filter of its keys. A batch is tried against the filters of its own partitions, and only
-the files that may hold one of its keys are opened to confirm that exactly.
+Every data file gets the range of its keys and a Bloom filter of them. Ids that rise with time put a new batch outside
+the ranges of nearly all files, so that not even their filters are read. The batch is tried against the filters of the
+other files in its partitions, and only those that may hold one of its keys are opened to confirm that exactly.
 
 A filter is a set of 512-bit blocks, stored as rows. A key falls into one block and sets two bits in each of its words,
 so building is a grouping and trying is a join. With 64 or more bits per key, a key passes a foreign file's filter about
@@ -20,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import aggregate, derive, is_in, literal_array
+from holdfast.functions.sql import aggregate, derive, is_in, literal_array, named
 from holdfast.operators.joins import MAX_BROADCAST_CELLS
 from holdfast.sources import files
 from holdfast.sources.readers import local_table
@@ -34,6 +35,8 @@ KEYS_PER_BLOCK = 8
 # So many segments of one generation are merged into one of the next, which keeps their number logarithmic.
 MERGED_SEGMENTS = 8
 
+# Types that JSON keeps exactly and that Python orders as Spark does.
+_RANGED_TYPES = {"int", "bigint", "string"}
 _BLOCK = ["part", "blocks", "block"]
 _FILTER_DDL = "part string, blocks bigint, block bigint, file string" + "".join(f", w{n} bigint" for n in range(WORDS))
 
@@ -45,6 +48,20 @@ class _Segment(NamedTuple):
     parts: list[str]
 
 
+class _Extent(NamedTuple):
+    """The number of keys in a file or a batch, and the least and greatest value of each key column with a range."""
+
+    size: int
+    ranges: list[list]
+
+    def meets(self, other: _Extent) -> bool:
+        """Whether the two may share a key. A column of only nulls matches nothing."""
+        if not (self.size and other.size):
+            return False
+        pairs = zip(self.ranges, other.ranges, strict=True)
+        return all(None not in (*own, *far) and own[0] <= far[1] and far[0] <= own[1] for own, far in pairs)
+
+
 def _part_of(file: str) -> str:
     return file.partition("/")[0]
 
@@ -70,7 +87,8 @@ class KeyIndex:
         self._folder, self._merged_segments = f"{table.path}/_keys/{'-'.join(keys)}", merged_segments
         listed = files.read_json(self._spark, f"{self._folder}/segments.json") or {}
         self._segments = {name: _Segment(*fields) for name, fields in listed.items()}
-        self._contents: dict[str, dict[str, int]] = {}
+        self._contents: dict[str, dict[str, _Extent]] = {}
+        self._types = {key: table.schema[key].dataType.simpleString() for key in keys}
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key isn't stored yet, each once. Appending them again after a stop adds what is missing.
@@ -89,26 +107,36 @@ class KeyIndex:
     def files_that_may_hold(self, rows: DataFrame) -> list[str]:
         """The data files, relative to the table, that can't be ruled out for the keys of some stored ``rows``.
 
-        Every key is tried against each file of its partition. Where the batch has more keys for a partition than its
-        average file, that would cost more than reading the files, so they are all named.
+        Every key is tried against each file of its partition whose range meets the batch's. Where the batch has more
+        keys for a partition than the average such file, that would cost more than reading them, so they are all named.
         """
         hashed = self._hashed(rows)
-        asked = dict(aggregate(hashed, ["part"], n="count(*)").collect())
+        asked = self._extents(hashed, "part")
         stored = {part: names for part in asked if (names := self._files_in(part))}
-        sizes = self._covered(stored)
-        tried = [part for part, names in stored.items() if asked[part] * len(names) <= sum(map(sizes.get, names))]
-        suspects = {name for part in stored.keys() - tried for name in stored[part]}
+        extents, suspects, tried = self._covered(stored), set(), {}
+        for part, names in stored.items():
+            sizes = {name: extents[name].size for name in names if extents[name].meets(asked[part])}
+            if asked[part].size * len(sizes) <= sum(sizes.values()):
+                tried |= sizes
+            else:
+                suspects.update(sizes)
         if tried:
-            present = {name: sizes[name] for part in tried for name in stored[part]}
-            suspects |= self._passed(hashed, present, sum(map(asked.get, tried)))
-        log.info("opening %d of %d files in %s", len(suspects), len(sizes), self._table.path)
+            suspects |= self._passed(hashed, tried, sum(asked[part].size for part in set(map(_part_of, tried))))
+        log.info("opening %d of %d files in %s", len(suspects), len(extents), self._table.path)
         return sorted(suspects)
 
+    def _extents(self, hashed: DataFrame, by: str) -> dict[str, _Extent]:
+        ranged = [at for at, key in enumerate(self._keys) if self._types[key] in _RANGED_TYPES]
+        ranges = {f"range_{at}": f"array(min(key_{at}), max(key_{at}))" for at in ranged}
+        found = aggregate(hashed, [by], size="count(*)", **ranges).collect()
+        return {name: _Extent(size, bounds) for name, size, *bounds in found}
+
     def _hashed(self, rows: DataFrame, *keep: str) -> DataFrame:
-        types, partition = {field.name: field.dataType for field in self._table.schema}, self._table.partition
-        keys = ", ".join(f"CAST({key} AS {types[key].simpleString()})" for key in self._keys)
+        partition = self._table.partition
+        typed = {f"key_{at}": f"CAST({key} AS {self._types[key]})" for at, key in enumerate(self._keys)}
+        keys = ", ".join(typed.values())
         draws = (f"xxhash64({number}, {keys}) AS draw_{number}" for number in range(3))
-        return rows.selectExpr(f"concat('{partition}=', {partition}) AS part", *draws, *keep)
+        return rows.selectExpr(f"concat('{partition}=', {partition}) AS part", *named(typed), *draws, *keep)
 
     def _files_in(self, part: str) -> list[str]:
         names = files.names_in(self._spark, f"{self._table.path}/{part}")
@@ -125,42 +153,44 @@ class KeyIndex:
     def _filters(self, segments: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(_FILTER_DDL).parquet(*(f"{self._folder}/{name}" for name in segments))
 
-    def _sizes_in(self, segments: Iterable[str]) -> dict[str, int]:
-        """The number of keys in each file that the segments have a filter for."""
-        sizes = {}
+    def _extents_in(self, segments: Iterable[str]) -> dict[str, _Extent]:
+        """The extent of each file that the segments have a filter for."""
+        extents = {}
         for name in segments:
             if name not in self._contents:
-                self._contents[name] = files.read_json(self._spark, f"{self._folder}/{name}/_files.json")
-            sizes |= self._contents[name]
-        return sizes
-
-    def _covered(self, stored: Mapping[str, list[str]]) -> dict[str, int]:
-        """The number of keys in each of the partitions' files, after indexing those that have no filter yet."""
-        sizes = self._sizes_in(self._segments_of(stored))
+                listed = files.read_json(self._spark, f"{self._folder}/{name}/_files.json")
+                self._contents[name] = {file: _Extent(*fields) for file, fields in listed.items()}
+            extents |= self._contents[name]
+        return extents
+
+    def _covered(self, stored: Mapping[str, list[str]]) -> dict[str, _Extent]:
+        """The extent of each of the partitions' files, after indexing those that have no filter yet."""
+        extents = self._extents_in(self._segments_of(stored))
         present = [name for names in stored.values() for name in names]
-        if missing := [name for name in present if name not in sizes]:
+        if missing := [name for name in present if name not in extents]:
             keys = derive(self._hashed(self._read(missing), "_metadata.file_name"), file="concat(part, '/', file_name)")
-            added = dict.fromkeys(missing, 0) | dict(aggregate(keys, ["file"], n="count(*)").collect())
-            shapes = [(name, _block_count(size)) for name, size in added.items()]
+            added = dict.fromkeys(missing, _Extent(0, [])) | self._extents(keys, "file")
+            shapes = [(name, _block_count(extent.size)) for name, extent in added.items()]
             keys = keys.join(local_table(self._spark, shapes, "file string, blocks bigint"), "file")
             words = {f"w{word}": f"bit_or({_bits_in(word)})" for word in range(WORDS)}
             self._commit(aggregate(derive(keys, block="pmod(draw_0, blocks)"), [*_BLOCK, "file"], **words), added)
-            sizes |= added
-        return {name: sizes[name] for name in present}
+            extents |= added
+        return {name: extents[name] for name in present}
 
-    def _commit(self, filters: DataFrame, sizes: dict[str, int], generation: int = 0) -> None:
+    def _commit(self, filters: DataFrame, extents: dict[str, _Extent], generation: int = 0) -> None:
         """Store a segment in place of all of the generation before it. Replaced ones are never read and may expire."""
         name = f"{generation}-{uuid.uuid4().hex[:12]}"
         filters.sortWithinPartitions("part", "file", "block").write.parquet(f"{self._folder}/{name}")
-        files.write_json(self._spark, f"{self._folder}/{name}/_files.json", sizes)
+        files.write_json(self._spark, f"{self._folder}/{name}/_files.json", extents)
         self._segments = {key: old for key, old in self._segments.items() if old.generation != generation - 1}
-        self._segments[name] = _Segment(generation, sorted(set(map(_part_of, sizes))))
-        self._contents = {key: known for key, known in self._contents.items() if key in self._segments} | {name: sizes}
+        self._segments[name] = _Segment(generation, sorted(set(map(_part_of, extents))))
+        self._contents = {key: known for key, known in self._contents.items() if key in self._segments}
+        self._contents[name] = extents
         files.write_json(self._spark, f"{self._folder}/segments.json", self._segments)
 
         peers = [key for key, segment in self._segments.items() if segment.generation == generation]
         if len(peers) >= self._merged_segments:
-            self._commit(self._filters(peers), self._sizes_in(peers), generation + 1)
+            self._commit(self._filters(peers), self._extents_in(peers), generation + 1)
 
     def _passed(self, hashed: DataFrame, sizes: Mapping[str, int], key_count: int) -> set[str]:
         """Those of the files whose filter lets one of the keys pass."""
@@ -170,6 +200,7 @@ class KeyIndex:
         if key_count * len(shapes) * len(probes.columns) <= MAX_BROADCAST_CELLS:
             probes = F.broadcast(probes)
         conditions = [f"{key} = _{key}" for key in _BLOCK] + [f"(({_bits_in(n)}) & ~w{n}) = 0" for n in range(WORDS)]
-        filters = self._filters(self._segments_of(parts)).where(is_in("part", parts))
+        segments = [name for name in self._segments_of(parts) if self._extents_in([name]).keys() & sizes.keys()]
+        filters = self._filters(segments).where(is_in("file", sorted(sizes)))
         passed = filters.join(probes, F.expr(" AND ".join(conditions)), "left_semi").select("file").distinct()
-        return {row.file for row in passed.collect()} & sizes.keys()
+        return {row.file for row in passed.collect()}

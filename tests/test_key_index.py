@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from holdfast.sources.key_index import KeyIndex
+from holdfast.sources.readers import local_table
 from holdfast.sources.writers import PartitionedTable
 from tests.support import data_files
 
@@ -78,3 +79,32 @@ def test_merged_segments_still_know_every_file(spark, tmp_path):
     assert sorted(folder.name[0] for folder in tmp_path.glob("_keys/id/?-*")) == [*"0000112"]
     assert len(KeyIndex(table, ["id"]).files_that_may_hold(_events(spark, range(50, 300, 200)))) == 2
     assert len(list(tmp_path.glob("_keys/id/0-*"))) == 5
+
+
+def test_rising_ids_need_no_filter_and_only_the_files_that_they_overlap(spark, tmp_path):
+    table = PartitionedTable.open(spark, str(tmp_path), _events(spark, range(1)).schema, "month")
+    names = []
+    for first in range(0, 300, 100):
+        table.append(_events(spark, range(first, first + 100)))
+        names += data_files(tmp_path) - set(names)
+    assert KeyIndex(table, ["number"]).files_that_may_hold(_events(spark, range(99, 101))) == sorted(names[:2])
+
+    for path in [*tmp_path.glob("_keys/number/*/*.parquet"), *(tmp_path / name for name in names[:2])]:
+        path.write_bytes(b"deliberately corrupted for the test")
+    index = KeyIndex(table, ["number"])
+    assert index.files_that_may_hold(_events(spark, range(300, 310))) == []
+    assert _numbers(index.unseen(_events(spark, range(299, 2000)))) == list(range(300, 2000))
+
+
+def test_ranges_hold_for_any_text_and_for_null_keys(spark, tmp_path):
+    def rows(*ids):
+        return local_table(spark, [(text, 1) for text in ids], "id string, month int")
+
+    table = PartitionedTable.open(spark, str(tmp_path), rows().schema, "month")
+    texts = ["", "Z", "\uffff", "\U0001f600"]
+    table.append(rows(*texts))
+    table.append(rows(None))
+    index = KeyIndex(table, ["id"])
+    for text in texts:
+        assert index.unseen(rows(text)).collect() == []
+    assert index.files_that_may_hold(rows(None)) == []
