@@ -3,6 +3,9 @@
 Building a panel from the events costs a shuffle to remove repeats, one to reach the customer-days and one by customer.
 These are paid once here. Any panel of the stored facts, for any calendar and any spans, and all windows over it, then
 run inside the buckets without an exchange.
+
+A day's sums and extremes can be merged, so newly loaded events are folded into the stored days, however late they are.
+Days before signup and of unknown customers are kept, though no panel sees them, as the customers may yet be corrected.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +27,7 @@ from holdfast.sources.schemas import CUSTOMERS
 from holdfast.timeline import Period, shift_month
 
 _CUSTOMER = ("customer_id", "signup_date", "closed_date")
+_MERGEABLE = ("sum", "min", "max")
 
 
 def _column_of(measure: Measure) -> str:
@@ -31,53 +36,100 @@ def _column_of(measure: Measure) -> str:
     return f"{measure.source.name}_{definition[:10]}"
 
 
+def merged_days(silver: Silver, measures: Iterable[Measure], buckets: int, stored: DataFrame | None) -> DataFrame:
+    """The days of the events merged with the ``stored`` ones, under the customers' present dates, in their buckets.
+
+    Only the new days and the customers are shuffled. Repeats of an event must come together with it.
+    """
+    customers, column_of = silver[CUSTOMERS].select(*_CUSTOMER), {measure: _column_of(measure) for measure in measures}
+    rows = customers.select("customer_id")
+    for source in dict.fromkeys(measure.source for measure in column_of):
+        own = {measure: column for measure, column in column_of.items() if measure.source == source}
+        rows = rows.unionByName(daily_facts(silver[source], own), allowMissingColumns=True)
+    rows, types = rows.repartition(buckets, "customer_id"), dict(rows.dtypes)
+    if stored is not None:
+        if set(stored.columns) != {*_CUSTOMER, *types}:
+            raise ValueError("the stored customer-days were built for other measures")
+        if any(measure.per_day not in _MERGEABLE for measure in column_of):
+            raise ValueError("only sums and extremes can be merged into stored days")
+        rows = stored.where("isnotnull(day)").select(*types).union(rows)
+
+    facts = {
+        column: f"CAST({measure.per_day if stored is not None else 'max'}({column}) AS {types[column]})"
+        for measure, column in column_of.items()
+    }
+    dates = customers.repartition(buckets, "customer_id").distinct()
+    days = aggregate(rows, ["customer_id", "day"], **facts).join(dates, "customer_id", "left")
+    return days.select(*_CUSTOMER, "day", *facts)
+
+
 @dataclass(frozen=True)
 class CustomerDays:
-    """The stored ``rows``. Each has its customer's dates, and every customer has one without a day."""
+    """One version of the stored ``rows``. Each has its customer's dates, and every customer has one without a day."""
 
     rows: DataFrame
+    folder: str
+    layout: dict[str, Any]
 
     @classmethod
     def store(
         cls, silver: Silver, measures: Iterable[Measure], folder: str, buckets: int | None = None
     ) -> CustomerDays:
-        """Store the facts behind the measures as a new version in ``folder``, and make it the current one.
+        """Store the facts behind the measures as a new version in ``folder``, and make it the current one."""
+        return cls.draft(silver, measures, folder, buckets).commit()
+
+    @classmethod
+    def draft(
+        cls,
+        silver: Silver,
+        measures: Iterable[Measure],
+        folder: str,
+        buckets: int | None = None,
+        onto: CustomerDays | None = None,
+    ) -> CustomerDays:
+        """Write a new version, which isn't current until :meth:`commit`. It adds the events ``onto`` an earlier one.
 
         A bucket is read by one task and holds at most a row per calendar day of any customer, however many events.
-        There are as many as shuffle partitions unless ``buckets`` is given.
+        Unless ``buckets`` is given, there are as many as before, or at first as many as shuffle partitions.
         """
-        customers = silver[CUSTOMERS].select(*_CUSTOMER)
-        spark, column_of = customers.sparkSession, {measure: _column_of(measure) for measure in measures}
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = customers.select("customer_id")
-        for source in dict.fromkeys(measure.source for measure in column_of):
-            own = {measure: column for measure, column in column_of.items() if measure.source == source}
-            rows = rows.unionByName(daily_facts(silver[source], own), allowMissingColumns=True)
-        customers = customers.repartition(buckets, "customer_id")
-        rows = rows.repartition(buckets, "customer_id").join(customers, "customer_id")
-        facts = {column: f"max({column})" for column in column_of.values()}
-        days = aggregate(rows.where("day IS NULL OR day >= signup_date"), [*_CUSTOMER, "day"], **facts)
-
-        table = f"customer_days_{uuid.uuid4().hex}"
+        spark, table = silver[CUSTOMERS].sparkSession, f"customer_days_{uuid.uuid4().hex}"
+        buckets = buckets or (onto.layout["buckets"] if onto else int(spark.conf.get("spark.sql.shuffle.partitions")))
+        days = merged_days(silver, measures, buckets, onto.rows if onto else None)
         writer = days.write.bucketBy(buckets, "customer_id").sortBy("customer_id", "day")
         writer.saveAsTable(table, format="parquet", path=files.qualified(spark, f"{folder}/{table}"))
         layout = {"table": table, "buckets": buckets, "ddl": days.schema.toNullable().toDDL()}
-        files.write_json(spark, f"{folder}/current.json", layout)
-        return cls.open(spark, folder)
+        return cls._version(spark, folder, layout)
+
+    def commit(self, notes: Any = None) -> CustomerDays:
+        """Make this the current version, together with ``notes`` such as how far the events were read."""
+        layout = self.layout | {"notes": notes}
+        files.write_json(self.rows.sparkSession, f"{self.folder}/current.json", layout)
+        return CustomerDays(self.rows, self.folder, layout)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> CustomerDays:
-        """The current version in ``folder``. A session whose catalog doesn't know its buckets is told of them."""
+    def current(cls, spark: SparkSession, folder: str) -> CustomerDays | None:
+        """The version last committed in ``folder``, if any."""
         layout = files.read_json(spark, f"{folder}/current.json")
-        if layout is None:
+        return cls._version(spark, folder, layout) if layout else None
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> CustomerDays:
+        """The :meth:`current` version, which must exist."""
+        days = cls.current(spark, folder)
+        if days is None:
             raise FileNotFoundError(f"no customer-days in {folder}")
+        return days
+
+    @classmethod
+    def _version(cls, spark: SparkSession, folder: str, layout: dict[str, Any]) -> CustomerDays:
+        """A session whose catalog doesn't know the version's buckets is told of them."""
         location = files.qualified(spark, f"{folder}/{layout['table']}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {layout['table']} ({layout['ddl']}) USING parquet "
             f"CLUSTERED BY (customer_id) SORTED BY (customer_id, day) INTO {layout['buckets']} BUCKETS "
             f"LOCATION {literal(location)}"
         )
-        return cls(spark.table(layout["table"]))
+        return cls(spark.table(layout["table"]), folder, layout)
 
     def panel(self, measures: Iterable[Measure], calendar: Period, lookback: int = 0) -> DataFrame:
         """What ``snapshot_panel`` gives for the events that were stored. Fails for a measure without its facts."""
@@ -89,6 +141,7 @@ class CustomerDays:
 
         start, end = days_seen(spans, period)
         bounds = [f"day {relation} {literal(bound)}" for relation, bound in ((">=", start), ("<", end)) if bound]
-        wanted = " AND ".join([f"({' OR '.join(f'isnotnull({fact})' for fact in facts)})", *bounds])
+        any_fact = " OR ".join(f"isnotnull({fact})" for fact in facts)
+        wanted = " AND ".join([f"({any_fact})", "day >= signup_date", *bounds])
         days = self.rows.select(*_CUSTOMER, "day", *facts).where(f"day IS NULL OR {wanted}")
         return panel_of_days(with_reach(life_spans(days, period), spans), column_of)

@@ -20,13 +20,28 @@ from holdfast.operators.state import CustomerState
 from holdfast.operators.temporal import REDUCED_FEATURES, TemporalFeatures
 from holdfast.session import concurrently
 from holdfast.sources.arrivals import UNREAD, Bookmark, newly_loaded
-from holdfast.sources.readers import local_table, read_feature_table, read_silver
-from holdfast.sources.schemas import CUSTOMERS
+from holdfast.sources.readers import Silver, local_table, read_feature_table, read_silver
+from holdfast.sources.schemas import CUSTOMERS, Source
 from holdfast.sources.workspace import materialize, output_folder
-from holdfast.timeline import TIMELINE, Timeline, month_start
+from holdfast.sources.writers import PartitionedTable, write_partitioned
+from holdfast.timeline import TIMELINE, Period, Timeline, month_start
 
 CATCH_UP_MONTHS = 3
 
+_DAY_MEASURES = (*TemporalFeatures().measures, *ALL_TRAILING.measures)
+
+
+def _take(
+    spark: SparkSession, silver: Silver, sources: Sequence[Source], taken: Sequence, through: datetime | None
+) -> tuple[dict[Source, DataFrame], Sequence[Bookmark]]:
+    """Each source's events that were loaded after its bookmark and up to ``through``, and the next bookmarks."""
+    reads = [
+        partial(newly_loaded, silver.load(source), Bookmark(*bookmark), through)
+        for source, bookmark in zip(sources, taken, strict=True)
+    ]
+    events, taken = zip(*concurrently(spark, *reads), strict=True)
+    return dict(zip(sources, events, strict=True)), taken
+
 
 def customer_state_rollforward(
     spark: SparkSession,
@@ -47,12 +62,8 @@ def customer_state_rollforward(
     taken = finished[max(finished)]["notes"] if finished else [UNREAD] * len(state.sources)
     for snapshot in (month for month in months if month not in finished):
         through = None if snapshot == months[-1] else datetime.combine(snapshot, time.max)
-        reads = [
-            partial(newly_loaded, silver.load(source), Bookmark(*bookmark), through)
-            for source, bookmark in zip(state.sources, taken, strict=True)
-        ]
-        events, taken = zip(*concurrently(spark, *reads), strict=True)
-        state.advance(snapshot, silver[CUSTOMERS], dict(zip(state.sources, events, strict=True)), notes=taken)
+        events, taken = _take(spark, silver, state.sources, taken, through)
+        state.advance(snapshot, silver[CUSTOMERS], events, notes=taken)
     return state.features().where(is_in("snapshot_date", months))
 
 
@@ -72,13 +83,53 @@ def bucketed_features(
     if days_dir:
         days = CustomerDays.open(spark, days_dir)
     else:
-        measures = [*TemporalFeatures().measures, *ALL_TRAILING.measures]
         folder = output_folder(spark, "bucketed_features", out_dir)
-        days = CustomerDays.store(read_silver(spark, data_dir), measures, folder)
+        days = CustomerDays.store(read_silver(spark, data_dir), _DAY_MEASURES, folder)
     wanted = TemporalFeatures(features)
     return wanted.select(days.panel(wanted.measures, timeline.calendar, wanted.lookback), timeline.calendar)
 
 
+def bucketed_features_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    timeline: Timeline = TIMELINE,
+    features: Sequence[str] = REDUCED_FEATURES,
+    months: Sequence[date] | None = None,
+) -> DataFrame:
+    """Fold the newly loaded events into the stored customer-days month by month, and store each month's features.
+
+    There is a run for each of the snapshot ``months``, by default the calendar's last two. The last run knows all
+    events, and each one before it those loaded by the end of its snapshot's day. A run counts once its days are
+    committed, which comes last, so after a stop nothing is counted twice. Finished runs stay as they are. ``out_dir``
+    also serves :func:`bucketed_features` as ``days_dir``. Returns these months' stored features.
+    """
+    months = sorted(set(months or map(month_start, timeline.calendar.months[-2:])))
+    folder, silver = output_folder(spark, "bucketed_features_refresh", out_dir), read_silver(spark, data_dir)
+    sources, wanted = list(dict.fromkeys(measure.source for measure in _DAY_MEASURES)), TemporalFeatures(features)
+    days = CustomerDays.current(spark, folder)
+    notes = days.layout["notes"] if days else {"runs": [], "taken": [UNREAD] * len(sources), "features": list(features)}
+    if notes["features"] != list(features):
+        raise ValueError(f"the runs in {folder} stored other features")
+
+    def features_at(version: CustomerDays, snapshot: date) -> DataFrame:
+        month = Period(snapshot, snapshot)
+        return wanted.select(version.panel(wanted.measures, month, wanted.lookback), month)
+
+    for snapshot in [month for month in months if str(month) not in notes["runs"]]:
+        if snapshot.day != 1 or str(snapshot) < max(notes["runs"], default=""):
+            raise ValueError("a snapshot is the first day of a month, and comes after those of the finished runs")
+        through = None if snapshot == months[-1] else datetime.combine(snapshot, time.max)
+        events, taken = _take(spark, silver, sources, notes["taken"], through)
+        loaded = Silver((events | {CUSTOMERS: silver[CUSTOMERS]}).__getitem__)
+        draft = CustomerDays.draft(loaded, _DAY_MEASURES, folder, onto=days)
+        write_partitioned(features_at(draft, snapshot), f"{folder}/features", "snapshot_date", keep_others=True)
+        notes = notes | {"runs": [*notes["runs"], str(snapshot)], "taken": taken}
+        days = draft.commit(notes)
+    schema = features_at(days, months[-1]).schema
+    return PartitionedTable(spark, f"{folder}/features", schema, "snapshot_date").read(months)
+
+
 def rolling_feature_quantiles(
     spark: SparkSession,
     data_dir: str,

@@ -8,16 +8,16 @@ import pytest
 
 from holdfast.operators import state as state_module
 from holdfast.operators import trailing
-from holdfast.operators.customer_days import CustomerDays
+from holdfast.operators.customer_days import CustomerDays, merged_days
 from holdfast.operators.datasets import ALL_TRAILING
 from holdfast.operators.labels import horizon_measures
 from holdfast.operators.panel import snapshot_panel
 from holdfast.operators.sketches import MonthlySketches
 from holdfast.operators.state import CustomerState
-from holdfast.plans.incremental import bucketed_features, customer_state_rollforward
+from holdfast.plans.incremental import bucketed_features, bucketed_features_refresh, customer_state_rollforward
 from holdfast.sources.arrivals import UNREAD, newly_loaded
 from holdfast.sources.readers import local_table, read_silver
-from holdfast.sources.schemas import ORDERS, PAYMENTS, TICKETS, USAGE
+from holdfast.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, TICKETS, USAGE
 from holdfast.timeline import Period
 from tests.support import assert_same_rows, data_files, day, executed_plan
 
@@ -105,6 +105,45 @@ def test_features_of_stored_days_need_no_exchange_even_in_a_new_catalog(spark, a
         days.panel(horizon_measures(30), spring)
 
 
+def test_new_events_are_merged_without_shuffling_the_stored_days(spark, tiny, tmp_path, as_on_a_cluster):
+    silver, measures = read_silver(spark, tiny), trailing.ORDER_WINDOWS.measures
+    days = CustomerDays.store(silver, measures, str(tmp_path), buckets=3)
+    alone, merged = (executed_plan(merged_days(silver, measures, 3, stored)) for stored in (None, days.rows))
+    assert "Bucketed: true" in merged and merged.count("Exchange") == alone.count("Exchange")
+    with pytest.raises(ValueError, match="other measures"):
+        CustomerDays.draft(silver, ALL_TRAILING.measures, str(tmp_path), onto=days)
+
+
+def test_refreshed_days_take_late_events_and_late_customers_once_despite_a_stop(spark, business, tmp_path, monkeypatch):
+    def run(*months):
+        data, features = business.write(tmp_path / "data"), ["usage", "usage_lag_1", "active_days_lag_1"]
+        rows = bucketed_features_refresh(spark, data, str(tmp_path / "out"), features=features, months=months)
+        return sorted(map(tuple, rows.collect()))
+
+    def stop(*_):
+        raise InterruptedError
+
+    business.customer(1)
+    business.customer(3)
+    business.event(USAGE, 1, "2026-06-10", copies=2)
+    business.event(USAGE, 2, "2026-06-11")
+    july = [(1, JULY, 1, 0, 0), (3, JULY, 0, 0, 0)]
+    assert run(JULY) == july
+
+    # The taken events are gone. A late one falls on a stored day, customer 2 becomes known and customer 3 has left.
+    business.rows[USAGE].clear()
+    business.rows[CUSTOMERS][1]["closed_date"] = "2026-07-15"
+    business.customer(2)
+    business.event(USAGE, 1, "2026-06-10", loaded_at="2026-07-20")
+    business.event(USAGE, 1, "2026-07-21")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CustomerDays, "commit", stop)
+        run(AUGUST)
+    assert run(JULY, AUGUST) == sorted([*july, (1, AUGUST, 1, 2, 1), (2, AUGUST, 0, 1, 1)])
+    with pytest.raises(ValueError, match="after those of the finished runs"):
+        run(JUNE)
+
+
 @pytest.mark.parametrize("shift", [0.0, 5.0], ids=["current sketches", "stale sketches"])
 def test_windows_are_exact_and_sketch_each_month_once(spark, tmp_path, shift):
     def table(x: np.ndarray):
