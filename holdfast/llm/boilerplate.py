@@ -56,46 +56,42 @@ class Template:
     own_share: float = 0.1
 
 
-def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """The starts of all suffixes in ascending order, by prefix doubling. The last symbol must occur only once.
+def suffix_array(symbols: np.ndarray, depth: int | None = None, starts: np.ndarray | None = None) -> np.ndarray:
+    """The ``starts`` of suffixes, by default of all, in ascending order. The last symbol must occur only once.
 
+    Each pass sorts the suffixes that are still tied by their rank and as many further symbols as fit into 64 bits.
     Suffixes that agree in their first ``depth`` symbols may come in any order.
     """
-    digits = (symbols - symbols.min()).astype(np.uint64)
-    bits = max(int(digits.max()).bit_length(), 1)
-    keys, compared = digits.copy(), 64 // bits
-    for step in range(1, compared):
-        keys <<= np.uint64(bits)
-        keys[:-step] |= digits[step:]
-
-    order, rank = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    tied = order.copy()
-    while True:
+    digits = symbols - symbols.min() if np.ptp(symbols) < len(symbols) else np.unique_inverse(symbols).inverse_indices
+    digits, bits = digits.astype(np.uint64), max(int(digits.max()).bit_length(), 1)
+    order, depth = np.arange(len(symbols)) if starts is None else starts.copy(), depth or len(symbols)
+    tied, keys, compared = np.arange(len(order)), np.zeros(len(order), np.uint64), 0
+    while len(tied) and compared < depth:
+        own, reach = order[tied], min(compared + (64 - int(keys[-1]).bit_length()) // bits, depth)
+        for step in range(compared, reach):
+            keys <<= np.uint64(bits)
+            keys |= digits.take(own + step, mode="clip")
         by_key = np.argsort(keys)
-        order[tied] = starts = order[tied][by_key]
-        if not len(tied) or depth is not None and compared >= depth:
-            return order
-        firsts = run_starts(keys[by_key])
-        sizes = np.diff(firsts, append=len(tied))
-        rank[starts] = np.repeat(tied[firsts], sizes)
-        tied = tied[np.repeat(sizes > 1, sizes)]
-        keys = rank[order[tied]] * len(symbols) + rank[order[tied] + compared]
-        compared *= 2
+        order[tied] = own[by_key]
+        sizes = np.diff(run_starts(keys[by_key]), append=len(tied))
+        tied, sizes = tied[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        keys, compared = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes), reach
+    return order
 
 
 class Repeats:
-    """The substrings of ``min_tokens`` in a stream, and the pages that hold them.
+    """The substrings of ``min_tokens`` in a stream, or only those at some ``starts``, and the pages that hold them.
 
     The last of their ``hashes`` stands for the empty substring. Every page holds it, so it counts the pages.
     """
 
-    def __init__(self, stream: Stream, template: Template) -> None:
+    def __init__(self, stream: Stream, template: Template, starts: np.ndarray | None = None) -> None:
         self._stream, self._template = stream, template
         self._words = np.flatnonzero(stream.block_of >= 0)
         self._block_of = stream.block_of[self._words]
         self._block_sizes = np.bincount(self._block_of, minlength=len(stream.blocks))
 
-        order = suffix_array(stream.symbols, template.min_tokens)
+        order = suffix_array(stream.symbols, template.min_tokens, starts)
         hashes = stream.substring_hashes(template.min_tokens)[order]
         self._start, hashes = order[hashes >= 0], hashes[hashes >= 0]
         new = np.diff(hashes, prepend=-1) != 0
@@ -184,14 +180,18 @@ def _extract(stream: Stream, counted: np.ndarray, host_bytes: int, template: Tem
 
     The first counts groups per cell of hashes, which tells the substrings that may occur elsewhere. The second counts
     the pages that hold these, which tells the distinct pages. The third counts distinct pages, for the substrings on
-    enough pages to be template.
+    enough pages to be template. A substring that is alone in its cell repeats nowhere, so its suffix is never sorted.
     """
-    hashes, cell_size = stream.substring_hashes(template.min_tokens), HASH_LIMIT // (CELLS_PER_BYTE * host_bytes + 1)
-    cells = np.sort(hashes[hashes >= 0] // cell_size)
-    cells = cells[run_starts(cells)]
+    hashes = stream.substring_hashes(template.min_tokens)
+    cell_size = HASH_LIMIT // (CELLS_PER_BYTE * (host_bytes or stream.symbols.nbytes) + 1)
+    cell_of = hashes // cell_size
+    cells = np.sort(cell_of[hashes >= 0])
+    firsts = run_starts(cells)
+    cells, occurrences = cells[firsts], np.diff(firsts, append=len(cells))
     groups = yield Tally(cells, np.ones_like(cells), -(-HASH_LIMIT // cell_size))
 
-    repeats = Repeats(stream, template)
+    shared = cells[(groups > 1) | (occurrences > 1)]
+    repeats = Repeats(stream, template, np.flatnonzero(places_in(cell_of, shared) >= 0))
     elsewhere = places_in(repeats.hashes // cell_size, cells[groups > 1]) >= 0
     holders = repeats.holders(counted)
     # These pages are distinct whatever the sums are, so their number bounds the template's threshold from below.

@@ -7,11 +7,10 @@ repeat across a host's pages even where the text that fills them doesn't.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, batched
 
 # Elements that end a block of text.
 BLOCK_TAGS = frozenset(
@@ -56,7 +55,7 @@ _PLACEHOLDER = "< >"
 _TAG_FLAGS = {"article": _ARTICLE, "form": _FORM, "a": _LINK, "h1": _HEADLINE}
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     """An element around the blocks from ``first`` up to ``end``. It opens at ``place`` in the outline."""
 
@@ -66,7 +65,7 @@ class Element:
     end: int = 0
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     """A paragraph, heading, list item or the like of so many ``words``, whose placeholder is at ``place`` in the outline.
 
@@ -114,40 +113,41 @@ def _outermost(elements: list[Element], blocks: int) -> list[Element | None]:
 
 
 class Page:
-    """``tokens`` in page order, from ``outline_start`` on those of the outline, and for each its ``block_of``.
+    """``tokens`` in page order, from ``outline_start`` on those of the outline, and the ``runs`` of them in blocks.
 
-    That number is -1 for tags and for words that the markup declares to be no part of the article. Scripts, styles
-    and markup comments leave no tokens. Broken markup is read leniently: an end tag closes whatever is open inside
-    its element and a stray one is ignored. ``glued`` lists the tokens that go on with a word which a tag interrupted.
+    A run is its start, its end and its block's number. None holds a tag, or words that the markup declares to be no
+    part of the article. Scripts, styles and markup comments leave no tokens. Broken markup is read leniently: an end
+    tag closes whatever is open inside its element and a stray one is ignored. ``glued`` lists the tokens that go on
+    with a word which a tag interrupted.
     """
 
     def __init__(self, html: str) -> None:
         self.tokens: list[str] = []
-        self.block_of: list[int] = []
+        self.runs: list[tuple[int, int, int]] = []
         self.glued: list[int] = []
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._outline: list[str] = []
         # Each open element with its flags, the name of the nearest block element, itself included, and its record.
         self._open: list[tuple[str, int, str, Element | None]] = [("", 0, "", None)]
-        self._open_names: Counter[str] = Counter()
+        self._open_names: dict[str, int] = {}
         self._in_block = self._in_word = self._has_main = False
 
-        position = 0
-        for found in _MARKUP.finditer(html):
-            if found.start() > position:
-                self._text(html[position : found.start()])
-            position = found.end()
-            if found["name"]:
-                self._tag(found["name"].lower(), found["end"], found["attributes"])
-        self._text(html[position:])
+        *pieces, rest = _MARKUP.split(html)
+        for text, _, end, name, attributes in batched(pieces, 1 + _MARKUP.groups):
+            if text:
+                self._text(text)
+            if end:
+                self._end_tag(name.lower())
+            elif name:
+                self._start_tag(name.lower(), attributes)
+        self._text(rest)
         while len(self._open) > 1:
             self._close(self._open[-1][0])
 
         self._apply_names()
         self.outline_start = len(self.tokens)
         self.tokens += self._outline
-        self.block_of += [-1] * len(self._outline)
 
     def _apply_names(self) -> None:
         """Drop the blocks in elements that are named as furniture, and note the hints on others.
@@ -179,26 +179,27 @@ class Page:
         for block, element in zip(blocks, hinted, strict=True):
             block.hint = element.place if element else -1
         before = [0, *accumulate(int(element is None) for element in named)]
-        renumbered = [-1 if named[at] else before[at] for at in numbers] + [-1]
         self.blocks = [blocks[at] for at in numbers if not named[at]]
-        self.block_of = [renumbered[at] for at in self.block_of]
+        self.runs = [(start, end, before[at]) for start, end, at in self.runs if not named[at]]
         for element in self.elements:
             element.first, element.end = before[element.first], before[element.end]
 
-    def _tag(self, name: str, end: str, attributes: str) -> None:
-        self.tokens.append(f"<{end} {name}")
-        self.block_of.append(-1)
+    def _end_tag(self, name: str) -> None:
+        self.tokens.append(f"</ {name}")
         if name in BLOCK_TAGS:
             self._in_block = self._in_word = False
-        if end:
-            self._outline += [f"</ {name} "] * (name in BLOCK_TAGS)
-            self._close(name)
-            return
-        if name in BLOCK_TAGS and name != "br" and self._open[-1][2] == "p":
-            self._close("p")
+            self._outline.append(f"</ {name} ")
+        self._close(name)
+
+    def _start_tag(self, name: str, attributes: str) -> None:
+        self.tokens.append(f"< {name}")
+        if name in BLOCK_TAGS:
+            self._in_block = self._in_word = False
+            if self._open[-1][2] == "p" and name != "br":
+                self._close("p")
         if name == "a" or name in ITEM_TAGS and self._open[-1][2] == name:
             self._close(name)
-        if name in VOID_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+        if name in VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
 
         _, inherited, enclosing, _ = self._open[-1]
@@ -221,12 +222,12 @@ class Page:
             self.elements.append(element := Element(naming, len(self._outline), len(self.blocks)))
             self._outline.append(token)
         self._open.append((name, inherited | flags, name if name in BLOCK_TAGS else enclosing, element))
-        self._open_names[name] += 1
+        self._open_names[name] = self._open_names.get(name, 0) + 1
 
     def _close(self, name: str) -> None:
-        remaining = self._open_names[name] - 1
-        while self._open_names[name] > max(remaining, 0):
-            closed, *_, element = self._open.pop()
+        closed = None if self._open_names.get(name) else name
+        while closed != name:
+            closed, _, _, element = self._open.pop()
             self._open_names[closed] -= 1
             if element:
                 element.end = len(self.blocks)
@@ -235,10 +236,9 @@ class Page:
     def _text(self, raw: str) -> None:
         # A decimal reference of thousands of digits names no character, and is too long to be read as an integer.
         text = unescape(re.sub(r"&#\d{100,};?", "�", raw)) if "&" in raw else raw
-        words, flags = text.split(), self._open[-1][1]
+        words, flags, start = text.split(), self._open[-1][1], len(self.tokens)
         self.tokens += words
         if flags & (_FURNITURE | _FORM) or not words:
-            self.block_of += [-1] * len(words)
             self._in_word = self._in_word and not text
             return
         if not self._in_block:
@@ -246,8 +246,8 @@ class Page:
             self._outline.append(_PLACEHOLDER)
         block, glued = self.blocks[-1], self._in_word and not text[0].isspace()
         if glued:
-            self.glued.append(len(self.block_of))
-        self.block_of += [len(self.blocks) - 1] * len(words)
+            self.glued.append(start)
+        self.runs.append((start, len(self.tokens), len(self.blocks) - 1))
         block.words += len(words) - glued
         block.linked_words += len(words) - glued if flags & _LINK else 0
         self._in_block, self._in_word = True, not text[-1].isspace()

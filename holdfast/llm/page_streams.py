@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterable, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from holdfast.llm.texts import ODD, Texts, mix
 
 # Hashes of substrings lie below this limit, so that they and their differences are longs.
 HASH_LIMIT = 2**63 - 1
+# Takes about 40% less time than the default level, for under 2% more bytes.
+DEFLATE_LEVEL = 4
 
 _BLOCK_FIELDS = ("marked", "headline", "place", "linked_words", "hint")
 # The tokens of the usual tags. Compression starts from them, so that no page has to spell them out.
@@ -30,19 +32,18 @@ _SEPARATORS = ("", " ", "\n")
 def packed(html: str) -> bytes:
     """All that extraction needs to know of a page, so that its markup is read only once."""
     page = Page(html)
-    block_of = np.array([*page.block_of, -1])
-    runs = run_starts(block_of)
+    cuts = [0, *(cut for start, end, _ in page.runs for cut in (start, end)), len(page.tokens) + 1]
     headlines = [0, *accumulate(block.headline for block in page.blocks)]
     facts = (
-        np.diff(runs, append=len(block_of)).tolist(),
-        block_of[runs].tolist(),
+        [end - start for start, end in pairwise(cuts)],
+        [-1, *(number for *_, block in page.runs for number in (block, -1))],
         page.glued,
         page.outline_start,
         [(around.first, around.end) for around in page.elements if headlines[around.first] < headlines[around.end]],
         *([getattr(block, name) for block in page.blocks] for name in _BLOCK_FIELDS),
     )
     # Numbers and text each get their own table of codes.
-    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS, zdict=_PRESET)
+    deflater = zlib.compressobj(DEFLATE_LEVEL, wbits=-zlib.MAX_WBITS, zdict=_PRESET)
     numbers = deflater.compress(json.dumps(facts, separators=",:").encode()) + deflater.flush(zlib.Z_BLOCK)
     return numbers + deflater.compress("\n".join(["", *page.tokens, ""]).encode()) + deflater.flush()
 
@@ -80,13 +81,17 @@ class Stream:
         self.symbols[self.offsets[1:] - 1] = len(self._vocabulary) + np.arange(self.pages)
 
         self.block_offsets = offsets_of(list(map(len, fields[0])))
-        numbers = np.where(_joined(run_blocks) < 0, -1, _joined(run_blocks, self.block_offsets[:-1]))
+        numbers = _joined(run_blocks)
+        numbers += np.repeat(self.block_offsets[:-1], list(map(len, run_blocks))) * (numbers >= 0)
         self.block_of = np.repeat(numbers, _joined(run_lengths))
         words = np.bincount(np.delete(self.block_of, self._glued) + 1, minlength=self.block_offsets[-1] + 1)[1:]
         self.blocks = np.rec.fromarrays([words, *map(_joined, fields)], names=("words", *_BLOCK_FIELDS))
+        self._hashes: dict[int, np.ndarray] = {}
 
     def substring_hashes(self, length: int) -> np.ndarray:
         """At each token, a hash of the next ``length`` that is the same in every stream; -1 if the page ends before."""
+        if length in self._hashes:
+            return self._hashes[length]
         spelled = Texts.of(self._vocabulary)
         tokens = spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:]).take(self.symbols, mode="clip")
         hashes = tokens.copy()
@@ -95,7 +100,7 @@ class Stream:
             hashes[:-step] += tokens[step:]
         hashes = np.minimum(mix(hashes) >> np.uint64(1), HASH_LIMIT - 1).view(np.int64)
         hashes[np.maximum(self.offsets[1:, None] - 1 - np.arange(length), 0)] = -1
-        return hashes
+        return self._hashes.setdefault(length, hashes)
 
     def texts(self, kept: np.ndarray) -> pa.StringArray:
         """The text of each page's ``kept`` blocks."""

@@ -60,7 +60,7 @@ def test_page_counts_and_coverage_against_a_count_of_all_substrings(markups):
     for page, own in zip(parsed, runs, strict=True):
         covered = {at + step for at, run in enumerate(own) if counts[run] >= 2 for step in range(size)}
         for number in range(len(page.blocks)):
-            words = [at in covered for at, block in enumerate(page.block_of) if block == number]
+            words = [at in covered for start, end, block in page.runs if block == number for at in range(start, end)]
             expected.append(np.mean(words) >= 0.75)
 
     repeats = Repeats(Stream(map(packed, markups)), Template(min_tokens=size))
