@@ -184,11 +184,11 @@ def _extract(stream: Stream, counted: np.ndarray, host_bytes: int, template: Tem
     """
     hashes = stream.substring_hashes(template.min_tokens)
     cell_size = HASH_LIMIT // (CELLS_PER_BYTE * (host_bytes or stream.symbols.nbytes) + 1)
-    cell_of = hashes // cell_size
-    cells = np.sort(cell_of[hashes >= 0])
+    cell_of, cell_count = hashes // cell_size, -(-HASH_LIMIT // cell_size)
+    cells = np.sort(cell_of[hashes >= 0].astype(np.min_scalar_type(cell_count)))
     firsts = run_starts(cells)
-    cells, occurrences = cells[firsts], np.diff(firsts, append=len(cells))
-    groups = yield Tally(cells, np.ones_like(cells), -(-HASH_LIMIT // cell_size))
+    cells, occurrences = cells[firsts].astype(np.int64), np.diff(firsts, append=len(cells))
+    groups = yield Tally(cells, np.ones_like(cells), cell_count)
 
     shared = cells[(groups > 1) | (occurrences > 1)]
     repeats = Repeats(stream, template, np.flatnonzero(places_in(cell_of, shared) >= 0))

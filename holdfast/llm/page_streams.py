@@ -71,13 +71,17 @@ class Stream:
         facts = zip(*map(_unpacked, pages), strict=True)
         spellings, run_lengths, run_blocks, glued, outline_starts, self.stories, *fields = facts
         self.pages = len(spellings)
-        tokens = pc.split_pattern(pa.array(spellings, pa.large_binary()), "\n")
-        self.offsets = tokens.offsets.to_numpy().astype(np.int64)
+        lines = b"\n".join([*spellings, b""])
+        cuts = np.append(0, np.flatnonzero(np.frombuffer(lines, np.uint8) == ord("\n")) + 1)
+        self.offsets = np.searchsorted(cuts, offsets_of([len(spelling) + 1 for spelling in spellings]))
         self.page_of, starts = owners(self.offsets), self.offsets[:-1]
         self.outline_starts, self._glued = starts + outline_starts, _joined(glued, starts)
 
-        tokens = tokens.flatten().dictionary_encode()
-        self._vocabulary, self.symbols = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
+        # The tokens are told apart where they lie, each with its line feed, so that only distinct ones are copied.
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(lines)]
+        tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        self._vocabulary = pc.binary_slice(tokens.dictionary, 0, -1)
+        self.symbols = tokens.indices.to_numpy().astype(np.int64)
         self.symbols[self.offsets[1:] - 1] = len(self._vocabulary) + np.arange(self.pages)
 
         self.block_offsets = offsets_of(list(map(len, fields[0])))
