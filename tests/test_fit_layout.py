@@ -51,3 +51,9 @@ def test_the_search_shares_the_cores_by_tree_levels(data, shares):
     with pytest.raises(InterruptedError):
         stacking.search_boosters(data, {1: SHORT, 2: LONG})
     assert sorted(shares) == [0.25, 0.75]
+
+
+def test_boosters_that_are_fitted_together_share_the_cores(data, shares):
+    with pytest.raises(InterruptedError):
+        boosting.fit_boosters({"short": data.boosting_task(SHORT), "long": data.boosting_task(LONG)})
+    assert sorted(shares) == [0.25, 0.75]
