@@ -57,3 +57,13 @@ def test_boosters_that_are_fitted_together_share_the_cores(data, shares):
     with pytest.raises(InterruptedError):
         boosting.fit_boosters({"short": data.boosting_task(SHORT), "long": data.boosting_task(LONG)})
     assert sorted(shares) == [0.25, 0.75]
+
+
+def test_the_folds_of_a_booster_share_the_cores(data, shares, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(TrainingSet, "fit_logistic", stop)
+    with pytest.raises(InterruptedError):
+        stacking.cross_fit(stacking.Folds.deal(data, 4, by_customer=True), {1: SHORT}, LONG)
+    assert sorted(shares) == [0.25] * 4 + [1.0]
