@@ -6,6 +6,7 @@ from holdfast.models import boosting, stacking
 from holdfast.models.settings import BoosterSettings
 from holdfast.models.task_sizes import MAX_BINS_PER_TASK, booster_task_count
 from holdfast.models.training import TrainingSet
+from holdfast.plans.rolling import rolling_retrain
 
 SHORT, LONG = BoosterSettings(1, 2, 0.1), BoosterSettings(2, 3, 0.1)
 
@@ -67,3 +68,15 @@ def test_the_folds_of_a_booster_share_the_cores(data, shares, monkeypatch):
     with pytest.raises(InterruptedError):
         stacking.cross_fit(stacking.Folds.deal(data, 4, by_customer=True), {1: SHORT}, LONG)
     assert sorted(shares) == [0.25] * 4 + [1.0]
+
+
+def test_rolling_windows_share_the_cores(spark, shares, tmp_path):
+    spark.range(72, numPartitions=1).selectExpr(
+        "id % 2 AS customer_id",
+        "add_months(DATE '2023-08-01', int(id div 2)) AS snapshot_date",
+        "int(id % 2) AS churn_next_30d",
+        "double(id) AS age",
+    ).write.parquet(str(tmp_path / "feature_snapshots.parquet"))
+    with pytest.raises(InterruptedError):
+        rolling_retrain(spark, str(tmp_path))
+    assert shares == [1 / 6] * 6
