@@ -80,3 +80,11 @@ def test_rolling_windows_share_the_cores(spark, shares, tmp_path):
     with pytest.raises(InterruptedError):
         rolling_retrain(spark, str(tmp_path))
     assert shares == [1 / 6] * 6
+
+
+def test_the_stacks_second_booster_leaves_cores_to_the_search(data, shares, monkeypatch):
+    monkeypatch.setattr(stacking, "cross_fit", lambda *_: None)
+    monkeypatch.setattr(TrainingSet, "fit_logistic", lambda *_, **__: None)
+    with pytest.raises(InterruptedError):
+        stacking.fit_stack(stacking.Folds.deal(data, 2, by_customer=True), {1: LONG}, SHORT)
+    assert shares == [0.25]
