@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from holdfast.models.selection import redundant_pairs
+from holdfast.models.training import TrainingSet
 from holdfast.operators import quantiles
+from holdfast.operators.covariance import correlation_matrix, covariance_matrix
 from holdfast.operators.quantiles import Landmarks, landmarks
 from holdfast.sources.readers import local_table
-from tests.support import executed_plan
+from tests.support import executed_plan, settings
 
 
 def _vectors(spark, x: np.ndarray):
@@ -36,3 +39,21 @@ def test_landmarks_are_exact_without_a_row_per_value(spark, monkeypatch):
         assert (marks.count, marks.missing, marks.median) == (len(values), size - len(values), np.median(values))
         assert marks.quantiles(4) == np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf").tolist()
         assert (marks.mean, marks.squares) == pytest.approx((values.mean(), values.var() * len(values)), rel=1e-9)
+
+
+def test_covariances_are_merged_over_batches_and_tasks_even_far_from_zero(spark):
+    x = np.random.default_rng(4).normal(size=(200, 3)) @ [[1, 1, 0, 0], [0, 1, 0, 0], [0, 0, 5, 0]] + [1e7, 0, -3, 0.1]
+    rows = _vectors(spark, x)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        found = covariance_matrix(rows.union(rows.where("x[0] < 0")))
+    np.testing.assert_allclose(found, np.cov(x.T), atol=1e-7)
+    np.testing.assert_array_equal(correlation_matrix(found)[3], [0, 0, 0, 1])
+
+
+def test_redundant_pairs_need_no_stored_copy_of_the_rows(spark, monkeypatch):
+    a, other = np.random.default_rng(5).normal(size=(2, 300))
+    b = np.where(np.arange(300) < 3, np.nan, -2 * a)
+    data = TrainingSet.from_vectors(_vectors(spark, np.column_stack([np.ones(300), b, other, a])), ["c", "b", "d", "a"])
+    monkeypatch.setattr(type(data.rows), "checkpoint", lambda *_: pytest.fail("the rows were stored again"))
+    expected = np.corrcoef(a, np.nan_to_num(b, nan=np.nanmedian(b)))[0, 1]
+    assert redundant_pairs(data) == [("a", "b", pytest.approx(expected, abs=1e-12))]
