@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from holdfast.models import training
 from holdfast.models.selection import redundant_pairs
 from holdfast.models.training import TrainingSet
 from holdfast.operators import quantiles
@@ -57,3 +58,12 @@ def test_redundant_pairs_need_no_stored_copy_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(type(data.rows), "checkpoint", lambda *_: pytest.fail("the rows were stored again"))
     expected = np.corrcoef(a, np.nan_to_num(b, nan=np.nanmedian(b)))[0, 1]
     assert redundant_pairs(data) == [("a", "b", pytest.approx(expected, abs=1e-12))]
+
+
+def test_the_logistic_learner_gets_the_values_that_scoring_sees_from_whole_batches(spark, monkeypatch):
+    x = np.random.default_rng(6).choice([-1.5, 0.1, 7.0, 1e6, np.nan, np.inf], (100, 3))
+    data = TrainingSet.from_vectors(_vectors(spark, x), ["a", "b", "c"])
+    monkeypatch.setattr(training, "fit_logistic_models", lambda rows, _: rows.select("x"))
+    given, scored = data.fit_logistic_models(data.rows), data.scaler.standardized(data.imputer.filled())
+    assert "lambdafunction" not in executed_plan(given)
+    assert sorted(given.collect()) == sorted(data.rows.selectExpr(scored).collect())
