@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.dates import month_of
 from holdfast.functions.sql import aggregate, derive, literal
 from holdfast.operators.cleaning import distinct_rows
+from holdfast.operators.partitioning import spread, tasks_for
 from holdfast.sources.readers import Silver
 from holdfast.sources.schemas import ORDERS, PAYMENTS, USAGE, Source
 
@@ -50,6 +51,7 @@ def activity_events(silver: Silver, once: bool = False) -> DataFrame:
     for kind, source, condition, _ in ACTIVITIES:
         events = silver[source].where(condition)
         if once:
+            events = spread(events, tasks_for(events), source.key, "customer_id", source.time)
             events = distinct_rows(events, [source.key], ["customer_id", source.time])
         parts.append(events.selectExpr("customer_id", f"{source.time} AS activity_date", f"{literal(kind)} AS kind"))
     return reduce(DataFrame.union, parts)
@@ -58,7 +60,8 @@ def activity_events(silver: Silver, once: bool = False) -> DataFrame:
 def activity_by_day(silver: Silver) -> DataFrame:
     """The number of events of each kind on every customer-day with activity."""
     counts = {activity.counted_as: f"count_if(kind = {literal(activity.kind)})" for activity in ACTIVITIES}
-    return aggregate(activity_events(silver, once=True), ["customer_id", "activity_date"], **counts)
+    keys, tasks = ["customer_id", "activity_date"], tasks_for(*(silver[activity.source] for activity in ACTIVITIES))
+    return aggregate(spread(activity_events(silver, once=True), tasks, *keys), keys, **counts)
 
 
 def estimate_active_customers(silver: Silver, windows: tuple[int, ...] = (1, 3, 6)) -> DataFrame:

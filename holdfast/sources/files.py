@@ -54,6 +54,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)
