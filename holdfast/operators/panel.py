@@ -9,6 +9,8 @@ relative to the snapshot. :func:`snapshot_panel` computes any set of measures to
 2. The customer-days are shuffled once, by customer. Each is handed to the few snapshots whose spans hold
    it, which stands in for a range join. The aggregation to snapshots and all later windows over
    :data:`HISTORY` reuse that partitioning.
+
+For large tables the tasks of each shuffle grow in number with the input, and not in size.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from holdfast.functions.dates import month_number_of, month_start_of
 from holdfast.functions.numeric import flag
 from holdfast.functions.sql import aggregate, derive, literal, named
 from holdfast.operators.grid import life_spans
+from holdfast.operators.partitioning import spread, tasks_for
 from holdfast.sources.readers import Silver
 from holdfast.sources.schemas import CUSTOMERS, SNAPSHOT_KEY, Source
 from holdfast.timeline import Period, shift_month
@@ -153,8 +156,9 @@ def snapshot_panel(silver: Silver, measures: Iterable[Measure], calendar: Period
     for scan in _scans(measures, calendar):
         days = _customer_days(silver, {measure: column_of[measure] for measure in scan}, period)
         rows = rows.unionByName(days, allowMissingColumns=True)
-    rows = rows.repartition("customer_id").join(lives, "customer_id").where("day IS NULL OR day >= signup_date")
-    return panel_of_days(rows, column_of)
+    tasks = tasks_for(*(silver[source] for source in dict.fromkeys([CUSTOMERS, *(m.source for m in measures)])))
+    rows = rows.repartition(tasks, "customer_id") if tasks else rows.repartition("customer_id")
+    return panel_of_days(rows.join(lives, "customer_id").where("day IS NULL OR day >= signup_date"), column_of)
 
 
 def panel_of_days(days: DataFrame, column_of: Mapping[Measure, str]) -> DataFrame:
@@ -169,7 +173,8 @@ def panel_of_days(days: DataFrame, column_of: Mapping[Measure, str]) -> DataFram
 
 def daily_facts(events: DataFrame, column_of: Mapping[Measure, str]) -> DataFrame:
     """One table's events as a row per customer and ``day``, with each measure's fact in the given column."""
-    return aggregate(_event_values(events, column_of), ["customer_id", "day"], **_per_day(column_of))
+    keys = ["customer_id", "day"]
+    return aggregate(spread(_event_values(events, column_of), tasks_for(events), *keys), keys, **_per_day(column_of))
 
 
 def with_reach(days: DataFrame, spans: Sequence[Span]) -> DataFrame:
@@ -236,7 +241,9 @@ def _event_values(events: DataFrame, column_of: Mapping[Measure, str]) -> DataFr
         *named({column: measure.value for measure, column in column_of.items()}),
     )
     # Repeats change no minimum or maximum, so only sums pay for the shuffle that removes them.
-    return values.distinct() if any(measure.per_day == "sum" for measure in column_of) else values
+    if all(measure.per_day != "sum" for measure in column_of):
+        return values
+    return spread(values, tasks_for(events), source.key, "customer_id", "day").distinct()
 
 
 def _per_day(column_of: Mapping[Measure, str]) -> dict[str, str]:

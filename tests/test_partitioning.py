@@ -10,7 +10,7 @@ from holdfast.sources.schemas import EVENT_SOURCES
 from tests.support import assert_same_rows, executed_plan
 
 
-@pytest.mark.parametrize("name", ["daily_activity"])
+@pytest.mark.parametrize("name", ["daily_activity", "monthly_base_panel"])
 def test_the_tasks_of_every_shuffle_follow_the_input(spark, business, tmp_path, monkeypatch, as_on_a_cluster, name):
     for customer in (1, 2):
         business.customer(customer)
