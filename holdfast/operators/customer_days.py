@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.sql import aggregate, literal
 from holdfast.operators.grid import life_spans
 from holdfast.operators.panel import Measure, daily_facts, days_seen, panel_of_days, with_reach
+from holdfast.operators.partitioning import tasks_for
 from holdfast.sources import files
 from holdfast.sources.readers import Silver
 from holdfast.sources.schemas import CUSTOMERS
@@ -36,6 +37,12 @@ def _column_of(measure: Measure) -> str:
     return f"{measure.source.name}_{definition[:10]}"
 
 
+def _first_buckets(silver: Silver, measures: Iterable[Measure]) -> int:
+    """Enough buckets for a task to merge and sort one in memory, and no fewer than shuffle partitions."""
+    tables = [silver[source] for source in dict.fromkeys([CUSTOMERS, *(measure.source for measure in measures)])]
+    return max(tasks_for(*tables) or 1, int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def merged_days(silver: Silver, measures: Iterable[Measure], buckets: int, stored: DataFrame | None) -> DataFrame:
     """The days of the events merged with the ``stored`` ones, under the customers' present dates, in their buckets.
 
@@ -90,10 +97,11 @@ class CustomerDays:
         """Write a new version, which isn't current until :meth:`commit`. It adds the events ``onto`` an earlier one.
 
         A bucket is read by one task and holds at most a row per calendar day of any customer, however many events.
-        Unless ``buckets`` is given, there are as many as before, or at first as many as shuffle partitions.
+        Unless ``buckets`` is given, there are as many as before, or at first as many as the events' size asks for.
         """
         spark, table = silver[CUSTOMERS].sparkSession, f"customer_days_{uuid.uuid4().hex}"
-        buckets = buckets or (onto.layout["buckets"] if onto else int(spark.conf.get("spark.sql.shuffle.partitions")))
+        measures = list(measures)
+        buckets = buckets or (onto.layout["buckets"] if onto else _first_buckets(silver, measures))
         days = merged_days(silver, measures, buckets, onto.rows if onto else None)
         writer = days.write.bucketBy(buckets, "customer_id").sortBy("customer_id", "day")
         writer.saveAsTable(table, format="parquet", path=files.qualified(spark, f"{folder}/{table}"))

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from holdfast.operators import partitioning
+from holdfast.operators.customer_days import CustomerDays
+from holdfast.operators.monthly import variable_measures
 from holdfast.plans.catalog import jobs
-from holdfast.sources.schemas import EVENT_SOURCES
+from holdfast.sources import files
+from holdfast.sources.readers import read_silver
+from holdfast.sources.schemas import EVENT_SOURCES, USAGE
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -32,3 +36,13 @@ def test_the_tasks_of_every_shuffle_follow_the_input(spark, business, tmp_path,
     plan = executed_plan(jobs()[name](spark, folder))
     tasks = [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)]
     assert len(tasks) == shuffles and min(tasks) > 1000
+
+
+def test_the_buckets_of_the_customer_days_follow_the_input(spark, business, tmp_path, monkeypatch):
+    business.customer(1)
+    business.event(USAGE, 1, "2025-01-31")
+    silver = read_silver(spark, business.write(tmp_path / "data"))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(files, "size", lambda *_: 5 * partitioning.STORED_BYTES_PER_TASK)
+    days = CustomerDays.store(silver, variable_measures(["usage"]), str(tmp_path / "days"))
+    assert days.layout["buckets"] == 10 and days.rows.count() == 2
