@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
+from holdfast.models import preprocessing
 from holdfast.models.preprocessing import Preprocessor
 from holdfast.plans import preparation
 from holdfast.plans.sql import plain_sql
 from holdfast.sources.readers import local_table
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 DDL = "amount double, constant double, empty double, city string"
 
@@ -49,3 +50,14 @@ def test_both_modes_on_the_reduced_features(spark, tiny, job):
     np.testing.assert_allclose(found[numbers.columns], numbers, atol=1e-9)
     ones = run_sql(tiny, plain_sql("demographic_one_hot")).to_pandas().sort_values(key).ones
     assert list(map(list, found.ones)) == list(map(list, ones))
+
+
+def test_rows_are_shuffled_by_their_categories_only_if_there_are_many(spark, monkeypatch, as_on_a_cluster):
+    rows = spark.range(40).selectExpr("id", "string(nullif(id % 3, 0)) AS gender", "string(id % 5) AS region")
+    encoding = Preprocessor.for_trees(rows.where("id < 4"), ["gender", "region"])
+    in_place = encoding.transform(rows)
+    assert "hashpartitioning" not in executed_plan(in_place)
+
+    monkeypatch.setattr(preprocessing, "MAX_BROADCAST_CATEGORIES", encoding.encoder.width - 1)
+    assert "Broadcast" not in executed_plan(encoding.transform(rows))
+    assert_same_rows(in_place, encoding.transform(rows))
