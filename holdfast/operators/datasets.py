@@ -16,9 +16,10 @@ from holdfast.operators.cleaning import merge_city_spellings
 from holdfast.operators.grid import DEMOGRAPHICS, STATIC_FEATURES
 from holdfast.operators.labels import LABEL_COLUMNS, horizon_measures, legacy_label_columns, with_labels
 from holdfast.operators.panel import Measure, snapshot_panel
+from holdfast.operators.partitioning import spread_months, tasks_for
 from holdfast.operators.temporal import REDUCED_FEATURES, TemporalFeatures
 from holdfast.sources.readers import Silver
-from holdfast.sources.schemas import CUSTOMERS, LABEL, SNAPSHOT_KEY, SUBSCRIPTIONS
+from holdfast.sources.schemas import CUSTOMERS, LABEL, SNAPSHOT_KEY, SOURCES, SUBSCRIPTIONS
 from holdfast.timeline import Timeline
 
 # The 40 features of the processed table, in column order.
@@ -60,11 +61,20 @@ def _demographics(silver: Silver) -> DataFrame:
     return merge_city_spellings(silver[CUSTOMERS].select("customer_id", "birth_date", *DEMOGRAPHICS))
 
 
-def temporal_dataset(silver: Silver, timeline: Timeline, labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """The key, the label columns ``labels`` (of either version) and all 379 temporal features."""
+def temporal_dataset(
+    silver: Silver, timeline: Timeline, labels: Sequence[str] = LABEL_COLUMNS, by_month: bool = False
+) -> DataFrame:
+    """The key, the label columns ``labels`` (of either version) and all 379 temporal features.
+
+    ``by_month`` arranges the rows for a write by month. They are shuffled and sorted before the features are
+    computed, while they are less than a third as wide.
+    """
     features = TemporalFeatures()
     panel = _labelled_panel(silver, timeline, features.measures, features.lookback)
-    return features.select(panel, timeline.calendar, keep=(*SNAPSHOT_KEY, *labels))
+    rows = features.with_histories(panel, timeline.calendar)
+    if by_month:
+        rows = spread_months(rows, timeline.calendar, tasks_for(*(silver[source] for source in SOURCES)))
+    return features.from_histories(rows, keep=(*SNAPSHOT_KEY, *labels))
 
 
 def reduced_dataset(silver: Silver, timeline: Timeline) -> DataFrame:

@@ -9,8 +9,11 @@ import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.functions.dates import month_number_of
 from holdfast.sources import files
+from holdfast.timeline import Period
 
 # About a million events.
 STORED_BYTES_PER_TASK = 8 * 2**20
@@ -27,3 +30,15 @@ def tasks_for(*tables: DataFrame) -> int | None:
 def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Deal the rows to ``tasks`` by the keys of a grouping that follows, in place of that grouping's own shuffle."""
     return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def spread_months(rows: DataFrame, calendar: Period, tasks: int | None) -> DataFrame:
+    """Deal the calendar's snapshots to ``tasks`` or more, each of which gets some of the customers of one month.
+
+    The newest months tend to be the largest, so they start first. A write by month need not sort these rows again.
+    """
+    months = max(len(calendar.months), 1)
+    slices = math.ceil((tasks or rows.sparkSession.sparkContext.defaultParallelism) / months)
+    age = f"{calendar.months.stop - 1} - {month_number_of('snapshot_date')}"
+    task = F.expr(f"int(({age}) * {slices} + pmod(xxhash64(customer_id), {slices}))")
+    return rows.repartitionById(months * slices, task).sortWithinPartitions("snapshot_date")

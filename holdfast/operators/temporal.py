@@ -246,15 +246,21 @@ class TemporalFeatures:
 
     def select(self, panel: DataFrame, calendar: Period, keep: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
         """The columns ``keep`` and the features, for the panel's rows inside the calendar."""
+        return self.from_histories(self.with_histories(panel, calendar), keep)
+
+    def with_histories(self, panel: DataFrame, calendar: Period) -> DataFrame:
+        """The panel's rows inside the calendar, each with the last few monthly values of the variables."""
         histories = {variable: recent.values for variable, recent in self._longest.items()}
         current = derive(panel, **{columns[0]: VARIABLES[name].expression for name, columns in histories.items()})
         lags = {name: earlier(now, back) for now, *past in histories.values() for back, name in enumerate(past, 1)}
-        shared = {name: sql for recent, _ in self._windows.values() for name, sql in recent.shared.items()}
+        return derive(current, **lags).where(calendar.holds())
 
+    def from_histories(self, rows: DataFrame, keep: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
+        """The columns ``keep`` and the features of rows :meth:`with_histories`, which may lie in any order."""
+        shared = {name: sql for recent, _ in self._windows.values() for name, sql in recent.shared.items()}
         formulas = {name: formula(recent) for name, (recent, formula) in self._windows.items()}
         formulas |= {name: days_since(measure.name) for name, measure in RECENCY_FEATURES.items()}
-        rows = derive(derive(current, **lags).where(calendar.holds()), **shared)
-        return rows.selectExpr(*keep, *(f"{formulas[name]} AS {name}" for name in self.names))
+        return derive(rows, **shared).selectExpr(*keep, *(f"{formulas[name]} AS {name}" for name in self.names))
 
 
 def temporal_features(silver: Silver, calendar: Period, names: Sequence[str] = FULL_FEATURES) -> DataFrame:

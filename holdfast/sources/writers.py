@@ -47,6 +47,12 @@ def write_partitioned(rows: DataFrame, path: str, partition: str, keep_others: b
     return table.read()
 
 
+def write_arranged(rows: DataFrame, path: str, partition: str) -> DataFrame:
+    """:func:`write_partitioned` without its shuffle, for rows that are already dealt to tasks by their partition."""
+    rows.write.partitionBy(partition).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return PartitionedTable(rows.sparkSession, path, rows.schema, partition).read()
+
+
 def distinct_values(rows: DataFrame, partition: str) -> list:
     """The values of a partition column. There are as many as the table has months."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())

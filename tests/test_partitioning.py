@@ -1,17 +1,20 @@
 """Large event tables are grouped by more tasks, with the same rows and no further shuffle."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from holdfast.operators import partitioning
 from holdfast.operators.customer_days import CustomerDays
+from holdfast.operators.datasets import temporal_dataset
 from holdfast.operators.monthly import variable_measures
 from holdfast.plans.catalog import jobs
 from holdfast.sources import files
 from holdfast.sources.readers import read_silver
 from holdfast.sources.schemas import EVENT_SOURCES, USAGE
-from tests.support import assert_same_rows, executed_plan
+from holdfast.timeline import TIMELINE, Period
+from tests.support import assert_same_rows, data_files, day, executed_plan
 
 
 @pytest.mark.parametrize("name", ["daily_activity", "monthly_base_panel"])
@@ -46,3 +49,19 @@ def test_the_buckets_of_the_customer_days_follow_the_input(spark, business, tmp_
     monkeypatch.setattr(files, "size", lambda *_: 5 * partitioning.STORED_BYTES_PER_TASK)
     days = CustomerDays.store(silver, variable_measures(["usage"]), str(tmp_path / "days"))
     assert days.layout["buckets"] == 10 and days.rows.count() == 2
+
+
+def test_the_dataset_is_dealt_to_slices_of_months_before_it_is_wide(spark, business, tmp_path, monkeypatch):
+    for customer in range(30):
+        business.customer(customer)
+        business.event(USAGE, customer, f"2024-{customer % 3 + 10}-05")
+    folder = business.write(tmp_path)
+    timeline = replace(TIMELINE, calendar=Period(day("2024-12-01"), day("2025-01-01")))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 5)
+    stored = jobs()["temporal_dataset_build"](spark, folder, str(tmp_path / "out"), timeline)
+    assert len(data_files(tmp_path / "out/feature_snapshots.parquet")) == 2 * 3
+
+    silver = read_silver(spark, folder)
+    assert_same_rows(stored, temporal_dataset(silver, timeline), tolerance=0)
+    above, _, below = executed_plan(temporal_dataset(silver, timeline, by_month=True)).partition("Sort [snapshot_date")
+    assert "_rolling_" in above and "Exchange" not in above and "_rolling_" not in below
