@@ -5,10 +5,12 @@ from dataclasses import replace
 
 import pytest
 
-from holdfast.models import boosting
+from holdfast.models import boosting, task_sizes
+from holdfast.models.bundle import Bundle
 from holdfast.models.settings import BoosterSettings
 from holdfast.models.training import TrainingSet
 from holdfast.models.trees import Forest
+from holdfast.plans.stepwise import StepwiseTraining
 
 SETTINGS = {
     "first": BoosterSettings(2, 2, 0.1, feature_share=0.7),
@@ -72,3 +74,12 @@ def test_taking_turns_changes_no_tree(data):
         return {name: list(fit.nodes()) for name, fit in boosting.fit_boosters(_tasks(data, rows_per_core)).items()}
 
     assert trees(10**7) == trees(200_000)
+
+
+def test_the_stepwise_job_trains_large_boosters_in_turns_and_saves_both(spark, data, met, monkeypatch, tmp_path):
+    monkeypatch.setattr(task_sizes, "MAX_BINS_PER_TASK", 1)
+    rows = data.rows.selectExpr("customer_id", "snapshot_date", "y", "x[0] AS a", "split")
+    rows.write.parquet(str(tmp_path / "splits"))
+    StepwiseTraining(spark, str(tmp_path / "input"), rows.schema, str(tmp_path), SETTINGS).run(["train"])
+    assert met == [False, False]
+    assert all(Bundle.is_saved(spark, str(tmp_path / name / "bundle")) for name in SETTINGS)
